@@ -18,7 +18,7 @@ from tickerloom.operators.momentum import MAX_RANGE_PCT, check_range
 _DAYS_VIEW = "momentum_screen_days"
 
 _AS_OF = """coalesce(
-    try_to_date(regexp_substr(:screen_date, '^[0-9]{2}/[0-9]{2}/[0-9]{4}$'), 'dd/MM/yyyy'),
+    try_to_date(regexp_substr(:screen_date, '^../../....$'), 'dd/MM/yyyy'),
     raise_error('screen_date must be a date written dd/mm/yyyy'))"""
 
 _RANGE = """if(
@@ -40,7 +40,7 @@ def _sma(age: int) -> str:
 _STATEMENT = f"""
 WITH days AS (
     SELECT /*+ REPARTITION(stock) */ *, {_week("trade_date")} AS week
-    FROM {_DAYS_VIEW} WHERE trade_date <= {_AS_OF}
+    FROM {{prices}} WHERE trade_date <= {_AS_OF}
 ), bars AS (
     SELECT stock, week, max(high_price) AS week_high, min(low_price) AS week_low,
            max_by(close_price, trade_date) AS week_close
@@ -83,15 +83,14 @@ def prepare_momentum_screen(days: DataFrame) -> None:
     """Declare the statement ``momentum_screen`` over these prices in their session."""
     days.createOrReplaceTempView(_DAYS_VIEW)
     days.sparkSession.sql(
-        "DECLARE OR REPLACE VARIABLE momentum_screen STRING DEFAULT :text", {"text": _STATEMENT}
+        "DECLARE OR REPLACE VARIABLE momentum_screen STRING DEFAULT :text",
+        {"text": _STATEMENT.format(prices=_DAYS_VIEW)},
     )
 
 
 def sql_screen(days: DataFrame, screen_date: str, range_weeks: int) -> DataFrame:
-    """Run the momentum screen through SQL for a date written day first."""
+    """Run the same statement over these prices, for a date written day first."""
     parse_screen_date(screen_date)
     check_range(range_weeks)
-    prepare_momentum_screen(days)
-    return days.sparkSession.sql(
-        _STATEMENT, {"screen_date": screen_date, "range_weeks": range_weeks}
-    )
+    arguments = {"screen_date": screen_date, "range_weeks": range_weeks}
+    return days.sparkSession.sql(_STATEMENT, arguments, prices=days)

@@ -22,9 +22,20 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 _CLASS_TOKEN = re.compile(r"\S+", re.ASCII)
-_CELLS = ("td", "th")
-_OPENING = {"title", "div", "table", "tr", *_CELLS}
-_CLOSING = {f"/{name}" for name in _OPENING}
+
+# Character numbers far beyond Unicode, which ``unescape`` may refuse to convert.
+_ABSURD_CHARACTER = re.compile(r"&#[0-9]{100,};?")
+
+_TRACKED = ("title", "div", "table", "tr", "th", "td")
+
+# What each tag ends. HTML lets the next cell or row stand in for the end tag of the one before.
+_ENDS = {
+    **dict.fromkeys(_TRACKED, ()),
+    **{f"/{name}": (name,) for name in _TRACKED},
+    "tr": ("tr",),
+    "th": ("th", "td"),
+    "td": ("th", "td"),
+}
 
 
 @dataclass(frozen=True)
@@ -39,75 +50,70 @@ class Selectors:
 
 @dataclass
 class _Element:
-    """An element whose text is the pieces from ``start`` up to ``end``."""
+    """An element whose text is the page's pieces of text from ``start`` up to ``end``."""
 
     name: str
     attributes: str
     start: int
     end: int
 
-    def attribute(self, wanted: str) -> str:
-        for name, *value in _ATTRIBUTE.findall(self.attributes):
-            if name.lower() == wanted:
-                return unescape("".join(value))
-        return ""
-
     def holds(self, others: list["_Element"]) -> list["_Element"]:
-        start = attrgetter("start")
-        first, last = (bisect_left(others, edge, key=start) for edge in (self.start, self.end))
-        return others[first:last]
+        key = attrgetter("start")
+        first = bisect_left(others, self.start, key=key)
+        return others[first : bisect_left(others, self.end, first, key=key)]
 
 
 def scan_page(html: str | None, selectors: Selectors) -> dict:
     """The page's title, summary labels and values, and both tables' headers and cells."""
-    pieces = _MARKUP.split(html or "")
+    pieces = _MARKUP.split(_ABSURD_CHARACTER.sub("\N{REPLACEMENT CHARACTER}", html or ""))
     texts = [unescape(text) if "&" in text else text for text in pieces[::4]]
-    elements = _elements(pieces[2::4], pieces[3::4])
-
-    def text_of(element: _Element) -> str:
-        return "".join(texts[element.start : element.end]).strip()
-
-    page = {"title": next(map(text_of, elements["title"]), None), "labels": [], "label_values": []}
-    for div in elements["div"]:
-        classes = _CLASS_TOKEN.findall(div.attribute("class"))
-        if selectors.label_class in classes:
-            page["labels"].append(text_of(div))
-        if selectors.value_class in classes:
-            page["label_values"].append(text_of(div))
+    found = _elements(tags=pieces[2::4], attributes=pieces[3::4])
+
+    def texts_of(elements: list[_Element]) -> list[str]:
+        return ["".join(texts[element.start : element.end]).strip() for element in elements]
+
+    classes = {
+        attributes: _CLASS_TOKEN.findall(_attribute(attributes, "class"))
+        for attributes in {div.attributes for div in found["div"]}
+    }
+    page = {"title": next(iter(texts_of(found["title"][:1])), None)}
+    for part, token in ("labels", selectors.label_class), ("label_values", selectors.value_class):
+        page[part] = texts_of([div for div in found["div"] if token in classes[div.attributes]])
     for part, wanted in ("ownership", selectors.ownership_id), ("earnings", selectors.earnings_id):
-        table = next((t for t in elements["table"] if t.attribute("id") == wanted), None)
-        page[f"{part}_headers"] = table and [text_of(th) for th in table.holds(elements["th"])]
+        table = next((t for t in found["table"] if _attribute(t.attributes, "id") == wanted), None)
+        page[f"{part}_headers"] = table and texts_of(table.holds(found["th"]))
         page[f"{part}_cells"] = table and [
-            [text_of(td) for td in row.holds(elements["td"])]
-            for row in table.holds(elements["tr"])[1:]
+            texts_of(row.holds(found["td"])) for row in table.holds(found["tr"])[1:]
         ]
     return page
 
 
+def _attribute(attributes: str, wanted: str) -> str:
+    for name, *value in _ATTRIBUTE.findall(attributes):
+        if name.lower() == wanted:
+            return unescape("".join(value))
+    return ""
+
+
 def _elements(tags: list[str | None], attributes: list[str | None]) -> dict[str, list[_Element]]:
     """The elements of each tracked kind, in document order."""
-    found: dict[str, list[_Element]] = {name: [] for name in _OPENING}
-    still_open: list[_Element] = []
-
-    def close(names: tuple[str, ...], at: int) -> None:
-        for depth in reversed(range(len(still_open))):
-            if still_open[depth].name in names:
-                while len(still_open) > depth:
-                    still_open.pop().end = at
-                return
-            if still_open[depth].name == "table":
-                return
-
+    found = {name: [] for name in _TRACKED}
+    open_by_name = {name: [] for name in _TRACKED}
+    open_tables, all_open = open_by_name["table"], []
     for at, tag in enumerate(tags, start=1):
         tag = tag and tag.lower()
-        if tag in _CLOSING:
-            close((tag[1:],), at)
-        elif tag in _OPENING:
-            # HTML lets the next cell or row stand in for the end tag of the one before.
-            if tag == "tr":
-                close(("tr",), at)
-            elif tag in _CELLS:
-                close(_CELLS, at)
-            still_open.append(_Element(tag, attributes[at - 1], at, len(tags) + 1))
-            found[tag].append(still_open[-1])
+        if tag not in _ENDS:
+            continue
+        for name in _ENDS[tag]:
+            same = open_by_name[name]
+            # A tag inside a table cannot end an element outside it.
+            if same and not (open_tables and open_tables[-1].start > same[-1].start):
+                start = same[-1].start
+                while all_open and all_open[-1].start >= start:
+                    open_by_name[all_open.pop().name].pop().end = at
+        if tag in found:
+            element = _Element(tag, attributes[at - 1], at, len(tags) + 1)
+            found[tag].append(element)
+            open_by_name[tag].append(element)
+            all_open.append(element)
     return found

@@ -61,8 +61,8 @@ SELECT (SELECT count(*) FROM symbols) AS listed_rows,
 
 PLAN_PRICE_REQUESTS = r"""
 SELECT entry_no, stock_name,
-       stock_url.regexp_replace('(\?(.*&)?period1=)[^&#]*', '\11640975400')
-                .regexp_replace('(\?(.*&)?period2=)[^&#]*', '\11718389800') AS request_url,
+       stock_url.regexp_replace('^([^?]*\?(.*&)?period1=)[^&#]*', '\11640975400')
+                .regexp_replace('^([^?]*\?(.*&)?period2=)[^&#]*', '\11718389800') AS request_url,
        (row_number() OVER (ORDER BY entry_no) + 69) // 70 AS batch_no
 FROM url_registry WHERE stock_url IS NOT NULL
 """

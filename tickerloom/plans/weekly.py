@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.operators import bars, indicators, momentum, screen_studies, screens
-from tickerloom.operators.momentum_statement import sql_screen
+from tickerloom.operators.momentum_statement import prepare_momentum_screen, sql_screen
 from tickerloom.operators.prices import without_benchmark
 from tickerloom.schemas import BAR_KEY, WEEK
 from tickerloom.sources.scratch import new_folder
@@ -80,7 +80,9 @@ def momentum_screen(
 
     The date is written day first. Afterwards the screen can also be called from the session's SQL.
     """
-    return sql_screen(read_days(spark, data_dir), screen_date, range_weeks)
+    days = read_days(spark, data_dir)
+    prepare_momentum_screen(days)
+    return sql_screen(days, screen_date, range_weeks)
 
 
 def momentum_range_sweep(
