@@ -3,6 +3,8 @@
 Each text is matched before it is cast, because casts also accept padding, exponents and "NaN".
 """
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,6 +16,10 @@ _UNSIGNED = r"[0-9]+(?:\.[0-9]+)?"
 EXACT = "decimal(30, 12)"
 
 
+def _if_matches(text: Column, pattern: str) -> Column:
+    return F.when(text.rlike(rf"^{pattern}\z"), text)
+
+
 def _captured(text: Column, pattern: str, kind: str, group: int = 1) -> Column:
     return F.regexp_extract(text, rf"^{pattern}\z", group).try_cast(kind)
 
@@ -25,23 +31,23 @@ def strip_units(text: Column, token: str) -> Column:
 
 def parse_trade_date(text: Column) -> Column:
     """A real date written yyyy-MM-dd."""
-    return _captured(text, r"((?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2})", "date")
+    return _if_matches(text, "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}").try_cast("date")
 
 
 def parse_price(text: Column) -> Column:
     """A downloaded price rounded to two places; null if it is too large for a double."""
-    price = round_price(_captured(text, f"(-?{_UNSIGNED})", "double"))
-    return F.when(F.abs(price) < float("inf"), price)
+    price = round_price(_if_matches(text, f"-?{_UNSIGNED}").try_cast("double"))
+    return F.nullif(F.nullif(price, F.lit(math.inf)), F.lit(-math.inf))
 
 
 def parse_volume(text: Column) -> Column:
     """A downloaded volume without its fraction; null if it is too large for a bigint."""
-    return _captured(text, r"(-?[0-9]+)(?:\.[0-9]+)?", "bigint")
+    return F.substring_index(_if_matches(text, f"-?{_UNSIGNED}"), ".", 1).try_cast("bigint")
 
 
 def rating_to_int(text: Column) -> Column:
     """A whole-number rating, with 0 standing for the site's "N/A"."""
-    return F.when(text == "N/A", 0).otherwise(_captured(text, "([+-]?[0-9]+)", "int"))
+    return F.when(text == "N/A", 0).otherwise(_if_matches(text, "[+-]?[0-9]+").try_cast("int"))
 
 
 def display_number(text: Column, suffix: str = "", kind: str = "double") -> Column:

@@ -6,13 +6,13 @@ each smaller than the last. No task ever holds a whole component or all of a nod
 """
 
 from collections.abc import Iterator
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickerloom.operators.skew import salted_join, with_group_totals
 from tickerloom.sources.scratch import materialize
 
 
@@ -42,41 +42,45 @@ def _to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _relabelled(rows: DataFrame, column: str, parents: DataFrame) -> DataFrame:
-    moved = rows.join(parents.toDF(column, "_parent"), column, "left")
-    return moved.withColumn(column, F.coalesce("_parent", column)).select(rows.columns)
+def _contract(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame] | None:
+    """One pass: each node's parent and the edges between parents; None if no edges are left."""
+
+    def hashed(column: str) -> Column:
+        return F.xxhash64(F.lit(seed), column).alias(f"{column}_hash")
+
+    links = edges.where(F.col("a") != F.col("b")).select("a", "b", hashed("a"), hashed("b"))
+    stars = materialize(links.mapInArrow(_to_stars, edges.schema), "edges")
+    if stars.isEmpty():
+        return None
+    lesser = F.when(hashed("a") < hashed("b"), F.col("a")).otherwise(F.col("b"))
+    ends = stars.select("*", lesser.alias("lesser"), F.explode(F.array("a", "b")).alias("node"))
+    parent = F.min(F.struct(hashed("lesser"), "lesser"))["lesser"]
+    contracted = (
+        with_group_totals(ends, ["node"], ["a", "b"], parent=parent)
+        .groupBy("a", "b")
+        .agg(F.min("parent"), F.max("parent"))
+        .drop("a", "b")
+    )
+    return ends.groupBy("node").agg(parent.alias("parent")), contracted.toDF("a", "b")
 
 
 def with_component(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame:
-    """Add ``component``: some member of the node's component, the same one for all members.
+    """Add ``component`` to distinct nodes: a member of their component, the same one for all.
 
     ``edges`` has two columns of nodes. Their direction, repeats and loops do not matter.
     """
     edges = edges.toDF("a", "b")
-    merges = []
-    for pass_no in count():
-
-        def hashed(column: str, seed: int = pass_no) -> Column:
-            return F.xxhash64(F.lit(seed), column).alias(f"{column}_hash")
-
-        links = edges.where(F.col("a") != F.col("b")).select("a", "b", hashed("a"), hashed("b"))
-        stars = materialize(links.mapInArrow(_to_stars, edges.schema), "edges")
-        if stars.isEmpty():
-            break
-        lesser = F.when(hashed("a") < hashed("b"), F.col("a")).otherwise(F.col("b"))
-        parents = (
-            stars.select(F.explode(F.array("a", "b")).alias("node"), lesser.alias("parent"))
-            .groupBy("node")
-            .agg(F.min(F.struct(hashed("parent"), "parent"))["parent"].alias("parent"))
-        )
-        merges.append(parents)
-        edges = _relabelled(_relabelled(stars, "a", parents), "b", parents)
+    passes = []
+    while contraction := _contract(edges, seed=len(passes)):
+        parents, edges = contraction
+        passes.append(parents)
+    if not passes:
+        return nodes.withColumn("component", F.col(node))
 
-    labelled = nodes.withColumn("component", F.col(node))
-    if not merges:
-        return labelled
     # Composing from the last pass backwards keeps every join as small as its pass.
-    roots = merges.pop()
-    while merges:
-        roots = materialize(_relabelled(merges.pop(), "parent", roots), "roots")
-    return _relabelled(labelled, "component", roots)
+    roots = passes.pop()
+    for parents in reversed(passes):
+        joined = salted_join(parents, roots.toDF("parent", "root"), ["parent"], ["node"], "left")
+        roots = materialize(joined.select("node", F.coalesce("root", "parent").alias("root")), "roots")
+    rooted = nodes.join(roots.toDF(node, "component"), node, "left")
+    return rooted.withColumn("component", F.coalesce("component", node))

@@ -16,6 +16,7 @@ from tickerloom.operators import tiles
 from tickerloom.operators.components import least_connected, with_component
 from tickerloom.operators.financials import GROUP_RANK
 from tickerloom.operators.prices import daily_returns, day_order, without_benchmark
+from tickerloom.operators.skew import salted_join, with_group_totals
 from tickerloom.sources.scratch import materialize
 
 MIN_COMMON_DATES = 120
@@ -69,12 +70,17 @@ def _group_tiles(
         .withColumn("twin_key", F.concat_ws(":", GROUP_RANK, *digests)),
         "return-series",
     )
-    twins = series.groupBy("twin_key").agg(
-        F.min("stock").alias("leader"), F.count("*").alias("n_twins")
+    twins = with_group_totals(
+        series.select("stock", GROUP_RANK, "twin_key"),
+        ["twin_key"],
+        ["stock"],
+        leader=F.min("stock"),
+        n_twins=F.count("*"),
     )
-    members = materialize(series.select("stock", "twin_key").join(twins, "twin_key"), "twins")
-    leaders = members.where(F.col("stock") == F.col("leader")).select("stock", "n_twins")
-    tiled = tiles.into_tiles(series.drop("twin_key").join(leaders, "stock"), [GROUP_RANK], block_size)
+    members = materialize(twins.drop("twin_key"), "twins")
+    leaders = members.where(F.col("stock") == F.col("leader")).drop("leader")
+    blocked = tiles.with_blocks(leaders, [GROUP_RANK], block_size)
+    tiled = tiles.into_tiles(series.select("stock", "dates", "returns").join(blocked, "stock"))
     return members.select("stock", "leader"), tiled
 
 
@@ -146,8 +152,8 @@ def correlated_peers(
         .select(F.col("leader").alias("peer_leader"), F.col("stock").alias("peer"))
     )
     shortlists = _best(candidates, "leader", "peer_leader", kept).join(first_twins, "peer_leader")
-    peers = members.join(shortlists, "leader").where(F.col("stock") != F.col("peer"))
-    return _best(peers, "stock", "peer", n_peers).select(
+    peers = salted_join(members, shortlists, ["leader"], ["stock"])
+    return _best(peers.where(F.col("stock") != F.col("peer")), "stock", "peer", n_peers).select(
         "stock", "peer", "peer_rank", "n_common", "correlation"
     )
 
@@ -185,10 +191,8 @@ def comovement_groups(
         "links",
     )
     leaders = links.groupBy("leader").agg(F.sum("n_links").alias("n_links"))
-    linked = members.join(with_component(leaders, "leader", links.select("leader", "root")), "leader")
-    clusters = linked.groupBy("component").agg(
-        F.min("stock").alias("cluster_stock"), F.count("*").alias("cluster_size")
-    )
-    return linked.join(clusters, "component").select(
-        "stock", "cluster_stock", "cluster_size", "n_links"
-    )
+    clustered = with_component(leaders, "leader", links.select("leader", "root"))
+    linked = salted_join(members, clustered, ["leader"], ["stock"])
+    return with_group_totals(
+        linked, ["component"], ["stock"], cluster_stock=F.min("stock"), cluster_size=F.count("*")
+    ).select("stock", "cluster_stock", "cluster_size", "n_links")

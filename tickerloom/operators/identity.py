@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.operators.components import with_component
+from tickerloom.operators.skew import with_group_totals
 from tickerloom.operators.universe import listed_symbols
 
 
@@ -14,17 +15,18 @@ def company_groups(symbols: DataFrame) -> DataFrame:
     each of its codes, so a code shared by many costs one edge per symbol.
     """
     coded = symbols.where(F.col("security_code") != "").select("symbol", "security_code").dropna()
-    anchors = coded.groupBy("security_code").agg(F.min("symbol").alias("anchor"))
-    edges = coded.distinct().join(anchors, "security_code").select("symbol", "anchor")
-    anchored_codes = anchors.groupBy(F.col("anchor").alias("symbol")).count()
-    members = with_component(listed_symbols(symbols), "symbol", edges)
-    companies = (
-        members.join(anchored_codes, "symbol", "left")
-        .groupBy("component")
-        .agg(
-            F.min_by("symbol", "list_position").alias("company_symbol"),
-            F.count("*").alias("n_symbols"),
-            F.coalesce(F.sum("count"), F.lit(0)).alias("n_codes"),
-        )
+    anchored = with_group_totals(
+        coded.distinct(), ["security_code"], ["symbol"], anchor=F.min("symbol")
     )
-    return members.select("symbol", "component").join(companies, "component").drop("component")
+    codes_anchored = (
+        coded.groupBy("security_code").agg(F.min("symbol").alias("symbol")).groupBy("symbol").count()
+    )
+    listed = listed_symbols(symbols).join(codes_anchored, "symbol", "left")
+    return with_group_totals(
+        with_component(listed, "symbol", anchored.select("symbol", "anchor")),
+        ["component"],
+        ["symbol"],
+        company_symbol=F.min_by("symbol", "list_position"),
+        n_symbols=F.count("*"),
+        n_codes=F.sum(F.coalesce("count", F.lit(0))),
+    ).select("symbol", "company_symbol", "n_symbols", "n_codes")

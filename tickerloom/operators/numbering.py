@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from tickerloom.sources.scratch import checkpoint
 
+_TIES_PER_TASK = 100_000
+
 
 def with_row_number(
     rows: DataFrame,
@@ -57,13 +59,22 @@ def with_descending_rank(
     ``spread_by`` is any column that tells tied rows apart, so that a mass of ties is split too.
     """
     numbered = with_row_number(rows, [F.desc(value), spread_by], "_number", within, size_name)
+    # Tied rows have consecutive numbers, so runs of numbers split the join without further salt.
+    run = F.floor(F.col("_number") / _TIES_PER_TASK)
     ties = (
         numbered.groupBy(*within, value)
-        .agg(F.min("_number").alias("_shared"), F.count("*").alias("_tied"))
+        .agg(
+            F.min("_number").alias("_shared"),
+            F.sequence(F.min(run), F.max(run)).alias("_runs"),
+            F.count("*").alias("_tied"),
+        )
         .where(F.col("_tied") > 1)
+        .select(*within, value, "_shared", F.explode("_runs").alias("_run"))
     )
-    return numbered.join(ties, [*within, value], "left").select(
-        *rows.columns, F.coalesce("_shared", "_number").alias(name), size_name
+    return (
+        numbered.withColumn("_run", run)
+        .join(ties, [*within, value, "_run"], "left")
+        .select(*rows.columns, F.coalesce("_shared", "_number").alias(name), size_name)
     )
 
 

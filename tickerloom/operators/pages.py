@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, BooleanType
 
-from tickerloom.market import PLACEHOLDER_TITLE
+from tickerloom.functions.urls import request_url
+from tickerloom.market import INDEX_SYMBOL, PLACEHOLDER_TITLE
 from tickerloom.operators.dedup import first_per_key
 from tickerloom.operators.frames import spread
 from tickerloom.operators.page_scan import Selectors, scan_page
+from tickerloom.operators.skew import salted_join, with_group_totals
 from tickerloom.schemas import LONG, TEXT, schema
 
 _TEXTS = ArrayType(TEXT)
@@ -83,44 +85,55 @@ def failing_pages(pages: DataFrame) -> DataFrame:
 def page_errors(verdicts: DataFrame) -> DataFrame:
     """The failing pages, and whether a later fetch of the same key was free of problems."""
     failed = F.col("problem").isNotNull()
-    last_good = verdicts.where(~failed).groupBy("lookup_key").agg(F.max("seq").alias("good_seq"))
-    recovered = F.coalesce(F.col("good_seq") > F.col("seq"), F.lit(False))
+    last_good = F.max(F.when(~failed, F.col("seq")))
+    recovered = F.coalesce(F.col("last_good") > F.col("seq"), F.lit(False))
     return (
-        verdicts.where(failed)
-        .join(last_good, "lookup_key", "left")
+        with_group_totals(verdicts, ["lookup_key"], ["seq"], last_good=last_good)
+        .where(failed)
         .select(*verdicts.columns, recovered.alias("recovered"))
     )
 
 
+def _answers(listed: DataFrame, pages: DataFrame, *parts: str) -> DataFrame:
+    """Each symbol's ``own`` and ``coded`` page: the earliest with a title for either key."""
+    page = F.struct(
+        F.col("seq").alias("page_seq"),
+        F.coalesce("problem", F.lit("complete")).alias("outcome"),
+        *parts,
+    )
+    firsts = (
+        pages.where(F.col("title").isNotNull())
+        .groupBy("lookup_key")
+        .agg(F.min_by(page, "seq").alias("page"))
+    )
+
+    def page_of(key: str) -> Column:
+        return F.first(F.when(F.col("lookup_key") == F.col(key), F.col("page")), ignorenulls=True)
+
+    return (
+        salted_join(with_lookup_keys(listed), firsts, ["lookup_key"], ["symbol"], "left")
+        .groupBy("symbol", "security_code")
+        .agg(page_of("symbol").alias("own"), page_of("security_code").alias("coded"))
+    )
+
+
+def with_lookup_keys(listed: DataFrame) -> DataFrame:
+    """One row per listed symbol and ``lookup_key`` under which its page may be found."""
+    keys = F.array_compact(F.array("symbol", "security_code"))
+    return listed.withColumn("lookup_key", F.explode(keys))
+
+
 def resolve_pages(listed: DataFrame, pages: DataFrame, *parts: str) -> DataFrame:
     """Choose each listed symbol's page, and carry along the named parts of it.
 
     A key's page is its earliest one with a title. Only if the site does not know the symbol is its
     security code tried. ``outcome`` is the page's problem, "complete" or "no_page".
     """
-    titled = pages.where(F.col("title").isNotNull()).select(
-        "lookup_key",
-        "seq",
-        F.struct(
-            F.col("seq").alias("page_seq"),
-            F.coalesce("problem", F.lit("complete")).alias("outcome"),
-            *parts,
-        ).alias("page"),
-    )
-    keys = F.create_map(F.lit("symbol"), "symbol", F.lit("code"), "security_code")
-    candidates = listed.select("symbol", F.explode(keys).alias("route", "lookup_key")).dropna()
-    both = (
-        candidates.join(first_per_key(titled, ["lookup_key"], "seq"), "lookup_key", "left")
-        .groupBy("symbol")
-        .agg(
-            F.first(F.when(F.col("route") == "symbol", F.col("page")), True).alias("own"),
-            F.first(F.when(F.col("route") == "code", F.col("page")), True).alias("coded"),
-        )
-    )
     unknown = F.col("own.outcome") == "placeholder"
     by_code = unknown & (F.col("coded.outcome") != "placeholder")
     return (
-        both.select(
+        _answers(listed, pages, *parts)
+        .select(
             "symbol",
             F.when(~unknown, "symbol").when(by_code, "code").alias("found_by"),
             F.when(~unknown, F.col("own")).when(by_code, F.col("coded")).alias("page"),
@@ -130,6 +143,21 @@ def resolve_pages(listed: DataFrame, pages: DataFrame, *parts: str) -> DataFrame
     )
 
 
+def page_requests(listed: DataFrame, pages: DataFrame, url_template: str) -> DataFrame:
+    """The page to fetch next for each symbol whose lookup is not yet settled.
+
+    That is the symbol's own page while no titled one has arrived, and the page of its security code
+    if the site does not know the symbol. The index has no company page.
+    """
+    code_is_due = (F.col("own.outcome") == "placeholder") & F.isnull("coded")
+    key = F.when(F.isnull("own"), F.col("symbol")).when(code_is_due, F.col("security_code"))
+    return (
+        _answers(listed.where(F.col("symbol") != INDEX_SYMBOL), pages)
+        .where(key.isNotNull())
+        .select("symbol", key.alias("lookup_key"), request_url(url_template, key=key).alias("url"))
+    )
+
+
 def loadable_pages(listed: DataFrame, pages: DataFrame, *parts: str) -> DataFrame:
     """Add to each listed symbol its own earliest page that has a summary and both tables."""
     loadable = pages.where(

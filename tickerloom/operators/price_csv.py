@@ -1,25 +1,25 @@
 """From downloaded CSV responses to daily prices and rejects.
 
-Every non-empty line after an accepted header ends up either in ``parse_lines`` or in
-``rejected_lines``, never in both.
+``price_lines`` takes the responses apart once. Every non-empty line after an accepted header then
+ends up either in ``parse_lines`` or in ``rejects``, never in both.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions.parsing import parse_price, parse_trade_date, parse_volume
-from tickerloom.functions.urls import address, alias_index, request_url
+from tickerloom.functions.urls import address, alias_index
 from tickerloom.market import EXCHANGES, PRICE_URL
 from tickerloom.operators.dedup import last_per_key
 from tickerloom.operators.prices import drop_zero_volume
+from tickerloom.operators.skew import salted_join
 from tickerloom.schemas import DAY_KEY, DAY_VALUES, PRICE_COLUMNS
 
 PRICE_HEADER = "Date,Open,High,Low,Close,Adj Close,Volume"
 LINE_KEY = ["response_id", "line_no"]
 
 
-def response_fault() -> Column:
-    """Why a response holds no prices; null if it is usable."""
+def _response_fault() -> Column:
     status = F.col("http_status")
     has_header = F.coalesce(F.col("body").startswith(PRICE_HEADER), F.lit(False))
     return (
@@ -29,82 +29,67 @@ def response_fault() -> Column:
     )
 
 
-def _line_date() -> Column:
-    return parse_trade_date(F.substring_index("line_text", ",", 1))
-
-
 def _line_fault() -> Column:
-    is_short = F.size(F.split("line_text", ",")) <= len(DAY_VALUES)
-    return F.when(is_short, "short_line").when(_line_date().isNull(), "bad_date")
+    text = F.col("line_text")
+    is_short = F.substring_index(text, ",", len(DAY_VALUES)) == text
+    has_no_date = parse_trade_date(F.substring_index(text, ",", 1)).isNull()
+    return F.when(is_short, "short_line").when(has_no_date, "bad_date")
 
 
 def price_lines(responses: DataFrame) -> DataFrame:
-    """The non-empty lines of usable responses as raw text. The header, line 1, is left out."""
-    lines = F.posexplode(F.split("body", r"\r?\n")).alias("index", "line_text")
+    """The responses' non-empty lines as raw text, with a ``reason`` where they cannot be read.
+
+    The header is line 1. A response that holds no prices at all gives a single line 0 without text.
+    """
+    lines = F.when(F.isnull("reason"), F.split("body", r"\r?\n"))
     return (
-        responses.where(response_fault().isNull())
-        .select("response_id", "url", lines)
-        .where((F.col("index") > 0) & (F.col("line_text") != ""))
-        .select("response_id", (F.col("index") + 1).alias("line_no"), "url", "line_text")
+        responses.withColumn("reason", _response_fault())
+        .select("response_id", "url", "reason", F.posexplode_outer(lines).alias("at", "line_text"))
+        .where(~F.col("line_text").eqNullSafe(""))
+        .select(
+            "response_id",
+            F.coalesce(F.col("at") + 1, F.lit(0)).alias("line_no"),
+            "url",
+            F.when(F.col("at") > 0, _line_fault()).otherwise(F.col("reason")).alias("reason"),
+            "line_text",
+        )
     )
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Type and round the readable lines. Unreadable numbers are null and extra fields dropped."""
-    prices = [
-        parse_price(F.get("fields", index)).alias(name)
-        for index, name in enumerate(PRICE_COLUMNS, start=1)
-    ]
-    volume = parse_volume(F.get("fields", len(DAY_VALUES))).alias("volume")
+    day, *prices, volume = (F.get("fields", at) for at in range(1 + len(DAY_VALUES)))
     return (
-        lines.where(_line_fault().isNull())
+        lines.where(F.isnull("reason") & (F.col("line_no") > 1))
         .withColumn("fields", F.split("line_text", ","))
-        .select(*LINE_KEY, "url", _line_date().alias("trade_date"), *prices, volume)
+        .select(
+            *LINE_KEY,
+            "url",
+            day.try_cast("date").alias("trade_date"),
+            *[parse_price(text).alias(name) for text, name in zip(prices, PRICE_COLUMNS)],
+            parse_volume(volume).alias("volume"),
+        )
     )
 
 
-def rejected_lines(lines: DataFrame) -> DataFrame:
-    """The lines that ``parse_lines`` leaves out, each with its reason."""
-    rejects = lines.select(*LINE_KEY, "url", _line_fault().alias("reason"), "line_text")
-    return rejects.where(F.col("reason").isNotNull())
-
+def rejects(lines: DataFrame, registry: DataFrame | None = None) -> DataFrame:
+    """The failed responses and unreadable lines.
 
-def _whole_responses(responses: DataFrame, reason: Column) -> DataFrame:
-    return responses.select(
-        "response_id",
-        F.lit(0).alias("line_no"),
-        "url",
-        reason.alias("reason"),
-        F.lit(None).cast("string").alias("line_text"),
-    ).where(F.col("reason").isNotNull())
-
-
-def rejects(responses: DataFrame, registry: DataFrame | None = None) -> DataFrame:
-    """Failed responses (as line 0) and unreadable lines, each with its reason.
-
-    Given a registry, usable responses that belong to no registered stock are rejects too.
+    Given a registry, so is the header line of each response that belongs to no registered stock.
     """
-    found = _whole_responses(responses, response_fault()).unionByName(
-        rejected_lines(price_lines(responses))
-    )
+    found = lines.where(F.isnotnull("reason"))
     if registry is None:
         return found
-    strays = (
-        responses.where(response_fault().isNull())
-        .select("response_id", "url", address(F.col("url")).alias("address"))
-        .join(_registered_addresses(registry), "address", "left_anti")
-    )
-    return found.unionByName(_whole_responses(strays, F.lit("unregistered_url")))
+    headers = lines.where(F.col("line_no") == 1).withColumn("address", address(F.col("url")))
+    known = _registered_addresses(registry).select("address").distinct()
+    strays = salted_join(headers, known, ["address"], ["response_id"], "left_anti").drop("address")
+    return found.unionByName(strays.withColumn("reason", F.lit("unregistered_url")))
 
 
 def _registered_addresses(registry: DataFrame) -> DataFrame:
-    return (
-        registry.dropna(subset=["stock_name", "stock_url"])
-        .select(
-            address(F.col("stock_url")).alias("address"),
-            alias_index(F.col("stock_name")).alias("stock"),
-        )
-        .distinct()
+    return registry.dropna(subset=["stock_name", "stock_url"]).select(
+        address(F.col("stock_url")).alias("address"),
+        alias_index(F.col("stock_name")).alias("stock"),
     )
 
 
@@ -116,20 +101,19 @@ def registered_prices(lines: DataFrame, registry: DataFrame) -> DataFrame:
     """
     addressed = parse_lines(lines).withColumn("address", address(F.col("url"))).drop("url")
     per_address = last_per_key(addressed, ["address", "trade_date"], *LINE_KEY)
-    named = per_address.join(_registered_addresses(registry), "address").drop("address")
+    named = per_address.join(_registered_addresses(registry).distinct(), "address").drop("address")
     return last_per_key(named, DAY_KEY, *LINE_KEY).select(*DAY_KEY, *DAY_VALUES, "response_id")
 
 
 def traded_prices(lines: DataFrame, symbols: DataFrame, url_template: str = PRICE_URL) -> DataFrame:
     """The latest line per listed symbol and day on the main exchange, unless nothing traded."""
-    ticker = F.concat("stock", F.lit(f".{EXCHANGES[0]}"))
-    start, url = F.col("url_start"), F.col("url")
-    wanted = (
-        symbols.select(F.col("symbol").alias("stock"))
-        .dropna()
-        .distinct()
-        .withColumn("url_start", request_url(url_template.partition("?")[0] + "?", ticker=ticker))
+    before, after = url_template.partition("?")[0].split("{ticker}")
+    url, ending = F.col("url"), f".{EXCHANGES[0]}{after}?"
+    named = (
+        parse_lines(lines.where(url.startswith(before) & url.contains(ending)))
+        .withColumn("stock", F.substring_index(F.substr(url, F.lit(len(before) + 1)), ending, 1))
+        .drop("url")
     )
-    named = parse_lines(lines).join(wanted, (address(url) == address(start)) & url.startswith(start))
-    latest = last_per_key(named.drop("url", "url_start"), DAY_KEY, *LINE_KEY)
-    return drop_zero_volume(latest).select(*DAY_KEY, *DAY_VALUES)
+    traded = drop_zero_volume(last_per_key(named, DAY_KEY, *LINE_KEY))
+    listed = symbols.select(F.col("symbol").alias("stock")).distinct()
+    return traded.join(listed, "stock", "left_semi").select(*DAY_KEY, *DAY_VALUES)

@@ -119,7 +119,7 @@ def similar_pairs(
         series.mapInArrow(sign, "stock string, signature binary, buckets array<bigint>"), "signatures"
     )
     bucketed = signed.select("stock", "signature", F.posexplode("buckets").alias("band", "bucket"))
-    tiled = tiles.into_tiles(bucketed, ["band", "bucket"], block_size)
+    tiled = tiles.into_tiles(tiles.with_blocks(bucketed, ["band", "bucket"], block_size))
     tile_key = ["band", "bucket", *tiles.TILE]
     promising = tiled.groupBy(*tile_key).applyInArrow(with_likely_partner, tiled.schema.toNullable())
     return (

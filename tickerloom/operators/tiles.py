@@ -12,28 +12,26 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickerloom.operators.skew import with_group_totals
+
 TILE = ["first_block", "second_block"]
 
 # With 1,500 stocks a side, each matrix of a tile takes 18 MB.
 BLOCK_SIZE = 1500
 
 
-def into_tiles(members: DataFrame, group: Sequence[str], block_size: int = BLOCK_SIZE) -> DataFrame:
+def with_blocks(stocks: DataFrame, group: Sequence[str], block_size: int) -> DataFrame:
+    """Deal each group's stocks into ``n_blocks`` of about that size, and add each one's ``block``."""
+    n_blocks = F.ceil(F.count("*") / block_size)
+    sized = with_group_totals(stocks, group, ["stock"], n_blocks=n_blocks)
+    return sized.withColumn("block", F.pmod(F.xxhash64("stock"), F.col("n_blocks")))
+
+
+def into_tiles(blocked: DataFrame) -> DataFrame:
     """Copy each stock into the tiles of its block. Any two of a group are compared in just one."""
-    n_blocks = members.groupBy(*group).agg(F.ceil(F.count("*") / block_size).alias("n_blocks"))
-    oversized = n_blocks.where(F.col("n_blocks") > 1)
-    return (
-        members.join(oversized, list(group), "left")
-        .fillna(1, "n_blocks")
-        .withColumn("block", F.pmod(F.xxhash64("stock"), F.col("n_blocks")))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
-        .select(
-            *members.columns,
-            "block",
-            F.least("block", "other").alias("first_block"),
-            F.greatest("block", "other").alias("second_block"),
-        )
-    )
+    others = F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))
+    tile = {"first_block": F.least("block", "other"), "second_block": F.greatest("block", "other")}
+    return blocked.withColumn("other", others).withColumns(tile).drop("other", "n_blocks")
 
 
 def sides(tile: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -12,6 +12,7 @@ from tickerloom.market import EXCHANGES, INDEX_SYMBOL, INDEX_TICKER
 from tickerloom.operators.dedup import first_per_key
 from tickerloom.operators.frames import union_batches
 from tickerloom.operators.numbering import with_row_number
+from tickerloom.operators.skew import salted_join
 
 ENTRY = ["list_position", "symbol", "security_code"]
 
@@ -39,7 +40,8 @@ def _as_symbols(invalid: DataFrame) -> DataFrame:
 
 def valid_symbols(symbols: DataFrame, invalid: DataFrame) -> DataFrame:
     """The list entries, repeats included, whose symbol is not marked invalid."""
-    return symbols.join(_as_symbols(invalid), "symbol", "left_anti").select(ENTRY)
+    kept = salted_join(symbols, _as_symbols(invalid), ["symbol"], ["list_position"], "left_anti")
+    return kept.select(ENTRY)
 
 
 def common_symbols(symbols: DataFrame, invalid: DataFrame) -> DataFrame:
@@ -129,34 +131,6 @@ def price_requests(
     return in_batches(requests, "entry_no", batch_size)
 
 
-def page_requests(listed: DataFrame, pages: DataFrame, url_template: str) -> DataFrame:
-    """The company page to fetch next for each symbol whose lookup is not yet settled.
-
-    That is the symbol's own page while no titled one has arrived, and the page of its security code
-    if the site does not know the symbol. The index has no company page.
-    """
-    titled = pages.where(F.col("title").isNotNull()).select("lookup_key", "seq", "problem")
-    answers = first_per_key(titled, ["lookup_key"], "seq")
-    keys = F.create_map(F.lit("symbol"), "symbol", F.lit("code"), "security_code")
-    is_own, unanswered = F.col("route") == "symbol", F.col("seq").isNull()
-    states = (
-        listed.where(F.col("symbol") != INDEX_SYMBOL)
-        .select("symbol", "security_code", F.explode(keys).alias("route", "lookup_key"))
-        .dropna(subset="lookup_key")
-        .join(answers, "lookup_key", "left")
-        .groupBy("symbol", "security_code")
-        .agg(
-            F.bool_or(is_own & unanswered).alias("own_due"),
-            F.bool_or(is_own & (F.col("problem") == "placeholder")).alias("unknown"),
-            F.bool_or(unanswered).alias("any_due"),
-        )
-    )
-    key = F.when(F.col("own_due"), F.col("symbol")).otherwise(F.col("security_code"))
-    return states.where(F.col("own_due") | (F.col("unknown") & F.col("any_due"))).select(
-        "symbol", key.alias("lookup_key"), request_url(url_template, key=key).alias("url")
-    )
-
-
 def pending_symbols(
     symbols: DataFrame, prices: DataFrame, fundamentals: Mapping[str, DataFrame]
 ) -> DataFrame:

@@ -41,8 +41,9 @@ class NightlyRun:
     def merge_prices(self) -> dict[str, int]:
         """Quarantine bad downloads and merge the others into ``daily_prices``."""
         registry, responses = read_inputs(self._spark, self._data_dir, *DOWNLOADS)
-        rejects = price_csv.rejects(responses, registry)
-        prices = price_csv.registered_prices(price_csv.price_lines(responses), registry)
+        lines = price_csv.price_lines(responses)
+        rejects = price_csv.rejects(lines, registry)
+        prices = price_csv.registered_prices(lines, registry)
         return {
             "rejects": self._table("price_rejects").append(rejects, self._downloads_id).count(),
             "merged_rows": self._merge("daily_prices", prices, self._downloads_id).count(),

@@ -6,24 +6,27 @@ from tickerloom.market import PRICE_URL
 from tickerloom.operators import price_csv
 from tickerloom.session import in_parallel
 from tickerloom.sources.csv_files import read_symbols
-from tickerloom.sources.inputs import read_input, read_inputs
+from tickerloom.sources.inputs import read_input
 from tickerloom.sources.run_log import RunLog
 from tickerloom.sources.scratch import new_folder
 from tickerloom.sources.table import Table
 from tickerloom.sources.warehouse import open_table
 
 
+def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return price_csv.price_lines(read_input(spark, data_dir, "price_responses"))
+
+
 def parse_price_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expand the downloaded CSV bodies into typed, rounded price lines."""
-    responses = read_input(spark, data_dir, "price_responses")
-    return price_csv.parse_lines(price_csv.price_lines(responses)).drop("url")
+    return price_csv.parse_lines(_lines(spark, data_dir)).drop("url")
 
 
 def price_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Quarantine every failed download and unreadable line in ``price_rejects``, with its reason."""
     output_dir = output_dir or new_folder(spark, "price_rejects")
-    responses = read_input(spark, data_dir, "price_responses")
-    return Table(spark, f"{output_dir}/price_rejects").replace(price_csv.rejects(responses))
+    rejects = price_csv.rejects(_lines(spark, data_dir))
+    return Table(spark, f"{output_dir}/price_rejects").replace(rejects)
 
 
 def ingest_prices(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -33,19 +36,19 @@ def ingest_prices(spark: SparkSession, data_dir: str, output_dir: str | None = N
     to ``price_rejects``. The counts of URLs, rows and rejects are logged and kept as a run record.
     """
     output_dir = output_dir or new_folder(spark, "ingest_prices")
-    registry, responses = read_inputs(spark, data_dir, "url_registry", "price_responses")
+    registry = read_input(spark, data_dir, "url_registry")
     snapshot = Table(spark, f"{output_dir}/raw_price_lines")
     quarantine = Table(spark, f"{output_dir}/price_rejects")
     table = open_table(spark, output_dir, "daily_prices")
 
     def load() -> dict[str, int]:
-        lines, n_rejects, n_urls = in_parallel(
+        lines = snapshot.replace(_lines(spark, data_dir))
+        n_urls, n_rows, n_rejects = in_parallel(
             spark,
-            lambda: snapshot.replace(price_csv.price_lines(responses)),
-            lambda: quarantine.replace(price_csv.rejects(responses, registry)).count(),
-            responses.select("url").distinct().count,
+            lambda: lines.select("url").distinct().count(),
+            lambda: table.replace(price_csv.registered_prices(lines, registry)).count(),
+            lambda: quarantine.replace(price_csv.rejects(lines, registry)).count(),
         )
-        n_rows = table.replace(price_csv.registered_prices(lines, registry)).count()
         return {"urls": n_urls, "loaded_rows": n_rows, "rejects": n_rejects}
 
     RunLog(spark, output_dir).stage("ingest_prices", load)
@@ -69,6 +72,5 @@ def ingest_traded_prices(
     else:
         symbols = read_input(spark, data_dir, "symbols")
     price_rejects(spark, data_dir, output_dir)
-    lines = price_csv.price_lines(read_input(spark, data_dir, "price_responses"))
-    table = open_table(spark, output_dir, "daily_prices")
-    return table.replace(price_csv.traded_prices(lines, symbols, url_template))
+    traded = price_csv.traded_prices(_lines(spark, data_dir), symbols, url_template)
+    return open_table(spark, output_dir, "daily_prices").replace(traded)

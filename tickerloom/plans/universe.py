@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickerloom.market import HISTORY_END, HISTORY_START, PAGE_URL, PRICE_URL, TIME_ZONE
 from tickerloom.operators import universe
 from tickerloom.operators.identity import company_groups
-from tickerloom.operators.pages import extract_pages
+from tickerloom.operators.pages import extract_pages, page_requests
 from tickerloom.schemas import INPUTS
 from tickerloom.session import in_parallel
 from tickerloom.sources.inputs import load_id, read_input, read_inputs
@@ -102,7 +102,7 @@ def plan_price_requests(
 def plan_page_requests(spark: SparkSession, data_dir: str, url_template: str = PAGE_URL) -> DataFrame:
     """List the company pages that a crawl still has to fetch, by symbol or by security code."""
     symbols, pages = read_inputs(spark, data_dir, "symbols", "stock_pages")
-    return universe.page_requests(universe.listed_symbols(symbols), extract_pages(pages), url_template)
+    return page_requests(universe.listed_symbols(symbols), extract_pages(pages), url_template)
 
 
 def symbol_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:

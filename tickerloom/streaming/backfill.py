@@ -12,6 +12,9 @@ from tickerloom.streaming.runner import read_landing
 
 DELIVERIES = 3
 
+# A range of arrivals is written by few tasks. Small row groups let many tasks read it.
+_SMALL_ROW_GROUPS = {"parquet.block.size": str(8 * 2**20)}
+
 
 def backfill(
     spark: SparkSession,
@@ -29,7 +32,7 @@ def backfill(
     """
     rows = read_input(spark, data_dir, table)
     arrival = rows[0]
-    landing = Table(spark, landing_path, rows.schema)
+    landing = Table(spark, landing_path, rows.schema, options=_SMALL_ROW_GROUPS)
     landing.folder.create()
 
     def catch_up() -> None:

@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 from tickerloom import schemas
 from tickerloom.operators import fundamentals
 from tickerloom.operators.dedup import first_per_key
-from tickerloom.operators.pages import extract_pages, failing_pages, resolve_pages
+from tickerloom.operators.pages import extract_pages, failing_pages, resolve_pages, with_lookup_keys
+from tickerloom.operators.skew import salted_join
 from tickerloom.operators.universe import listed_symbols
 from tickerloom.schemas import QUARTER_KEY, STOCK_KEY
 from tickerloom.session import in_parallel
+from tickerloom.sources.scratch import materialize
 from tickerloom.sources.table import KeyedTable, Table
 from tickerloom.streaming.runner import Stream
 
@@ -50,15 +52,13 @@ class FundamentalsIngest(Stream):
         )
 
     def _choose(self, new_pages: DataFrame) -> DataFrame:
-        def with_keys(listed: DataFrame) -> DataFrame:
-            keyed = listed.withColumn("lookup_key", F.explode(F.array("symbol", "security_code")))
-            return keyed.dropna(subset="lookup_key")
+        def having_keys(rows: DataFrame, row_id: str, others: DataFrame) -> DataFrame:
+            keys = others.select("lookup_key").distinct()
+            return salted_join(rows, keys, ["lookup_key"], [row_id], "left_semi")
 
-        def having_keys(rows: DataFrame, others: DataFrame) -> DataFrame:
-            return rows.join(others.select("lookup_key").distinct(), "lookup_key", "left_semi")
-
-        touched = having_keys(with_keys(self._listed), new_pages).drop("lookup_key").distinct()
-        relevant = having_keys(self._pages.read(), with_keys(touched))
+        matches = having_keys(with_lookup_keys(self._listed), "symbol", new_pages)
+        touched = materialize(matches.drop("lookup_key").distinct(), "touched-symbols")
+        relevant = having_keys(self._pages.read(), "seq", with_lookup_keys(touched))
         return resolve_pages(touched, relevant, *fundamentals.PAGE_PARTS)
 
     def _store(self, section: fundamentals.Section, chosen: DataFrame, label: str) -> None:

@@ -55,11 +55,11 @@ class PriceIngest(Stream):
 
     def save(self, batch: DataFrame, label: str) -> None:
         """Store one batch. A batch that was stored before changes nothing."""
-        prices = price_csv.registered_prices(price_csv.price_lines(batch), self._registry)
+        lines = price_csv.price_lines(batch)
         in_parallel(
             self.spark,
-            lambda: self.table.append(prices, label),
-            lambda: self.rejects.append(price_csv.rejects(batch, self._registry), label),
+            lambda: self.table.append(price_csv.registered_prices(lines, self._registry), label),
+            lambda: self.rejects.append(price_csv.rejects(lines, self._registry), label),
         )
 
 

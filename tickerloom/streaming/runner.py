@@ -76,6 +76,8 @@ class Stream:
             .option("checkpointLocation", f"{self.table.folder.path}/_checkpoint")
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         )
-        # A query copies the session's settings as it starts.
-        with _unless_set(self.spark, DISK_STATE):
+        # A query copies the session's settings as it starts, and its state keeps that many
+        # partitions for good, so the cluster's size is a better default than Spark's fixed one.
+        cores = str(self.spark.sparkContext.defaultParallelism)
+        with _unless_set(self.spark, {**DISK_STATE, "spark.sql.shuffle.partitions": cores}):
             return writer.start()
