@@ -8,6 +8,9 @@ import pytest
 
 from tests.compare import assert_same, run_sql
 from tickerloom.cli import JOBS
+from tickerloom.plans import outside
+
+OFFLINE_JOBS = [name for name, job in JOBS.items() if job.__module__ != outside.__name__]
 
 
 def sql_of(name: str) -> str | None:
@@ -35,7 +38,7 @@ def results(request, spark):
 
 
 @pytest.mark.parametrize("tables", ["data_dir", "odd_dir", "empty_dir"])
-@pytest.mark.parametrize("name", [name for name in JOBS if sql_of(name)])
+@pytest.mark.parametrize("name", [name for name in OFFLINE_JOBS if sql_of(name)])
 def test_job_matches_its_sql(request, results, name, tables):
     expected = run_sql(request.getfixturevalue(tables), sql_of(name))
     assert_same(results[name, tables].result(), expected)
@@ -43,6 +46,6 @@ def test_job_matches_its_sql(request, results, name, tables):
 
 
 @pytest.mark.parametrize("tables", ["odd_dir", "empty_dir"])
-@pytest.mark.parametrize("name", [name for name in JOBS if not sql_of(name)])
+@pytest.mark.parametrize("name", [name for name in OFFLINE_JOBS if not sql_of(name)])
 def test_estimating_job_copes_with_odd_and_empty_tables(results, name, tables):
     assert (len(results[name, tables].result()) == 0) == (tables == "empty_dir")

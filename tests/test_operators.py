@@ -1,6 +1,7 @@
 """The general operators against brute force, on data that spans partitions and has hot keys."""
 
 import random
+from collections import Counter
 from statistics import median
 
 import pytest
@@ -11,6 +12,7 @@ from tickerloom.operators import numbering
 from tickerloom.operators.components import with_component
 from tickerloom.operators.dedup import DuplicateKeyError, first_per_key, last_per_key, require_unique
 from tickerloom.operators.frames import asof_join, union_batches
+from tickerloom.operators.skew import salted_join, with_group_totals
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
@@ -93,3 +95,31 @@ def test_components_of_a_long_chain_a_star_and_single_nodes(spark):
     expected = [sorted(chain), sorted(star), *[[single] for single in singles]]
     assert sorted(row[1] for row in found) == sorted(expected)
     assert all(component in members for component, members in found)
+
+
+@pytest.fixture
+def lopsided(spark):
+    """Rows of which half share one key, with broadcasts off as they would be for large tables."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield spark.range(8000).withColumn("key", F.greatest(F.col("id") - 3999, F.lit(0)))
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def largest_share(rows: list) -> float:
+    return max(Counter(row.partition for row in rows).values()) / len(rows)
+
+
+def test_group_totals_split_a_hot_group(lopsided):
+    totalled = with_group_totals(lopsided, ["key"], ["id"], size=F.count("*"))
+    rows = totalled.withColumn("partition", F.spark_partition_id()).collect()
+    assert Counter(row.size for row in rows) == {4000: 4000, 1: 4000}
+    assert largest_share(rows) < 0.2
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_salted_join_equals_a_plain_one_and_splits_the_hot_key(lopsided, how):
+    lookup = lopsided.where("key < 2000").groupBy("key").count()
+    joined = salted_join(lopsided, lookup, ["key"], ["id"], how)
+    rows = joined.withColumn("partition", F.spark_partition_id()).collect()
+    assert sorted(row[:-1] for row in rows) == rows_of(lopsided.join(lookup, "key", how))
+    assert largest_share(rows) < 0.2

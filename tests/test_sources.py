@@ -25,7 +25,8 @@ AWKWARD = [" a ", "NA", "null", '"', '""', 'a","b', "a\nb", "a\r\nb\r", "\r", "\
 
 def test_the_symbol_list_survives_a_csv_export(spark, tmp_path, output_dir):
     entries = [{"symbol": text, "security_code": "007", "company_name": text} for text in AWKWARD]
-    symbols = read_input(spark, write_tables(tmp_path, symbols=[*entries, {}]), "symbols")
+    entries += [{}, {"symbol": ""}]
+    symbols = read_input(spark, write_tables(tmp_path, symbols=entries), "symbols")
     assert_same(read_symbols(spark, export_csv(symbols, output_dir, SYMBOL_HEADERS)), symbols)
 
 
@@ -104,7 +105,7 @@ def test_after_a_stop_only_missing_urls_are_requested(spark, tmp_path, stopped_w
         return Reply(200)
 
     requests = spark.createDataFrame([(f"url{at}",) for at in range(20)], ["url"])
-    arguments = (requests, once_only, f"{tmp_path}/landing", FetchPolicy(1, concurrency=2), 2)
+    arguments = (requests, once_only, f"{tmp_path}/landing", FetchPolicy(1, concurrency=2, saves=2))
     with stopped_while_writing("landing", after=1):
         fetch.fetch_payloads(*arguments)
     assert 0 < len(list(tmp_path.glob("url*"))) < 20
@@ -118,6 +119,8 @@ def test_an_http_error_status_is_a_reply(monkeypatch):
     monkeypatch.setattr(fetch, "urlopen", throttle)
     transport = fetch.http_transport({"Accept": "text/csv"})
     assert transport({"url": "https://quotes.example/"}, 1) == Reply(429, "text/csv")
+    with pytest.raises(GiveUp):
+        transport({"url": "file:///prices.csv"}, 1)
 
 
 def test_database_tables_are_replaced_appended_to_and_queried(spark, output_dir):
@@ -132,6 +135,19 @@ def test_database_tables_are_replaced_appended_to_and_queried(spark, output_dir)
         database.append_table(spark.range(3), "notes")
 
 
+def test_a_database_load_starts_over_if_rows_arrive_twice(spark, output_dir, monkeypatch):
+    append_table, repeats = Database.append_table, [2, 1]
+
+    def append_like_a_retried_task(*arguments):
+        for _ in range(repeats.pop(0)):
+            append_table(*arguments)
+
+    monkeypatch.setattr(Database, "append_table", append_like_a_retried_task)
+    database = Database.embedded(spark, output_dir)
+    database.load_table([spark.range(2), spark.range(2, 3)], "numbers")
+    assert rows_of(database.read_table(spark, "numbers")) == [(0,), (1,), (2,)]
+
+
 def test_credentials_come_from_a_file_and_are_not_printed(tmp_path: Path):
     # This password is made up for the test.
     settings = {"url": "jdbc:example:market", "options": {"password": "made-up"}}

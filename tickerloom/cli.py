@@ -5,6 +5,7 @@ Every job in ``tickerloom.plans`` is a subcommand, and its keyword arguments are
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
@@ -12,12 +13,14 @@ from typing import get_args
 
 from pyspark.sql import DataFrame
 
+from tickerloom.operators.page_scan import Selectors
 from tickerloom.plans import (
     daily,
     financials,
     learning,
     merges,
     nightly,
+    outside,
     page_loads,
     peers,
     price_loads,
@@ -29,8 +32,10 @@ from tickerloom.plans import (
 )
 from tickerloom.session import build_session
 from tickerloom.sources.database import Database
+from tickerloom.sources.fetch import FetchPolicy
 
 _MODULES = (
+    outside,
     universe,
     price_loads,
     page_loads,
@@ -67,9 +72,24 @@ _READERS = {
     date: date.fromisoformat,
     datetime: instant,
     Database: Database.from_file,
+    FetchPolicy: lambda text: FetchPolicy(**json.loads(text)),
+    Selectors: lambda text: Selectors(**json.loads(text)),
 }
 
 
+def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    kind, *_ = get_args(parameter.annotation) or [parameter.annotation]
+    if kind in _READERS:
+        required = parameter.default is parameter.empty
+        command.add_argument(
+            f"--{parameter.name.replace('_', '-')}",
+            type=_READERS[kind],
+            required=required,
+            default=parameter.default,
+            help=None if required or parameter.default is None else "default: %(default)s",
+        )
+
+
 def build_parser() -> argparse.ArgumentParser:
     """One subcommand per job."""
     parser = argparse.ArgumentParser(prog="tickerloom", description="Equity analytics on Spark.")
@@ -80,14 +100,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("data_dir", help="the folder with the input tables")
         command.add_argument("--save", help="write the result to this new Parquet folder")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
-            kind, *_ = get_args(parameter.annotation) or [parameter.annotation]
-            if kind in _READERS:
-                command.add_argument(
-                    f"--{parameter.name.replace('_', '-')}",
-                    type=_READERS[kind],
-                    default=parameter.default,
-                    help=None if parameter.default is None else "default: %(default)s",
-                )
+            _add_option(command, parameter)
     return parser
 
 

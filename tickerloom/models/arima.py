@@ -25,6 +25,9 @@ _Z_95 = 1.959964
 # A move this many times the history's ninth-decile move is taken for a bad tick or a split.
 _OUTLIER_FACTOR = 6
 
+# A mean return is mostly noise, so the drift is shrunk as if this many zero returns had been seen.
+_DRIFTLESS_RETURNS = 250
+
 
 def fit_arima(closes: Column, steps: int, period: int | None = None) -> Column:
     """Fit each array of two or more positive closes, and forecast with 95% intervals.
@@ -103,7 +106,7 @@ def _continue(past: np.ndarray, lags: np.ndarray, impulses: np.ndarray) -> np.nd
 def _fit(histories: pa.Array, steps: int, period: int | None) -> pa.StructArray:
     returns, usable, last_close = _log_returns(histories)
     n = usable.sum(axis=1, keepdims=True)
-    drift = np.where(usable, returns, 0).sum(axis=1, keepdims=True) / n
+    drift = np.where(usable, returns, 0).sum(axis=1, keepdims=True) / (n + _DRIFTLESS_RETURNS)
     centred = np.where(usable, returns - drift, 0)
     seasonal_ar, adjusted = np.zeros_like(drift), centred
     if period:
@@ -120,7 +123,8 @@ def _fit(histories: pa.Array, steps: int, period: int | None) -> pa.StructArray:
     carried = ma_1 * model.pop("last_error")[:, None] * first
     centre = _continue(centred, lags, carried).cumsum(axis=1) + drift * ahead
     response = _continue(np.zeros_like(lags), lags, first + ma_1 * second).cumsum(axis=1)
-    margin = _Z_95 * model["sigma"][:, None] * np.sqrt((response**2).cumsum(axis=1) + ahead**2 / n)
+    drift_variance = ahead**2 / (n + _DRIFTLESS_RETURNS)
+    margin = _Z_95 * model["sigma"][:, None] * np.sqrt((response**2).cumsum(axis=1) + drift_variance)
 
     bands = last_close[:, None] * np.exp([centre, centre - margin, centre + margin])
     fitted = np.isfinite(model["aic"]) & np.isfinite(bands).all(axis=(0, 2))

@@ -5,6 +5,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def union_batches(batches: Iterable[DataFrame]) -> DataFrame:
@@ -12,6 +13,15 @@ def union_batches(batches: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), batches)
 
 
+def conform_columns(rows: DataFrame, schema: StructType) -> DataFrame:
+    """Select a schema's columns by name. Stray ones are left out and missing ones are null."""
+    present = rows.columns
+    if present == schema.names:
+        return rows
+    nulls = {f.name: F.lit(None).cast(f.dataType) for f in schema if f.name not in present}
+    return rows.withColumns(nulls).select(schema.names)
+
+
 def spread(scanned: DataFrame) -> DataFrame:
     """Give every core a share of a small scan before costly per-row work.
 

@@ -23,7 +23,8 @@ def listed_symbols(symbols: DataFrame) -> DataFrame:
 
 
 def with_entry_problems(symbols: DataFrame) -> DataFrame:
-    """Flag list entries that lack a symbol, repeat an earlier one, or lack a security code."""
+    """Turn empty text into null, and flag entries that lack a symbol, repeat one or lack a code."""
+    symbols = symbols.replace("", None)
     firsts = listed_symbols(symbols).select("list_position", F.lit(True).alias("is_first"))
     problem = (
         F.when(F.col("symbol").isNull(), "no_symbol")
@@ -118,17 +119,13 @@ def in_batches(rows: DataFrame, order: str, batch_size: int) -> DataFrame:
     return numbered.withColumn("batch_no", F.ceil(F.col("batch_no") / batch_size))
 
 
-def price_requests(
-    registry: DataFrame, start: date, end: date, time_zone: str, batch_size: int
-) -> DataFrame:
-    """Every stored URL pointed at a new period, in batches."""
+def price_requests(registry: DataFrame, start: date, end: date, time_zone: str) -> DataFrame:
+    """Every stored URL pointed at a new period."""
     url = rewrite_period(
         F.col("stock_url"), epoch_seconds(start, time_zone), epoch_seconds(end, time_zone)
     )
-    requests = registry.dropna(subset="stock_url").select(
-        "entry_no", "stock_name", url.alias("request_url")
-    )
-    return in_batches(requests, "entry_no", batch_size)
+    with_url = registry.dropna(subset="stock_url")
+    return with_url.select("entry_no", "stock_name", url.alias("request_url"))
 
 
 def pending_symbols(

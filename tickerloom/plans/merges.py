@@ -20,7 +20,7 @@ from tickerloom.schemas import INSTANT, INT, LONG, QUARTER_KEY, TEXT, schema
 from tickerloom.sources.inputs import load_id, read_input, read_inputs
 from tickerloom.sources.scratch import materialize, new_folder
 from tickerloom.sources.table import Table
-from tickerloom.sources.warehouse import open_seeded, open_table, read_current
+from tickerloom.sources.warehouse import open_seeded, open_table, read_reduced
 
 DOWNLOADS = ("url_registry", "price_responses")
 CRAWL = ("symbols", "stock_pages")
@@ -60,9 +60,8 @@ def upsert_summary(spark: SparkSession, data_dir: str, output_dir: str | None =
     output_dir = output_dir or new_folder(spark, "upsert_summary")
     new, old = (F.nullifzero(score) for score in ("master_score", "old.master_score"))
     merged = _merge_crawl(spark, data_dir, output_dir, fundamentals.SUMMARY)
-    return merged.withColumn("score_change", F.when(F.col("merge_action") != "kept", new - old)).drop(
-        "old"
-    )
+    change = F.when(F.col("merge_action") != "kept", new - old)
+    return merged.withColumn("score_change", change).drop("old")
 
 
 def upsert_earnings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -98,7 +97,8 @@ def upsert_ownership(spark: SparkSession, data_dir: str, output_dir: str | None
 
     cross_tab = read_input(spark, data_dir, "ownership_wide")
     merge("wide", ownership.pivot_owners(ownership.unpivot_quarters(cross_tab)), "wide")
-    merge("stored", read_current(spark, data_dir, "quarterly_ownership"), "stored")
+    merge("stored", read_reduced(spark, data_dir, "quarterly_ownership"), "stored")
+    table.compact_if_due()
     crawl = load_id(spark, data_dir, *CRAWL)
     merge("pages", _crawled(spark, data_dir, fundamentals.OWNERSHIP), crawl)
     return table.read()
@@ -133,6 +133,7 @@ def refresh_weekly_bars(
         (F.col("seq") > applied_seq) | (F.col("fetched_at") >= held_back_from)
     )
     touched = materialize(bar_refresh.touched_weeks(arrived), "touched-weeks")
+    table.compact_if_due()
     merge = Merge(table, f"through_{last_seq}")
     merge.record(bar_refresh.changed_bars(table.read(), prices, touched))
     last_load.replace(this_load)

@@ -23,6 +23,8 @@ from tickerloom.sources.scratch import materialize, new_folder
 from tickerloom.sources.table import Table
 from tickerloom.sources.warehouse import open_seeded, open_table
 
+MERGED = ("daily_prices", "stock_summary")
+
 
 class NightlyRun:
     """The stages of one night's run. Each can be repeated safely, and returns its row counts."""
@@ -94,8 +96,9 @@ def nightly_refresh(
     ``runs``, and a restart with the same inputs and date skips the stages that succeeded. The screen
     comes last, so the previous one stays in place if anything fails.
     """
-    check_inputs(spark, data_dir, "daily_prices", "stock_summary", *DOWNLOADS, *CRAWL)
     output_dir = output_dir or new_folder(spark, "nightly_refresh")
+    unseeded = [name for name in MERGED if not open_table(spark, output_dir, name).exists()]
+    check_inputs(spark, data_dir, *DOWNLOADS, *CRAWL, *unseeded)
     night = NightlyRun(spark, data_dir, output_dir, as_of)
     log = RunLog(spark, output_dir, night.run_id)
     in_parallel(

@@ -9,12 +9,11 @@ from tickerloom.market import HISTORY_END, HISTORY_START, PAGE_URL, PRICE_URL, T
 from tickerloom.operators import universe
 from tickerloom.operators.identity import company_groups
 from tickerloom.operators.pages import extract_pages, page_requests
-from tickerloom.schemas import INPUTS
 from tickerloom.session import in_parallel
-from tickerloom.sources.inputs import load_id, read_input, read_inputs
+from tickerloom.sources.inputs import load_id, open_collected, read_input, read_inputs
 from tickerloom.sources.scratch import new_folder
 from tickerloom.sources.table import Table
-from tickerloom.sources.warehouse import FUNDAMENTALS
+from tickerloom.sources.warehouse import FUNDAMENTALS, read_stored
 
 
 def resolve_listings(
@@ -39,19 +38,13 @@ def resolve_listings(
         universe.resolve_listings(universe.listing_candidates(symbols, *request), probes)
     )
 
-    def copy_of(name: str) -> Table:
-        table = Table(spark, f"{output_dir}/{name}", INPUTS[name])
-        if not table.exists():
-            table.replace(read_input(spark, data_dir, name))
-        return table
-
     def append_valid() -> None:
-        registry = copy_of("url_registry")
+        registry = open_collected(spark, data_dir, output_dir, "url_registry")
         registry.append(universe.registry_entries(listings, registry.read()), label)
 
     def append_invalid() -> None:
-        invalid = listings.where(F.col("outcome") == "invalid")
-        copy_of("invalid_symbols").append(invalid.select(F.col("symbol").alias("stock_name")), label)
+        invalid = listings.where(F.col("outcome") == "invalid").select("symbol").toDF("stock_name")
+        open_collected(spark, data_dir, output_dir, "invalid_symbols").append(invalid, label)
 
     in_parallel(spark, append_valid, append_invalid)
     return listings.drop("list_position")
@@ -75,15 +68,16 @@ def slice_symbols(spark: SparkSession, data_dir: str, offset: int = 1, limit: in
 def pending_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the work left after a stop: the listed symbols that each stored table still lacks."""
     return universe.pending_symbols(
-        *read_inputs(spark, data_dir, "symbols", "daily_prices"),
-        {name: read_input(spark, data_dir, name) for name in FUNDAMENTALS},
+        read_input(spark, data_dir, "symbols"),
+        read_stored(spark, data_dir, "daily_prices"),
+        {name: read_stored(spark, data_dir, name) for name in FUNDAMENTALS},
     )
 
 
 def load_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report how many symbols are listed, resolved and loaded."""
     names = ("symbols", "url_registry", "invalid_symbols", "daily_prices", "stock_summary")
-    return universe.load_progress(*read_inputs(spark, data_dir, *names))
+    return universe.load_progress(*(read_stored(spark, data_dir, name) for name in names))
 
 
 def plan_price_requests(
@@ -96,7 +90,8 @@ def plan_price_requests(
 ) -> DataFrame:
     """Point every stored download URL at a new period, and split the requests into batches."""
     registry = read_input(spark, data_dir, "url_registry")
-    return universe.price_requests(registry, start, end, time_zone, batch_size)
+    requests = universe.price_requests(registry, start, end, time_zone)
+    return universe.in_batches(requests, "entry_no", batch_size)
 
 
 def plan_page_requests(spark: SparkSession, data_dir: str, url_template: str = PAGE_URL) -> DataFrame:

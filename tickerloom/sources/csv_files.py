@@ -5,8 +5,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickerloom.operators.frames import conform_columns
 from tickerloom.operators.numbering import with_row_number
-from tickerloom.schemas import TEXT, schema
+from tickerloom.schemas import INPUTS, TEXT, schema
 from tickerloom.sources.inputs import SchemaError
 from tickerloom.sources.table import Table
 
@@ -28,6 +29,9 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# Spark reads empty text as null unless another text is named for that. This one is no character.
+_NO_TEXT = "\uffff"
+
 
 def export_csv(rows: DataFrame, path: str, headers: Mapping[str, str]) -> str:
     """Replace an export of the given columns under their headers; return the new files' folder."""
@@ -39,26 +43,23 @@ def export_csv(rows: DataFrame, path: str, headers: Mapping[str, str]) -> str:
 def read_symbols(spark: SparkSession, path: str) -> DataFrame:
     """Read the stock list from a CSV file, or a folder of files with one header, by column name.
 
-    Everything but the position is text, and an empty value is null. Only ``SYMBOL`` is required;
-    without ``Position`` the entries are numbered from 0 in the order of file names and lines.
+    Everything but the position is text. A missing value is null and a quoted empty one is empty.
+    Only ``SYMBOL`` is required; without ``Position`` the entries are numbered from 0 in the order of
+    file names and lines.
     """
     header = spark.read.options(**CSV_OPTIONS).csv(path).columns
     if SYMBOL_HEADERS["symbol"] not in header:
         raise SchemaError(f"{path} has no {SYMBOL_HEADERS['symbol']} column, only {header}")
     # Without enforceSchema, Spark checks every file's header against the declared names.
-    files = spark.read.options(**CSV_OPTIONS, enforceSchema="false").csv(
-        path, schema(**dict.fromkeys(header, TEXT))
+    entries = spark.read.options(**CSV_OPTIONS).csv(
+        path, schema(**dict.fromkeys(header, TEXT)), enforceSchema=False, nullValue=_NO_TEXT
+    )
+    position = SYMBOL_HEADERS["list_position"]
+    if position not in header:
+        place = {"_file": F.col("_metadata.file_path"), "_line": F.monotonically_increasing_id()}
+        numbered = with_row_number(entries.withColumns(place), list(place), position)
+        entries = numbered.withColumn(position, F.col(position) - 1)
+    named = entries.withColumn(position, F.col(position).cast("bigint")).withColumnsRenamed(
+        {title: name for name, title in SYMBOL_HEADERS.items()}
     )
-    columns = {
-        name: F.nullif(F.col(title), F.lit("")) if title in header else F.lit(None).cast("string")
-        for name, title in SYMBOL_HEADERS.items()
-    }
-    if SYMBOL_HEADERS["list_position"] in header:
-        columns["list_position"] = columns["list_position"].cast("bigint")
-    else:
-        lines = files.withColumns(
-            {"_file": F.col("_metadata.file_path"), "_line": F.monotonically_increasing_id()}
-        )
-        files = with_row_number(lines, ["_file", "_line"], "_number")
-        columns["list_position"] = F.col("_number") - 1
-    return files.select(*[column.alias(name) for name, column in columns.items()])
+    return conform_columns(named, INPUTS["symbols"])

@@ -45,25 +45,31 @@ class FetchPolicy:
     """How hard to press the provider.
 
     ``concurrency`` limits the requests in flight over the whole cluster. ``max_attempts`` counts
-    per URL; with ``None`` only a final status or ``GiveUp`` ends the retries.
+    per URL; with ``None`` only a final status or ``GiveUp`` ends the retries. The work is landed
+    in ``saves`` equal parts, so that a stop loses at most one of them.
     """
 
     max_attempts: int | None = 5
     pause_seconds: float = 1.0
     concurrency: int = 70
+    saves: int = 2
     final_statuses: tuple[int, ...] = (200, 404)
 
     def __post_init__(self) -> None:
-        if self.concurrency < 1 or (self.max_attempts is not None and self.max_attempts < 1):
-            raise ValueError("concurrency and max_attempts must be positive")
+        limits = (self.max_attempts, self.concurrency, self.saves)
+        if any(limit is not None and limit < 1 for limit in limits):
+            raise ValueError("max_attempts, concurrency and saves must be positive")
 
 
 def http_transport(headers: Mapping[str, str] | None = None, timeout: float = 40.0) -> Transport:
-    """A transport that sends plain GET requests."""
+    """A transport that sends plain GET requests, and refuses URLs that are not HTTP."""
 
     def get(request: Mapping[str, Any], attempt: int) -> Reply:
+        message = Request(request["url"], headers=dict(headers or {}))
+        if message.type not in ("http", "https"):
+            raise GiveUp
         try:
-            response = urlopen(Request(request["url"], headers=dict(headers or {})), timeout=timeout)
+            response = urlopen(message, timeout=timeout)
         except HTTPError as error_response:
             response = error_response
         with response:
@@ -113,17 +119,13 @@ def fetch_payloads(
     transport: Transport,
     landing_path: str,
     policy: FetchPolicy = FetchPolicy(),
-    saves: int = 1,
 ) -> DataFrame:
-    """Download the distinct URLs that the landing table lacks, and return that table.
-
-    The work is landed in ``saves`` equal parts, so a stop loses at most one of them.
-    """
+    """Download the distinct URLs that the landing table lacks, and return that table."""
     landing = Table(requests.sparkSession, landing_path, PAYLOADS)
     pending = requests.dropDuplicates(["url"]).join(landing.read(), "url", "left_anti")
-    if saves > 1:
+    if policy.saves > 1:
         pending = materialize(pending, "pending-requests")
-    for save in range(saves):
-        part = pending.where(F.pmod(F.xxhash64("url"), F.lit(saves)) == save)
+    for save in range(policy.saves):
+        part = pending.where(F.pmod(F.xxhash64("url"), F.lit(policy.saves)) == save)
         landing.append(download(part, transport, policy))
     return landing.read()

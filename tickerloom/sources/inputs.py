@@ -1,22 +1,38 @@
-"""The input tables: ``NAME.parquet`` in a data folder, each a file or a folder of files."""
+"""The input tables: ``NAME.parquet`` in a data folder, each a file or a folder of files.
+
+The stock list and what is collected from providers can also be a ``Table`` called ``NAME``, which
+is how the jobs that add to them store them. Such a table takes the place of ``NAME.parquet``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.schemas import INPUTS
+from tickerloom.sources.folder import Folder
+from tickerloom.sources.table import Table
+
+COLLECTED = (
+    "symbols",
+    "url_registry",
+    "invalid_symbols",
+    "listing_probes",
+    "price_responses",
+    "stock_pages",
+)
 
 
 class SchemaError(ValueError):
     """An input lacks a declared column or stores it with another type."""
 
 
-def _path(data_dir: str, name: str) -> str:
-    return f"{data_dir}/{name}.parquet"
+def _paths(spark: SparkSession, data_dir: str, name: str) -> list[str]:
+    collected = name in COLLECTED and Table(spark, f"{data_dir}/{name}").paths()
+    return collected or [f"{data_dir}/{name}.parquet"]
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one input table with its declared schema."""
-    return spark.read.schema(INPUTS[name]).parquet(_path(data_dir, name))
+    return spark.read.schema(INPUTS[name]).parquet(*_paths(spark, data_dir, name))
 
 
 def read_inputs(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -24,6 +40,15 @@ def read_inputs(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_input(spark, data_dir, name) for name in names]
 
 
+def open_collected(spark: SparkSession, data_dir: str, output_dir: str, name: str) -> Table:
+    """A collected table to append to. It starts as a copy of the input, if there is one."""
+    table = Table(spark, f"{output_dir}/{name}", INPUTS[name])
+    has_input = Folder(spark, data_dir).has(f"{name}.parquet")
+    if not table.exists() and (has_input or Table(spark, f"{data_dir}/{name}").exists()):
+        table.replace(read_input(spark, data_dir, name))
+    return table
+
+
 def check_inputs(spark: SparkSession, data_dir: str, *names: str) -> None:
     """Raise ``SchemaError`` unless the stored tables have all their declared columns.
 
@@ -31,7 +56,7 @@ def check_inputs(spark: SparkSession, data_dir: str, *names: str) -> None:
     """
     faults = []
     for name in names:
-        stored = dict(spark.read.parquet(_path(data_dir, name)).dtypes)
+        stored = dict(spark.read.parquet(*_paths(spark, data_dir, name)).dtypes)
         for field in INPUTS[name]:
             declared, found = field.dataType.simpleString(), stored.get(field.name, "missing")
             if found != declared:
@@ -48,7 +73,7 @@ def load_id(spark: SparkSession, data_dir: str, *names: str, arguments: tuple =
     files = (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", True)
-        .load([_path(data_dir, name) for name in names])
+        .load([path for name in names for path in _paths(spark, data_dir, name)])
     )
     digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
     return files.agg(F.hex(F.xxhash64(digest, F.lit(repr(arguments))))).first()[0].lower()

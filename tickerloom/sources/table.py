@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
+from tickerloom.operators.frames import conform_columns
 from tickerloom.sources.folder import Folder
 
 _WRITE_NAME = re.compile(r"(\d{8})-(replace|append)(?:-([\w.-]+))?")
@@ -97,14 +98,9 @@ class Table:
         self.folder.write_text(f"{self._next('replace', label).name}/_SUCCESS", "")
 
     def _conform(self, rows: DataFrame) -> DataFrame:
-        """Match columns by name: stray ones are left out and missing ones are null."""
         if self.schema is None:
             self.schema = rows.schema
-        if rows.columns == self.schema.names:
-            return rows
-        present = set(rows.columns)
-        missing = {f.name: F.lit(None).cast(f.dataType) for f in self.schema if f.name not in present}
-        return rows.withColumns(missing).select(self.schema.names)
+        return conform_columns(rows, self.schema)
 
     def _writes(self) -> list[_Write]:
         matches = filter(None, map(_WRITE_NAME.fullmatch, self.folder.names()))

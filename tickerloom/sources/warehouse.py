@@ -1,6 +1,7 @@
 """The tables that the loads maintain in an output folder, and the current state of a market."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickerloom import schemas
 from tickerloom.operators.dedup import first_per_key
@@ -34,19 +35,25 @@ def reset_tables(spark: SparkSession, folder: str, *names: str, label: str | Non
         open_table(spark, folder, name).drop(label)
 
 
-def read_current(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One row per key of the prices or of a fundamentals table.
-
-    If ``data_dir`` is the output folder of a load, its maintained table is read. Otherwise the
-    appended input table is reduced: a day's latest row counts, and the earliest of fundamentals.
-    """
-    table = open_table(spark, data_dir, name)
-    if table.exists():
-        return table.read()
+def read_reduced(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An appended input with one row per key: a day's latest, or the earliest of fundamentals."""
     appended = read_input(spark, data_dir, name)
     if name == "daily_prices":
         return current_prices(appended)
-    return first_per_key(appended.drop("fetched_at"), table.keys, "seq").drop("seq")
+    return first_per_key(appended.drop("fetched_at"), key_of(name), "seq").drop("seq")
+
+
+def read_current(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One row per key: the maintained table if a load wrote one here, else the reduced input."""
+    table = open_table(spark, data_dir, name)
+    return table.read() if table.exists() else read_reduced(spark, data_dir, name)
+
+
+def read_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """All stored rows, repeats too. A maintained table has none, so its ``seq`` is constant."""
+    if name in _MAINTAINED and (table := open_table(spark, data_dir, name)).exists():
+        return table.read().withColumn("seq", F.lit(0).cast("bigint"))
+    return read_input(spark, data_dir, name)
 
 
 def read_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,4 +66,5 @@ def open_seeded(spark: SparkSession, data_dir: str, output_dir: str, name: str)
     table = open_table(spark, output_dir, name)
     if not table.exists():
         table.replace(read_current(spark, data_dir, name).dropna(subset=table.keys))
+    table.compact_if_due()
     return table
