@@ -104,6 +104,24 @@ def test_a_second_backfill_lands_only_new_rows_and_can_join_sessions(spark, tmp_
     assert sessions(0, 10, 5) == [(3,)]
 
 
+def test_files_of_an_unfinished_delivery_are_not_counted(spark, tmp_path, output_dir):
+    rows = [response("A.NS")]
+    leftover = Path(output_dir, "landing/price_responses/00000001-append-through_0")
+    leftover.mkdir(parents=True)
+    write_tables(leftover, price_responses=rows)
+    folder = write_tables(tmp_path, price_responses=rows)
+    assert rows_of(streams.stream_fetch_health(spark, folder, output_dir), "n_requests") == [(1,)]
+
+
+def test_state_is_kept_on_disk_and_the_session_is_left_as_it_was(spark, output_dir, out_of_order):
+    settings = spark.conf.getAll
+    query = FetchHealth(spark, output_dir).start(out_of_order("price_responses"), every="1 second")
+    query.processAllAvailable()
+    query.stop()
+    assert "rocksdbGetCount" in query.lastProgress["stateOperators"][0]["customMetrics"]
+    assert spark.conf.getAll == settings
+
+
 def test_repeats_within_the_watermark_are_dropped(spark, odd_dir, output_dir, out_of_order):
     keys = ["stock_name", "quarter_label"]
     unique = stream_dedup(out_of_order("quarterly_earnings"), keys, "2 days")

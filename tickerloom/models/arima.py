@@ -9,14 +9,22 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 # The candidates for (p, q).
 ORDERS = ((1, 0), (2, 0), (0, 1), (1, 1))
 
-_FIT = (
-    "p int, q int, drift double, ar_1 double, ar_2 double, ma_1 double, seasonal_ar double, "
-    "sigma double, aic double, fit_status string, "
-    "forecast array<double>, lower_95 array<double>, upper_95 array<double>"
+BANDS = ("forecast", "lower_95", "upper_95")
+
+_ESTIMATES = ("drift", "ar_1", "ar_2", "ma_1", "seasonal_ar", "sigma", "aic")
+_FIT = pa.struct(
+    {
+        "p": pa.int32(),
+        "q": pa.int32(),
+        **dict.fromkeys(_ESTIMATES, pa.float64()),
+        "fit_status": pa.string(),
+        **dict.fromkeys(BANDS, pa.list_(pa.float64())),
+    }
 )
 _LONG_AR_LAGS = 6
 _HISTORIES_AT_ONCE = 512
@@ -30,18 +38,22 @@ _DRIFTLESS_RETURNS = 250
 
 
 def fit_arima(closes: Column, steps: int, period: int | None = None) -> Column:
-    """Fit each array of two or more positive closes, and forecast with 95% intervals.
+    """Fit each array of positive closes, and forecast with 95% intervals.
 
     The result is a struct of orders, coefficients, ``fit_status`` and arrays with one value per
-    step. A history that cannot be fitted is "failed" and keeps its last close.
+    step. A history that cannot be fitted is "failed" and keeps its last close. One of fewer
+    than two closes gives null.
     """
 
-    @F.arrow_udf(_FIT)
+    @F.arrow_udf(from_arrow_type(_FIT))
     def arima(histories: pa.Array) -> pa.Array:
-        chunks = range(0, len(histories), _HISTORIES_AT_ONCE)
+        long_enough = histories.value_lengths().fill_null(0).to_numpy() >= 2
+        chosen = histories.filter(long_enough)
+        chunks = range(0, len(chosen), _HISTORIES_AT_ONCE)
         with np.errstate(all="ignore"):
-            fits = [_fit(histories.slice(at, _HISTORIES_AT_ONCE), steps, period) for at in chunks]
-        return pa.concat_arrays(fits)
+            fits = [_fit(chosen.slice(at, _HISTORIES_AT_ONCE), steps, period) for at in chunks]
+        places = pa.array(long_enough.cumsum() - 1, mask=~long_enough)
+        return pa.chunked_array(fits, _FIT).take(places).combine_chunks()
 
     return arima(closes)
 
@@ -131,9 +143,9 @@ def _fit(histories: pa.Array, steps: int, period: int | None) -> pa.StructArray:
     fitted &= abs(seasonal_ar[:, 0]) < 1
     model.update(drift=drift[:, 0], seasonal_ar=seasonal_ar[:, 0])
     fields = {name: pa.array(model[name].astype(np.int32), mask=~fitted) for name in ("p", "q")}
-    for name in ("drift", "ar_1", "ar_2", "ma_1", "seasonal_ar", "sigma", "aic"):
+    for name in _ESTIMATES:
         fields[name] = pa.array(model[name], mask=~fitted)
     fields["fit_status"] = pa.array(np.where(fitted, "fitted", "failed"))
-    for name, band in zip(("forecast", "lower_95", "upper_95"), bands):
+    for name, band in zip(BANDS, bands):
         fields[name] = pa.array(list(np.where(fitted[:, None], band, last_close[:, None])))
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))

@@ -7,7 +7,7 @@ calendar bounds each stock's history, so it fits in one array.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.models.arima import fit_arima
+from tickerloom.models.arima import BANDS, fit_arima
 
 QUARTER_WEEKS = 13
 
@@ -46,15 +46,14 @@ def fit_models(
 
 def forecast_steps(models: DataFrame) -> DataFrame:
     """One row per model and step ahead, with what the close turned out to be if that is known."""
-    bands = ["forecast", "lower_95", "upper_95"]
-    steps = F.posexplode(F.arrays_zip("actual_closes", *bands)).alias("index", "at")
+    steps = F.posexplode(F.arrays_zip("actual_closes", *BANDS)).alias("index", "at")
     return models.select("stock", "n_train", "last_close", steps).select(
         "stock",
         (F.col("index") + 1).alias("step"),
         "n_train",
         "last_close",
         F.col("at.actual_closes").alias("actual_close"),
-        *[f"at.{band}" for band in bands],
+        *[f"at.{band}" for band in BANDS],
     )
 
 
@@ -76,35 +75,30 @@ def choose_models(
         misses = F.zip_with(forecasts, "actual", lambda guess, close: F.abs(F.log(guess / close)))
         return F.aggregate(misses, F.lit(0.0), lambda total, miss: total + miss) / steps
 
-    histories = closes.groupBy("stock").agg(_closes_where(F.lit(True)).alias("closes"))
-    latest = F.size("closes") - steps
-    origins = F.sequence(latest, F.lit(max(min_train, 2)), F.lit(-refit_every))
-    train = F.col("train")
+    train, origin = F.col("train"), F.col("origin")
+    earliest, latest = max(min_train, 2), F.size("closes") - steps
+    origins = F.when(latest >= earliest, F.sequence(latest, F.lit(earliest), F.lit(-refit_every)))
     forecasts = {
         "no_forecast": F.array_repeat(F.element_at(train, -1), steps),
         "arima": fit_arima(train, steps)["forecast"],
         "sarima": fit_arima(train, steps, period)["forecast"],
     }
-    scores = (
-        histories.where(latest >= max(min_train, 2))
-        .withColumn("origin", F.explode(origins))
+    least = F.least(*[f"{model}_error" for model in forecasts])
+    winners = [F.when(F.col(f"{model}_error") == least, model) for model in forecasts]
+    return (
+        closes.groupBy("stock")
+        .agg(_closes_where(F.lit(True)).alias("closes"))
+        .withColumn("origin", F.explode_outer(origins))
         .select(
             "stock",
-            F.slice("closes", 1, F.col("origin")).alias("train"),
-            F.slice("closes", F.col("origin") + 1, steps).alias("actual"),
+            F.slice("closes", 1, origin).alias("train"),
+            F.slice("closes", origin + 1, steps).alias("actual"),
         )
         .withColumns(forecasts)
         .groupBy("stock")
         .agg(
-            F.count("*").alias("n_origins"),
+            F.count("actual").alias("n_origins"),
             *[F.avg(error(F.col(model))).alias(f"{model}_error") for model in forecasts],
         )
-    )
-    least = F.least(*[f"{model}_error" for model in forecasts])
-    winners = [F.when(F.col(f"{model}_error") == least, model) for model in forecasts]
-    return (
-        histories.select("stock")
-        .join(scores, "stock", "left")
-        .fillna(0, "n_origins")
         .withColumn("chosen_model", F.coalesce(*winners, F.lit("no_forecast")))
     )

@@ -1,7 +1,6 @@
 """The weekly screen over all of history, and measures of the whole market week by week."""
 
 from collections.abc import Sequence
-from itertools import product
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -67,29 +66,35 @@ def threshold_sweep(
 ) -> DataFrame:
     """Count the screen's hits, and the stocks that have one, for every combination of settings.
 
-    Each combination is a counter per stock, so the bars are neither multiplied nor shuffled again.
+    Hits are first counted per stock, in the task that holds its bars, so only counts are shuffled.
     """
-    close = F.col("week_close")
-    measured = bars.withColumns({f"sma_{n}": weekly_sma(n) for n in sma_weeks}).withColumns(
-        {f"distance_{n}": pct_diff(close, F.col(f"sma_{n}")) for n in sma_weeks}
-        | {f"above_{n}": weeks_above_sma(f"sma_{n}") for n in sma_weeks}
-    )
-    counters, totals = [], []
-    for weeks, band, least in product(sma_weeks, bands_bp, min_weeks):
-        name = f"hits_{len(counters)}"
-        is_hit = near_sma(band / 100, least, f"distance_{weeks}", f"above_{weeks}")
-        counters.append(F.count_if(is_hit).alias(name))
-        totals.append(
-            F.struct(
-                F.lit(weeks).alias("sma_weeks"),
-                F.lit(band).alias("band_bp"),
-                F.lit(least).alias("min_weeks"),
-                F.coalesce(F.sum(name), F.lit(0)).alias("n_hits"),
-                F.count_if(F.col(name) > 0).alias("n_stocks"),
-            )
+    settings = ["sma_weeks", "band_bp", "min_weeks"]
+
+    def with_thresholds(rows: DataFrame) -> DataFrame:
+        banded = rows.withColumn("band_bp", F.explode(F.lit(list(bands_bp))))
+        return banded.withColumn("min_weeks", F.explode(F.lit(list(min_weeks))))
+
+    measures = [
+        F.struct(
+            F.lit(weeks).alias("sma_weeks"),
+            pct_diff(F.col("week_close"), F.col(f"sma_{weeks}")).alias("pct_diff"),
+            weeks_above_sma(f"sma_{weeks}").alias("weeks_above"),
         )
-    per_stock = measured.groupBy("stock").agg(*counters)
-    return per_stock.agg(F.array(*totals).alias("totals")).select(F.inline("totals"))
+        for weeks in sma_weeks
+    ]
+    counts = (
+        bars.withColumns({f"sma_{weeks}": weekly_sma(weeks) for weeks in sma_weeks})
+        .withColumn("measures", F.array(*measures))
+        .select("stock", F.inline("measures"))
+        .transform(with_thresholds)
+        .where(near_sma(F.col("band_bp") / 100, F.col("min_weeks")))
+        .groupBy("stock", *settings)
+        .count()
+        .groupBy(*settings)
+        .agg(F.sum("count").alias("n_hits"), F.count("*").alias("n_stocks"))
+    )
+    lengths = bars.sparkSession.tvf.explode(F.lit(list(sma_weeks))).toDF("sma_weeks")
+    return with_thresholds(lengths).join(counts, settings, "left").fillna(0)
 
 
 def market_breadth(indicators: DataFrame) -> DataFrame:

@@ -19,14 +19,9 @@ MIN_WEEKS = 6
 HIT_COLUMNS = [*BAR_KEY, "week_close", "sma_30", "pct_diff", "weeks_above"]
 
 
-def near_sma(
-    band_pct: float = BAND_PCT,
-    min_weeks: int = MIN_WEEKS,
-    distance: str = "pct_diff",
-    count: str = "weeks_above",
-) -> Column:
+def near_sma(band_pct: float | Column = BAND_PCT, min_weeks: int | Column = MIN_WEEKS) -> Column:
     """Whether a bar closed within the band around its average, and often enough above it."""
-    passes = F.col(distance).between(-band_pct, band_pct) & (F.col(count) >= min_weeks)
+    passes = (F.abs("pct_diff") <= band_pct) & (F.col("weeks_above") >= min_weeks)
     return F.coalesce(passes, F.lit(False))
 
 

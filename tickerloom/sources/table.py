@@ -71,6 +71,10 @@ class Table:
         """The folders that make up the table, oldest first, for tools other than this library."""
         return [self._path_of(write) for write in self._current()]
 
+    def unfinished(self) -> list[str]:
+        """The names of the folders that failed writes left behind."""
+        return [write.name for write in self._writes() if not self._finished(write)]
+
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not change the returned DataFrame."""
         return self._scan(self._current(), self.schema)

@@ -36,7 +36,10 @@ def backfill(
     landing.folder.create()
 
     def catch_up() -> None:
-        start(read_landing(spark, landing_path, table)).awaitTermination()
+        stream = read_landing(spark, landing_path, table)
+        for name in landing.unfinished():
+            stream = stream.where(~F.col("_metadata.file_path").contains(f"/{name}/"))
+        start(stream).awaitTermination()
 
     if labels := landing.labels():
         rows = rows.where(arrival > int(labels[-1].removeprefix("through_")))
