@@ -26,8 +26,8 @@ def _sorted_rows(table: pa.Table) -> list[tuple]:
     exact_first = sorted(range(len(columns)), key=lambda at: table.schema[at].type == pa.float64())
 
     def key(row: tuple) -> list[str]:
-        values = (row[at] for at in exact_first)
-        return [f"{value + 0.0:.6e}" if isinstance(value, float) else repr(value) for value in values]
+        cells = (row[at] for at in exact_first)
+        return [f"{cell + 0.0:.6e}" if isinstance(cell, float) else repr(cell) for cell in cells]
 
     return sorted(zip(*columns), key=key)
 

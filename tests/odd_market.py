@@ -37,9 +37,9 @@ def write_tables(folder: Path, **tables: Iterable[dict]) -> str:
     """Write input tables. Arrival numbers and fetch times are filled in, other gaps are null."""
     folder.mkdir(exist_ok=True)
     for name, rows in tables.items():
-        first = INPUTS[name][0]
+        arrival = [field.name for field in INPUTS[name][:1] if field.dataType == LONG]
         filled = [
-            {"fetched_at": FETCHED_AT, **({first.name: 2 * at} if first.dataType == LONG else {}), **row}
+            {**dict.fromkeys(arrival, 2 * at), "fetched_at": FETCHED_AT, **row}
             for at, row in enumerate(rows)
         ]
         table = pa.Table.from_pylist(filled, to_arrow_schema(INPUTS[name]))
@@ -50,7 +50,8 @@ def write_tables(folder: Path, **tables: Iterable[dict]) -> str:
 def day(stock: str, trade_date: date | None, close: float, **changes: object) -> dict:
     """A price row that opens at its close and ranges one above and below it."""
     prices = [round(close + offset, 2) for offset in (0, 1, -1, 0, 0)]
-    return {"stock": stock, "trade_date": trade_date, **dict(zip(DAY_VALUES, [*prices, 100])), **changes}
+    values = dict(zip(DAY_VALUES, [*prices, 100]))
+    return {"stock": stock, "trade_date": trade_date, **values, **changes}
 
 
 def price_url(ticker: str, start: int = 1640975400, end: int = 1718389800) -> str:
@@ -101,15 +102,21 @@ def _prices(chance: random.Random) -> list[dict]:
             if at % 2 == 0 and chance.random() < 0.1:
                 row[chance.choice(DAY_VALUES[:5])] = chance.choice([None, None, 0.0, -0.0, -3.0])
             rows.append(row)
-    rows += [{**row, "stock": twin} for twin in ("T1", "T2") for row in rows if row["stock"] == "S00"]
+    rows += [
+        {**row, "stock": twin} for twin in ("T1", "T2") for row in rows if row["stock"] == "S00"
+    ]
     rows += [day("FLAT", when, 50) for when in dates]
     rows += [day("BELOW", when, -10 - at % 7 / 100) for at, when in enumerate(dates[::3])]
     rows += [day("ZERO", when, 0, low_price=0.0) for when in dates[::5]]
-    rows += [day("OLD", when, 7) for when in (date(1969, 12, 31), date(2000, 12, 31), date(2001, 1, 1))]
+    rows += [
+        day("OLD", when, 7) for when in (date(1969, 12, 31), date(2000, 12, 31), date(2001, 1, 1))
+    ]
     rows += [day("UNDATED", None, 1), day("S01", None, 9999), day("S02", dates[200], 5000)]
     late = datetime(2024, 6, 1, tzinfo=timezone.utc)
     corrected = [row for row in rows if row["stock"] in ("NIFTY_50", "S03", "ABC")]
-    rows += [{**row, "high_price": None, "fetched_at": late} for row in chance.sample(corrected, 60)]
+    rows += [
+        {**row, "high_price": None, "fetched_at": late} for row in chance.sample(corrected, 60)
+    ]
     rows += chance.sample(corrected, 200)
     rows += [day("LATE", when, 20 + at, fetched_at=late) for at, when in enumerate(dates[-9:])]
     return rows
@@ -134,10 +141,13 @@ def _responses() -> list[dict]:
         response("", good, url="no-query"),
         *[response(f"{name}.NS", good) for name in ODD_NAMES],
     ]
-    for seconds, status in (0, None), (900, 429), (1200, 503), (0, 204), (1500.000001, 404), (300, 200):
+    attempts = [(0, None), (900, 429), (1200, 503), (0, 204), (1500.000001, 404), (300, 200)]
+    for seconds, status in attempts:
         fetched_at = FETCHED_AT + timedelta(seconds=seconds)
         error = None if status else "timed out"
-        rows.append(response("S06.NS", http_status=status, fetched_at=fetched_at, fetch_error=error))
+        rows.append(
+            response("S06.NS", http_status=status, fetched_at=fetched_at, fetch_error=error)
+        )
     rows.append(response("S06.NS", good, fetched_at=FETCHED_AT + timedelta(seconds=600)))
     return rows + [response("S07.NS", http_status=status) for status in (503, None)]
 
@@ -175,7 +185,14 @@ def _pages() -> list[dict]:
                 ["MutualFunds", "4%", "5%", "6%", "7%", "surplus"],
                 ["promoters", "1%"],
             ],
-            earnings=[[], ["x"], ["Dec-23", ""], ["Dec-23", "2", ""], ["", "1", ""], list("abcdefgh")],
+            earnings=[
+                [],
+                ["x"],
+                ["Dec-23", ""],
+                ["Dec-23", "2", ""],
+                ["", "1", ""],
+                list("abcdefgh"),
+            ],
         ),
         page("002", extra="<!-- <div class=value>1</div> --><DIV title='>' CLASS='values'>2</DIV>"),
         *[page(name) for name in ODD_NAMES[::2]],
@@ -188,17 +205,21 @@ def _fundamentals(chance: random.Random) -> dict[str, list[dict]]:
 
     quarters = [f"{month}-{year}" for year in (22, 23) for month in ("Mar", "Jun", "Sep", "Dec")]
     labels = [*quarters, "", "DEC-23", "Dec-23*", "Dec-24\n", "Jan-24", "Mar-00"]
-    figures = ["1,23,456.7 Cr", "40 L", "-3 Cr", "5Cr", "5 C,r", "18%", "18%,", "12-45", "1,2.5-3", "-1-2"]
+    figures = ["1,23,456.7 Cr", "40 L", "-3 Cr", "5Cr", "5 C,r"]
+    figures += ["18%", "18%,", "12-45", "1,2.5-3", "-1-2"]
     owners = ["Promoters", "Mutual Funds", "Mutual  Funds", "promoters", None]
     tables = {"stock_summary": [], "quarterly_earnings": [], "quarterly_ownership": []}
     tables["ownership_wide"] = []
     for name in [*PLAIN_NAMES, *ODD_NAMES, "T1", "T2", "FLAT", "^NSEI"] + PLAIN_NAMES[:4]:
-        stock = {"stock_name": name, "fetched_at": FETCHED_AT + timedelta(hours=chance.randrange(44))}
+        stock = {
+            "stock_name": name,
+            "fetched_at": FETCHED_AT + timedelta(hours=chance.randrange(44)),
+        }
         summary = {metric: cell(chance.choice(figures)) for metric in SUMMARY_LABELS.values()}
         summary |= {rating: chance.choice([None, 0, 80, 80, 95, 95]) for rating in RATINGS}
         grouped = name in ("S00", "T1", "T2", "FLAT")
-        summary["group_rank_out_of_197"] = 7 if grouped else chance.choice([7, 7, 7, 7, -1, 0, None])
-        tables["stock_summary"].append({**stock, **summary})
+        group = 7 if grouped else chance.choice([7, 7, 7, 7, -1, 0, None])
+        tables["stock_summary"].append({**stock, **summary, "group_rank_out_of_197": group})
         for at, label in enumerate([*labels, None]):
             quarter = {**stock, "quarter_label": label}
             if chance.random() < 0.93:
@@ -209,7 +230,9 @@ def _fundamentals(chance: random.Random) -> dict[str, list[dict]]:
                 values = {owner: cell(f"{share}%") for owner, share in zip(OWNER_COLUMNS, shares)}
                 tables["quarterly_ownership"].append({**quarter, **values})
         for owner in owners:
-            cells = {column: chance.choice([None, "", "1%", "2%"]) for column in ("sep_22", "sep_21")}
+            cells = {
+                column: chance.choice([None, "", "1%", "2%"]) for column in ("sep_22", "sep_21")
+            }
             tables["ownership_wide"].append({**stock, "owner_name": owner, **cells})
     return tables
 
@@ -219,9 +242,18 @@ def odd_market() -> dict[str, list[dict]]:
     chance = random.Random(5)
     entries = [("^NSEI", None), *[(name, f"0{name[1:]}") for name in PLAIN_NAMES]]
     entries += [(name, f"9{at + step}") for at, name in enumerate(ODD_NAMES) for step in (0, 1)]
-    entries += [(None, "000"), (None, "001"), ("S02", "004"), ("E1", ""), ("E2", ""), ("^NSEI", "1")]
+    entries += [
+        (None, "000"),
+        (None, "001"),
+        ("S02", "004"),
+        ("E1", ""),
+        ("E2", ""),
+        ("^NSEI", "1"),
+    ]
     names = ['Comma, "Quote" Ltd', " Two\r\nlines\n", "कंपनी", "NA", "", "a\\", None]
-    registry = [(name, price_url(f"{name}.NS", 1, 1640975400)) for name in [*PLAIN_NAMES, *ODD_NAMES]]
+    registry = [
+        (name, price_url(f"{name}.NS", 1, 1640975400)) for name in [*PLAIN_NAMES, *ODD_NAMES]
+    ]
     registry += [
         ("S00", price_url("S00.BO")),
         ("S00", price_url("S00.BO")),
@@ -242,7 +274,9 @@ def odd_market() -> dict[str, list[dict]]:
         ],
         "url_registry": [{"stock_name": name, "stock_url": url} for name, url in registry],
         "invalid_symbols": [{"stock_name": name} for name in ("S02", "S02", None, "abc", "GONE")],
-        "listing_probes": [{"url": price_url(ticker), "http_status": code} for ticker, code in probes],
+        "listing_probes": [
+            {"url": price_url(ticker), "http_status": code} for ticker, code in probes
+        ],
         "price_responses": _responses(),
         "daily_prices": _prices(chance),
         "stock_pages": _pages(),

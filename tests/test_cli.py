@@ -8,13 +8,16 @@ from tickerloom.plans.weekly import weekly_screen
 
 
 def test_a_job_runs_with_its_options_and_saves_its_result(spark, tiny_dir, output_dir):
-    main(["weekly_screen", tiny_dir, "--as-of", "2023-06-02", "--band-pct", "9", "--save", output_dir])
+    options = ["--as-of", "2023-06-02", "--band-pct", "9", "--save", output_dir]
+    main(["weekly_screen", tiny_dir, *options])
     expected = weekly_screen(spark, tiny_dir, date(2023, 6, 2), band_pct=9)
     assert_same(spark.read.parquet(output_dir), expected)
 
 
 def test_times_without_an_offset_are_utc():
-    arguments = build_parser().parse_args(["database_load", "data", "--replace-before", "2024-01-02"])
+    arguments = build_parser().parse_args(
+        ["database_load", "data", "--replace-before", "2024-01-02"]
+    )
     assert arguments.replace_before == datetime(2024, 1, 2, tzinfo=timezone.utc)
 
 

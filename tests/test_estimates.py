@@ -28,7 +28,9 @@ def crowded_dir(tmp_path_factory) -> str:
         for offset, close in enumerate(1000 * np.exp(series.cumsum()))
     ]
     summary = [{"stock_name": stock, "group_rank_out_of_197": 1} for stock in moves]
-    return write_tables(tmp_path_factory.mktemp("crowded"), daily_prices=prices, stock_summary=summary)
+    return write_tables(
+        tmp_path_factory.mktemp("crowded"), daily_prices=prices, stock_summary=summary
+    )
 
 
 @pytest.mark.parametrize(
@@ -40,16 +42,21 @@ def crowded_dir(tmp_path_factory) -> str:
 )
 def test_a_group_cut_into_many_tiles_gives_exact_results(spark, crowded_dir, search, sql):
     summary = read_current(spark, crowded_dir, "stock_summary")
-    assert_same(search(read_days(spark, crowded_dir), summary, block_size=4), run_sql(crowded_dir, sql))
+    assert_same(
+        search(read_days(spark, crowded_dir), summary, block_size=4), run_sql(crowded_dir, sql)
+    )
 
 
 @pytest.mark.parametrize("tables", ["data_dir", "odd_dir", "crowded_dir"])
-@pytest.mark.parametrize("sizes", [{}, {"bucket_size": 2, "block_size": 5}], ids=["default", "split"])
+@pytest.mark.parametrize(
+    "sizes", [{}, {"bucket_size": 2, "block_size": 5}], ids=["default", "split"]
+)
 def test_similar_pairs_are_true_and_nearly_complete(request, spark, tables, sizes):
     folder = request.getfixturevalue(tables)
     pairs = run_sql(folder, peers_sql.ALL_SIMILAR_PAIRS).to_pylist()
     true = {(pair["stock_a"], pair["stock_b"]): pair["similarity"] for pair in pairs}
-    found = similar_pairs(daily_returns(without_benchmark(read_days(spark, folder))), **sizes).collect()
+    returns = daily_returns(without_benchmark(read_days(spark, folder)))
+    found = similar_pairs(returns, **sizes).collect()
     assert all(similarity == pytest.approx(true[a, b], abs=1e-12) for a, b, similarity in found)
     assert len({pair[:2] for pair in found}) == len(found) >= 0.9 * len(true) > 0
 

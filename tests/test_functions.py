@@ -24,7 +24,8 @@ def test_weeks_equal_a_day_by_day_count(check):
         day = date(1995, 1, 1) + timedelta(offset)
         week = 1 if (day.month, day.day) == (1, 1) else week + (day.weekday() == 6)
         weeks[day] = week
-    assert (weeks[date(2000, 12, 31)], weeks[date(2022, 1, 1)], weeks[date(2022, 1, 2)]) == (54, 1, 2)
+    assert (weeks[date(2022, 1, 1)], weeks[date(2022, 1, 2)]) == (1, 2)
+    assert weeks[date(2000, 12, 31)] == 54
     check(calendar.week_of_year, weeks, "date")
 
 

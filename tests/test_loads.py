@@ -49,7 +49,9 @@ def test_listings_are_appended_once(spark, odd_dir, output_dir, stored, stopped_
     assert len(set(numbers)) == len(numbers)
 
 
-def test_a_failed_price_load_keeps_the_table(spark, odd_dir, output_dir, stored, stopped_while_writing):
+def test_a_failed_price_load_keeps_the_table(
+    spark, odd_dir, output_dir, stored, stopped_while_writing
+):
     loaded = price_loads.ingest_prices(spark, odd_dir, output_dir).count()
     with stopped_while_writing("daily_prices"):
         price_loads.ingest_prices(spark, odd_dir, output_dir)
@@ -57,7 +59,8 @@ def test_a_failed_price_load_keeps_the_table(spark, odd_dir, output_dir, stored,
     strays = stored("price_rejects").where("reason = 'unregistered_url'")
     assert rows_of(strays, "url") == [(price_url("STRAY.NS"),)]
     assert stored("raw_price_lines").where(F.col("line_text").contains("1.015")).count() > 0
-    assert rows_of(read_runs(spark, output_dir), "status", "counts.loaded_rows", "counts.rejects") == [
+    runs = read_runs(spark, output_dir)
+    assert rows_of(runs, "status", "counts.loaded_rows", "counts.rejects") == [
         ("failed", None, None),
         ("succeeded", loaded, stored("price_rejects").count()),
     ]
@@ -75,7 +78,9 @@ def test_the_fundamentals_load_fills_three_tables(spark, odd_dir, output_dir, st
         assert_same(stored(name), run_sql(odd_dir, sql))
 
 
-def test_a_reload_drops_old_rows_and_resumes(spark, tiny_dir, odd_dir, output_dir, stopped_while_writing):
+def test_a_reload_drops_old_rows_and_resumes(
+    spark, tiny_dir, odd_dir, output_dir, stopped_while_writing
+):
     page_loads.ingest_earnings(spark, tiny_dir, output_dir)
     with stopped_while_writing("quarterly_earnings", after=1):
         page_loads.reload_fundamentals_in_batches(spark, odd_dir, output_dir, batch_size=10)
@@ -92,7 +97,9 @@ def test_a_reload_drops_old_rows_and_resumes(spark, tiny_dir, odd_dir, output_di
     ]
 
 
-def test_a_stopped_price_merge_is_completed(spark, odd_dir, output_dir, stored, stopped_while_writing):
+def test_a_stopped_price_merge_is_completed(
+    spark, odd_dir, output_dir, stored, stopped_while_writing
+):
     with stopped_while_writing("daily_prices", after=1):
         merges.upsert_prices(spark, odd_dir, output_dir)
     assert_same(stored("daily_prices"), run_sql(odd_dir, weekly_sql.DAYS))
@@ -127,12 +134,13 @@ def test_a_second_download_merges_into_the_first(spark, tmp_path, output_dir):
 
 
 def test_a_second_crawl_is_no_further_ownership_source(spark, tmp_path, output_dir):
+    stored_quarter = {"stock_name": "A", "quarter_label": "Mar-24", "mutual_funds": "1%"}
     for share in "51%", "52%":
         folder = write_tables(
             tmp_path,
             symbols=[{"symbol": "A"}],
             ownership_wide=[],
-            quarterly_ownership=[{"stock_name": "A", "quarter_label": "Mar-24", "mutual_funds": "1%"}],
+            quarterly_ownership=[stored_quarter],
             stock_pages=[page("A", ownership=[["Owner Name", "Mar-24"], ["Promoters", share]])],
         )
         merged = merges.upsert_ownership(spark, folder, output_dir)
@@ -196,7 +204,10 @@ def test_jobs_read_a_compacted_table(spark, odd_dir, output_dir, stored):
 
 
 def test_faulty_days_are_listed_with_all_reasons(spark, tmp_path, output_dir, stored):
-    prices = [day("A", date(2024, 1, 1), 5), day("A", date(2024, 1, 2), 5, high_price=0.0, volume=None)]
+    prices = [
+        day("A", date(2024, 1, 1), 5),
+        day("A", date(2024, 1, 2), 5, high_price=0.0, volume=None),
+    ]
     upkeep.price_quality_audit(spark, write_tables(tmp_path, daily_prices=prices), output_dir)
     reasons = ["incomplete", "nonpositive", "inverted", "outside"]
     assert rows_of(stored("price_review"), "reasons") == [(reasons,)]
@@ -220,7 +231,9 @@ def test_the_history_files_are_in_row_order(spark, tiny_dir, odd_dir, output_dir
         (reports.summary_report, "STOCK,Market_Capitalization,Sales"),
     ],
 )
-def test_one_stock_is_exported_under_display_headers(spark, odd_dir, output_dir, report, first_headers):
+def test_one_stock_is_exported_under_display_headers(
+    spark, odd_dir, output_dir, report, first_headers
+):
     n_rows = report(spark, odd_dir, output_dir, stock="ABC").count()
     (file,) = Path(output_dir).rglob("*.csv")
     with file.open(newline="", encoding="utf-8") as lines:

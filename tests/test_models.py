@@ -15,6 +15,7 @@ from tickerloom.operators.bars import weekly_bars
 from tickerloom.operators.indicators import with_indicators
 from tickerloom.operators.prices import up_to
 from tickerloom.plans import daily_sql, learning, weekly_sql
+from tickerloom.schemas import WEEK
 from tickerloom.sources.table import Table
 from tickerloom.sources.warehouse import read_days
 
@@ -57,7 +58,8 @@ def test_planted_coefficients_are_recovered_despite_a_bad_tick(closes_of):
     assert models["AR"].sigma == pytest.approx(0.01, rel=0.1)
     assert models["MA"].ma_1 == pytest.approx(0.6, abs=0.08)
     seasonal = models["SEASONAL"]
-    assert (seasonal.ar_1 + seasonal.ma_1, seasonal.seasonal_ar) == pytest.approx((0.4, 0.5), abs=0.06)
+    assert seasonal.ar_1 + seasonal.ma_1 == pytest.approx(0.4, abs=0.06)
+    assert seasonal.seasonal_ar == pytest.approx(0.5, abs=0.06)
     flat = models["FLAT"]
     assert flat.fit_status == "failed" and flat.lower_95 == flat.forecast == flat.upper_95 == [7, 7]
 
@@ -159,7 +161,8 @@ def test_the_score_model_halves_the_error_of_the_mean(spark, data_dir, output_di
     assert sorted(test.stock_name) == sorted(stocks.dropna().stock_name)[4::5]
     error = (test.predicted_score - test.master_score).abs().mean()
     assert error <= (train.master_score.mean() - test.master_score).abs().mean() / 2
-    recorded = Table(spark, f"{output_dir}/score_errors").read().where("data_split = 'test'").first()
+    errors = Table(spark, f"{output_dir}/score_errors").read()
+    recorded = errors.where("data_split = 'test'").first()
     assert recorded.mean_absolute_error == pytest.approx(error)
 
 
@@ -184,12 +187,16 @@ def test_styles_are_tight_clusters(spark, data_dir, output_dir):
 
 def test_stages_follow_a_price_cycle(spark, tmp_path):
     prices = [
-        day(f"S{phase}", date(2015, 1, 2) + timedelta(weeks=week), 100 + 30 * np.sin((week + phase) / 13))
+        day(
+            f"S{phase}",
+            date(2015, 1, 2) + timedelta(weeks=week),
+            100 + 30 * np.sin((week + phase) / 13),
+        )
         for phase in range(0, 80, 16)
         for week in range(330)
     ]
     staged = learning.trend_stages(spark, write_tables(tmp_path, daily_prices=prices))
-    bars = staged.where("stock = 'S0' AND bar_year > 2015").orderBy("bar_year", "bar_week").toPandas()
+    bars = staged.where("stock = 'S0' AND bar_year > 2015").orderBy(WEEK).toPandas()
     cycle = ["basing", "advancing", "topping", "declining", "basing"]
     changes = {pair for pair in zip(bars.stage, bars.stage[1:]) if pair[0] != pair[1]}
     assert changes == set(zip(cycle, cycle[1:]))

@@ -10,7 +10,12 @@ from pyspark.sql import functions as F
 from tests.compare import rows_of
 from tickerloom.operators import numbering
 from tickerloom.operators.components import with_component
-from tickerloom.operators.dedup import DuplicateKeyError, first_per_key, last_per_key, require_unique
+from tickerloom.operators.dedup import (
+    DuplicateKeyError,
+    first_per_key,
+    last_per_key,
+    require_unique,
+)
 from tickerloom.operators.frames import asof_join, union_batches
 from tickerloom.operators.skew import salted_join, with_group_totals
 
@@ -56,7 +61,13 @@ def test_medians_are_exact(spark, values):
 
 def test_one_row_per_key_survives_whole(spark):
     rows = spark.createDataFrame(
-        [("a", 1, 2, None), ("a", 2, 1, "x"), (None, 3, 1, "y"), (None, 4, 1, None), ("", 5, 0, "z")],
+        [
+            ("a", 1, 2, None),
+            ("a", 2, 1, "x"),
+            (None, 3, 1, "y"),
+            (None, 4, 1, None),
+            ("", 5, 0, "z"),
+        ],
         "key string, seq int, part int, value string",
     )
     first = first_per_key(rows, ["key"], "seq", n=F.count("*"))
@@ -69,15 +80,19 @@ def test_one_row_per_key_survives_whole(spark):
 
 
 def test_asof_join_takes_the_latest_row_even_if_its_value_is_null(spark):
-    left = spark.createDataFrame([("a", 0), ("a", 1), ("a", 2), ("a", 9), ("b", 9)], "k string, t int")
+    left = spark.createDataFrame(
+        [("a", 0), ("a", 1), ("a", 2), ("a", 9), ("b", 9)], "k string, t int"
+    )
     right = spark.createDataFrame([("a", 1, "x"), ("a", 3, None)], "k string, t int, v string")
-    assert [row[2] for row in rows_of(asof_join(left, right, ["k"], "t"))] == [None, "x", "x", None, None]
+    joined = rows_of(asof_join(left, right, ["k"], "t"))
+    assert [row[2] for row in joined] == [None, "x", "x", None, None]
 
 
 def test_batches_stack_by_column_name(spark):
     old = spark.createDataFrame([("a", "1"), ("a", "1")], "stock string, jun_22 string")
     new = spark.createDataFrame([("", "b")], "sep_22 string, stock string")
-    assert rows_of(union_batches([old, new])) == [("a", "1", None), ("a", "1", None), ("b", None, "")]
+    stacked = rows_of(union_batches([old, new]))
+    assert stacked == [("a", "1", None), ("a", "1", None), ("b", None, "")]
 
 
 def test_components_of_a_long_chain_a_star_and_single_nodes(spark):

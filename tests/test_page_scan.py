@@ -7,7 +7,6 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.compare import rows_of
 from tests.odd_market import write_tables
 from tickerloom.operators.page_scan import Selectors, scan_page
 from tickerloom.plans.page_loads import extract_pages
@@ -44,7 +43,9 @@ def test_the_first_title_and_the_first_table_count():
 
 
 def test_rows_and_cells_need_no_end_tags():
-    page = scan("<div><table id=chartTable><tr><th>a<th>b<tr><td>1</div><td>2<tr><td>3</table>after")
+    page = scan(
+        "<div><table id=chartTable><tr><th>a<th>b<tr><td>1</div><td>2<tr><td>3</table>after"
+    )
     assert (page["ownership_headers"], page["ownership_cells"]) == (["a", "b"], [["1", "2"], ["3"]])
 
 
@@ -72,24 +73,25 @@ class ValueCollector(HTMLParser):
             texts.append(data)
 
 
-FRAGMENTS = [
-    *["<div>", '<div class="a value">', "<DIV\nCLASS=value id='>'>", "<div class>", "</div>", "</DIV >"],
-    *["<span class=value>", "</span>", "<br/>", "<!DOCTYPE html>", "<!-- <div class=value> -->"],
-    *["<script>a</div></script>", "<STYLE media=all>b</style>", "text", " ", "&amp;", "&#47;", "> "],
-]
+DIVS = ["<div>", '<div class="a value">', "<DIV\nCLASS=value id='>'>", "<div class>"]
+TAGS = ["</div>", "</DIV >", "<span class=value>", "</span>", "<br/>", "<!DOCTYPE html>"]
+DECOYS = ["<!-- <div class=value> -->", "<script>a</div></script>", "<STYLE media=all>b</style>"]
+TEXTS = ["text", " ", "&amp;", "&#47;", "> "]
+CUT_OFF = ["<", "</", "<!--", "<script", "<a b='", "&#", "9" * 5000]
+TABLES = ["<table id=chartTable>", "<tr>", "<td>"]
 
+WELL_FORMED = st.sampled_from(DIVS + TAGS + DECOYS + TEXTS)
+ANYTHING = WELL_FORMED | st.sampled_from(CUT_OFF + TABLES) | st.text(max_size=3)
 
-@given(st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join))
+
+@given(st.lists(WELL_FORMED, max_size=25).map("".join))
 @settings(max_examples=400, deadline=None, database=None)
 def test_the_scan_agrees_with_the_standard_parser(html):
     expected = ["".join(texts).strip() for texts in ValueCollector(html).values]
     assert scan(html)["label_values"] == expected
 
 
-BROKEN = ["<", "</", "<!--", "<script", "<a b='", "&#", "9" * 5000, "<table id=chartTable>", "<tr>", "<td>"]
-
-
-@given(st.lists(st.sampled_from(FRAGMENTS + BROKEN) | st.text(max_size=3), max_size=25).map("".join))
+@given(st.lists(ANYTHING, max_size=25).map("".join))
 @settings(max_examples=400, deadline=None, database=None)
 def test_no_text_makes_the_scan_fail(html):
     assert scan(html).keys() == scan(None).keys()
@@ -99,7 +101,9 @@ def test_an_absurd_character_number_does_not_stop_the_scan():
     assert scan(f"<title>a&#{'9' * 5000};b</title>")["title"] == "a�b"
 
 
-@pytest.mark.parametrize("piece", ["<a b='", "<!--", "<script ", "<div ", "<div></td>", "<div><td>"])
+@pytest.mark.parametrize(
+    "piece", ["<a b='", "<!--", "<script ", "<div ", "<div></td>", "<div><td>"]
+)
 def test_large_broken_pages_take_linear_time(piece):
     started = time.process_time()
     scan(piece * 40_000)
@@ -109,5 +113,5 @@ def test_large_broken_pages_take_linear_time(piece):
 def test_selectors_are_arguments(spark, tmp_path):
     html = '<div class="k">Beta</div><div class="v">1</div><table id="own"><tr><th>Owner</table>'
     folder = write_tables(tmp_path, stock_pages=[{"lookup_key": "A", "html": html}])
-    pages = extract_pages(spark, folder, Selectors("k", "v", "own"))
-    assert rows_of(pages, "labels", "label_values", "ownership_headers") == [(["Beta"], ["1"], ["Owner"])]
+    (page,) = extract_pages(spark, folder, Selectors("k", "v", "own")).collect()
+    assert (page.labels, page.label_values, page.ownership_headers) == (["Beta"], ["1"], ["Owner"])

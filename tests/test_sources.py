@@ -20,7 +20,8 @@ from tickerloom.sources.inputs import SchemaError, load_id, read_input
 from tickerloom.sources.payload_files import land_payloads, read_price_payloads
 
 # Deliberately awkward text, made up for the tests.
-AWKWARD = [" a ", "NA", "null", '"', '""', 'a","b', "a\nb", "a\r\nb\r", "\r", "\\", '\\"', "#", "\t", "é₹"]
+AWKWARD = [" a ", "NA", "null", '"', '""', 'a","b']
+AWKWARD += ["a\nb", "a\r\nb\r", "\r", "\\", '\\"', "#", "\t", "é₹"]
 
 
 def test_the_symbol_list_survives_a_csv_export(spark, tmp_path, output_dir):
@@ -33,7 +34,8 @@ def test_the_symbol_list_survives_a_csv_export(spark, tmp_path, output_dir):
 def test_symbol_files_are_read_by_column_name_and_numbered(spark, tmp_path):
     (tmp_path / "a.csv").write_bytes(b"Series,Security_Code,SYMBOL\r\nEQ,007,B\r\nEQ,1,\r\n")
     (tmp_path / "b.csv").write_bytes(b'Series,Security_Code,SYMBOL\nEQ,"",A\nEQ,,B\nEQ,2,b\n')
-    assert rows_of(with_entry_problems(read_symbols(spark, str(tmp_path))).drop("company_name")) == [
+    entries = with_entry_problems(read_symbols(spark, str(tmp_path)))
+    assert rows_of(entries.drop("company_name")) == [
         (0, "B", "007", None),
         (1, None, "1", "no_symbol"),
         (2, "A", None, "no_code"),
@@ -73,7 +75,8 @@ def test_landed_payloads_come_back_unchanged_and_once(spark, tmp_path):
 def test_a_load_is_named_after_its_files(spark, tmp_path):
     folder = write_tables(tmp_path, symbols=[{"symbol": "A"}])
     first = load_id(spark, folder, "symbols")
-    assert load_id(spark, folder, "symbols") == first != load_id(spark, folder, "symbols", arguments=(1,))
+    assert load_id(spark, folder, "symbols") == first
+    assert load_id(spark, folder, "symbols", arguments=(1,)) != first
     write_tables(tmp_path, symbols=[{"symbol": "B"}])
     assert load_id(spark, folder, "symbols") != first
 
@@ -89,7 +92,9 @@ def test_downloads_are_retried_and_failures_become_rows(spark, output_dir):
 
     urls = [(url,) for url in ("flaky", "flaky", "gone", "busy", "down", "quota")]
     policy = FetchPolicy(max_attempts=3, pause_seconds=0.01, concurrency=3)
-    landed = fetch.fetch_payloads(spark.createDataFrame(urls, ["url"]), transport, output_dir, policy)
+    landed = fetch.fetch_payloads(
+        spark.createDataFrame(urls, ["url"]), transport, output_dir, policy
+    )
     assert rows_of(landed) == [
         ("busy", 3, 503, "busy 3", None),
         ("down", 3, None, None, "timed out"),
@@ -114,7 +119,9 @@ def test_after_a_stop_only_missing_urls_are_requested(spark, tmp_path, stopped_w
 
 def test_an_http_error_status_is_a_reply(monkeypatch):
     def throttle(request, timeout):
-        raise HTTPError(request.full_url, 429, "", {}, io.BytesIO(request.get_header("Accept").encode()))
+        raise HTTPError(
+            request.full_url, 429, "", {}, io.BytesIO(request.get_header("Accept").encode())
+        )
 
     monkeypatch.setattr(fetch, "urlopen", throttle)
     transport = fetch.http_transport({"Accept": "text/csv"})

@@ -58,17 +58,25 @@ def run_with_a_replay(open_stream, rows):
         pytest.param(LiveBars, "daily_prices", streams_sql.STREAM_WEEKLY_BARS, id="bars"),
         pytest.param(WatchList, "daily_prices", streams_sql.STREAM_WEEKLY_SCREEN, id="watch_list"),
         pytest.param(LiveQuotes, "daily_prices", streams_sql.STREAM_LATEST_QUOTES, id="quotes"),
-        pytest.param(EarningsDedup, "quarterly_earnings", streams_sql.STREAM_DEDUP_EARNINGS, id="dedup"),
+        pytest.param(
+            EarningsDedup, "quarterly_earnings", streams_sql.STREAM_DEDUP_EARNINGS, id="dedup"
+        ),
         pytest.param(FetchHealth, "price_responses", streams_sql.STREAM_FETCH_HEALTH, id="health"),
-        pytest.param(RetrySessions, "price_responses", streams_sql.STREAM_RETRY_SESSIONS, id="retries"),
+        pytest.param(
+            RetrySessions, "price_responses", streams_sql.STREAM_RETRY_SESSIONS, id="retries"
+        ),
     ],
 )
-def test_disorder_and_replays_change_nothing(spark, odd_dir, output_dir, out_of_order, stream_class, table, sql):
+def test_disorder_and_replays_change_nothing(
+    spark, odd_dir, output_dir, out_of_order, stream_class, table, sql
+):
     stream = run_with_a_replay(partial(stream_class, spark, output_dir), out_of_order(table))
     assert_same(stream.table.read().drop("last_days"), run_sql(odd_dir, sql))
 
 
-def test_replayed_downloads_are_loaded_and_quarantined_once(spark, odd_dir, output_dir, out_of_order):
+def test_replayed_downloads_are_loaded_and_quarantined_once(
+    spark, odd_dir, output_dir, out_of_order
+):
     ingest = partial(PriceIngest, spark, output_dir, read_input(spark, odd_dir, "url_registry"))
     stream = run_with_a_replay(ingest, out_of_order("price_responses"))
     assert_same(stream.table.read(), run_sql(odd_dir, streams_sql.STREAM_INGEST_PRICES))

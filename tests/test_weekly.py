@@ -89,7 +89,9 @@ def test_momentum_needs_a_tight_base_a_crossing_and_rising_strength(spark, tmp_p
         *fridays("LAGS", [100, 100, 100, 101]),
         *fridays("YOUNG", [100, 100, 105], date(2024, 1, 12)),
     ]
-    hits = weekly.momentum_screen(spark, write_tables(tmp_path, daily_prices=prices), "26/01/2024", 3)
+    hits = weekly.momentum_screen(
+        spark, write_tables(tmp_path, daily_prices=prices), "26/01/2024", 3
+    )
     assert rows_of(hits) == [("PASSES", 2024, 4, 105.0, 101.25, 2 / 99 * 100, 105 / 102, 1.0)]
 
 

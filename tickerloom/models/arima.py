@@ -65,7 +65,8 @@ def _lag(series: np.ndarray, by: int) -> np.ndarray:
 def _regress(target: np.ndarray, regressors: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Row-wise least squares: the coefficients and the residuals."""
     x = np.stack(regressors, axis=1)
-    coefficients = np.linalg.pinv(x @ x.transpose(0, 2, 1), hermitian=True) @ (x @ target[..., None])
+    inverse = np.linalg.pinv(x @ x.transpose(0, 2, 1), hermitian=True)
+    coefficients = inverse @ (x @ target[..., None])
     return coefficients[..., 0], target - (coefficients * x).sum(axis=1)
 
 
@@ -135,8 +136,8 @@ def _fit(histories: pa.Array, steps: int, period: int | None) -> pa.StructArray:
     carried = ma_1 * model.pop("last_error")[:, None] * first
     centre = _continue(centred, lags, carried).cumsum(axis=1) + drift * ahead
     response = _continue(np.zeros_like(lags), lags, first + ma_1 * second).cumsum(axis=1)
-    drift_variance = ahead**2 / (n + _DRIFTLESS_RETURNS)
-    margin = _Z_95 * model["sigma"][:, None] * np.sqrt((response**2).cumsum(axis=1) + drift_variance)
+    variance_factor = (response**2).cumsum(axis=1) + ahead**2 / (n + _DRIFTLESS_RETURNS)
+    margin = _Z_95 * model["sigma"][:, None] * np.sqrt(variance_factor)
 
     bands = last_close[:, None] * np.exp([centre, centre - margin, centre + margin])
     fitted = np.isfinite(model["aic"]) & np.isfinite(bands).all(axis=(0, 2))

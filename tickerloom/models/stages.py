@@ -1,8 +1,8 @@
 """The four stages of a price cycle, as regimes learned from the whole market.
 
-A bar is placed by its long trend, the slope of the 30-week average, and by its short trend, the last
-month's closes against the last quarter's. k-means finds four regimes in that plane, and each is
-named after the corner it lies nearest to.
+A bar is placed by its long trend, the slope of the 30-week average, and by its short trend, the
+last month's closes against the last quarter's. k-means finds four regimes in that plane, and each
+is named after the corner it lies nearest to.
 """
 
 from itertools import permutations

@@ -52,7 +52,8 @@ def trading_calendar(prices: DataFrame, benchmark: str = BENCHMARK) -> DataFrame
     ``n_through`` counts the trading days up to and including the date. There is one row per date,
     so the result is small enough for one window and for a broadcast.
     """
-    by_date = Window.orderBy("trade_date")
+    forwards, backwards = Window.orderBy("trade_date"), Window.orderBy(F.desc("trade_date"))
+    passed = (Window.unboundedPreceding, -1)
     session = F.when(F.col("is_trading"), F.col("trade_date"))
     return (
         dated(prices)
@@ -60,11 +61,9 @@ def trading_calendar(prices: DataFrame, benchmark: str = BENCHMARK) -> DataFrame
         .agg(F.bool_or(F.col("stock") == benchmark).alias("is_trading"))
         .withColumns(
             {
-                "n_through": F.count(session).over(by_date),
-                "day_before": F.max(session).over(by_date.rowsBetween(Window.unboundedPreceding, -1)),
-                "day_after": F.min(session).over(
-                    Window.orderBy(F.desc("trade_date")).rowsBetween(Window.unboundedPreceding, -1)
-                ),
+                "n_through": F.count(session).over(forwards),
+                "day_before": F.max(session).over(forwards.rowsBetween(*passed)),
+                "day_after": F.min(session).over(backwards.rowsBetween(*passed)),
             }
         )
     )
@@ -73,16 +72,16 @@ def trading_calendar(prices: DataFrame, benchmark: str = BENCHMARK) -> DataFrame
 def price_gaps(days: DataFrame, calendar: DataFrame, benchmark: str = BENCHMARK) -> DataFrame:
     """The runs of trading days without a close, between each stock's first and last close.
 
-    Runs are the distances between successive closes, so missing days are never spelled out.
+    Runs are the distances between successive closes, so missing days are never spelled out. A
+    close on a date that is no trading day matters only as the stock's first or last.
     """
-    is_end = F.isnull(F.lag("trade_date").over(day_order())) | F.isnull(
-        F.lead("trade_date").over(day_order())
-    )
+    is_first = F.lag("trade_date").over(day_order()).isNull()
+    is_last = F.lead("trade_date").over(day_order()).isNull()
     n_before = F.col("n_through") - F.col("is_trading").cast("int")
     return (
         without_benchmark(days, benchmark)
         .where(F.col("close_price").isNotNull())
-        .select(*DAY_KEY, is_end.alias("is_end"))
+        .select(*DAY_KEY, (is_first | is_last).alias("is_end"))
         .join(F.broadcast(calendar), "trade_date")
         .where(F.col("is_trading") | F.col("is_end"))
         .select(

@@ -81,6 +81,7 @@ def with_component(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     roots = passes.pop()
     for parents in reversed(passes):
         joined = salted_join(parents, roots.toDF("parent", "root"), ["parent"], ["node"], "left")
-        roots = materialize(joined.select("node", F.coalesce("root", "parent").alias("root")), "roots")
+        root = F.coalesce("root", "parent").alias("root")
+        roots = materialize(joined.select("node", root), "roots")
     rooted = nodes.join(roots.toDF(node, "component"), node, "left")
     return rooted.withColumn("component", F.coalesce("component", node))

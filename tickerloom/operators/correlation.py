@@ -105,7 +105,8 @@ def _tile_correlations(tile: pa.Table, min_common: int) -> tuple[np.ndarray, ...
 
 def _best(rows: DataFrame, per: str, then_by: str, count: int) -> DataFrame:
     order = Window.partitionBy(per).orderBy(F.round("correlation", _TIE_PLACES).desc(), then_by)
-    return rows.withColumn("peer_rank", F.row_number().over(order)).where(F.col("peer_rank") <= count)
+    ranked = rows.withColumn("peer_rank", F.row_number().over(order))
+    return ranked.where(F.col("peer_rank") <= count)
 
 
 def correlated_peers(
@@ -176,12 +177,11 @@ def comovement_groups(
         rows, columns, _, correlation = _tile_correlations(tile, min_common)
         at_row, at_column = np.nonzero(correlation >= min_correlation)
         a, b = rows[at_row], columns[at_column]
-        n_twins, size = tile["n_twins"].to_numpy(), len(tile)
-        n_links = np.bincount(a, n_twins[b] - (a == b), size) + np.bincount(
-            b, n_twins[a] * (a != b), size
-        )
-        roots = tile["stock"].take(least_connected(size, a, b))
-        links = pa.table({"leader": tile["stock"], "root": roots, "n_links": n_links.astype(np.int64)})
+        n_twins, n_links = tile["n_twins"].to_numpy(), np.zeros(len(tile), np.int64)
+        np.add.at(n_links, a, np.where(a == b, n_twins[a] - 1, n_twins[b]))
+        np.add.at(n_links, b, np.where(a == b, 0, n_twins[a]))
+        roots = tile["stock"].take(least_connected(len(tile), a, b))
+        links = pa.table({"leader": tile["stock"], "root": roots, "n_links": n_links})
         return links.filter(n_links > 0)
 
     links = materialize(

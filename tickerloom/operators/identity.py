@@ -18,10 +18,9 @@ def company_groups(symbols: DataFrame) -> DataFrame:
     anchored = with_group_totals(
         coded.distinct(), ["security_code"], ["symbol"], anchor=F.min("symbol")
     )
-    codes_anchored = (
-        coded.groupBy("security_code").agg(F.min("symbol").alias("symbol")).groupBy("symbol").count()
-    )
-    listed = listed_symbols(symbols).join(codes_anchored, "symbol", "left")
+    # Each code is counted once, at its anchor.
+    anchors = coded.groupBy("security_code").agg(F.min("symbol").alias("symbol"))
+    listed = listed_symbols(symbols).join(anchors.groupBy("symbol").count(), "symbol", "left")
     return with_group_totals(
         with_component(listed, "symbol", anchored.select("symbol", "anchor")),
         ["component"],

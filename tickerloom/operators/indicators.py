@@ -82,7 +82,10 @@ def average_true_range(bars: DataFrame, weeks: int = 14) -> DataFrame:
         bars.where((low > 0) & (high >= low) & (close > 0))
         .withColumn("true_range", F.greatest(high, previous) - F.least(low, previous))
         .select(
-            *BAR_KEY, "true_range", mean.alias(f"atr_{weeks}"), (mean / close * 100).alias("atr_pct")
+            *BAR_KEY,
+            "true_range",
+            mean.alias(f"atr_{weeks}"),
+            (mean / close * 100).alias("atr_pct"),
         )
     )
 

@@ -47,7 +47,8 @@ WITH days AS (
     FROM days GROUP BY stock, week
 ), benchmark_spans AS (
     SELECT week, week_close,
-           coalesce(lead(week) OVER (PARTITION BY stock ORDER BY week) - 1, {_week(_AS_OF)}) AS until
+           coalesce(lead(week) OVER (PARTITION BY stock ORDER BY week) - 1, {_week(_AS_OF)})
+               AS until
     FROM bars WHERE stock = '{BENCHMARK}' AND week_close IS NOT NULL
 ), benchmark AS (
     SELECT explode(sequence(week, until)) AS week, week_close FROM benchmark_spans

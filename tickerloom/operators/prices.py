@@ -65,7 +65,8 @@ def drop_zero_volume(days: DataFrame) -> DataFrame:
 def with_returns(days: DataFrame) -> DataFrame:
     """Keep days with a positive adjusted close, and add the return since the previous such day."""
     close = F.col("adj_close")
-    return days.where(close > 0).withColumn("day_return", close / F.lag(close).over(day_order()) - 1)
+    previous = F.lag(close).over(day_order())
+    return days.where(close > 0).withColumn("day_return", close / previous - 1)
 
 
 def daily_returns(days: DataFrame) -> DataFrame:

@@ -29,7 +29,8 @@ def forward_returns(indicators: DataFrame, horizons: Sequence[int] = (4, 13, 26)
     """Compare the later returns of bars that passed the weekly screen with those of the rest."""
     later_closes = [
         F.struct(
-            F.lit(bars).alias("horizon"), F.lead("week_close", bars).over(bar_order()).alias("later")
+            F.lit(bars).alias("horizon"),
+            F.lead("week_close", bars).over(bar_order()).alias("later"),
         )
         for bars in horizons
     ]
@@ -104,7 +105,10 @@ def market_breadth(indicators: DataFrame) -> DataFrame:
     weeks = (
         indicators.where(close.isNotNull())
         .withColumns(
-            {"previous": F.lag(close).over(bar_order()), "was_above": F.lag(above).over(bar_order())}
+            {
+                "previous": F.lag(close).over(bar_order()),
+                "was_above": F.lag(above).over(bar_order()),
+            }
         )
         .groupBy(*WEEK)
         .agg(

@@ -46,7 +46,7 @@ def watch_list(bars: DataFrame) -> DataFrame:
 
 def screen_report(hits: DataFrame) -> DataFrame:
     """Weekly screen hits under their report names, with rounded percentages, sorted by stock."""
-    return hits.select(
+    report = hits.select(
         F.col("stock").alias("stockname"),
         F.col("bar_year").alias("currentyear"),
         F.col("bar_week").alias("currentweek_of_year"),
@@ -55,7 +55,9 @@ def screen_report(hits: DataFrame) -> DataFrame:
         F.col("sma_30").alias("week_30_sma"),
         round_report(F.col("pct_diff")).alias("week_30_pct_diff"),
         round_report(F.col("range_pct")).alias("weekly_atr_pct_range"),
-    ).transform(_sorted_by, "stockname")
+    )
+    # A sort first samples its input. Shuffling the few hits keeps that from screening twice.
+    return report.hint("rebalance").orderBy("stockname")
 
 
 def with_fundamentals(
@@ -165,8 +167,3 @@ def growth_screen(
         .join(near_high, STOCK_KEY)
         .withColumnsRenamed({"stock_name": "stock", "high": "year_high"})
     )
-
-
-def _sorted_by(hits: DataFrame, column: str) -> DataFrame:
-    # A sort first samples its input. Shuffling the few hits keeps that from screening twice.
-    return hits.hint("rebalance").orderBy(column)

@@ -1,10 +1,10 @@
 """Searching the whole market for pairs of stocks with nearly the same daily moves.
 
 Each stock's returns are reduced to the signs of random projections (Charikar, STOC 2002). In each
-of several bands, stocks that agree on a few of those bits share a bucket. Buckets are first compared
-by their signatures alone. Only the stocks that have a likely partner there have their returns sent
-to the bucket for the exact cosine. A pair belongs to the first band that brings it together, so it
-is verified and returned once.
+of several bands, stocks that agree on a few of those bits share a bucket. Buckets are first
+compared by their signatures alone. Only the stocks that have a likely partner there have their
+returns sent to the bucket for the exact cosine. A pair belongs to the first band that brings it
+together, so it is verified and returned once.
 """
 
 import math
@@ -115,15 +115,16 @@ def similar_pairs(
         )
         return pairs.filter(similarity >= min_similarity)
 
-    signed = materialize(
-        series.mapInArrow(sign, "stock string, signature binary, buckets array<bigint>"), "signatures"
+    signed = series.mapInArrow(sign, "stock string, signature binary, buckets array<bigint>")
+    bucketed = materialize(signed, "signatures").select(
+        "stock", "signature", F.posexplode("buckets").alias("band", "bucket")
     )
-    bucketed = signed.select("stock", "signature", F.posexplode("buckets").alias("band", "bucket"))
     tiled = tiles.into_tiles(tiles.with_blocks(bucketed, ["band", "bucket"], block_size))
     tile_key = ["band", "bucket", *tiles.TILE]
-    promising = tiled.groupBy(*tile_key).applyInArrow(with_likely_partner, tiled.schema.toNullable())
     return (
-        promising.join(series, "stock")
+        tiled.groupBy(*tile_key)
+        .applyInArrow(with_likely_partner, tiled.schema.toNullable())
+        .join(series, "stock")
         .groupBy(*tile_key)
         .applyInArrow(true_pairs, "stock_a string, stock_b string, similarity double")
     )

@@ -31,7 +31,9 @@ def traded_sketches(prices: DataFrame) -> DataFrame:
         dated(prices)
         .where(F.col("volume") > 0)
         .groupBy(F.trunc("trade_date", "month").alias("month"))
-        .agg(F.count("*").alias("n_rows"), F.hll_sketch_agg("stock", _LOG2_REGISTERS).alias("stocks"))
+        .agg(
+            F.count("*").alias("n_rows"), F.hll_sketch_agg("stock", _LOG2_REGISTERS).alias("stocks")
+        )
     )
 
 

@@ -21,7 +21,7 @@ BLOCK_SIZE = 1500
 
 
 def with_blocks(stocks: DataFrame, group: Sequence[str], block_size: int) -> DataFrame:
-    """Deal each group's stocks into ``n_blocks`` of about that size, and add each one's ``block``."""
+    """Deal each group's stocks into ``n_blocks`` of about that size, adding their ``block``."""
     n_blocks = F.ceil(F.count("*") / block_size)
     sized = with_group_totals(stocks, group, ["stock"], n_blocks=n_blocks)
     return sized.withColumn("block", F.pmod(F.xxhash64("stock"), F.col("n_blocks")))
@@ -47,14 +47,16 @@ def sides(tile: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def return_series(returns: DataFrame, min_returns: int) -> DataFrame:
-    """One row per stock with enough returns: arrays of its ``dates``, as numbers, and ``returns``."""
+    """One row per stock with enough returns, as arrays of numbered ``dates`` and ``returns``."""
     entry = F.struct(F.unix_date("trade_date").alias("date"), "day_return")
     return (
         returns.groupBy("stock")
         .agg(F.sort_array(F.collect_list(entry)).alias("series"))
         .where(F.size("series") >= min_returns)
         .select(
-            "stock", F.col("series.date").alias("dates"), F.col("series.day_return").alias("returns")
+            "stock",
+            F.col("series.date").alias("dates"),
+            F.col("series.day_return").alias("returns"),
         )
     )
 

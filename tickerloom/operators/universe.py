@@ -23,7 +23,7 @@ def listed_symbols(symbols: DataFrame) -> DataFrame:
 
 
 def with_entry_problems(symbols: DataFrame) -> DataFrame:
-    """Turn empty text into null, and flag entries that lack a symbol, repeat one or lack a code."""
+    """Make empty text null, and flag entries that lack a symbol, repeat one or lack a code."""
     symbols = symbols.replace("", None)
     firsts = listed_symbols(symbols).select("list_position", F.lit(True).alias("is_first"))
     problem = (

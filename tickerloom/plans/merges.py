@@ -76,11 +76,13 @@ def upsert_earnings(spark: SparkSession, data_dir: str, output_dir: str | None =
     return merged.withColumn("old_eps", F.col("old.eps")).drop("old")
 
 
-def upsert_ownership(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def upsert_ownership(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Build ``quarterly_ownership`` from the old cross-tab, the stored table and the new pages.
 
-    A quarter is taken whole from the newest source that has it. The two old sources are merged once,
-    and the pages of every new crawl after them.
+    A quarter is taken whole from the newest source that has it. The two old sources are merged
+    once, and the pages of every new crawl after them.
     """
     output_dir = output_dir or new_folder(spark, "upsert_ownership")
     table = open_table(spark, output_dir, "quarterly_ownership").with_fields(
@@ -112,8 +114,8 @@ def refresh_weekly_bars(
 ) -> DataFrame:
     """Bring ``weekly_bars`` up to date with the price rows that it does not yet reflect.
 
-    The table is first built from the rows fetched before ``first_build_before``. After that only new
-    and changed bars are written. ``weekly_bars_last_load`` records how far the table has got.
+    The table is first built from the rows fetched before ``first_build_before``. After that only
+    new and changed bars are written. ``weekly_bars_last_load`` records how far the table has got.
     """
     output_dir = output_dir or new_folder(spark, "refresh_weekly_bars")
     prices = read_input(spark, data_dir, "daily_prices")
@@ -127,11 +129,8 @@ def refresh_weekly_bars(
         table.replace(with_indicators(weekly_bars(current_prices(early))))
         last_load.replace(this_load.withColumn("fetched_before", F.lit(first_build_before)))
 
-    applied_seq, before = last_load.read().select("last_seq", F.unix_micros("fetched_before")).first()
-    held_back_from = F.timestamp_micros(F.lit(before).cast(LONG))
-    arrived = prices.where(
-        (F.col("seq") > applied_seq) | (F.col("fetched_at") >= held_back_from)
-    )
+    applied_seq, before = (last_load.read().select(name).scalar() for name in _LAST_LOAD.names)
+    arrived = prices.where((F.col("seq") > applied_seq) | (F.col("fetched_at") >= before))
     touched = materialize(bar_refresh.touched_weeks(arrived), "touched-weeks")
     table.compact_if_due()
     merge = Merge(table, f"through_{last_seq}")

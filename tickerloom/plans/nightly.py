@@ -93,8 +93,8 @@ def nightly_refresh(
     """Merge the night's downloads and pages, rebuild the weekly bars and publish the screen.
 
     Nothing is written unless all inputs have their declared columns. Every stage leaves a record in
-    ``runs``, and a restart with the same inputs and date skips the stages that succeeded. The screen
-    comes last, so the previous one stays in place if anything fails.
+    ``runs``, and a restart with the same inputs and date skips the stages that succeeded. The
+    screen comes last, so the previous one stays in place if anything fails.
     """
     output_dir = output_dir or new_folder(spark, "nightly_refresh")
     unseeded = [name for name in MERGED if not open_table(spark, output_dir, name).exists()]

@@ -30,7 +30,9 @@ def _pages(spark: SparkSession, data_dir: str, selectors: Selectors = Selectors(
     return pages.extract_pages(read_input(spark, data_dir, "stock_pages"), selectors)
 
 
-def extract_pages(spark: SparkSession, data_dir: str, selectors: Selectors = Selectors()) -> DataFrame:
+def extract_pages(
+    spark: SparkSession, data_dir: str, selectors: Selectors = Selectors()
+) -> DataFrame:
     """Pull the title, the summary and both tables out of every raw company page."""
     return _pages(spark, data_dir, selectors).drop("problem")
 
@@ -66,7 +68,9 @@ def ingest_earnings(spark: SparkSession, data_dir: str, output_dir: str | None =
     return _ingest(spark, data_dir, output_dir, fundamentals.EARNINGS)
 
 
-def ingest_ownership(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ingest_ownership(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Replace ``quarterly_ownership`` by the ownership tables of the company pages."""
     return _ingest(spark, data_dir, output_dir, fundamentals.OWNERSHIP)
 

@@ -45,7 +45,8 @@ SELECT seq, lookup_key, {_texts("markup", _element("title"))}[1] AS title,
 FROM (SELECT *, {_first_table("chartTable")} AS ownership,
              {_first_table("formattedSalesAndEarningTable")} AS earnings
       FROM (SELECT *, regexp_replace(coalesce(html, ''),
-                          '(?is)<!--.*?-->|<script.*?</script>|<style.*?</style>', '', 'g') AS markup
+                          '(?is)<!--.*?-->|<script.*?</script>|<style.*?</style>', '', 'g')
+                          AS markup
             FROM stock_pages))
 """
 
@@ -101,8 +102,8 @@ def _metric(label: str, name: str) -> str:
 
 def _earnings_of(chosen: str) -> str:
     return f"""
-    SELECT symbol AS stock_name, cells[1] AS quarter_label, cells[2] AS eps, cells[3] AS eps_pct_chg,
-           cells[4] AS sales_in_cr, cells[5] AS sales_pct_chg
+    SELECT symbol AS stock_name, cells[1] AS quarter_label, cells[2] AS eps,
+           cells[3] AS eps_pct_chg, cells[4] AS sales_in_cr, cells[5] AS sales_pct_chg
     FROM (SELECT symbol, array_pop_back(unnest(earnings_cells)) AS cells,
                  generate_subscripts(earnings_cells, 1) AS row_no FROM ({chosen}))
     WHERE len(cells) > 0 QUALIFY row_no = min(row_no) OVER (PARTITION BY symbol, cells[1])

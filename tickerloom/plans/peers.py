@@ -14,7 +14,9 @@ def correlated_peers(spark: SparkSession, data_dir: str, n_peers: int = 5) -> Da
     return correlation.correlated_peers(read_days(spark, data_dir), summary, n_peers)
 
 
-def comovement_groups(spark: SparkSession, data_dir: str, min_correlation: float = 0.7) -> DataFrame:
+def comovement_groups(
+    spark: SparkSession, data_dir: str, min_correlation: float = 0.7
+) -> DataFrame:
     """Group stocks that move together, so that a watch list does not hold the same bet twice."""
     summary = read_current(spark, data_dir, "stock_summary")
     return correlation.comovement_groups(read_days(spark, data_dir), summary, min_correlation)

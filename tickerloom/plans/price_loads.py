@@ -23,7 +23,7 @@ def parse_price_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Quarantine every failed download and unreadable line in ``price_rejects``, with its reason."""
+    """Put every failed download and unreadable line in ``price_rejects``, with its reason."""
     output_dir = output_dir or new_folder(spark, "price_rejects")
     rejects = price_csv.rejects(_lines(spark, data_dir))
     return Table(spark, f"{output_dir}/price_rejects").replace(rejects)

@@ -5,7 +5,8 @@ from tickerloom.schemas import PRICE_COLUMNS
 _HAS_HEADER = "coalesce(starts_with(body, 'Date,Open,High,Low,Close,Adj Close,Volume'), false)"
 _NUMBER = r"'-?[0-9]+(\.[0-9]+)?'"
 _LATEST_LINE = """
-QUALIFY row_number() OVER (PARTITION BY stock, trade_date ORDER BY response_id DESC, line_no DESC) = 1
+QUALIFY row_number() OVER (
+    PARTITION BY stock, trade_date ORDER BY response_id DESC, line_no DESC) = 1
 """
 
 _LINES = rf"""

@@ -1,7 +1,8 @@
 """Jobs that run a stored table through a stream and return the table that the stream keeps.
 
-The rows land in several deliveries, and the query is stopped and resumed from its checkpoint between
-them. To follow a live landing folder, start the classes in ``tickerloom.streaming`` directly.
+The rows land in several deliveries, and the query is stopped and resumed from its checkpoint
+between them. To follow a live landing folder, start the classes in ``tickerloom.streaming``
+directly.
 """
 
 from collections.abc import Callable
@@ -55,7 +56,8 @@ def stream_dedup_earnings(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Remove the rows that retries deliver again, while earnings stream in."""
-    return _backfilled(spark, data_dir, output_dir, "quarterly_earnings", EarningsDedup).table.read()
+    dedup = _backfilled(spark, data_dir, output_dir, "quarterly_earnings", EarningsDedup)
+    return dedup.table.read()
 
 
 def stream_weekly_bars(

@@ -18,7 +18,8 @@ STREAM_WEEKLY_BARS = WEEKLY_BARS
 
 STREAM_WEEKLY_SCREEN = f"""
 SELECT stock, bar_year, bar_week, week_close, sma_30, pct_diff, weeks_above FROM ({INDICATORS})
-QUALIFY row_number() OVER (PARTITION BY stock ORDER BY bar_year DESC, bar_week DESC) = 1 AND {PASSES}
+QUALIFY row_number() OVER (PARTITION BY stock ORDER BY bar_year DESC, bar_week DESC) = 1
+    AND {PASSES}
 """
 
 STREAM_LATEST_QUOTES = f"""
@@ -29,7 +30,8 @@ FROM ({DAYS}) QUALIFY trade_date = max(trade_date) OVER (PARTITION BY stock)
 """
 
 STREAM_FETCH_HEALTH = """
-SELECT to_timestamp(epoch_us(fetched_at) // 600000000 * 600) AS window_start, count(*) AS n_requests,
+SELECT to_timestamp(epoch_us(fetched_at) // 600000000 * 600) AS window_start,
+       count(*) AS n_requests,
        count(*) FILTER (http_status = 200) AS n_ok,
        count(*) FILTER (http_status = 404) AS n_not_found,
        count(*) FILTER (http_status = 429) AS n_throttled,
@@ -44,7 +46,8 @@ WITH paused AS (
     SELECT *, epoch_us(fetched_at) - epoch_us(lag(fetched_at) OVER in_time) AS pause
     FROM price_responses WINDOW in_time AS (PARTITION BY url ORDER BY fetched_at)
 ), numbered AS (
-    SELECT *, count(*) FILTER (pause > 300000000) OVER (PARTITION BY url ORDER BY fetched_at) AS burst
+    SELECT *, count(*) FILTER (pause > 300000000) OVER (PARTITION BY url ORDER BY fetched_at)
+                  AS burst
     FROM paused
 )
 SELECT url, min(fetched_at) AS first_at, max(fetched_at) AS last_at, count(*) AS n_attempts,

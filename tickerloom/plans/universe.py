@@ -60,7 +60,9 @@ def common_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     return universe.common_symbols(*read_inputs(spark, data_dir, "symbols", "invalid_symbols"))
 
 
-def slice_symbols(spark: SparkSession, data_dir: str, offset: int = 1, limit: int = 50) -> DataFrame:
+def slice_symbols(
+    spark: SparkSession, data_dir: str, offset: int = 1, limit: int = 50
+) -> DataFrame:
     """Take one page of the stock list for a partial run, by default skipping the index."""
     return universe.slice_symbols(read_input(spark, data_dir, "symbols"), offset, limit)
 
@@ -94,7 +96,9 @@ def plan_price_requests(
     return universe.in_batches(requests, "entry_no", batch_size)
 
 
-def plan_page_requests(spark: SparkSession, data_dir: str, url_template: str = PAGE_URL) -> DataFrame:
+def plan_page_requests(
+    spark: SparkSession, data_dir: str, url_template: str = PAGE_URL
+) -> DataFrame:
     """List the company pages that a crawl still has to fetch, by symbol or by security code."""
     symbols, pages = read_inputs(spark, data_dir, "symbols", "stock_pages")
     return page_requests(universe.listed_symbols(symbols), extract_pages(pages), url_template)

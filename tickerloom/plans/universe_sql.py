@@ -8,8 +8,8 @@ RESOLVE_LISTINGS = f"""
 WITH candidates AS (
     SELECT symbol, ticker,
            'https://quotes.example/download/' || ticker || '?{_PERIOD}&interval=1d' AS url
-    FROM (SELECT symbol,
-                 unnest(if(symbol = '^NSEI', ['%5ENSEI'], [symbol || '.NS', symbol || '.BO'])) AS ticker
+    FROM (SELECT symbol, unnest(if(symbol = '^NSEI', ['%5ENSEI'],
+                                   [symbol || '.NS', symbol || '.BO'])) AS ticker
           FROM ({LISTED}))
 ), answered AS (
     SELECT symbol, arg_max(url, ends_with(ticker, '.NS')::INT) AS stock_url

@@ -10,7 +10,8 @@ SELECT stock, n_rows, n_undated, count(trade_date) AS n_days,
        ) AS n_incomplete,
        count(*) FILTER (volume = 0) AS n_zero_volume,
        count(*) FILTER (
-           open_price <= 0 OR high_price <= 0 OR low_price <= 0 OR close_price <= 0 OR adj_close <= 0
+           open_price <= 0 OR high_price <= 0 OR low_price <= 0
+           OR close_price <= 0 OR adj_close <= 0
        ) AS n_nonpositive,
        count(*) FILTER (high_price < low_price) AS n_inverted,
        count(*) FILTER (

@@ -118,7 +118,8 @@ WITH numbered AS (
     SELECT *, row_number() OVER ({BAR_ORDER}) AS bar_no, count(*) OVER (PARTITION BY stock) AS n
     FROM ({INDICATORS})
 ), above AS (
-    SELECT *, bar_no - row_number() OVER ({BAR_ORDER}) AS run FROM numbered WHERE week_close > sma_30
+    SELECT *, bar_no - row_number() OVER ({BAR_ORDER}) AS run
+    FROM numbered WHERE week_close > sma_30
 )
 SELECT stock, min(bar_year) AS start_year, arg_min(bar_week, bar_no) AS start_week,
        max(bar_year) AS end_year, arg_max(bar_week, bar_no) AS end_week, count(*)::INT AS n_bars,

@@ -44,8 +44,8 @@ def read_symbols(spark: SparkSession, path: str) -> DataFrame:
     """Read the stock list from a CSV file, or a folder of files with one header, by column name.
 
     Everything but the position is text. A missing value is null and a quoted empty one is empty.
-    Only ``SYMBOL`` is required; without ``Position`` the entries are numbered from 0 in the order of
-    file names and lines.
+    Only ``SYMBOL`` is required; without ``Position`` the entries are numbered from 0 in the order
+    of file names and lines.
     """
     header = spark.read.options(**CSV_OPTIONS).csv(path).columns
     if SYMBOL_HEADERS["symbol"] not in header:

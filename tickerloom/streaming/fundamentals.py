@@ -23,7 +23,8 @@ class FundamentalsIngest(Stream):
     """Fills the summary, ownership and earnings tables from a stream of company pages.
 
     Extracted pages are kept, because a symbol's own page and that of its security code can arrive
-    in different batches. A batch resolves the symbols it touches again, and replaces all their rows.
+    in different batches. A batch resolves the symbols it touches again, and replaces all their
+    rows.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str, symbols: DataFrame):
