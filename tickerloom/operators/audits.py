@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions.urls import stored_name
 from tickerloom.market import BENCHMARK
+from tickerloom.operators.dedup import last_per_key
 from tickerloom.operators.frames import union_batches
 from tickerloom.operators.prices import dated, day_order, without_benchmark
 from tickerloom.schemas import DAY_KEY, DAY_VALUES, PRICE_COLUMNS
@@ -26,24 +27,40 @@ def _price_faults() -> dict[str, Column]:
     }
 
 
-def faulty_days(days: DataFrame) -> DataFrame:
-    """The days that would distort bars and screens, each with all its ``reasons``."""
-    faults = _price_faults()
+def price_findings(prices: DataFrame) -> DataFrame:
+    """Condense the appended prices to all that ``faulty_days`` and ``fault_counts`` need.
+
+    Each faulty current day keeps a row. A stock's sound days share one, as do its undated rows.
+    """
+    faults, is_dated = _price_faults(), F.isnotnull("trade_date")
     reasons = F.array_compact(F.array(*[F.when(found, name) for name, found in faults.items()]))
-    return days.where(F.greatest(*faults.values())).withColumn("reasons", reasons)
+    fault = F.when(
+        is_dated & F.greatest(*faults.values()),
+        F.struct("trade_date", "seq", *DAY_VALUES, reasons.alias("reasons")),
+    )
+    return (
+        last_per_key(prices, DAY_KEY, "seq", n_rows=F.count("*"))
+        .groupBy("stock", is_dated.alias("is_dated"), fault.alias("fault"))
+        .agg(F.sum("n_rows").alias("n_rows"), F.count("trade_date").alias("n_days"))
+    )
 
 
-def fault_counts(prices: DataFrame, faulty: DataFrame) -> DataFrame:
-    """Per stock of the appended prices: its rows, its days, and its ``faulty_days`` by reason."""
-    sizes = prices.groupBy("stock").agg(
-        F.count("*").alias("n_rows"),
-        F.count_if(F.isnull("trade_date")).alias("n_undated"),
-        F.count_distinct("trade_date").alias("n_days"),
-    )
-    faults = faulty.groupBy("stock").agg(
-        *[F.count_if(F.array_contains("reasons", why)).alias(f"n_{why}") for why in _price_faults()]
+def faulty_days(findings: DataFrame) -> DataFrame:
+    """The days that would distort bars and screens, each with all its ``reasons``."""
+    return findings.where(F.isnotnull("fault")).select("stock", "fault.*")
+
+
+def fault_counts(findings: DataFrame) -> DataFrame:
+    """Per stock: its rows, its days, and its faulty days by reason."""
+    return findings.groupBy("stock").agg(
+        F.sum("n_rows").alias("n_rows"),
+        F.sum(F.when(F.col("is_dated"), 0).otherwise(F.col("n_rows"))).alias("n_undated"),
+        F.sum("n_days").alias("n_days"),
+        *[
+            F.count_if(F.array_contains("fault.reasons", reason)).alias(f"n_{reason}")
+            for reason in _price_faults()
+        ],
     )
-    return sizes.join(faults, "stock", "left").fillna(0)
 
 
 def trading_calendar(prices: DataFrame, benchmark: str = BENCHMARK) -> DataFrame:

@@ -43,13 +43,12 @@ def current_prices(prices: DataFrame) -> DataFrame:
 
 def price_versions(prices: DataFrame) -> DataFrame:
     """Current prices, with how many rows and how many different quotes each day had."""
-    return last_per_key(
-        dated(prices).select(*DAY_KEY, *DAY_VALUES, F.col("seq").alias("kept_seq")),
-        DAY_KEY,
-        "kept_seq",
-        n_rows=F.count("*"),
-        n_versions=F.count_distinct(F.struct(*OHLC)),
+    rows = dated(prices).select(*DAY_KEY, *DAY_VALUES, F.col("seq").alias("kept_seq"))
+    versions = last_per_key(rows, [*DAY_KEY, *OHLC], "kept_seq", copies=F.count("*"))
+    days = last_per_key(
+        versions, DAY_KEY, "kept_seq", n_rows=F.sum("copies"), n_versions=F.count("*")
     )
+    return days.drop("copies")
 
 
 def distinct_daily(prices: DataFrame) -> DataFrame:
