@@ -18,6 +18,8 @@ def start_session(shared_folder: Path) -> SparkSession:
             "spark.driver.extraJavaOptions": _JVM_OPTIONS,
             "spark.driver.memory": "4g",
             "spark.log.level": "OFF",
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.codegen.cache.maxEntries": "3000",
             "spark.sql.shuffle.partitions": "8",
         },
     )

@@ -5,7 +5,7 @@ After ``prepare_momentum_screen`` any SQL in the session can run::
     EXECUTE IMMEDIATE momentum_screen USING '31/05/2024' AS screen_date, 10 AS range_weeks
 
 Arguments are bound as values and never become statement text. Being constants to the optimizer,
-they also reach the scan as filters, which the arguments of a SQL table function do not.
+they also reach the scan as filters.
 """
 
 from pyspark.sql import DataFrame
