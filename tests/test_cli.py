@@ -21,9 +21,18 @@ def test_times_without_an_offset_are_utc():
     assert arguments.replace_before == datetime(2024, 1, 2, tzinfo=timezone.utc)
 
 
-def test_a_malformed_option_is_refused():
+@pytest.mark.parametrize(
+    ("job", "option", "text", "complaint"),
+    [
+        ("nightly_refresh", "--as-of", "tonight", "tonight"),
+        ("download_prices", "--policy", '{"speed": 1}', "speed"),
+        ("publish_to_database", "--database", "missing.json", "No such file"),
+    ],
+)
+def test_a_malformed_option_is_explained(capsys, job, option, text, complaint):
     with pytest.raises(SystemExit):
-        build_parser().parse_args(["nightly_refresh", "data", "--as-of", "tonight"])
+        build_parser().parse_args([job, "data", option, text])
+    assert complaint in capsys.readouterr().err
 
 
 def test_the_help_lists_every_job():

@@ -59,35 +59,46 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
 }
 
 
-def instant(text: str) -> datetime:
+def _instant(text: str) -> datetime:
     """An ISO date and time; UTC unless it names an offset."""
     moment = datetime.fromisoformat(text)
     return moment if moment.tzinfo else moment.replace(tzinfo=timezone.utc)
 
 
-_READERS = {
-    str: str,
-    int: int,
-    float: float,
-    date: date.fromisoformat,
-    datetime: instant,
-    Database: Database.from_file,
-    FetchPolicy: lambda text: FetchPolicy(**json.loads(text)),
-    Selectors: lambda text: Selectors(**json.loads(text)),
+# How each type of argument is written on the command line, and how it is read.
+_FORMS = {
+    str: ("TEXT", str),
+    int: ("N", int),
+    float: ("NUMBER", float),
+    date: ("YYYY-MM-DD", date.fromisoformat),
+    datetime: ("ISO_TIME", _instant),
+    Database: ("JSON_FILE", Database.from_file),
+    FetchPolicy: ("JSON", lambda text: FetchPolicy(**json.loads(text))),
+    Selectors: ("JSON", lambda text: Selectors(**json.loads(text))),
 }
 
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     kind, *_ = get_args(parameter.annotation) or [parameter.annotation]
-    if kind in _READERS:
-        required = parameter.default is parameter.empty
-        command.add_argument(
-            f"--{parameter.name.replace('_', '-')}",
-            type=_READERS[kind],
-            required=required,
-            default=parameter.default,
-            help=None if required or parameter.default is None else "default: %(default)s",
-        )
+    if kind not in _FORMS:
+        return
+    form, read = _FORMS[kind]
+
+    def read_or_explain(text: str) -> object:
+        try:
+            return read(text)
+        except (OSError, TypeError, ValueError) as error:
+            raise argparse.ArgumentTypeError(str(error)) from error
+
+    required = parameter.default is parameter.empty
+    command.add_argument(
+        f"--{parameter.name.replace('_', '-')}",
+        metavar=form,
+        type=read_or_explain,
+        required=required,
+        default=parameter.default,
+        help=None if required or parameter.default is None else "default: %(default)s",
+    )
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -95,8 +106,13 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tickerloom", description="Equity analytics on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in JOBS.items():
-        text = inspect.getdoc(job)
-        command = commands.add_parser(name, help=text.splitlines()[0], description=text)
+        text = inspect.getdoc(job).replace("``", "'")
+        command = commands.add_parser(
+            name,
+            help=text.splitlines()[0],
+            description=text,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         command.add_argument("data_dir", help="the folder with the input tables")
         command.add_argument("--save", help="write the result to this new Parquet folder")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
