@@ -163,6 +163,13 @@ def test_bars_are_refreshed_load_after_load(spark, tmp_path, output_dir, stopped
     assert rows_of(updated, "stock", "bar_week") == [("A", 3), ("A", 4)]
 
 
+def test_bars_that_began_empty_take_the_first_rows(spark, tmp_path, empty_dir, output_dir):
+    merges.refresh_weekly_bars(spark, empty_dir, output_dir)
+    folder = write_tables(tmp_path, daily_prices=[day("A", date(2024, 1, 5), 10)])
+    refreshed = merges.refresh_weekly_bars(spark, folder, output_dir)
+    assert rows_of(refreshed, "sma_30", "refresh_action") == [(10.0, "inserted")]
+
+
 def test_the_night_resumes_and_publishes_last(spark, tiny_dir, output_dir, stopped_while_writing):
     with stopped_while_writing("stock_summary", after=1):
         nightly_refresh(spark, tiny_dir, output_dir)

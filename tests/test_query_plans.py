@@ -58,6 +58,12 @@ def test_screens_read_only_their_dates_and_columns(plan_of, name):
     assert not re.search("ReadSchema.*(volume|adj_close|fetched_at)", plan)
 
 
+def test_the_weekly_screen_reads_only_closes_from_history(plan_of):
+    scans = re.findall(r"PushedFilters.*\nReadSchema.*", plan_of("weekly_screen"))
+    (history,) = [scan for scan in scans if "GreaterThanOrEqual(trade_date" not in scan]
+    assert not re.search("open_price|high_price|low_price", history)
+
+
 def test_a_stock_filter_reaches_the_scan_through_the_windows(plan_of):
     assert "EqualTo(stock,A)" in plan_of("weekly_indicators", F.col("stock") == "A")
     assert "EqualTo(stock,NIFTY_50)" in plan_of("stock_price_lookup")

@@ -8,7 +8,7 @@ name, takes part in that.
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tickerloom.market import BENCHMARK
@@ -58,8 +58,8 @@ def alpha_beta(days: DataFrame, benchmark: str = BENCHMARK, min_returns: int = 6
 
 def _group_tiles(
     days: DataFrame, summary: DataFrame, min_common: int, block_size: int
-) -> tuple[DataFrame, DataFrame]:
-    """Each grouped stock with its ``leader``, and the leaders' returns copied into tiles."""
+) -> tuple[DataFrame, GroupedData]:
+    """Each grouped stock with its ``leader``, and the leaders' returns grouped into tiles."""
     groups = summary.where(F.col(GROUP_RANK) != 0).select(
         F.col("stock_name").alias("stock"), GROUP_RANK
     )
@@ -81,7 +81,7 @@ def _group_tiles(
     leaders = members.where(F.col("stock") == F.col("leader")).drop("leader")
     blocked = tiles.with_blocks(leaders, [GROUP_RANK], block_size)
     tiled = tiles.into_tiles(series.select("stock", "dates", "returns").join(blocked, "stock"))
-    return members.select("stock", "leader"), tiled
+    return members.select("stock", "leader"), tiled.groupBy(GROUP_RANK, *tiles.TILE)
 
 
 def _tile_correlations(tile: pa.Table, min_common: int) -> tuple[np.ndarray, ...]:
@@ -103,6 +103,50 @@ def _tile_correlations(tile: pa.Table, min_common: int) -> tuple[np.ndarray, ...
     return rows, columns, n, np.clip((n * (x @ y) - sum_x * sum_y) / scale, -1, 1)
 
 
+def _best_in_rows(correlation: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where each row's greatest correlations are; of equal ones the leftmost."""
+    known = ~np.isnan(correlation)
+    remaining = np.ascontiguousarray(np.where(known, correlation.round(_TIE_PLACES), -np.inf))
+    for _ in range(min(count, remaining.shape[1])):
+        remaining[np.arange(len(remaining)), remaining.argmax(axis=1)] = -np.inf
+    return np.nonzero(known & (remaining == -np.inf))
+
+
+def _best_of_tile(tile: pa.Table, min_common: int, count: int) -> pa.Table:
+    """Each leader's best partners within one tile."""
+    tile = tile.sort_by("stock")
+    rows, columns, n_common, correlation = _tile_correlations(tile, min_common)
+
+    def partners(own: np.ndarray, others: np.ndarray, at: tuple) -> pa.Table:
+        return pa.table(
+            {
+                "leader": tile["stock"].take(own),
+                "peer_leader": tile["stock"].take(others),
+                "n_common": n_common[at].astype(np.int32),
+                "correlation": correlation[at],
+            }
+        )
+
+    row, column = _best_in_rows(correlation, count)
+    of_rows = partners(rows[row], columns[column], (row, column))
+    column, row = _best_in_rows(correlation.T, count)
+    of_columns = partners(columns[column], rows[row], (row, column))
+    return pa.concat_tables([of_rows, of_columns.filter(rows[row] != columns[column])])
+
+
+def _links_of_tile(tile: pa.Table, min_common: int, min_correlation: float) -> pa.Table:
+    """Each linked leader's number of links within one tile, and the root of its cluster there."""
+    rows, columns, _, correlation = _tile_correlations(tile, min_common)
+    row, column = np.nonzero(correlation >= min_correlation)
+    a, b = rows[row], columns[column]
+    n_twins, n_links = tile["n_twins"].to_numpy(), np.zeros(len(tile), np.int64)
+    np.add.at(n_links, a, np.where(a == b, n_twins[a] - 1, n_twins[b]))
+    np.add.at(n_links, b, np.where(a == b, 0, n_twins[a]))
+    roots = tile["stock"].take(least_connected(len(tile), a, b))
+    links = pa.table({"leader": tile["stock"], "root": roots, "n_links": n_links})
+    return links.filter(n_links > 0)
+
+
 def _best(rows: DataFrame, per: str, then_by: str, count: int) -> DataFrame:
     order = Window.partitionBy(per).orderBy(F.round("correlation", _TIE_PLACES).desc(), then_by)
     ranked = rows.withColumn("peer_rank", F.row_number().over(order))
@@ -120,32 +164,9 @@ def correlated_peers(
     members, tiled = _group_tiles(days, summary, min_common, block_size)
     # One more than wanted is kept throughout, since a stock turns up among its own twins.
     kept = n_peers + 1
-
-    def best_of_tile(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by("stock")
-        rows, columns, n_common, correlation = _tile_correlations(tile, min_common)
-        found = []
-        for own, others, counts, values in (
-            (rows, columns, n_common, correlation),
-            (columns, rows, n_common.T, correlation.T),
-        ):
-            best = np.argsort(-values.round(_TIE_PLACES), axis=1, kind="stable")[:, :kept]
-            at, place = np.nonzero(~np.isnan(np.take_along_axis(values, best, axis=1)))
-            other = best[at, place]
-            found.append(
-                pa.table(
-                    {
-                        "leader": tile["stock"].take(own[at]),
-                        "peer_leader": tile["stock"].take(others[other]),
-                        "n_common": counts[at, other].astype(np.int32),
-                        "correlation": values[at, other],
-                    }
-                )
-            )
-        return pa.concat_tables(found).group_by(found[0].column_names).aggregate([])
-
-    candidates = tiled.groupBy(GROUP_RANK, *tiles.TILE).applyInArrow(
-        best_of_tile, "leader string, peer_leader string, n_common int, correlation double"
+    candidates = tiled.applyInArrow(
+        lambda tile: _best_of_tile(tile, min_common, kept),
+        "leader string, peer_leader string, n_common int, correlation double",
     )
     first_twins = (
         members.withColumn("no", F.row_number().over(Window.partitionBy("leader").orderBy("stock")))
@@ -168,28 +189,15 @@ def comovement_groups(
 ) -> DataFrame:
     """Cluster the stocks that are connected by chains of highly correlated peers.
 
-    A tile reports one row per linked stock, with its number of links and the first stock it is
-    connected to there. So a tightly knit cluster costs no more than a loose one.
+    A tile reports one row per linked stock and not one per link, so a tightly knit cluster costs no
+    more than a loose one.
     """
     members, tiled = _group_tiles(days, summary, min_common, block_size)
-
-    def links_of_tile(tile: pa.Table) -> pa.Table:
-        rows, columns, _, correlation = _tile_correlations(tile, min_common)
-        at_row, at_column = np.nonzero(correlation >= min_correlation)
-        a, b = rows[at_row], columns[at_column]
-        n_twins, n_links = tile["n_twins"].to_numpy(), np.zeros(len(tile), np.int64)
-        np.add.at(n_links, a, np.where(a == b, n_twins[a] - 1, n_twins[b]))
-        np.add.at(n_links, b, np.where(a == b, 0, n_twins[a]))
-        roots = tile["stock"].take(least_connected(len(tile), a, b))
-        links = pa.table({"leader": tile["stock"], "root": roots, "n_links": n_links})
-        return links.filter(n_links > 0)
-
-    links = materialize(
-        tiled.groupBy(GROUP_RANK, *tiles.TILE).applyInArrow(
-            links_of_tile, "leader string, root string, n_links bigint"
-        ),
-        "links",
+    found = tiled.applyInArrow(
+        lambda tile: _links_of_tile(tile, min_common, min_correlation),
+        "leader string, root string, n_links bigint",
     )
+    links = materialize(found, "links")
     leaders = links.groupBy("leader").agg(F.sum("n_links").alias("n_links"))
     clustered = with_component(leaders, "leader", links.select("leader", "root"))
     linked = salted_join(members, clustered, ["leader"], ["stock"])

@@ -7,10 +7,9 @@ A bar passes for a range of ``n`` weeks if
 * its close divided by the benchmark's is higher than it was ``n`` bars earlier.
 """
 
-from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions.calendar import in_week_of
@@ -31,20 +30,14 @@ def check_range(range_weeks: int) -> None:
         raise ValueError(f"range_weeks must be a whole number from 1 to 100, got {range_weeks!r}")
 
 
-def momentum_hits(
-    bars: DataFrame,
-    ranges: Sequence[int] = RANGE_WEEKS,
-    benchmark: str = BENCHMARK,
-    max_range_pct: float = MAX_RANGE_PCT,
-) -> DataFrame:
-    """One row per bar and range that passes.
-
-    Crossing the average is rare and does not depend on the range. So only the crossings are tried
-    with every range, against arrays of their stock's bars, and without another shuffle.
-    """
+def _crossings(bars: DataFrame, benchmark: str) -> DataFrame:
+    """The bars that cross their average upwards, each with arrays of its stock's history."""
     close, average = F.col("week_close"), F.col("sma_30")
     index_bars = bars.where(F.col("stock") == benchmark)
-    measured = (
+    bar = F.struct("bar_no", "week_high", "week_low", "rs_now")
+    crossing = F.when(F.col("crossed"), F.struct("bar_no", *WEEK, "week_close", "sma_30", "rs_now"))
+    history = {"highs": "bars.week_high", "lows": "bars.week_low", "strengths": "bars.rs_now"}
+    return (
         with_benchmark_close(without_benchmark(bars, benchmark), index_bars)
         .withColumns(
             {
@@ -54,39 +47,58 @@ def momentum_hits(
             }
         )
         .withColumn("crossed", (close > average) & F.lag(close <= average).over(bar_order()))
-    )
-    bar = F.struct("bar_no", "week_high", "week_low", "rs_now")
-    crossing = F.when(F.col("crossed"), F.struct("bar_no", *WEEK, "week_close", "sma_30", "rs_now"))
-    crossings = (
-        measured.groupBy("stock")
-        .agg(F.sort_array(F.collect_list(bar)).alias("bars"), F.collect_list(crossing).alias("ups"))
-        .select(
-            "stock",
-            F.col("bars.week_high").alias("highs"),
-            F.col("bars.week_low").alias("lows"),
-            F.col("bars.rs_now").alias("strengths"),
-            "ups",
+        .groupBy("stock")
+        .agg(
+            F.sort_array(F.collect_list(bar)).alias("bars"),
+            F.collect_list(crossing).alias("crossings"),
+            F.min("week_low").alias("lowest"),
         )
-        .select("stock", "highs", "lows", "strengths", F.inline("ups"))
+        .withColumns({name: F.col(values) for name, values in history.items()})
+        .select("stock", "lowest", *history, F.inline("crossings"))
     )
+
+
+def _base_start(weeks: Column | int) -> Column:
+    return F.greatest(F.col("bar_no") - weeks, F.lit(1))
+
+
+def _base_range(weeks: Column | int) -> Column:
+    highs, lows = (F.slice(values, _base_start(weeks), weeks) for values in ("highs", "lows"))
+    return range_pct(F.array_max(highs), F.array_min(lows))
+
+
+def momentum_hits(
+    bars: DataFrame,
+    ranges: range = RANGE_WEEKS,
+    benchmark: str = BENCHMARK,
+    max_range_pct: float = MAX_RANGE_PCT,
+) -> DataFrame:
+    """One row per bar and range that passes.
+
+    Crossing the average is rare and does not depend on the range. So only the crossings are tried
+    with every range, against arrays of their stock's bars, and without another shuffle.
+    """
     weeks = F.col("range_weeks")
-    first = F.greatest(F.col("bar_no") - weeks, F.lit(1))
-    base_range = range_pct(
-        F.array_max(F.slice("highs", first, weeks)), F.array_min(F.slice("lows", first, weeks))
-    )
-    all_ranges = F.expr(f"array({', '.join(str(int(n)) for n in ranges)})")
+    all_ranges = F.sequence(F.lit(ranges[0]), F.lit(ranges[-1]), F.lit(ranges.step))
+    # Among positive prices a longer base is never tighter, so two trials rule out most ranges.
+    too_loose = [
+        F.when((F.col("lowest") > 0) & (_base_range(trial) > max_range_pct), trial)
+        for trial in (5, 20)
+    ]
     return (
-        crossings.withColumn("range_weeks", F.explode(all_ranges))
-        .where(weeks < F.col("bar_no"))
+        _crossings(bars, benchmark)
+        .withColumn("too_long", F.least("bar_no", *too_loose))
+        .withColumn("range_weeks", F.explode(all_ranges))
+        .where(weeks < F.col("too_long"))
         .select(
             "stock",
             *WEEK,
             "range_weeks",
             "week_close",
             "sma_30",
-            base_range.alias("base_range_pct"),
+            _base_range(weeks).alias("base_range_pct"),
             "rs_now",
-            F.element_at("strengths", first).alias("rs_before"),
+            F.element_at("strengths", _base_start(weeks)).alias("rs_before"),
         )
         .where((F.col("rs_now") > F.col("rs_before")) & (F.col("base_range_pct") <= max_range_pct))
     )
@@ -101,5 +113,6 @@ def momentum_screen(
 ) -> DataFrame:
     """The bars of ``as_of``'s week that pass for one range, as they stood on that day."""
     check_range(range_weeks)
-    hits = momentum_hits(weekly_bars(up_to(days, as_of)), [range_weeks], benchmark, max_range_pct)
+    bars = weekly_bars(up_to(days, as_of))
+    hits = momentum_hits(bars, range(range_weeks, range_weeks + 1), benchmark, max_range_pct)
     return hits.where(in_week_of(as_of)).drop("range_weeks")

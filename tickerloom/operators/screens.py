@@ -6,13 +6,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerloom.functions.calendar import in_week_of
-from tickerloom.functions.numbers import cents, round_report
+from tickerloom.functions.numbers import cents, range_pct, round_report
 from tickerloom.operators import financials
 from tickerloom.operators.bars import bar_order, weekly_bars
 from tickerloom.operators.dedup import last_per_key
 from tickerloom.operators.indicators import with_indicators
 from tickerloom.operators.prices import up_to, without_benchmark
-from tickerloom.schemas import BAR_KEY, BAR_PRICES, STOCK_KEY
+from tickerloom.schemas import BAR_KEY, BAR_PRICES, STOCK_KEY, WEEK
 
 BAND_PCT = 3.5
 MIN_WEEKS = 6
@@ -25,7 +25,7 @@ def near_sma(band_pct: float | Column = BAND_PCT, min_weeks: int | Column = MIN_
     return F.coalesce(passes, F.lit(False))
 
 
-def weekly_screen(
+def screen_hits(
     days: DataFrame, as_of: date, band_pct: float = BAND_PCT, min_weeks: int = MIN_WEEKS
 ) -> DataFrame:
     """The bars of ``as_of``'s week that pass ``near_sma``, as they stood on that day.
@@ -34,7 +34,35 @@ def weekly_screen(
     those over any span of time.
     """
     indicators = with_indicators(weekly_bars(up_to(days, as_of)))
-    return indicators.where(in_week_of(as_of) & near_sma(band_pct, min_weeks))
+    return indicators.where(in_week_of(as_of) & near_sma(band_pct, min_weeks)).select(HIT_COLUMNS)
+
+
+def weekly_screen(
+    days: DataFrame, as_of: date, band_pct: float = BAND_PCT, min_weeks: int = MIN_WEEKS
+) -> DataFrame:
+    """Report the ``screen_hits`` with their whole bars and rounded percentages, sorted by stock.
+
+    Opens, highs and lows are read for the one week only, which halves what history has to shuffle.
+    """
+    last_days = days.where(F.col("trade_date").between(as_of - timedelta(days=6), as_of))
+    bars = weekly_bars(last_days).where(in_week_of(as_of)).drop(*WEEK, "week_close")
+    bar_range = range_pct(F.col("week_high"), F.col("week_low"))
+    report = (
+        screen_hits(days, as_of, band_pct, min_weeks)
+        .join(bars, "stock")
+        .select(
+            F.col("stock").alias("stockname"),
+            F.col("bar_year").alias("currentyear"),
+            F.col("bar_week").alias("currentweek_of_year"),
+            F.col("weeks_above").alias("consecutive_weeks_above_sma"),
+            *BAR_PRICES,
+            F.col("sma_30").alias("week_30_sma"),
+            round_report(F.col("pct_diff")).alias("week_30_pct_diff"),
+            round_report(bar_range).alias("weekly_atr_pct_range"),
+        )
+    )
+    # A sort first samples its input. Shuffling the few hits keeps that from screening twice.
+    return report.hint("rebalance").orderBy("stockname")
 
 
 def watch_list(bars: DataFrame) -> DataFrame:
@@ -44,22 +72,6 @@ def watch_list(bars: DataFrame) -> DataFrame:
     return latest.where(near_sma()).select(HIT_COLUMNS)
 
 
-def screen_report(hits: DataFrame) -> DataFrame:
-    """Weekly screen hits under their report names, with rounded percentages, sorted by stock."""
-    report = hits.select(
-        F.col("stock").alias("stockname"),
-        F.col("bar_year").alias("currentyear"),
-        F.col("bar_week").alias("currentweek_of_year"),
-        F.col("weeks_above").alias("consecutive_weeks_above_sma"),
-        *BAR_PRICES,
-        F.col("sma_30").alias("week_30_sma"),
-        round_report(F.col("pct_diff")).alias("week_30_pct_diff"),
-        round_report(F.col("range_pct")).alias("weekly_atr_pct_range"),
-    )
-    # A sort first samples its input. Shuffling the few hits keeps that from screening twice.
-    return report.hint("rebalance").orderBy("stockname")
-
-
 def with_fundamentals(
     hits: DataFrame, summary: DataFrame, earnings: DataFrame, ownership: DataFrame
 ) -> DataFrame:

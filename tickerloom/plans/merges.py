@@ -130,7 +130,8 @@ def refresh_weekly_bars(
         last_load.replace(this_load.withColumn("fetched_before", F.lit(first_build_before)))
 
     applied_seq, before = (last_load.read().select(name).scalar() for name in _LAST_LOAD.names)
-    arrived = prices.where((F.col("seq") > applied_seq) | (F.col("fetched_at") >= before))
+    is_new = F.coalesce(F.col("seq") > applied_seq, F.lit(True))
+    arrived = prices.where(is_new | (F.col("fetched_at") >= before))
     touched = materialize(bar_refresh.touched_weeks(arrived), "touched-weeks")
     table.compact_if_due()
     merge = Merge(table, f"through_{last_seq}")

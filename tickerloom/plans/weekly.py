@@ -59,15 +59,14 @@ def weekly_screen(
     min_weeks: int = screens.MIN_WEEKS,
 ) -> DataFrame:
     """Report the stocks near their 30-week average that often closed above it in 13 weeks."""
-    hits = screens.weekly_screen(read_days(spark, data_dir), as_of, band_pct, min_weeks)
-    return screens.screen_report(hits)
+    return screens.weekly_screen(read_days(spark, data_dir), as_of, band_pct, min_weeks)
 
 
 def screen_with_fundamentals(
     spark: SparkSession, data_dir: str, as_of: date = SCREEN_DATE
 ) -> DataFrame:
     """Show the weekly screen's hits with their ratings, latest earnings and latest ownership."""
-    hits = screens.weekly_screen(read_days(spark, data_dir), as_of)
+    hits = screens.screen_hits(read_days(spark, data_dir), as_of)
     return screens.with_fundamentals(
         hits, *(read_current(spark, data_dir, name) for name in FUNDAMENTALS)
     )
