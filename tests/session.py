@@ -7,7 +7,10 @@ from pyspark.sql import SparkSession
 from tickerloom.session import build_session
 
 # Tests run many short queries, for which the JVM's quick compiler alone is fastest.
-_JVM_OPTIONS = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+_JVM_OPTIONS = (
+    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC "
+    "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages -Xms4g"
+)
 
 
 def start_session(shared_folder: Path) -> SparkSession:
@@ -21,5 +24,6 @@ def start_session(shared_folder: Path) -> SparkSession:
             "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.codegen.cache.maxEntries": "3000",
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.ui.explainMode": "simple",
         },
     )

@@ -42,7 +42,7 @@ def _to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _contract(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame] | None:
+def _merge_neighbours(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame] | None:
     """One pass: each node's parent and the edges between parents; None if no edges are left."""
 
     def hashed(column: str) -> Column:
@@ -55,13 +55,13 @@ def _contract(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame] | None
     lesser = F.when(hashed("a") < hashed("b"), F.col("a")).otherwise(F.col("b"))
     ends = stars.select("*", lesser.alias("lesser"), F.explode(F.array("a", "b")).alias("node"))
     parent = F.min(F.struct(hashed("lesser"), "lesser"))["lesser"]
-    contracted = (
+    between_parents = (
         with_group_totals(ends, ["node"], ["a", "b"], parent=parent)
         .groupBy("a", "b")
         .agg(F.min("parent"), F.max("parent"))
         .drop("a", "b")
     )
-    return ends.groupBy("node").agg(parent.alias("parent")), contracted.toDF("a", "b")
+    return ends.groupBy("node").agg(parent.alias("parent")), between_parents.toDF("a", "b")
 
 
 def with_component(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame:
@@ -71,8 +71,8 @@ def with_component(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     """
     edges = edges.toDF("a", "b")
     passes = []
-    while contraction := _contract(edges, seed=len(passes)):
-        parents, edges = contraction
+    while merged := _merge_neighbours(edges, seed=len(passes)):
+        parents, edges = merged
         passes.append(parents)
     if not passes:
         return nodes.withColumn("component", F.col(node))

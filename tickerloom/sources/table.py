@@ -154,6 +154,7 @@ class KeyedTable(Table):
 
     An upsert only appends the changed rows, and reading lets the latest write of each key win. If
     ``precedence`` names a column, its greatest value wins instead, whatever the order of arrival.
+    Files are sorted by key, so that Parquet's statistics let a lookup skip most of each.
     """
 
     def __init__(
@@ -219,6 +220,9 @@ class KeyedTable(Table):
             if sum(changes) > base:
                 self.compact()
 
+    def _write(self, rows: DataFrame, mode: str, label: str | None) -> DataFrame:
+        return super()._write(rows.sortWithinPartitions(self.keys), mode, label)
+
     def _winners(self, writes: Sequence[_Write]) -> DataFrame:
         rows = self._scan(writes, StructType([*self.schema, *_CHANGE_FIELDS]))
         if len(writes) <= 1:
