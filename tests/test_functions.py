@@ -55,6 +55,17 @@ def test_half_cents_round_away_from_zero(check):
     check(numbers.price_of_cents, cases, "double")
 
 
+def test_means_of_cents_round_as_whole_number_arithmetic_does(check):
+    totals = [10**digits + offset for digits in range(14) for offset in range(90)]
+    cases = {
+        sign * total / n: sign * ((2 * total + n) // (2 * n)) / 100
+        for total in totals
+        for n in (2, 29, 30, 40)
+        for sign in (1, -1)
+    }
+    check(numbers.price_of_cents, cases, "double")
+
+
 def test_a_zero_base_gives_null(check):
     cases = {0.0: None, None: None, 100.0: 3.5000000000000004}
     check(lambda base: numbers.pct_diff(F.lit(103.5), base), cases, "double")

@@ -45,6 +45,10 @@ def test_series_jobs_shuffle_twice_and_sort_once(plan_of, name):
     assert (operators(plan, "Exchange"), operators(plan, "Sort")) == (2, 1)
 
 
+def test_the_moving_average_is_computed_once(plan_of):
+    assert plan_of("weekly_indicators").count("avg(") == 1
+
+
 def test_repeated_days_are_reduced_before_the_first_shuffle(plan_of):
     plan = plan_of("weekly_bars")
     assert plan.index("partial_max_by") < plan.index("hashpartitioning")

@@ -19,8 +19,13 @@ def round_price(price: Column) -> Column:
 
 
 def price_of_cents(amount: Column) -> Column:
-    """Turn a fractional number of cents into a two-place price, halves away from zero."""
-    return (amount + F.signum(amount) / 2).try_cast("bigint") / 100
+    """Turn a mean of whole cents into a two-place price, halves away from zero.
+
+    The factor moves exact halves just past the middle and is too small to move any other mean
+    across it. That is much cheaper than ``round``, which goes through decimal text. Adding zero
+    removes the sign from a negative zero.
+    """
+    return F.rint(amount * (1 + 2**-50)) / 100 + 0.0
 
 
 def round_report(value: Column) -> Column:

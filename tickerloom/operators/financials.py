@@ -77,19 +77,21 @@ def earnings_series(earnings: DataFrame) -> DataFrame:
 
     ``exact_*`` and ``earlier_*`` hold each figure and that of a year before as decimals.
     """
-    figures = {"eps": "eps_growth_pct", "sales_in_cr": "sales_growth_pct"}
+    growth_names = {"eps": "eps_growth_pct", "sales_in_cr": "sales_growth_pct"}
     parsed, earlier, growth = {}, {}, {}
-    for figure, growth_name in figures.items():
-        parsed[f"exact_{figure}"] = parsing.display_number(F.col(figure), kind=parsing.EXACT)
+    for figure, growth_name in growth_names.items():
+        exact, before = f"exact_{figure}", f"earlier_{figure}"
+        parsed[exact] = parsing.display_number(F.col(figure), kind=parsing.EXACT)
         parsed[figure] = parsing.display_number(F.col(figure))
-        earlier[f"earlier_{figure}"] = F.max(f"exact_{figure}").over(_quarters_ago(4, 4))
-        growth[growth_name] = growth_pct(F.col(figure), F.max(figure).over(_quarters_ago(4, 4)))
+        earlier[before] = F.max(exact).over(_quarters_ago(4, 4))
+        growth[growth_name] = growth_pct(F.col(exact).cast("double"), F.col(before).cast("double"))
     year = _quarters_ago(3, 0)
     ttm_eps = F.when(F.count("exact_eps").over(year) == 4, F.sum("exact_eps").over(year))
     return (
-        _numbered_quarters(earnings.select("stock_name", "quarter_label", *figures))
+        _numbered_quarters(earnings.select("stock_name", "quarter_label", *growth_names))
         .withColumns(parsed)
-        .withColumns({**earlier, **growth, "ttm_eps": ttm_eps.cast("double")})
+        .withColumns({**earlier, "ttm_eps": ttm_eps.cast("double")})
+        .withColumns(growth)
     )
 
 

@@ -76,17 +76,13 @@ def average_true_range(bars: DataFrame, weeks: int = 14) -> DataFrame:
     Bars with a missing, non-positive or inverted high, low or close are left out first.
     """
     high, low, close = F.col("week_high"), F.col("week_low"), F.col("week_close")
-    previous = F.lag(close).over(bar_order())
-    mean = F.avg("true_range").over(bar_order().rowsBetween(1 - weeks, 0))
+    mean, name = F.avg("true_range").over(bar_order().rowsBetween(1 - weeks, 0)), f"atr_{weeks}"
     return (
         bars.where((low > 0) & (high >= low) & (close > 0))
-        .withColumn("true_range", F.greatest(high, previous) - F.least(low, previous))
-        .select(
-            *BAR_KEY,
-            "true_range",
-            mean.alias(f"atr_{weeks}"),
-            (mean / close * 100).alias("atr_pct"),
-        )
+        .withColumn("previous", F.lag(close).over(bar_order()))
+        .withColumn("true_range", F.greatest(high, "previous") - F.least(low, "previous"))
+        .withColumn(name, mean)
+        .select(*BAR_KEY, "true_range", name, (F.col(name) / close * 100).alias("atr_pct"))
     )
 
 
@@ -127,13 +123,13 @@ def up_down_volume(days: DataFrame, span: int = 50) -> DataFrame:
 
     Spark adds a sliding frame up anew for every row, so the sums are differences of running totals.
     """
-    close = F.col("adj_close")
-    previous = F.lag(close).over(day_order())
+    close, previous = F.col("adj_close"), F.col("previous")
     volume = F.coalesce("volume", F.lit(0))
     so_far = day_order().rowsBetween(Window.unboundedPreceding, 0)
     sides = {"up_volume": close > previous, "down_volume": close < previous}
     return (
         days.where(close > 0)
+        .withColumn("previous", F.lag(close).over(day_order()))
         .withColumns({name: F.when(moved, volume).otherwise(0) for name, moved in sides.items()})
         .withColumns({name: F.sum(name).over(so_far) for name in sides})
         .withColumns({name: F.col(name) - F.lag(name, span, 0).over(day_order()) for name in sides})

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tickerloom.schemas import TEXT
+from tickerloom.sources.scratch import materialize
 from tickerloom.sources.table import KeyedTable
 
 
@@ -43,7 +44,13 @@ class Merge:
 
     def apply(self, source: DataFrame) -> DataFrame:
         """Let the source's rows replace the stored ones whole, and return them as compared."""
-        return self.record(compare(self._table.read(), source, self._table.keys))
+        if self._audited.has(self._load_id):
+            return self._audited.read_write(self._load_id)
+        # Once stored, the load has a known size. If its keys are few enough Spark broadcasts them,
+        # and the table is only scanned; otherwise both joins share one shuffle of it.
+        source = materialize(source.select(self._table.schema.names), "load")
+        matched = self._table.read().join(source, self._table.keys, "left_semi")
+        return self.record(compare(matched, source, self._table.keys))
 
     def record(self, compared: DataFrame) -> DataFrame:
         """Like ``apply``, for rows that have already been through ``compare``."""

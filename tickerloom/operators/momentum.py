@@ -51,10 +51,9 @@ def _crossings(bars: DataFrame, benchmark: str) -> DataFrame:
         .agg(
             F.sort_array(F.collect_list(bar)).alias("bars"),
             F.collect_list(crossing).alias("crossings"),
-            F.min("week_low").alias("lowest"),
         )
         .withColumns({name: F.col(values) for name, values in history.items()})
-        .select("stock", "lowest", *history, F.inline("crossings"))
+        .select("stock", *history, F.inline("crossings"))
     )
 
 
@@ -80,16 +79,10 @@ def momentum_hits(
     """
     weeks = F.col("range_weeks")
     all_ranges = F.sequence(F.lit(ranges[0]), F.lit(ranges[-1]), F.lit(ranges.step))
-    # Among positive prices a longer base is never tighter, so two trials rule out most ranges.
-    too_loose = [
-        F.when((F.col("lowest") > 0) & (_base_range(trial) > max_range_pct), trial)
-        for trial in (5, 20)
-    ]
     return (
         _crossings(bars, benchmark)
-        .withColumn("too_long", F.least("bar_no", *too_loose))
         .withColumn("range_weeks", F.explode(all_ranges))
-        .where(weeks < F.col("too_long"))
+        .where(weeks < F.col("bar_no"))
         .select(
             "stock",
             *WEEK,

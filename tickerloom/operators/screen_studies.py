@@ -17,12 +17,13 @@ from tickerloom.schemas import BAR_KEY, WEEK
 
 def screen_transitions(indicators: DataFrame) -> DataFrame:
     """The bars on which a stock entered the weekly screen, stayed on it or left it."""
-    passes = near_sma()
-    passed = F.lag(passes, 1, False).over(bar_order())
+    passes, passed = near_sma(), F.col("passed")
     transition = F.when(passes & passed, "stayed").when(passes, "entered").when(passed, "left")
-    return indicators.select(
-        *BAR_KEY, transition.alias("transition"), "week_close", "pct_diff", "weeks_above"
-    ).where(F.col("transition").isNotNull())
+    return (
+        indicators.withColumn("passed", F.lag(passes, 1, False).over(bar_order()))
+        .where(passes | passed)
+        .select(*BAR_KEY, transition.alias("transition"), "week_close", "pct_diff", "weeks_above")
+    )
 
 
 def forward_returns(indicators: DataFrame, horizons: Sequence[int] = (4, 13, 26)) -> DataFrame:
