@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same, rows_of, run_sql
 from tests.odd_market import day, page, price_url, response, write_tables
+from tickerloom.operators.page_scan import Selectors
 from tickerloom.plans import (
     merges,
     merges_sql,
@@ -78,6 +79,17 @@ def test_the_fundamentals_load_fills_three_tables(spark, odd_dir, output_dir, st
         assert_same(stored(name), run_sql(odd_dir, sql))
 
 
+def test_another_sites_placeholder_leads_to_the_security_code(spark, tmp_path):
+    folder = write_tables(
+        tmp_path,
+        symbols=[{"symbol": "A", "security_code": "001"}],
+        stock_pages=[page("A", "Not found"), page("001")],
+    )
+    site = Selectors(placeholder_title="Not found")
+    report = page_loads.ingest_fundamentals(spark, folder, selectors=site)
+    assert rows_of(report) == [("A", "code", 2, "complete", 1, 1, 1)]
+
+
 def test_a_reload_drops_old_rows_and_resumes(
     spark, tiny_dir, odd_dir, output_dir, stopped_while_writing
 ):

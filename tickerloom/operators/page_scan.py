@@ -11,6 +11,8 @@ from dataclasses import dataclass
 from html import unescape
 from operator import attrgetter
 
+from tickerloom.market import PLACEHOLDER_TITLE
+
 _MARKUP = re.compile(
     r"""<(?:
         !--.*?(?:-->|\Z)
@@ -40,12 +42,13 @@ _ENDS = {
 
 @dataclass(frozen=True)
 class Selectors:
-    """Where a company page keeps its data: two classes of ``div`` and two table ids."""
+    """A site's layout: two classes of ``div``, two table ids, and its title for unknown keys."""
 
     label_class: str = "details"
     value_class: str = "value"
     ownership_id: str = "chartTable"
     earnings_id: str = "formattedSalesAndEarningTable"
+    placeholder_title: str = PLACEHOLDER_TITLE
 
 
 @dataclass

@@ -12,7 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, BooleanType
 
 from tickerloom.functions.urls import request_url
-from tickerloom.market import INDEX_SYMBOL, PLACEHOLDER_TITLE
+from tickerloom.market import INDEX_SYMBOL
 from tickerloom.operators.dedup import first_per_key
 from tickerloom.operators.frames import spread
 from tickerloom.operators.page_scan import Selectors, scan_page
@@ -34,9 +34,7 @@ EXTRACTED = schema(
 )
 
 
-def extract_pages(
-    raw_pages: DataFrame, selectors: Selectors = Selectors(), placeholder: str = PLACEHOLDER_TITLE
-) -> DataFrame:
+def extract_pages(raw_pages: DataFrame, selectors: Selectors = Selectors()) -> DataFrame:
     """One row per page with its title, summary and tables, and its ``problem`` if it has one."""
     arrow_schema = to_arrow_schema(EXTRACTED)
 
@@ -49,7 +47,7 @@ def extract_pages(
             yield pa.RecordBatch.from_pylist(pages, arrow_schema)
 
     pages = spread(raw_pages.select("seq", "lookup_key", "html")).mapInArrow(scan, EXTRACTED)
-    return pages.withColumn("problem", _problem(placeholder)).drop("has_html")
+    return pages.withColumn("problem", _problem(selectors.placeholder_title)).drop("has_html")
 
 
 def _problem(placeholder: str) -> Column:

@@ -76,7 +76,10 @@ def ingest_ownership(
 
 
 def ingest_fundamentals(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    selectors: Selectors = Selectors(),
 ) -> DataFrame:
     """Replace all three fundamentals tables in one pass over the pages, and report per symbol.
 
@@ -84,7 +87,7 @@ def ingest_fundamentals(
     checked for repeated keys there, so that a bad load never replaces a good table.
     """
     output_dir = output_dir or new_folder(spark, "ingest_fundamentals")
-    extracted = materialize(_pages(spark, data_dir), "pages")
+    extracted = materialize(_pages(spark, data_dir, selectors), "pages")
     resolved = pages.resolve_pages(_listed(spark, data_dir), extracted, *PAGE_PARTS)
     chosen, _ = in_parallel(
         spark,
