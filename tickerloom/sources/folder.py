@@ -2,8 +2,24 @@
 
 from uuid import uuid4
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
+# Hadoop's names for the stores that Arrow knows under another.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3", "wasb": "abfs", "wasbs": "abfss"}
+
+
+def arrow_uri(uri: str) -> str:
+    """A Hadoop URI as Arrow spells it."""
+    scheme, colon, rest = uri.partition(":")
+    return _ARROW_SCHEMES.get(scheme, scheme) + colon + rest
+
+
+def open_in_task(uri: str) -> tuple[FileSystem, str]:
+    """The file system and path of ``Folder.uri()`` for Python tasks, which cannot call Hadoop."""
+    files, path = FileSystem.from_uri(arrow_uri(uri))
+    return files, path.rstrip("/")
+
 
 class Folder:
     """A folder on any file system that the session's Hadoop configuration can reach."""

@@ -3,13 +3,12 @@
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.functions.urls import listing_of, symbol_of, ticker_of
 from tickerloom.operators.universe import successful_responses
-from tickerloom.sources.folder import Folder
+from tickerloom.sources.folder import Folder, open_in_task
 
 _FILE_NAME = r"/(-?[0-9]+)_([^/]*)\.csv\z"
 _IDS_PER_FOLDER = 10_000
@@ -26,7 +25,7 @@ def land_payloads(responses: DataFrame, path: str) -> int:
     uri = folder.uri()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root = FileSystem.from_uri(uri)
+        file_system, root = open_in_task(uri)
         for batch in batches:
             for subfolder in batch["subfolder"].unique().to_pylist():
                 file_system.create_dir(f"{root}/{subfolder}")
