@@ -2,7 +2,8 @@
 
 In each pass every node merges into its neighbour with the least hash. That removes a constant share
 of the nodes whatever the graph's shape, so even a long chain takes a logarithmic number of passes,
-each smaller than the last. No task ever holds a whole component or all of a node's edges.
+each smaller than the last. The passes end once the contracted graph has at most ``EDGES_PER_TASK``
+edges, so no task ever holds more than that, however large a component or a node's degree.
 """
 
 from collections.abc import Iterator
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 from tickerloom.operators.skew import salted_join, with_group_totals
 from tickerloom.sources.scratch import materialize
 
+EDGES_PER_TASK = 500_000
+
 
 def least_connected(n_nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """For the nodes 0 to n - 1 of a graph held in memory, the least node of their component."""
@@ -27,34 +30,42 @@ def least_connected(n_nodes: int, left: np.ndarray, right: np.ndarray) -> np.nda
     return roots
 
 
-def _to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace each Arrow batch of edges by stars around the least hash, which saves passes."""
-    for batch in batches:
-        ends = pa.concat_arrays([batch["a"], batch["b"]]).dictionary_encode()
-        nodes, ids = ends.dictionary, ends.indices.to_numpy()
-        hashes = np.empty(len(nodes), np.int64)
-        hashes[ids] = np.concatenate([batch["a_hash"], batch["b_hash"]])
-        by_hash = np.argsort(hashes)
-        roots = least_connected(len(nodes), *np.split(np.argsort(by_hash)[ids], 2))
-        leaves = np.flatnonzero(roots != np.arange(len(nodes)))
-        yield pa.record_batch(
-            {"a": nodes.take(by_hash[leaves]), "b": nodes.take(by_hash[roots[leaves]])}
-        )
-
-
-def _merge_neighbours(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame] | None:
-    """One pass: each node's parent and the edges between parents; None if no edges are left."""
-
-    def hashed(column: str) -> Column:
-        return F.xxhash64(F.lit(seed), column).alias(f"{column}_hash")
-
-    links = edges.where(F.col("a") != F.col("b")).select("a", "b", hashed("a"), hashed("b"))
-    stars = materialize(links.mapInArrow(_to_stars, edges.schema), "edges")
-    if stars.isEmpty():
-        return None
-    lesser = F.when(hashed("a") < hashed("b"), F.col("a")).otherwise(F.col("b"))
+def _stars(edges: pa.Table) -> pa.RecordBatch:
+    """Replace edges by stars around the least hash of each component: a leaf and its centre."""
+    ends = pa.concat_arrays([*edges["a"].chunks, *edges["b"].chunks]).dictionary_encode()
+    nodes, ids = ends.dictionary, ends.indices.to_numpy()
+    hashes = np.empty(len(nodes), np.int64)
+    hashes[ids] = np.concatenate([edges["a_hash"], edges["b_hash"]])
+    by_hash = np.argsort(hashes)
+    roots = least_connected(len(nodes), *np.split(np.argsort(by_hash)[ids], 2))
+    leaves = np.flatnonzero(roots != np.arange(len(nodes)))
+    return pa.record_batch(
+        {"a": nodes.take(by_hash[leaves]), "b": nodes.take(by_hash[roots[leaves]])}
+    )
+
+
+def _hashed(column: str, seed: int) -> Column:
+    return F.xxhash64(F.lit(seed), column).alias(f"{column}_hash")
+
+
+def _contract(edges: DataFrame, seed: int, whole_partitions: bool = False) -> DataFrame:
+    """Turn each Arrow batch of edges, or each partition of a known size, into stars."""
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in [list(batches)] if whole_partitions else ([batch] for batch in batches):
+            if part:
+                yield _stars(pa.Table.from_batches(part))
+
+    links = edges.where(F.col("a") != F.col("b"))
+    hashed = links.select("a", "b", _hashed("a", seed), _hashed("b", seed))
+    return materialize(hashed.mapInArrow(contract, edges.schema), "edges")
+
+
+def _merge_neighbours(stars: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
+    """One pass: each node's parent, and the edges between parents."""
+    lesser = F.when(_hashed("a", seed) < _hashed("b", seed), F.col("a")).otherwise(F.col("b"))
     ends = stars.select("*", lesser.alias("lesser"), F.explode(F.array("a", "b")).alias("node"))
-    parent = F.min(F.struct(hashed("lesser"), "lesser"))["lesser"]
+    parent = F.min(F.struct(_hashed("lesser", seed), "lesser"))["lesser"]
     between_parents = (
         with_group_totals(ends, ["node"], ["a", "b"], parent=parent)
         .groupBy("a", "b")
@@ -64,24 +75,28 @@ def _merge_neighbours(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame
     return ends.groupBy("node").agg(parent.alias("parent")), between_parents.toDF("a", "b")
 
 
-def with_component(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame:
-    """Add ``component`` to distinct nodes: a member of their component, the same one for all.
+def component_roots(edges: DataFrame) -> DataFrame:
+    """Pair each linked ``node`` with a ``root``: one member of its component, the same for all.
 
-    ``edges`` has two columns of nodes. Their direction, repeats and loops do not matter.
+    A root itself may be left out. ``edges`` has two columns of nodes. Their direction, repeats and
+    loops do not matter.
     """
-    edges = edges.toDF("a", "b")
-    passes = []
-    while merged := _merge_neighbours(edges, seed=len(passes)):
-        parents, edges = merged
+    stars, passes = _contract(edges.toDF("a", "b"), seed=0), []
+    while stars.count() > EDGES_PER_TASK:
+        parents, edges = _merge_neighbours(stars, seed=len(passes))
         passes.append(parents)
-    if not passes:
-        return nodes.withColumn("component", F.col(node))
+        stars = _contract(edges, seed=len(passes))
+    roots = _contract(stars.coalesce(1), len(passes), whole_partitions=True).toDF("node", "root")
 
     # Composing from the last pass backwards keeps every join as small as its pass.
-    roots = passes.pop()
     for parents in reversed(passes):
         joined = salted_join(parents, roots.toDF("parent", "root"), ["parent"], ["node"], "left")
         root = F.coalesce("root", "parent").alias("root")
         roots = materialize(joined.select("node", root), "roots")
-    rooted = nodes.join(roots.toDF(node, "component"), node, "left")
+    return roots
+
+
+def with_component(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame:
+    """Add ``component`` to distinct nodes: a member of their component, the same one for all."""
+    rooted = nodes.join(component_roots(edges).toDF(node, "component"), node, "left")
     return rooted.withColumn("component", F.coalesce("component", node))
