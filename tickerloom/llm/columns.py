@@ -50,6 +50,11 @@ def with_computed(
     return computed.withColumns(added).drop(name)
 
 
-def broadcast_if_few(narrow_rows: DataFrame, n_rows: int) -> DataFrame:
-    """Prepare one side of a join: broadcast up to ``BROADCAST_ROWS`` rows, shuffle any more."""
-    return F.broadcast(narrow_rows) if n_rows <= BROADCAST_ROWS else narrow_rows.hint("merge")
+def broadcast_if_few(stored: DataFrame, n_items: int | None = None) -> DataFrame:
+    """Prepare stored rows of a few numbers each for a join on an id.
+
+    Up to ``BROADCAST_ROWS`` of them are broadcast, and any more are shuffled. For rows that hold
+    arrays, pass the number of all their items.
+    """
+    n_items = stored.count() if n_items is None else n_items
+    return F.broadcast(stored) if n_items <= BROADCAST_ROWS else stored.hint("merge")
