@@ -7,13 +7,25 @@ quality), ``embeddings`` (vec_id, embedding), ``pages`` (page_id, url) and ``con
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerloom.llm import bpe, chat_format, exact_dedup, packing, url_filter, vector_search
+from tickerloom.llm import (
+    bpe,
+    chat_format,
+    exact_dedup,
+    language_id,
+    line_dedup,
+    near_dedup,
+    packing,
+    quality,
+    url_filter,
+    vector_search,
+)
 from tickerloom.llm.tokenizer import load_tokenizer
 
 END_OF_DOCUMENT = 1
+MIN_QUALITY = 0.3
 
 # Verdict, host and path.
 URL_RULES = (
@@ -29,6 +41,47 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def in_fold(fold: int, n_folds: int) -> Column:
+    """Whether a document is in the given fold, by the CRC-32 of its id written as text."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % n_folds == fold, F.lit(False))
+
+
+def predict_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict every document's language. A third is held out of training, to measure accuracy."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(1, 3)
+    model = language_id.train_language_model(docs.where(~held_out))
+    return language_id.identify_languages(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", F.col("lang_score").alias("score")
+    )
+
+
+def predict_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's quality. A fifth of the labels is held out, to measure accuracy."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(0, 5)
+    labels = read_table(spark, data_dir, "labels").where(~held_out)
+    score = F.col("quality_score")
+    return quality.score_quality(docs, quality.train_quality_model(docs, labels)).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        score.alias("score"),
+        (score >= MIN_QUALITY).cast("int").alias("predicted"),
+    )
+
+
+def strip_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text without the later copies of repeated runs of lines."""
+    docs = read_table(spark, data_dir, "documents")
+    return line_dedup.remove_repeated_lines(docs.select("doc_id", "text"))
+
+
+def find_near_duplicates(
+    spark: SparkSession, data_dir: str, shingle_size: int = 2, similarity_pct: int = 80
+) -> DataFrame:
+    """Group the documents that chains of similar texts connect; the least id stays."""
+    docs = read_table(spark, data_dir, "documents")
+    return near_dedup.near_duplicates(docs, shingle_size, similarity_pct)
+
+
 def packing_plan(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
     """Where each piece of each document goes. A checksum stands in for the piece's ids."""
     pieces = packing.cut_into_pieces(docs, load_tokenizer(tokenizer_file), END_OF_DOCUMENT)
