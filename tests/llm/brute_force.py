@@ -17,10 +17,10 @@ def near_duplicates(docs: list[tuple], size: int, pct: int = 80) -> list[tuple]:
     sets = {doc_id: shingles(text, size) for doc_id, text in docs}
     groups = {doc_id: {doc_id} for doc_id in sets}
     for (a, first), (b, second) in combinations(sets.items(), 2):
-        if 100 * min(len(first), len(second)) >= pct * max(len(first), len(second)) > 0:
-            if groups[a] is not groups[b] and 100 * len(first & second) >= pct * len(first | second):
-                joined = groups[a] | groups[b]
-                groups |= dict.fromkeys(joined, joined)
+        sizes_allow = 100 * min(len(first), len(second)) >= pct * max(len(first), len(second)) > 0
+        if sizes_allow and 100 * len(first & second) >= pct * len(first | second):
+            joined = groups[a] | groups[b]
+            groups |= dict.fromkeys(joined, joined)
     return sorted((at, len(sets[at]), min(groups[at]), at == min(groups[at])) for at in sets)
 
 

@@ -125,8 +125,8 @@ def pack_pieces(
 
     Pieces are dealt by hash into shards of about ``pieces_per_shard``, so a task's work is bounded
     whatever the corpus or its longest document, and every shard sees the same mix of lengths. Each
-    is packed longest piece first, ties by doc_id and start. Sequence ids may have gaps, and do not
-    depend on how the input is partitioned. Other columns travel with their piece.
+    is packed longest piece first, ties by doc_id (nulls last) and start. Sequence ids may have
+    gaps, and do not depend on how the input is partitioned. Other columns travel with their piece.
     """
     pieces = materialize(pieces.drop("sequence_id", "offset"), "pieces")
     n_shards = max(1, math.ceil(pieces.count() / pieces_per_shard))
