@@ -29,7 +29,7 @@ from tickerloom.plans.nightly import nightly_refresh
 from tickerloom.sources.inputs import SchemaError, read_input
 from tickerloom.sources.run_log import read_runs
 from tickerloom.sources.table import Table
-from tickerloom.sources.warehouse import open_table
+from tickerloom.sources.warehouse import open_table, read_days
 
 
 @pytest.fixture
@@ -56,7 +56,7 @@ def test_a_failed_price_load_keeps_the_table(
     loaded = price_loads.ingest_prices(spark, odd_dir, output_dir).count()
     with stopped_while_writing("daily_prices"):
         price_loads.ingest_prices(spark, odd_dir, output_dir)
-    assert_same(stored("daily_prices"), run_sql(odd_dir, price_loads_sql.INGEST_PRICES))
+    assert_same(read_days(spark, output_dir), run_sql(odd_dir, price_loads_sql.INGEST_PRICES))
     strays = stored("price_rejects").where("reason = 'unregistered_url'")
     assert rows_of(strays, "url") == [(price_url("STRAY.NS"),)]
     assert stored("raw_price_lines").where(F.col("line_text").contains("1.015")).count() > 0
@@ -114,7 +114,7 @@ def test_a_stopped_price_merge_is_completed(
 ):
     with stopped_while_writing("daily_prices", after=1):
         merges.upsert_prices(spark, odd_dir, output_dir)
-    assert_same(stored("daily_prices"), run_sql(odd_dir, weekly_sql.DAYS))
+    assert_same(read_days(spark, output_dir), run_sql(odd_dir, weekly_sql.DAYS))
     with stopped_while_writing("price_revisions"):
         merges.upsert_prices(spark, odd_dir, output_dir)
     merged = merges.upsert_prices(spark, odd_dir, output_dir)

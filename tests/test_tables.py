@@ -46,23 +46,35 @@ def test_appends_match_columns_by_name_and_happen_once_per_label(spark, output_d
 def test_upserts_replace_and_remove_all_rows_of_a_key(spark, output_dir, pairs):
     table = KeyedTable(spark, output_dir, PAIRS, ["key"])
     table.replace(pairs(("a", 1), ("a", 2), ("b", 1), ("c", 1), (None, 1)))
-    table.upsert(pairs(("a", 3), (None, None), ("d", 1)), label="first")
-    table.upsert(pairs(("d", 2), ("d", 3)), removed=pairs(("b", 0), ("d", 0)))
+    table.append(pairs(("a", 3), (None, None), ("d", 1)), label="first")
+    table.append(pairs(("d", 2), ("d", 3)), removed=pairs(("b", 0), ("d", 0)))
     expected = [(None, None), ("a", 3), ("c", 1), ("d", 2), ("d", 3)]
     assert rows_of(table.read()) == expected
-    table.compact_if_due()
+    table.compact()
     assert len(table.paths()) == 3
-    table.compact_if_due(min_writes=2)
+    table.compact(min_writes=2)
     assert len(table.paths()) == 1 and table.has("first")
     assert rows_of(table.read()) == expected
 
 
-def test_precedence_beats_the_order_of_arrival(spark, output_dir, pairs):
-    table = KeyedTable(spark, output_dir, PAIRS, ["key"], precedence="value")
-    table.replace(pairs(("a", 5), ("b", 5)))
-    table.upsert(pairs(("a", 4), ("b", 6)))
-    table.upsert(pairs(("b", 6)))
-    assert rows_of(table.read()) == [("a", 5), ("b", 6)]
+def test_a_label_counts_only_while_its_rows_are_in_the_table(spark, output_dir, pairs):
+    table = Table(spark, output_dir, PAIRS)
+    for clear in table.drop, lambda: table.replace(pairs()):
+        table.append(pairs(("a", 1)), "load")
+        assert table.has("load") and rows_of(table.read()) == [("a", 1)]
+        clear()
+        assert not table.has("load")
+
+
+def test_rows_keep_the_number_of_their_write_through_a_compaction(spark, output_dir, pairs):
+    table = KeyedTable(spark, output_dir, PAIRS, ["key"])
+    table.replace(pairs(("a", 1), ("b", 1)))
+    table.append(pairs(("b", 2)), "second")
+    table.compact(min_writes=2)
+    table.append(pairs(("c", 3)))
+    assert rows_of(table.read_numbered()) == [("a", 1, 1), ("b", 2, 2), ("c", 3, 4)]
+    assert rows_of(table.read(before="second")) == [("a", 1), ("b", 1)]
+    assert rows_of(table.changed_keys(after=1)) == [("b",), ("c",)]
 
 
 def test_a_run_repeats_only_its_failed_stages(spark, output_dir):

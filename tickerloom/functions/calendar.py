@@ -33,6 +33,21 @@ def in_week_of(day: date) -> Column:
     return (F.col("bar_year") == day.year) & (F.col("bar_week") == week_of_year(F.lit(day)))
 
 
+def month_code(day: Column) -> Column:
+    """A day's month as one sortable number, such as 202406."""
+    return F.year(day) * 100 + F.month(day)
+
+
+def month_of(day: date) -> int:
+    """The ``month_code`` of one day."""
+    return day.year * 100 + day.month
+
+
+def month_start(code: int) -> date:
+    """The first day of the month with the given ``month_code``."""
+    return date(*divmod(code, 100), 1)
+
+
 def periods_of(day: Column, *grains: str) -> Column:
     """Generate a row per grain, such as "month", with the ``period_start`` of the day."""
     periods = [

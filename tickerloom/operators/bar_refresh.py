@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.functions.calendar import calendar_parts
+from tickerloom.functions.calendar import calendar_parts, month_code
 from tickerloom.operators.bars import weekly_bars
 from tickerloom.operators.indicators import with_indicators
 from tickerloom.operators.merge import compare
@@ -12,8 +12,17 @@ from tickerloom.schemas import BAR_KEY
 
 
 def touched_weeks(arrived: DataFrame) -> DataFrame:
-    """The bars that newly arrived price rows fall into."""
-    return dated(arrived).select("stock", *calendar_parts(F.col("trade_date"))).distinct()
+    """The bars that newly arrived price rows fall into, with the ``sunday`` of their week."""
+    day = F.col("trade_date")
+    sunday = F.date_sub(day, F.dayofweek(day) - 1).alias("sunday")
+    return dated(arrived).select("stock", *calendar_parts(day), sunday).distinct()
+
+
+def months_of(touched: DataFrame) -> list[int]:
+    """The months that hold the days of those bars. The calendar bounds their number."""
+    ends = F.array(month_code(F.col("sunday")), month_code(F.date_add("sunday", 6)))
+    in_bar_year = F.filter(ends, lambda month: F.floor(month / 100) == F.col("bar_year"))
+    return touched.select(F.explode(in_bar_year)).agg(F.collect_set("col")).first()[0]
 
 
 def changed_bars(stored: DataFrame, prices: DataFrame, touched: DataFrame) -> DataFrame:

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
-from tickerloom.schemas import TEXT
+from tickerloom.schemas import TEXT, schema
 from tickerloom.sources.scratch import materialize
 from tickerloom.sources.table import KeyedTable
 
@@ -38,35 +38,27 @@ class Merge:
         self._table = table
         self._values = old.names
         self._load_id = load_id
-        self._audited = table.with_fields(
-            StructField("merge_action", TEXT), StructField("old", old), StructField("load_id", TEXT)
-        )
+        self._audited = table.with_fields(*schema(merge_action=TEXT, old=old))
 
     def apply(self, source: DataFrame) -> DataFrame:
         """Let the source's rows replace the stored ones whole, and return them as compared."""
         if self._audited.has(self._load_id):
             return self._audited.read_write(self._load_id)
         # Once stored, the load has a known size. If its keys are few enough Spark broadcasts them,
-        # and the table is only scanned; otherwise both joins share one shuffle of it.
+        # and its months are only scanned; otherwise both joins share one shuffle of them.
         source = materialize(source.select(self._table.schema.names), "load")
-        matched = self._table.read().join(source, self._table.keys, "left_semi")
-        return self.record(compare(matched, source, self._table.keys))
+        return self.record(compare(self._table.read_matching(source), source, self._table.keys))
 
     def record(self, compared: DataFrame) -> DataFrame:
         """Like ``apply``, for rows that have already been through ``compare``."""
-        rows = compared.withColumn("load_id", F.lit(self._load_id))
-        return self._audited.append(rows, self._load_id)
+        return self._audited.append(compared, self._load_id)
 
     def account(self, untouched: str = "kept") -> DataFrame:
-        """The whole merged table with each row's ``merge_action`` and ``old`` values."""
-        merged_now = F.col("load_id") == self._load_id
-        return (
-            self._audited.read()
-            .withColumns(
-                {
-                    "merge_action": F.when(merged_now, F.col("merge_action")).otherwise(untouched),
-                    "old": F.when(merged_now, F.col("old")).otherwise(F.struct(*self._values)),
-                }
-            )
-            .drop("load_id")
-        )
+        """The whole table as this load left it, with each ``merge_action`` and the ``old`` values.
+
+        It comes from the load's own write and those before it, so nothing later can change it.
+        """
+        merged = self._audited.read_write(self._load_id)
+        others = self._table.read(before=self._load_id).join(merged, self._table.keys, "left_anti")
+        unmoved = {"merge_action": F.lit(untouched), "old": F.struct(*self._values)}
+        return others.withColumns(unmoved).unionByName(merged)

@@ -36,15 +36,16 @@ def _line_fault() -> Column:
     return F.when(is_short, "short_line").when(has_no_date, "bad_date")
 
 
-def price_lines(responses: DataFrame) -> DataFrame:
+def price_lines(responses: DataFrame, *carried: str) -> DataFrame:
     """The responses' non-empty lines as raw text, with a ``reason`` where they cannot be read.
 
     The header is line 1. A response that holds no prices at all gives a single line 0 without text.
+    The ``carried`` columns stay with the lines.
     """
     lines = F.when(F.isnull("reason"), F.split("body", r"\r?\n"))
     return (
         responses.withColumn("reason", _response_fault())
-        .select("response_id", "url", "reason", F.posexplode_outer(lines).alias("at", "line_text"))
+        .select("*", F.posexplode_outer(lines).alias("at", "line_text"))
         .where(~F.col("line_text").eqNullSafe(""))
         .select(
             "response_id",
@@ -52,11 +53,12 @@ def price_lines(responses: DataFrame) -> DataFrame:
             "url",
             F.when(F.col("at") > 0, _line_fault()).otherwise(F.col("reason")).alias("reason"),
             "line_text",
+            *carried,
         )
     )
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
+def parse_lines(lines: DataFrame, *carried: str) -> DataFrame:
     """Type and round the readable lines. Unreadable numbers are null and extra fields dropped."""
     day, *prices, volume = (F.get("fields", at) for at in range(1 + len(DAY_VALUES)))
     return (
@@ -68,6 +70,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
             day.try_cast("date").alias("trade_date"),
             *[parse_price(text).alias(name) for text, name in zip(prices, PRICE_COLUMNS)],
             parse_volume(volume).alias("volume"),
+            *carried,
         )
     )
 
@@ -101,19 +104,25 @@ def registered_prices(lines: DataFrame, registry: DataFrame) -> DataFrame:
     """
     addressed = parse_lines(lines).withColumn("address", address(F.col("url"))).drop("url")
     per_address = last_per_key(addressed, ["address", "trade_date"], *LINE_KEY)
-    named = per_address.join(_registered_addresses(registry).distinct(), "address").drop("address")
+    names = _registered_addresses(registry).distinct()
+    named = salted_join(names, per_address, ["address"], ["stock"]).drop("address")
     return last_per_key(named, DAY_KEY, *LINE_KEY).select(*DAY_KEY, *DAY_VALUES, "response_id")
 
 
-def traded_prices(lines: DataFrame, symbols: DataFrame, url_template: str = PRICE_URL) -> DataFrame:
-    """The latest line per listed symbol and day on the main exchange, unless nothing traded."""
+def listed_responses(
+    responses: DataFrame, symbols: DataFrame, url_template: str = PRICE_URL
+) -> DataFrame:
+    """The responses for listed symbols on the main exchange, each with its ``stock``."""
     before, after = url_template.partition("?")[0].split("{ticker}")
     url, ending = F.col("url"), f".{EXCHANGES[0]}{after}?"
-    named = (
-        parse_lines(lines.where(url.startswith(before) & url.contains(ending)))
-        .withColumn("stock", F.substring_index(F.substr(url, F.lit(len(before) + 1)), ending, 1))
-        .drop("url")
-    )
-    traded = drop_zero_volume(last_per_key(named, DAY_KEY, *LINE_KEY))
+    stock = F.substring_index(F.substr(url, F.lit(len(before) + 1)), ending, 1)
+    on_exchange = responses.where(url.startswith(before) & url.contains(ending))
     listed = symbols.select(F.col("symbol").alias("stock")).distinct()
-    return traded.join(listed, "stock", "left_semi").select(*DAY_KEY, *DAY_VALUES)
+    named = on_exchange.withColumn("stock", stock)
+    return salted_join(named, listed, ["stock"], ["response_id"], "left_semi")
+
+
+def traded_prices(lines: DataFrame) -> DataFrame:
+    """Of lines that carry their stock, the latest per stock and day, unless nothing traded."""
+    latest = last_per_key(parse_lines(lines, "stock").drop("url"), DAY_KEY, *LINE_KEY)
+    return drop_zero_volume(latest).select(*DAY_KEY, *DAY_VALUES)

@@ -5,18 +5,26 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickerloom.functions.calendar import month_code
 from tickerloom.operators import bars, correlation, indicators, prices, screens, sketches
-from tickerloom.sources.inputs import read_input
+from tickerloom.sources.inputs import ARRIVED_THROUGH, last_arrival
 from tickerloom.sources.scratch import new_folder
 from tickerloom.sources.table import Table
-from tickerloom.sources.warehouse import FUNDAMENTALS, read_current, read_days
+from tickerloom.sources.warehouse import (
+    FUNDAMENTALS,
+    open_table,
+    prices_since,
+    read_current,
+    read_days,
+    read_stored,
+)
 
 SCREEN_DATE = date(2024, 6, 7)
 
 
 def distinct_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collapse price rows that repeat a quote, and keep every conflicting version of a day."""
-    return prices.distinct_daily(read_input(spark, data_dir, "daily_prices"))
+    return prices.distinct_daily(read_stored(spark, data_dir, "daily_prices"))
 
 
 def adjusted_period_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,14 +85,23 @@ def approx_traded_stocks(
     """Estimate how many stocks traded in each month and year, from one stored sketch per month.
 
     A later run reads only the price rows that have arrived since, and extends ``traded_sketches``.
+    In a maintained table a load can also revise days, so there its months are sketched anew.
     """
     output_dir = output_dir or new_folder(spark, "approx_traded_stocks")
     table = Table(spark, f"{output_dir}/traded_sketches", sketches.TRADED_SKETCHES)
-    arrived = read_input(spark, data_dir, "daily_prices")
-    if labels := table.labels():
-        arrived = arrived.where(F.col("seq") > int(labels[-1].removeprefix("through_")))
-    last_seq = arrived.agg(F.max("seq")).first()[0]
-    if last_seq is not None:
-        new = sketches.traded_sketches(prices.without_benchmark(arrived))
-        table.replace(sketches.merge_sketches(table.read().unionByName(new)), f"through_{last_seq}")
+    seen_seq = last_arrival(table)
+    arrived, last_seq = prices_since(spark, data_dir, seen_seq)
+    if last_seq not in (None, seen_seq):
+        kept, rows = table.read(), read_stored(spark, data_dir, "daily_prices")
+        if arrived is None:
+            kept = kept.limit(0)
+        elif open_table(spark, data_dir, "daily_prices").exists():
+            months = arrived.agg(F.collect_set(month_code(F.col("trade_date")))).first()[0]
+            kept = kept.where(~month_code(F.col("month")).isin(months))
+            rows = read_stored(spark, data_dir, "daily_prices", months)
+        else:
+            rows = rows.where(F.col("seq") > seen_seq)
+        new = sketches.traded_sketches(prices.without_benchmark(rows))
+        merged = sketches.merge_sketches(kept.unionByName(new))
+        table.replace(merged, f"{ARRIVED_THROUGH}{last_seq}")
     return sketches.traded_stocks(table.read())

@@ -11,16 +11,27 @@ from pyspark.sql import functions as F
 
 from tickerloom.operators import bar_refresh, fundamentals, ownership, price_csv
 from tickerloom.operators.bars import weekly_bars
+from tickerloom.operators.dedup import first_per_key
 from tickerloom.operators.indicators import with_indicators
 from tickerloom.operators.merge import Merge
+from tickerloom.operators.page_scan import Selectors
 from tickerloom.operators.pages import extract_pages
 from tickerloom.operators.prices import current_prices
 from tickerloom.operators.universe import listed_symbols
-from tickerloom.schemas import INSTANT, INT, LONG, QUARTER_KEY, TEXT, schema
-from tickerloom.sources.inputs import load_id, read_input, read_inputs
+from tickerloom.schemas import INSTANT, LONG, QUARTER_KEY, schema
+from tickerloom.sources.inputs import has_input, load_id, read_input, read_inputs
 from tickerloom.sources.scratch import materialize, new_folder
 from tickerloom.sources.table import Table
-from tickerloom.sources.warehouse import open_seeded, open_table, read_reduced
+from tickerloom.sources.warehouse import (
+    FETCH_TIME,
+    ORIGIN,
+    open_seeded,
+    open_table,
+    prices_since,
+    read_current,
+    read_stored,
+    tidy,
+)
 
 DOWNLOADS = ("url_registry", "price_responses")
 CRAWL = ("symbols", "stock_pages")
@@ -29,17 +40,25 @@ CRAWL = ("symbols", "stock_pages")
 _LAST_LOAD = schema(last_seq=LONG, fetched_before=INSTANT)
 
 
-def _crawled(spark: SparkSession, data_dir: str, section: fundamentals.Section) -> DataFrame:
+def _crawled(
+    spark: SparkSession, data_dir: str, section: fundamentals.Section, selectors: Selectors
+) -> tuple[DataFrame, str]:
+    """A section's rows from the folder's pages, and the name of that load."""
     symbols, raw_pages = read_inputs(spark, data_dir, *CRAWL)
-    return section.crawl(listed_symbols(symbols), extract_pages(raw_pages))
+    rows = section.crawl(listed_symbols(symbols), extract_pages(raw_pages, selectors))
+    return rows, load_id(spark, data_dir, *CRAWL, arguments=(selectors,))
 
 
 def _merge_crawl(
-    spark: SparkSession, data_dir: str, output_dir: str, section: fundamentals.Section
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str,
+    section: fundamentals.Section,
+    selectors: Selectors,
 ) -> DataFrame:
-    table = open_seeded(spark, data_dir, output_dir, section.table)
-    merge = Merge(table, load_id(spark, data_dir, *CRAWL))
-    merge.apply(_crawled(spark, data_dir, section))
+    rows, load = _crawled(spark, data_dir, section, selectors)
+    merge = Merge(open_seeded(spark, data_dir, output_dir, section.table), load)
+    merge.apply(rows)
     return merge.account()
 
 
@@ -55,29 +74,44 @@ def upsert_prices(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return merge.account().withColumn("old_close", F.col("old.close_price")).drop("old")
 
 
-def upsert_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def upsert_summary(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    selectors: Selectors = Selectors(),
+) -> DataFrame:
     """Merge freshly crawled ratings into ``stock_summary``, and show each change of score."""
     output_dir = output_dir or new_folder(spark, "upsert_summary")
     new, old = (F.nullifzero(score) for score in ("master_score", "old.master_score"))
-    merged = _merge_crawl(spark, data_dir, output_dir, fundamentals.SUMMARY)
+    merged = _merge_crawl(spark, data_dir, output_dir, fundamentals.SUMMARY, selectors)
     change = F.when(F.col("merge_action") != "kept", new - old)
     return merged.withColumn("score_change", change).drop("old")
 
 
-def upsert_earnings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def upsert_earnings(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    selectors: Selectors = Selectors(),
+) -> DataFrame:
     """Merge crawled quarters into ``quarterly_earnings``, keeping those no longer shown.
 
     Stored rows without a quarter go to ``unlabelled_earnings``.
     """
     output_dir = output_dir or new_folder(spark, "upsert_earnings")
-    unlabelled = read_input(spark, data_dir, "quarterly_earnings").where(F.isnull("quarter_label"))
-    Table(spark, f"{output_dir}/unlabelled_earnings").replace(unlabelled)
-    merged = _merge_crawl(spark, data_dir, output_dir, fundamentals.EARNINGS)
-    return merged.withColumn("old_eps", F.col("old.eps")).drop("old")
+    unlabelled = read_stored(spark, data_dir, "quarterly_earnings").where(F.isnull("quarter_label"))
+    quarantine = Table(spark, f"{output_dir}/unlabelled_earnings")
+    if not quarantine.exists():
+        quarantine.replace(unlabelled)
+    merged = _merge_crawl(spark, data_dir, output_dir, fundamentals.EARNINGS, selectors)
+    return merged.dropna(subset="quarter_label").withColumn("old_eps", F.col("old.eps")).drop("old")
 
 
 def upsert_ownership(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    selectors: Selectors = Selectors(),
 ) -> DataFrame:
     """Build ``quarterly_ownership`` from the old cross-tab, the stored table and the new pages.
 
@@ -85,24 +119,28 @@ def upsert_ownership(
     once, and the pages of every new crawl after them.
     """
     output_dir = output_dir or new_folder(spark, "upsert_ownership")
-    table = open_table(spark, output_dir, "quarterly_ownership").with_fields(
-        *schema(taken_from=TEXT, n_sources=INT)
+    name = fundamentals.OWNERSHIP.table
+    plain = open_table(spark, output_dir, name)
+    table = plain.with_fields(*ORIGIN)
+    if not table.has("old_sources"):
+        stored = read_current(spark, output_dir if table.exists() else data_dir, name, timed=True)
+        old = stored.withColumn("taken_from", F.lit("stored"))
+        if has_input(spark, data_dir, "ownership_wide"):
+            cells = ownership.unpivot_quarters(read_input(spark, data_dir, "ownership_wide"))
+            wide = ownership.pivot_owners(cells).withColumn("taken_from", F.lit("wide"))
+            old = old.unionByName(wide, allowMissingColumns=True)
+        aged = old.withColumn("is_older", F.col("taken_from") == "wide")
+        newest = first_per_key(aged, QUARTER_KEY, "is_older", n_sources=F.count("*").cast("int"))
+        table.with_fields(*FETCH_TIME).replace(newest, "old_sources")
+    tidy(plain)
+
+    crawled, load = _crawled(spark, data_dir, fundamentals.OWNERSHIP, selectors)
+    origins = table.read().select(*QUARTER_KEY, *ORIGIN.names)
+    is_another = (~F.col("taken_from").eqNullSafe("pages")).cast("int")
+    counted = crawled.join(origins, QUARTER_KEY, "left").withColumns(
+        {"n_sources": F.zeroifnull("n_sources") + is_another, "taken_from": F.lit("pages")}
     )
-
-    def merge(source: str, rows: DataFrame, label: str) -> None:
-        origins = table.read().select(*QUARTER_KEY, "taken_from", "n_sources")
-        is_another = (~F.col("taken_from").eqNullSafe(source)).cast("int")
-        counted = rows.join(origins, QUARTER_KEY, "left").withColumns(
-            {"n_sources": F.zeroifnull("n_sources") + is_another, "taken_from": F.lit(source)}
-        )
-        table.append(counted, label)
-
-    cross_tab = read_input(spark, data_dir, "ownership_wide")
-    merge("wide", ownership.pivot_owners(ownership.unpivot_quarters(cross_tab)), "wide")
-    merge("stored", read_reduced(spark, data_dir, "quarterly_ownership"), "stored")
-    table.compact_if_due()
-    crawl = load_id(spark, data_dir, *CRAWL)
-    merge("pages", _crawled(spark, data_dir, fundamentals.OWNERSHIP), crawl)
+    table.append(counted, load)
     return table.read()
 
 
@@ -116,26 +154,36 @@ def refresh_weekly_bars(
 
     The table is first built from the rows fetched before ``first_build_before``. After that only
     new and changed bars are written. ``weekly_bars_last_load`` records how far the table has got.
+    If the prices were replaced since then, the table starts over.
     """
     output_dir = output_dir or new_folder(spark, "refresh_weekly_bars")
-    prices = read_input(spark, data_dir, "daily_prices")
     table = open_table(spark, output_dir, "weekly_bars")
     last_load = Table(spark, f"{output_dir}/weekly_bars_last_load", _LAST_LOAD)
-    last_seq = prices.agg(F.max("seq")).first()[0]
+    applied = last_load.read().first() if last_load.exists() else None
+    arrived, last_seq = prices_since(spark, data_dir, applied and applied.last_seq)
     this_load = spark.range(1, numPartitions=1).select(F.lit(last_seq).cast(LONG).alias("last_seq"))
+    load, prices = f"through_{last_seq}", read_stored(spark, data_dir, "daily_prices")
 
-    if not last_load.exists():
+    if applied is None:
         early = prices.where(F.col("fetched_at") < first_build_before)
         table.replace(with_indicators(weekly_bars(current_prices(early))))
         last_load.replace(this_load.withColumn("fetched_before", F.lit(first_build_before)))
-
-    applied_seq, before = (last_load.read().select(name).scalar() for name in _LAST_LOAD.names)
-    is_new = F.coalesce(F.col("seq") > applied_seq, F.lit(True))
-    arrived = prices.where(is_new | (F.col("fetched_at") >= before))
+        arrived = prices.limit(0)
+    if arrived is None:
+        arrived = prices
+        if not table.has(load):
+            weeks = bar_refresh.touched_weeks(prices)
+            table.replace(table.read().join(weeks, table.keys, "left_semi"))
+    elif applied is None or applied.fetched_before:
+        was_early = F.col("fetched_at") < last_load.read().select("fetched_before").scalar()
+        left_out = prices.where(~was_early.eqNullSafe(True))
+        arrived = arrived.unionByName(left_out, allowMissingColumns=True)
+
+    tidy(table)
     touched = materialize(bar_refresh.touched_weeks(arrived), "touched-weeks")
-    table.compact_if_due()
-    merge = Merge(table, f"through_{last_seq}")
-    merge.record(bar_refresh.changed_bars(table.read(), prices, touched))
+    their_prices = read_stored(spark, data_dir, "daily_prices", bar_refresh.months_of(touched))
+    merge = Merge(table, load)
+    merge.record(bar_refresh.changed_bars(table.read(), their_prices, touched))
     last_load.replace(this_load)
     refreshed = merge.account(untouched="unchanged").drop("old")
     return refreshed.withColumnRenamed("merge_action", "refresh_action")

@@ -1,76 +1,122 @@
 """The nightly run: from new downloads and pages to updated tables and the week's screen."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerloom.functions.calendar import in_week_of
+from tickerloom.functions.calendar import in_week_of, month_of
 from tickerloom.market import HISTORY_END
-from tickerloom.operators import fundamentals, price_csv
+from tickerloom.operators import bar_refresh, fundamentals, price_csv
 from tickerloom.operators.bars import weekly_bars
 from tickerloom.operators.indicators import with_indicators
 from tickerloom.operators.merge import Merge
-from tickerloom.operators.pages import extract_pages, failing_pages
+from tickerloom.operators.page_scan import Selectors
+from tickerloom.operators.pages import extract_pages, failing_pages, with_earlier_placeholders
 from tickerloom.operators.prices import up_to
 from tickerloom.operators.screens import HIT_COLUMNS, near_sma
 from tickerloom.operators.universe import listed_symbols
 from tickerloom.plans.merges import CRAWL, DOWNLOADS
 from tickerloom.session import in_parallel
-from tickerloom.sources.inputs import check_inputs, load_id, read_inputs
+from tickerloom.sources.inputs import (
+    ARRIVED_THROUGH,
+    arrival_label,
+    check_inputs,
+    last_arrival,
+    load_id,
+    not_yet_loaded,
+    read_input,
+)
 from tickerloom.sources.run_log import RunLog
 from tickerloom.sources.scratch import materialize, new_folder
-from tickerloom.sources.table import Table
-from tickerloom.sources.warehouse import open_seeded, open_table
+from tickerloom.sources.table import KeyedTable, Table
+from tickerloom.sources.warehouse import open_seeded, open_table, prices_since, read_stored, tidy
 
 MERGED = ("daily_prices", "stock_summary")
 
 
+def _add_to(quarantine: Table, rejects: DataFrame, load: str) -> DataFrame:
+    """Append a night's rejects. A first night has read all arrivals, and replaces the table."""
+    write = quarantine.replace if last_arrival(quarantine) is None else quarantine.append
+    return write(rejects, load)
+
+
 class NightlyRun:
-    """The stages of one night's run. Each can be repeated safely, and returns its row counts."""
+    """The stages of one night's run. Each can be repeated safely, and returns its row counts.
+
+    Writes are labelled with the last arrival that they reflect, and the next night goes on from
+    there. A merge stage writes its quarantine last, so that is where it looks.
+    """
 
-    def __init__(self, spark: SparkSession, data_dir: str, output_dir: str, as_of: date):
+    def __init__(
+        self, spark: SparkSession, data_dir: str, output_dir: str, as_of: date, selectors: Selectors
+    ):
         self._spark = spark
         self._data_dir = data_dir
         self._output_dir = output_dir
         self._as_of = as_of
-        self._downloads_id = load_id(spark, data_dir, *DOWNLOADS)
-        self._crawl_id = load_id(spark, data_dir, *CRAWL)
-        self.run_id = f"{as_of}-{self._downloads_id}-{self._crawl_id}"
-        self._bars = self._table("weekly_indicators")
+        self._selectors = selectors
+        inputs = load_id(spark, data_dir, *DOWNLOADS, *CRAWL, arguments=(selectors,))
+        self.run_id = f"{as_of}-{inputs}"
+        self._bars = open_table(spark, output_dir, "weekly_indicators")
         self.screen = self._table("weekly_screen")
 
     def merge_prices(self) -> dict[str, int]:
-        """Quarantine bad downloads and merge the others into ``daily_prices``."""
-        registry, responses = read_inputs(self._spark, self._data_dir, *DOWNLOADS)
-        lines = price_csv.price_lines(responses)
-        rejects = price_csv.rejects(lines, registry)
-        prices = price_csv.registered_prices(lines, registry)
-        return {
-            "rejects": self._table("price_rejects").append(rejects, self._downloads_id).count(),
-            "merged_rows": self._merge("daily_prices", prices, self._downloads_id).count(),
-        }
+        """Merge the new downloads into ``daily_prices``, and quarantine the bad ones."""
+        quarantine, table = self._table("price_rejects"), self._seeded("daily_prices")
+        responses, load = self._new_arrivals("price_responses", quarantine)
+        if load is None:
+            return {"merged_rows": 0, "rejects": 0}
+        registry = read_input(self._spark, self._data_dir, "url_registry")
+        lines = materialize(price_csv.price_lines(responses), "price-lines")
+        merged = Merge(table, load).apply(price_csv.registered_prices(lines, registry))
+        rejects = _add_to(quarantine, price_csv.rejects(lines, registry), load)
+        return {"merged_rows": merged.count(), "rejects": rejects.count()}
 
     def merge_summary(self) -> dict[str, int]:
-        """Quarantine bad pages and merge the others into ``stock_summary``."""
-        symbols, raw_pages = read_inputs(self._spark, self._data_dir, *CRAWL)
-        pages = materialize(extract_pages(raw_pages), "pages")
-        summary = fundamentals.SUMMARY.crawl(listed_symbols(symbols), pages)
-        errors = self._table("page_errors").append(failing_pages(pages), self._crawl_id)
-        return {
-            "rejects": errors.count(),
-            "merged_rows": self._merge("stock_summary", summary, self._crawl_id).count(),
-        }
+        """Merge the new pages into ``stock_summary``, and quarantine the bad ones."""
+        quarantine, table = self._table("page_errors"), self._seeded("stock_summary")
+        raw_pages, load = self._new_arrivals("stock_pages", quarantine)
+        if load is None:
+            return {"merged_rows": 0, "rejects": 0}
+        listed = listed_symbols(read_input(self._spark, self._data_dir, "symbols"))
+        pages = answers = materialize(extract_pages(raw_pages, self._selectors), "pages")
+        if quarantine.exists():
+            answers = with_earlier_placeholders(pages, quarantine.read())
+        merged = Merge(table, load).apply(fundamentals.SUMMARY.crawl(listed, answers))
+        rejects = _add_to(quarantine, failing_pages(pages), load)
+        return {"merged_rows": merged.count(), "rejects": rejects.count()}
 
     def build_bars(self) -> dict[str, int]:
-        """Replace ``weekly_indicators`` by the bars and averages of the merged prices."""
-        days = up_to(self._merged("daily_prices"), self._as_of)
-        return {"bars": self._bars.replace(with_indicators(weekly_bars(days)), self.run_id).count()}
+        """Write the bars that changed to ``weekly_indicators``.
+
+        All are built only the first time, after the prices were replaced, or for an earlier date.
+        """
+        built_for, seen_seq = self._as_of, None
+        if labels := self._bars.labels():
+            day, _, seq = labels[-1].partition(f"-{ARRIVED_THROUGH}")
+            built_for, seen_seq = date.fromisoformat(day), int(seq)
+        arrived, last_seq = prices_since(self._spark, self._output_dir, seen_seq)
+        label = f"{self._as_of}-{ARRIVED_THROUGH}{last_seq}"
+        if arrived is None or self._as_of < built_for:
+            bars = with_indicators(weekly_bars(self._prices()))
+            return {"bars": self._bars.replace(bars, label).count()}
+
+        months_since = range(month_of(built_for), month_of(self._as_of) + 1)
+        come_due = self._prices(months_since).where(F.col("trade_date") > built_for)
+        days = up_to(arrived, self._as_of).unionByName(come_due.select(arrived.columns))
+        touched = materialize(bar_refresh.touched_weeks(days), "touched-weeks")
+        tidy(self._bars)
+        their_prices = self._prices(bar_refresh.months_of(touched))
+        changed = bar_refresh.changed_bars(self._bars.read(), their_prices, touched)
+        return {"bars": self._bars.append(changed, label).count()}
 
     def publish_screen(self) -> dict[str, int]:
         """Replace ``weekly_screen`` by the week's hits with their ratings."""
-        hits = self._bars.read_write(self.run_id).where(in_week_of(self._as_of) & near_sma())
-        ratings = self._merged("stock_summary").select(
+        hits = self._bars.read().where(in_week_of(self._as_of) & near_sma())
+        summary = open_table(self._spark, self._output_dir, "stock_summary").read()
+        ratings = summary.select(
             F.col("stock_name").alias("stock"), "master_score", "eps_rating", "price_strength"
         )
         rated = hits.select(HIT_COLUMNS).join(ratings, "stock", "left")
@@ -79,18 +125,29 @@ class NightlyRun:
     def _table(self, name: str) -> Table:
         return Table(self._spark, f"{self._output_dir}/{name}")
 
-    def _merge(self, name: str, rows: DataFrame, load: str) -> DataFrame:
-        table = open_seeded(self._spark, self._data_dir, self._output_dir, name)
-        return Merge(table, load).apply(rows)
+    def _seeded(self, name: str) -> KeyedTable:
+        return open_seeded(self._spark, self._data_dir, self._output_dir, name)
+
+    def _prices(self, months: Sequence[int] | None = None) -> DataFrame:
+        prices = read_stored(self._spark, self._output_dir, "daily_prices", months)
+        return up_to(prices, self._as_of)
 
-    def _merged(self, name: str) -> DataFrame:
-        return open_table(self._spark, self._output_dir, name).read()
+    def _new_arrivals(self, name: str, loaded: Table) -> tuple[DataFrame, str | None]:
+        rows = not_yet_loaded(read_input(self._spark, self._data_dir, name), loaded)
+        return rows, arrival_label(rows)
 
 
 def nightly_refresh(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = HISTORY_END
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: date = HISTORY_END,
+    selectors: Selectors = Selectors(),
 ) -> DataFrame:
-    """Merge the night's downloads and pages, rebuild the weekly bars and publish the screen.
+    """Merge the night's downloads and pages, update the weekly bars and publish the screen.
+
+    Only the responses and pages that arrived since the last load are read, so their arrival numbers
+    must keep rising from night to night. They are matched to the registry and list of that night.
 
     Nothing is written unless all inputs have their declared columns. Every stage leaves a record in
     ``runs``, and a restart with the same inputs and date skips the stages that succeeded. The
@@ -99,7 +156,7 @@ def nightly_refresh(
     output_dir = output_dir or new_folder(spark, "nightly_refresh")
     unseeded = [name for name in MERGED if not open_table(spark, output_dir, name).exists()]
     check_inputs(spark, data_dir, *DOWNLOADS, *CRAWL, *unseeded)
-    night = NightlyRun(spark, data_dir, output_dir, as_of)
+    night = NightlyRun(spark, data_dir, output_dir, as_of, selectors)
     log = RunLog(spark, output_dir, night.run_id)
     in_parallel(
         spark,

@@ -1,14 +1,15 @@
 """Jobs that turn downloaded responses into the daily price table."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickerloom.market import PRICE_URL
 from tickerloom.operators import price_csv
 from tickerloom.session import in_parallel
 from tickerloom.sources.csv_files import read_symbols
-from tickerloom.sources.inputs import read_input
+from tickerloom.sources.inputs import arrival_label, read_input
 from tickerloom.sources.run_log import RunLog
-from tickerloom.sources.scratch import new_folder
+from tickerloom.sources.scratch import materialize, new_folder
 from tickerloom.sources.table import Table
 from tickerloom.sources.warehouse import open_table
 
@@ -43,12 +44,14 @@ def ingest_prices(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
     def load() -> dict[str, int]:
         lines = snapshot.replace(_lines(spark, data_dir))
-        n_urls, n_rows, n_rejects = in_parallel(
+        n_urls, n_rows, label = in_parallel(
             spark,
-            lambda: lines.select("url").distinct().count(),
+            lambda: lines.where(F.col("line_no") <= 1).select("url").distinct().count(),
             lambda: table.replace(price_csv.registered_prices(lines, registry)).count(),
-            lambda: quarantine.replace(price_csv.rejects(lines, registry)).count(),
+            lambda: arrival_label(lines),
         )
+        # The label tells the nightly run how far the responses are loaded, so it is written last.
+        n_rejects = quarantine.replace(price_csv.rejects(lines, registry), label).count()
         return {"urls": n_urls, "loaded_rows": n_rows, "rejects": n_rejects}
 
     RunLog(spark, output_dir).stage("ingest_prices", load)
@@ -71,6 +74,14 @@ def ingest_traded_prices(
         symbols = read_symbols(spark, symbols_csv)
     else:
         symbols = read_input(spark, data_dir, "symbols")
-    price_rejects(spark, data_dir, output_dir)
-    traded = price_csv.traded_prices(_lines(spark, data_dir), symbols, url_template)
-    return open_table(spark, output_dir, "daily_prices").replace(traded)
+    responses = read_input(spark, data_dir, "price_responses")
+    wanted = price_csv.listed_responses(responses, symbols, url_template)
+    lines = materialize(price_csv.price_lines(wanted, "stock"), "price-lines")
+    table = open_table(spark, output_dir, "daily_prices")
+    quarantine = Table(spark, f"{output_dir}/price_rejects")
+    traded, _ = in_parallel(
+        spark,
+        lambda: table.replace(price_csv.traded_prices(lines)),
+        lambda: quarantine.replace(price_csv.rejects(lines).drop("stock")),
+    )
+    return traded

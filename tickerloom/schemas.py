@@ -96,6 +96,7 @@ PRICES = schema(**_DAY)
 SOURCED_PRICES = schema(**_DAY, response_id=LONG)
 BARS = schema(**_BAR)
 AVERAGED_BARS = schema(**_BAR, sma_30=DOUBLE, weeks_above=INT)
+INDICATORS = schema(**_BAR, sma_30=DOUBLE, pct_diff=DOUBLE, range_pct=DOUBLE, weeks_above=INT)
 SUMMARY = schema(stock_name=TEXT, **_METRICS)
 SOURCED_SUMMARY = schema(stock_name=TEXT, **_METRICS, page_seq=LONG)
 EARNINGS = schema(**_EARNINGS)

@@ -50,10 +50,6 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._at("")))
 
-    def size_of(self, name: str) -> int:
-        """The bytes stored under a relative name."""
-        return self._fs.getContentSummary(self._at(name)).getLength()
-
     def write_text(self, name: str, text: str) -> None:
         """Create a small file that appears whole or not at all."""
         draft = self._at(f"_draft-{uuid4().hex}")

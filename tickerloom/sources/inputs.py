@@ -20,6 +20,9 @@ COLLECTED = (
     "stock_pages",
 )
 
+# Starts the label of a write that reflects an input up to the arrival number that follows.
+ARRIVED_THROUGH = "through_"
+
 
 class SchemaError(ValueError):
     """An input lacks a declared column or stores it with another type."""
@@ -40,11 +43,16 @@ def read_inputs(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_input(spark, data_dir, name) for name in names]
 
 
+def has_input(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether the folder holds this input in either form."""
+    is_collected = name in COLLECTED and Table(spark, f"{data_dir}/{name}").exists()
+    return is_collected or Folder(spark, data_dir).has(f"{name}.parquet")
+
+
 def open_collected(spark: SparkSession, data_dir: str, output_dir: str, name: str) -> Table:
     """A collected table to append to. It starts as a copy of the input, if there is one."""
     table = Table(spark, f"{output_dir}/{name}", INPUTS[name])
-    has_input = Folder(spark, data_dir).has(f"{name}.parquet")
-    if not table.exists() and (has_input or Table(spark, f"{data_dir}/{name}").exists()):
+    if not table.exists() and has_input(spark, data_dir, name):
         table.replace(read_input(spark, data_dir, name))
     return table
 
@@ -77,3 +85,21 @@ def load_id(spark: SparkSession, data_dir: str, *names: str, arguments: tuple =
     )
     digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
     return files.agg(F.hex(F.xxhash64(digest, F.lit(repr(arguments))))).first()[0].lower()
+
+
+def arrival_label(rows: DataFrame) -> str | None:
+    """The label for a write that reflects these input rows, if there are any."""
+    last = rows.agg(F.max(rows[0])).first()[0]
+    return None if last is None else f"{ARRIVED_THROUGH}{last}"
+
+
+def last_arrival(loaded: Table) -> int | None:
+    """The last arrival number that a table's labels say it reflects."""
+    labels = [label for label in loaded.labels() if label and label.startswith(ARRIVED_THROUGH)]
+    return int(labels[-1].removeprefix(ARRIVED_THROUGH)) if labels else None
+
+
+def not_yet_loaded(rows: DataFrame, loaded: Table) -> DataFrame:
+    """The input rows that arrived after those. The filter reaches the scan."""
+    seen = last_arrival(loaded)
+    return rows if seen is None else rows.where(rows[0] > seen)

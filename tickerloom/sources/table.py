@@ -7,23 +7,27 @@ once Spark has marked it with ``_SUCCESS``::
     prices/00000001-replace/
     prices/00000002-append-LABEL/
 
-A table is its latest finished ``replace`` and the finished appends after it. Nothing is ever
-deleted, so readers keep working while a load runs. A table has one writer at a time.
+A table is its latest finished ``replace`` and the finished appends after it; a ``compact`` holds
+the same rows as the writes before it. Nothing is ever deleted, so readers keep working while a load
+runs. A table has one writer at a time.
 """
 
 import re
 from collections.abc import Mapping, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StructField, StructType
+from pyspark.sql.types import BooleanType, StructField, StructType
 
+from tickerloom.functions.calendar import month_code
 from tickerloom.operators.frames import conform_columns
+from tickerloom.schemas import INT, LONG
 from tickerloom.sources.folder import Folder
 
-_WRITE_NAME = re.compile(r"(\d{8})-(replace|append)(?:-([\w.-]+))?")
-_CHANGE_FIELDS = [StructField("_write_no", LongType()), StructField("_removed", BooleanType())]
+_WRITE_NAME = re.compile(r"(\d{8})-(replace|append|compact)(?:-([\w.-]+))?")
+_CHANGE_FIELDS = [StructField("_write_no", LONG), StructField("_removed", BooleanType())]
 
 
 class _Write(NamedTuple):
@@ -60,12 +64,12 @@ class Table:
         return bool(self._current())
 
     def has(self, label: str) -> bool:
-        """Whether a write with this label has ever finished."""
+        """Whether a write with this label has finished, and was not replaced or dropped since."""
         return self._labelled(label) is not None
 
     def labels(self) -> list[str | None]:
-        """The labels of the writes that make up the table, oldest first."""
-        return [write.label for write in self._current()]
+        """The labels of the latest replace and of the appends after it, oldest first."""
+        return [write.label for write in self._loads()]
 
     def paths(self) -> list[str]:
         """The folders that make up the table, oldest first, for tools other than this library."""
@@ -79,12 +83,12 @@ class Table:
         """The table as it is now. Later writes do not change the returned DataFrame."""
         return self._scan(self._current(), self.schema)
 
-    def read_write(self, label: str, schema: StructType | None = None) -> DataFrame:
+    def read_write(self, label: str) -> DataFrame:
         """The rows of one labelled write."""
         write = self._labelled(label)
         if write is None:
             raise LookupError(f"{self.folder.path} has no write labelled {label}")
-        return self._scan([write], schema or self.schema)
+        return self._scan([write], self.schema).select(self.schema.names if self.schema else "*")
 
     def replace(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
@@ -113,17 +117,27 @@ class Table:
     def _finished(self, write: _Write) -> bool:
         return self.folder.has(f"{write.name}/_SUCCESS")
 
-    def _current(self) -> list[_Write]:
-        current = []
-        for write in filter(self._finished, reversed(self._writes())):
-            current.append(write)
-            if write.mode == "replace":
+    def _back_to(self, modes: Sequence[str], writes: Sequence[_Write]) -> list[_Write]:
+        """The finished ones of these writes, from the latest that has one of the modes."""
+        found = []
+        for write in filter(self._finished, reversed(writes)):
+            found.append(write)
+            if write.mode in modes:
                 break
-        return current[::-1]
+        return found[::-1]
+
+    def _current(self, before: str | None = None) -> list[_Write]:
+        writes = self._writes()
+        earlier = writes[: writes.index(self._labelled(before))] if before else writes
+        return self._back_to(["replace", "compact"], earlier)
+
+    def _loads(self) -> list[_Write]:
+        return self._back_to(["replace"], [w for w in self._writes() if w.mode != "compact"])
 
     def _labelled(self, label: str) -> _Write | None:
-        candidates = (write for write in reversed(self._writes()) if write.label == label)
-        return next(filter(self._finished, candidates), None)
+        candidates = [w for w in self._writes() if w.label == label or w.mode == "replace"]
+        standing = self._back_to(["replace"], candidates)
+        return standing[-1] if standing and standing[-1].label == label else None
 
     def _next(self, mode: str, label: str | None) -> _Write:
         number = max((write.number for write in self._writes()), default=0) + 1
@@ -146,15 +160,17 @@ class Table:
         if not writes and schema is None:
             raise FileNotFoundError(f"nothing has been written to {self.folder.path}")
         reader = self.spark.read.format(self._format).options(**self._options)
-        return reader.load([self._path_of(write) for write in writes], schema=schema)
+        paths = [self._path_of(write) for write in writes]
+        # Spark discovers the partitions of only one root folder at a time.
+        scans = paths if self._partition_by and paths else [paths]
+        return reduce(DataFrame.unionByName, [reader.load(path, schema=schema) for path in scans])
 
 
 class KeyedTable(Table):
     """A table that is updated by key at a cost proportional to the change.
 
-    An upsert only appends the changed rows, and reading lets the latest write of each key win. If
-    ``precedence`` names a column, its greatest value wins instead, whatever the order of arrival.
-    Files are sorted by key, so that Parquet's statistics let a lookup skip most of each.
+    An upsert only appends the changed rows, and reading lets the latest write of each key win.
+    Files are sorted by key. If ``dated_by`` names a date among the keys, each month has a folder.
     """
 
     def __init__(
@@ -163,70 +179,89 @@ class KeyedTable(Table):
         path: str,
         schema: StructType,
         keys: Sequence[str],
-        precedence: str | None = None,
+        dated_by: str | None = None,
     ):
-        super().__init__(spark, path, schema)
+        super().__init__(spark, path, schema, partition_by=["month"] if dated_by else [])
         self.keys = list(keys)
-        self._precedence = precedence
+        self._dated_by = dated_by
 
     def with_fields(self, *fields: StructField) -> "KeyedTable":
         """The same table with further columns, which are null in rows written without them."""
         schema = StructType([*self.schema, *fields])
-        return KeyedTable(self.spark, self.folder.path, schema, self.keys, self._precedence)
-
-    def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
-        """Upsert rows, unless a write with this label already did, and return them as stored."""
-        if label and self.has(label):
-            return self.read_write(label)
-        return self.upsert(rows, label=label)
+        return KeyedTable(self.spark, self.folder.path, schema, self.keys, self._dated_by)
 
-    def upsert(
-        self, rows: DataFrame, removed: DataFrame | None = None, label: str | None = None
+    def append(
+        self, rows: DataFrame, label: str | None = None, removed: DataFrame | None = None
     ) -> DataFrame:
-        """Let ``rows`` replace all stored rows of their keys, and return them as stored.
+        """Let rows replace all stored rows of their keys, once per label; return them as stored.
 
         The keys in ``removed`` lose their stored rows even if ``rows`` has none for them.
         """
+        if label and (done := self._labelled(label)):
+            return self._standing(self._changes([done]))
         changes = self._conform(rows)
         if removed is not None:
             markers = removed.select(*self.keys, F.lit(True).alias("_removed"))
             changes = changes.unionByName(markers, allowMissingColumns=True)
-        number = F.lit(self._next("append", label).number).cast("bigint")
-        stored = self._write(changes.withColumn("_write_no", number), "append", label)
-        if removed is not None:
-            stored = stored.where(F.col("_removed").isNull())
-        return stored.select(self.schema.names)
-
-    def read(self) -> DataFrame:
-        """The current rows of every key."""
-        writes = self._current()
-        if len(writes) <= 1 or self._precedence:
-            rows = self._winners(writes)
-        else:
-            base, changes = self._winners(writes[:1]), self._winners(writes[1:])
-            same_key = [base[key].eqNullSafe(changes[key]) for key in self.keys]
-            rows = base.join(changes, same_key, "left_anti").unionByName(changes)
-        return rows.where(F.col("_removed").isNull()).select(self.schema.names)
-
-    def compact(self) -> None:
-        """Fold all upserts into one write, which reads without a shuffle."""
-        self.replace(self.read())
-
-    def compact_if_due(self, min_writes: int = 8) -> None:
-        """Compact once upserts outweigh what they change; each row is then rewritten rarely."""
-        writes = self._current()
-        if len(writes) > min_writes:
-            base, *changes = (self.folder.size_of(write.name) for write in writes)
-            if sum(changes) > base:
-                self.compact()
+        number = F.lit(self._next("append", label).number).cast(LONG)
+        return self._write(changes.withColumn("_write_no", number), "append", label)
+
+    def read(self, before: str | None = None) -> DataFrame:
+        """The rows of every key, now or just before a labelled write."""
+        return self._standing(self._latest(self._current(before)))
+
+    def read_numbered(self, months: Sequence[int] | None = None) -> DataFrame:
+        """The current rows, of some months or of all, with the ``_write_no`` that brought them."""
+        rows = self._latest(self._current(), months).fillna(self.write_range()[0], "_write_no")
+        return self._standing(rows, "_write_no")
+
+    def read_matching(self, rows: DataFrame) -> DataFrame:
+        """The current rows with the keys of these stored rows. Only their months are read."""
+        months = None
+        if self._dated_by:
+            months = rows.agg(F.collect_set(month_code(F.col(self._dated_by)))).first()[0]
+        stored = self._standing(self._latest(self._current(), months))
+        return stored.join(rows, self.keys, "left_semi")
+
+    def write_range(self) -> tuple[int, int]:
+        """The numbers of the first and the last load that make up the table."""
+        loads = self._loads()
+        return loads[0].number, loads[-1].number
+
+    def changed_keys(self, after: int) -> DataFrame:
+        """The keys written by the loads after that number. No other write is read."""
+        return self._changes([w for w in self._loads() if w.number > after]).select(self.keys)
+
+    def compact(self, min_writes: int = 32) -> None:
+        """Fold so many writes or more into one. No read, label or write number changes."""
+        if len(self._current()) >= min_writes:
+            self._write(self.read_numbered(), "compact", None)
 
     def _write(self, rows: DataFrame, mode: str, label: str | None) -> DataFrame:
-        return super()._write(rows.sortWithinPartitions(self.keys), mode, label)
+        write = self._next(mode, label)
+        if self._dated_by:
+            rows = rows.withColumn("month", month_code(F.col(self._dated_by)))
+            rows = rows.hint("rebalance", "month")
+        super()._write(rows.sortWithinPartitions(*self._partition_by, *self.keys), mode, label)
+        return self._standing(self._changes([write]))
+
+    def _changes(self, writes: Sequence[_Write], months: Sequence[int] | None = None) -> DataFrame:
+        folders = [StructField(name, INT) for name in self._partition_by]
+        rows = self._scan(writes, StructType([*self.schema, *_CHANGE_FIELDS, *folders]))
+        if months is None:
+            return rows
+        return rows.where(F.col("month").isin(*months) | F.col("month").isNull())
 
-    def _winners(self, writes: Sequence[_Write]) -> DataFrame:
-        rows = self._scan(writes, StructType([*self.schema, *_CHANGE_FIELDS]))
+    def _latest(self, writes: Sequence[_Write], months: Sequence[int] | None = None) -> DataFrame:
+        base = self._changes(writes[:1], months)
         if len(writes) <= 1:
-            return rows
-        order = [F.desc(name) for name in (self._precedence, "_write_no") if name]
-        rank = F.rank().over(Window.partitionBy(*self.keys).orderBy(*order))
-        return rows.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
+            return base
+        changes = self._changes(writes[1:], months)
+        if len(writes) > 2:
+            rank = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("_write_no")))
+            changes = changes.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
+        same_key = [base[key].eqNullSafe(changes[key]) for key in self.keys]
+        return base.join(changes, same_key, "left_anti").unionByName(changes)
+
+    def _standing(self, rows: DataFrame, *also: str) -> DataFrame:
+        return rows.where(F.col("_removed").isNull()).select(*self.schema.names, *also)

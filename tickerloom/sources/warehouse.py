@@ -1,23 +1,38 @@
-"""The tables that the loads maintain in an output folder, and the current state of a market."""
+"""The tables that the loads maintain in an output folder, and the one way to read a market.
 
-from pyspark.sql import DataFrame, SparkSession
+Prices and fundamentals come as appended inputs until a load writes a maintained table of the same
+name into the folder. From then on every reader here sees that table instead.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom import schemas
+from tickerloom.functions.calendar import month_code, month_start
 from tickerloom.operators.dedup import first_per_key
 from tickerloom.operators.prices import current_prices
 from tickerloom.sources.inputs import read_input
 from tickerloom.sources.table import KeyedTable
 
 _MAINTAINED = {
-    "daily_prices": (schemas.PRICES, schemas.DAY_KEY),
+    "daily_prices": (schemas.PRICES, schemas.DAY_KEY, "trade_date"),
     "weekly_bars": (schemas.AVERAGED_BARS, schemas.BAR_KEY),
+    "weekly_indicators": (schemas.INDICATORS, schemas.BAR_KEY),
     "stock_summary": (schemas.SUMMARY, schemas.STOCK_KEY),
     "quarterly_earnings": (schemas.EARNINGS, schemas.QUARTER_KEY),
     "quarterly_ownership": (schemas.OWNERSHIP, schemas.QUARTER_KEY),
 }
 FUNDAMENTALS = ("stock_summary", "quarterly_earnings", "quarterly_ownership")
 
+# Columns that only some loads fill. They are null in the rows of the others.
+FETCH_TIME = schemas.schema(fetched_at=schemas.INSTANT)
+ORIGIN = schemas.schema(taken_from=schemas.TEXT, n_sources=schemas.INT)
+
+# A maintained row arrived with its write, and so after every row of an appended input.
+_AFTER_INPUTS = 1 << 62
+
 
 def key_of(name: str) -> list[str]:
     """The key columns of a maintained table."""
@@ -29,31 +44,51 @@ def open_table(spark: SparkSession, folder: str, name: str) -> KeyedTable:
     return KeyedTable(spark, f"{folder}/{name}", *_MAINTAINED[name])
 
 
+def _maintained(spark: SparkSession, data_dir: str, name: str) -> KeyedTable | None:
+    if name in _MAINTAINED and (table := open_table(spark, data_dir, name)).exists():
+        return table.with_fields(*FETCH_TIME)
+    return None
+
+
 def reset_tables(spark: SparkSession, folder: str, *names: str, label: str | None = None) -> None:
     """Drop the rows of several maintained tables, in the order named."""
     for name in names:
         open_table(spark, folder, name).drop(label)
 
 
-def read_reduced(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An appended input with one row per key: a day's latest, or the earliest of fundamentals."""
-    appended = read_input(spark, data_dir, name)
-    if name == "daily_prices":
-        return current_prices(appended)
-    return first_per_key(appended.drop("fetched_at"), key_of(name), "seq").drop("seq")
+def read_stored(
+    spark: SparkSession, data_dir: str, name: str, months: Sequence[int] | None = None
+) -> DataFrame:
+    """All stored rows, repeats too, in the columns of the input.
 
+    In a maintained table, the rows of one load share their ``seq``. Given ``months`` such as
+    202406, prices outside them need not be read.
+    """
+    if table := _maintained(spark, data_dir, name):
+        numbered = table.read_numbered(months=months)
+        arrived = numbered.withColumn("seq", F.col("_write_no") + _AFTER_INPUTS)
+        return arrived.select(schemas.INPUTS[name].names)
+    rows = read_input(spark, data_dir, name)
+    return rows if months is None else rows.where(_in_months(F.col("trade_date"), months))
 
-def read_current(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One row per key: the maintained table if a load wrote one here, else the reduced input."""
-    table = open_table(spark, data_dir, name)
-    return table.read() if table.exists() else read_reduced(spark, data_dir, name)
 
+def _in_months(day: Column, months: Sequence[int]) -> Column:
+    if not months:
+        return F.lit(False)
+    # Only the range can be pushed down to the files' statistics.
+    in_range = day.between(month_start(min(months)), F.last_day(F.lit(month_start(max(months)))))
+    return in_range & month_code(day).isin(*months)
 
-def read_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """All stored rows, repeats too. A maintained table has none, so its ``seq`` is constant."""
-    if name in _MAINTAINED and (table := open_table(spark, data_dir, name)).exists():
-        return table.read().withColumn("seq", F.lit(0).cast("bigint"))
-    return read_input(spark, data_dir, name)
+
+def read_current(spark: SparkSession, data_dir: str, name: str, timed: bool = False) -> DataFrame:
+    """One row per key: a day's latest, or the earliest of fundamentals, ``timed`` by its fetch."""
+    if table := _maintained(spark, data_dir, name):
+        rows = table.read()
+    elif name == "daily_prices":
+        rows = current_prices(read_input(spark, data_dir, name))
+    else:
+        rows = first_per_key(read_input(spark, data_dir, name), key_of(name), "seq").drop("seq")
+    return rows if timed else rows.drop("fetched_at")
 
 
 def read_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,10 +96,39 @@ def read_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_current(spark, data_dir, "daily_prices")
 
 
-def open_seeded(spark: SparkSession, data_dir: str, output_dir: str, name: str) -> KeyedTable:
-    """A maintained table to merge into. The first time, it is filled from the stored input."""
+def prices_since(
+    spark: SparkSession, data_dir: str, seen_seq: int | None
+) -> tuple[DataFrame | None, int | None]:
+    """The stock and date of the price rows that arrived after a ``seq``, and the last ``seq``.
+
+    The rows are None if nothing was seen yet or the prices have been replaced since, so that what
+    was derived from them must be built anew.
+    """
+    if table := _maintained(spark, data_dir, "daily_prices"):
+        first, last = (number + _AFTER_INPUTS for number in table.write_range())
+        if seen_seq is None or not first <= seen_seq <= last:
+            return None, last
+        return table.changed_keys(after=seen_seq - _AFTER_INPUTS), last
+    prices = read_input(spark, data_dir, "daily_prices")
+    last = prices.agg(F.max("seq")).first()[0]
+    if seen_seq is None or last is None or last < seen_seq:
+        return None, last
+    return prices.where(F.col("seq") > seen_seq).select(schemas.DAY_KEY), last
+
+
+def open_seeded(
+    spark: SparkSession, data_dir: str, output_dir: str, name: str, keep_null_keys: bool = False
+) -> KeyedTable:
+    """A maintained table to merge into. The first time, it is filled from the stored rows."""
     table = open_table(spark, output_dir, name)
     if not table.exists():
-        table.replace(read_current(spark, data_dir, name).dropna(subset=table.keys))
-    table.compact_if_due()
+        rows = read_current(spark, data_dir, name, timed=True)
+        seeded = table.with_fields(*FETCH_TIME) if name in FUNDAMENTALS else table
+        seeded.replace(rows if keep_null_keys else rows.dropna(subset=table.keys))
+    tidy(table)
     return table
+
+
+def tidy(table: KeyedTable) -> None:
+    """Compact a maintained table of many writes, keeping the columns that only some loads fill."""
+    table.with_fields(*FETCH_TIME, *ORIGIN).compact()
