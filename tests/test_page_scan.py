@@ -28,6 +28,9 @@ def scan(html: str | None) -> dict:
         ('<style><div class="value">1</div></style><a href="<div class=value>">2</a>', []),
         ('<div class="value">1 < 2 <3</div>', ["1 < 2 <3"]),
         ('</div></td><div class="value">cut off <spa', ["cut off"]),
+        ("<!--><div class=value>1</div><!-- x --!><div class=value>2</div><!-- y -->", ["1", "2"]),
+        ("<a href=/q?x='y><div class=value>1</div>", ["1"]),
+        ("<![if x]><![?]><div class=value/ class=x /><div class=value />R&D", ["R&D"]),
     ],
 )
 def test_values_are_the_texts_of_divs_with_the_class_token(html, values):

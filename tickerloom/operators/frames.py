@@ -22,15 +22,6 @@ def conform_columns(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.withColumns(nulls).select(schema.names)
 
 
-def spread(scanned: DataFrame) -> DataFrame:
-    """Give every core a share of a small scan before costly per-row work.
-
-    A scan that already has enough partitions is left alone, so large inputs are not shuffled.
-    """
-    cores = scanned.sparkSession.sparkContext.defaultParallelism
-    return scanned.repartition(cores) if scanned.rdd.getNumPartitions() < cores else scanned
-
-
 def asof_join(left: DataFrame, right: DataFrame, by: Sequence[str], on: str) -> DataFrame:
     """Give each left row the other columns of the latest right row at or before it, or nulls.
 

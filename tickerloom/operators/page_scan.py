@@ -1,43 +1,28 @@
 """Finding the wanted elements of one HTML page: the only per-row Python of the page loads.
 
-One pattern cuts a page into text and markup, and only six kinds of tag are looked at after that,
-which is several times faster than ``html.parser``. Any text gives a result; open elements end with
-the page.
+Any text gives a result. As in a browser, open elements end with the page, and markup that is cut
+off by its end is dropped.
 """
 
 import re
+import sys
 from bisect import bisect_left
 from dataclasses import dataclass
-from html import unescape
+from html.parser import HTMLParser
 from operator import attrgetter
 
 from tickerloom.market import PLACEHOLDER_TITLE
 
-_MARKUP = re.compile(
-    r"""<(?:
-        !--.*?(?:-->|\Z)
-      | (script|style)(?=[\s/>]).*?(?:</\1\s*>|\Z)
-      | (/?[a-z][^\s/>]*) ((?:[^=>]+|=\s*(?:"[^"]*"?|'[^']*'?)?)*) >?
-      | [!?/][^>]*>?
-    )""",
-    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
-)
-_ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
+_COMMENT = re.compile(r"<!--(?:-?>|.*?--!?>)", re.DOTALL)
 _CLASS_TOKEN = re.compile(r"\S+", re.ASCII)
 
-# Character numbers far beyond Unicode, which ``unescape`` may refuse to convert.
+# Character numbers far beyond Unicode, which the parser may refuse to convert.
 _ABSURD_CHARACTER = re.compile(r"&#[0-9]{100,};?")
 
 _TRACKED = ("title", "div", "table", "tr", "th", "td")
 
-# What each tag ends. HTML lets the next cell or row stand in for the end tag of the one before.
-_ENDS = {
-    **dict.fromkeys(_TRACKED, ()),
-    **{f"/{name}": (name,) for name in _TRACKED},
-    "tr": ("tr",),
-    "th": ("th", "td"),
-    "td": ("th", "td"),
-}
+# HTML lets the next cell or row stand in for the end tag of the one before.
+_ENDED_BY_START_OF = {"tr": ("tr",), "th": ("th", "td"), "td": ("th", "td")}
 
 
 @dataclass(frozen=True)
@@ -56,67 +41,80 @@ class _Element:
     """An element whose text is the page's pieces of text from ``start`` up to ``end``."""
 
     name: str
-    attributes: str
+    attributes: dict[str, str | None]
     start: int
-    end: int
+    end: int = sys.maxsize
 
     def holds(self, others: list["_Element"]) -> list["_Element"]:
         key = attrgetter("start")
         first = bisect_left(others, self.start, key=key)
         return others[first : bisect_left(others, self.end, first, key=key)]
 
+    def has_class(self, token: str) -> bool:
+        return token in _CLASS_TOKEN.findall(self.attributes.get("class") or "")
 
-def scan_page(html: str | None, selectors: Selectors) -> dict:
-    """The page's title, summary labels and values, and both tables' headers and cells."""
-    pieces = _MARKUP.split(_ABSURD_CHARACTER.sub("\N{REPLACEMENT CHARACTER}", html or ""))
-    texts = [unescape(text) if "&" in text else text for text in pieces[::4]]
-    found = _elements(tags=pieces[2::4], attributes=pieces[3::4])
 
-    def texts_of(elements: list[_Element]) -> list[str]:
-        return ["".join(texts[element.start : element.end]).strip() for element in elements]
+class _Outline(HTMLParser):
+    """A page's pieces of text, and its elements of each tracked kind in document order."""
+
+    def __init__(self, html: str):
+        super().__init__()
+        self.pieces: list[str] = []
+        self.found = {name: [] for name in _TRACKED}
+        self._open_by_name = {name: [] for name in _TRACKED}
+        self._all_open: list[_Element] = []
+        # The bracket flushes the last text. ``close`` takes quadratic time on some broken pages.
+        self.feed(_ABSURD_CHARACTER.sub("\N{REPLACEMENT CHARACTER}", html) + "<")
+
+    def texts_of(self, elements: list[_Element]) -> list[str]:
+        return ["".join(self.pieces[element.start : element.end]).strip() for element in elements]
+
+    def handle_data(self, data: str) -> None:
+        if self.cdata_elem not in ("script", "style"):
+            self.pieces.append(data)
+
+    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in self.found:
+            return
+        for name in _ENDED_BY_START_OF.get(tag, ()):
+            self.handle_endtag(name)
+        # Of a repeated attribute the first counts. The empty piece keeps all starts distinct.
+        element = _Element(tag, dict(reversed(attrs)), len(self.pieces))
+        self.pieces.append("")
+        for elements in (self.found[tag], self._open_by_name[tag], self._all_open):
+            elements.append(element)
+
+    handle_startendtag = handle_starttag
+
+    def handle_endtag(self, tag: str) -> None:
+        same, tables = self._open_by_name.get(tag), self._open_by_name["table"]
+        # A tag inside a table cannot end an element outside it.
+        if same and not (tables and tables[-1].start > same[-1].start):
+            start = same[-1].start
+            while self._all_open and self._all_open[-1].start >= start:
+                self._open_by_name[self._all_open.pop().name].pop().end = len(self.pieces)
 
-    classes = {
-        attributes: _CLASS_TOKEN.findall(_attribute(attributes, "class"))
-        for attributes in {div.attributes for div in found["div"]}
-    }
+    def parse_comment(self, at: int, report: bool = True) -> int:
+        """End comments where browsers do, which older versions of the parser do not."""
+        comment = _COMMENT.match(self.rawdata, at)
+        return comment.end() if comment else -1
+
+    def parse_marked_section(self, at: int, report: bool = True) -> int:
+        """Skip ``<![...>``, on which older versions of the parser may raise."""
+        return self.parse_bogus_comment(at)
+
+
+def scan_page(html: str | None, selectors: Selectors) -> dict:
+    """The page's title, summary labels and values, and both tables' headers and cells."""
+    outline = _Outline(html or "")
+    found, texts_of = outline.found, outline.texts_of
     page = {"title": next(iter(texts_of(found["title"][:1])), None)}
     for part, token in ("labels", selectors.label_class), ("label_values", selectors.value_class):
-        page[part] = texts_of([div for div in found["div"] if token in classes[div.attributes]])
+        page[part] = texts_of([div for div in found["div"] if div.has_class(token)])
     for part, wanted in ("ownership", selectors.ownership_id), ("earnings", selectors.earnings_id):
-        table = next((t for t in found["table"] if _attribute(t.attributes, "id") == wanted), None)
+        table = next((t for t in found["table"] if t.attributes.get("id") == wanted), None)
         page[f"{part}_headers"] = table and texts_of(table.holds(found["th"]))
         page[f"{part}_cells"] = table and [
             texts_of(row.holds(found["td"])) for row in table.holds(found["tr"])[1:]
         ]
     return page
-
-
-def _attribute(attributes: str, wanted: str) -> str:
-    for name, *value in _ATTRIBUTE.findall(attributes):
-        if name.lower() == wanted:
-            return unescape("".join(value))
-    return ""
-
-
-def _elements(tags: list[str | None], attributes: list[str | None]) -> dict[str, list[_Element]]:
-    """The elements of each tracked kind, in document order."""
-    found = {name: [] for name in _TRACKED}
-    open_by_name = {name: [] for name in _TRACKED}
-    open_tables, all_open = open_by_name["table"], []
-    for at, tag in enumerate(tags, start=1):
-        tag = tag and tag.lower()
-        if tag not in _ENDS:
-            continue
-        for name in _ENDS[tag]:
-            same = open_by_name[name]
-            # A tag inside a table cannot end an element outside it.
-            if same and not (open_tables and open_tables[-1].start > same[-1].start):
-                start = same[-1].start
-                while all_open and all_open[-1].start >= start:
-                    open_by_name[all_open.pop().name].pop().end = at
-        if tag in found:
-            element = _Element(tag, attributes[at - 1], at, len(tags) + 1)
-            found[tag].append(element)
-            open_by_name[tag].append(element)
-            all_open.append(element)
-    return found

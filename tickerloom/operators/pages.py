@@ -14,11 +14,14 @@ from pyspark.sql.types import ArrayType, BooleanType
 from tickerloom.functions.urls import request_url
 from tickerloom.market import INDEX_SYMBOL
 from tickerloom.operators.dedup import first_per_key
-from tickerloom.operators.frames import spread
 from tickerloom.operators.page_scan import Selectors, scan_page
 from tickerloom.operators.skew import salted_join, with_group_totals
 from tickerloom.schemas import LONG, TEXT, schema
 
+# A session setting for pages that are stored in too few row groups to keep the cluster busy. If it
+# is set, they are shuffled into so many tasks before they are parsed.
+PARSE_TASKS = "spark.tickerloom.pages.parseTasks"
+
 _TEXTS = ArrayType(TEXT)
 EXTRACTED = schema(
     seq=LONG,
@@ -46,7 +49,10 @@ def extract_pages(raw_pages: DataFrame, selectors: Selectors = Selectors()) -> D
             ]
             yield pa.RecordBatch.from_pylist(pages, arrow_schema)
 
-    pages = spread(raw_pages.select("seq", "lookup_key", "html")).mapInArrow(scan, EXTRACTED)
+    unparsed = raw_pages.select("seq", "lookup_key", "html")
+    if n_tasks := raw_pages.sparkSession.conf.get(PARSE_TASKS, None):
+        unparsed = unparsed.repartition(int(n_tasks), "seq")
+    pages = unparsed.mapInArrow(scan, EXTRACTED)
     return pages.withColumn("problem", _problem(selectors.placeholder_title)).drop("has_html")
 
 
@@ -64,15 +70,15 @@ def _problem(placeholder: str) -> Column:
     )
 
 
+def verdict_columns() -> list[Column | str]:
+    """A page's problem, or null, with its numbers of labels and values."""
+    sizes = [F.size("labels").alias("n_labels"), F.size("label_values").alias("n_values")]
+    return ["seq", "lookup_key", "problem", *sizes]
+
+
 def page_verdicts(pages: DataFrame) -> DataFrame:
-    """Each page's problem, or null, with its numbers of labels and values."""
-    return pages.select(
-        "seq",
-        "lookup_key",
-        "problem",
-        F.size("labels").alias("n_labels"),
-        F.size("label_values").alias("n_values"),
-    )
+    """The ``verdict_columns`` of each page."""
+    return pages.select(verdict_columns())
 
 
 def failing_pages(pages: DataFrame) -> DataFrame:
@@ -92,17 +98,30 @@ def page_errors(verdicts: DataFrame) -> DataFrame:
     )
 
 
+def with_earlier_placeholders(pages: DataFrame, earlier_errors: DataFrame) -> DataFrame:
+    """Remember the keys that the site did not know, so that their code's page can come later."""
+    unknown = (
+        earlier_errors.where(F.col("problem") == "placeholder")
+        .groupBy("lookup_key", "problem")
+        .agg(F.min("seq").alias("seq"), F.lit("").alias("title"))
+    )
+    answered = pages.dropna(subset="title").select("lookup_key").distinct()
+    still_unknown = unknown.join(answered, "lookup_key", "left_anti")
+    return pages.unionByName(still_unknown, allowMissingColumns=True)
+
+
+def as_answer(*parts: str) -> Column:
+    """A page as one value with its ``page_seq``, its ``outcome`` and the named parts."""
+    outcome = F.coalesce("problem", F.lit("complete")).alias("outcome")
+    return F.struct(F.col("seq").alias("page_seq"), outcome, *parts)
+
+
 def _answers(listed: DataFrame, pages: DataFrame, *parts: str) -> DataFrame:
     """Each symbol's ``own`` and ``coded`` page: the earliest with a title for either key."""
-    page = F.struct(
-        F.col("seq").alias("page_seq"),
-        F.coalesce("problem", F.lit("complete")).alias("outcome"),
-        *parts,
-    )
     firsts = (
         pages.where(F.col("title").isNotNull())
         .groupBy("lookup_key")
-        .agg(F.min_by(page, "seq").alias("page"))
+        .agg(F.min_by(as_answer(*parts), "seq").alias("page"))
     )
 
     def page_of(key: str) -> Column:
@@ -127,11 +146,15 @@ def resolve_pages(listed: DataFrame, pages: DataFrame, *parts: str) -> DataFrame
     A key's page is its earliest one with a title. Only if the site does not know the symbol is its
     security code tried. ``outcome`` is the page's problem, "complete" or "no_page".
     """
+    return choose_pages(_answers(listed, pages, *parts))
+
+
+def choose_pages(answers: DataFrame) -> DataFrame:
+    """Decide between each symbol's ``own`` page and its ``coded`` one."""
     unknown = F.col("own.outcome") == "placeholder"
     by_code = unknown & (F.col("coded.outcome") != "placeholder")
     return (
-        _answers(listed, pages, *parts)
-        .select(
+        answers.select(
             "symbol",
             F.when(~unknown, "symbol").when(by_code, "code").alias("found_by"),
             F.when(~unknown, F.col("own")).when(by_code, F.col("coded")).alias("page"),

@@ -8,12 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.operators import fundamentals, pages
-from tickerloom.operators.dedup import require_unique
 from tickerloom.operators.fundamentals import PAGE_PARTS, SECTIONS, Section, with_row_counts
 from tickerloom.operators.page_scan import Selectors
 from tickerloom.operators.universe import in_batches, listed_symbols
 from tickerloom.session import in_parallel
-from tickerloom.sources.inputs import load_id, read_input
+from tickerloom.sources.inputs import arrival_label, load_id, read_input
 from tickerloom.sources.run_log import RunLog
 from tickerloom.sources.scratch import materialize, new_folder
 from tickerloom.sources.table import Table
@@ -26,7 +25,7 @@ def _listed(spark: SparkSession, data_dir: str) -> DataFrame:
     return listed_symbols(read_input(spark, data_dir, "symbols"))
 
 
-def _pages(spark: SparkSession, data_dir: str, selectors: Selectors = Selectors()) -> DataFrame:
+def _pages(spark: SparkSession, data_dir: str, selectors: Selectors) -> DataFrame:
     return pages.extract_pages(read_input(spark, data_dir, "stock_pages"), selectors)
 
 
@@ -37,42 +36,63 @@ def extract_pages(
     return _pages(spark, data_dir, selectors).drop("problem")
 
 
-def page_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+def page_errors(
+    spark: SparkSession, data_dir: str, selectors: Selectors = Selectors()
+) -> DataFrame:
     """Report the pages that could not be read in full, and whether a later fetch made up for it."""
-    verdicts = pages.page_verdicts(_pages(spark, data_dir))
+    verdicts = pages.page_verdicts(_pages(spark, data_dir, selectors))
     return pages.page_errors(materialize(verdicts, "page-verdicts"))
 
 
-def summary_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def summary_pairs(
+    spark: SparkSession, data_dir: str, selectors: Selectors = Selectors()
+) -> DataFrame:
     """List every label and value of every readable summary, unknown labels included."""
-    return pages.summary_pairs(_pages(spark, data_dir))
+    return pages.summary_pairs(_pages(spark, data_dir, selectors))
 
 
-def summary_label_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def summary_label_drift(
+    spark: SparkSession, data_dir: str, selectors: Selectors = Selectors()
+) -> DataFrame:
     """Profile the summary labels, to notice when the site changes its layout."""
-    return pages.label_drift(_pages(spark, data_dir))
+    return pages.label_drift(_pages(spark, data_dir, selectors))
 
 
-def _ingest(spark: SparkSession, data_dir: str, output_dir: str | None, part: Section) -> DataFrame:
+def _ingest(
+    spark: SparkSession, data_dir: str, output_dir: str | None, part: Section, selectors: Selectors
+) -> DataFrame:
     table = open_table(spark, output_dir or new_folder(spark, part.table), part.table)
-    return table.replace(part.crawl(_listed(spark, data_dir), _pages(spark, data_dir)))
+    return table.replace(part.crawl(_listed(spark, data_dir), _pages(spark, data_dir, selectors)))
 
 
-def ingest_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ingest_summary(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    selectors: Selectors = Selectors(),
+) -> DataFrame:
     """Replace ``stock_summary`` by one row of ratings and ratios per stock from its page."""
-    return _ingest(spark, data_dir, output_dir, fundamentals.SUMMARY)
+    return _ingest(spark, data_dir, output_dir, fundamentals.SUMMARY, selectors)
 
 
-def ingest_earnings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ingest_earnings(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    selectors: Selectors = Selectors(),
+) -> DataFrame:
     """Replace ``quarterly_earnings`` by the earnings tables of the company pages."""
-    return _ingest(spark, data_dir, output_dir, fundamentals.EARNINGS)
+    return _ingest(spark, data_dir, output_dir, fundamentals.EARNINGS, selectors)
 
 
 def ingest_ownership(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    selectors: Selectors = Selectors(),
 ) -> DataFrame:
     """Replace ``quarterly_ownership`` by the ownership tables of the company pages."""
-    return _ingest(spark, data_dir, output_dir, fundamentals.OWNERSHIP)
+    return _ingest(spark, data_dir, output_dir, fundamentals.OWNERSHIP, selectors)
 
 
 def ingest_fundamentals(
@@ -83,26 +103,27 @@ def ingest_fundamentals(
 ) -> DataFrame:
     """Replace all three fundamentals tables in one pass over the pages, and report per symbol.
 
-    Failing pages go to ``page_errors``. Each table's rows are first written to ``snapshots`` and
-    checked for repeated keys there, so that a bad load never replaces a good table.
+    Failing pages go to ``page_errors``. Each table's rows are also kept in ``snapshots``, where
+    later merges do not change them.
     """
     output_dir = output_dir or new_folder(spark, "ingest_fundamentals")
-    extracted = materialize(_pages(spark, data_dir, selectors), "pages")
-    resolved = pages.resolve_pages(_listed(spark, data_dir), extracted, *PAGE_PARTS)
-    chosen, _ = in_parallel(
+    raw_pages = read_input(spark, data_dir, "stock_pages")
+    extracted, label = in_parallel(
         spark,
-        lambda: materialize(resolved, "chosen-pages"),
-        lambda: Table(spark, f"{output_dir}/page_errors").replace(pages.failing_pages(extracted)),
+        lambda: materialize(pages.extract_pages(raw_pages, selectors), "pages"),
+        lambda: arrival_label(raw_pages),
     )
+    resolved = pages.resolve_pages(_listed(spark, data_dir), extracted, *PAGE_PARTS)
+    chosen = materialize(resolved, "chosen-pages")
 
     def load(section: Section) -> DataFrame:
-        table = open_table(spark, output_dir, section.table)
         snapshot = Table(spark, f"{output_dir}/snapshots/{section.table}")
         rows = snapshot.replace(section.rows_of(chosen))
-        require_unique(rows, table.keys)
-        return table.replace(rows)
+        return open_table(spark, output_dir, section.table).replace(rows)
 
     stored = in_parallel(spark, *[partial(load, section) for section in SECTIONS])
+    # The label tells the nightly run how far the pages are loaded, so it is written last.
+    Table(spark, f"{output_dir}/page_errors").replace(pages.failing_pages(extracted), label)
     outcomes = chosen.select("symbol", "found_by", "page_seq", "outcome")
     return with_row_counts(outcomes, "symbol", dict(zip(SECTIONS, stored)))
 
@@ -127,6 +148,7 @@ def reload_fundamentals_in_batches(
     data_dir: str,
     output_dir: str | None = None,
     batch_size: int | None = None,
+    selectors: Selectors = Selectors(),
 ) -> DataFrame:
     """Empty the three fundamentals tables and fill them again, a batch of symbols at a time.
 
@@ -139,12 +161,11 @@ def reload_fundamentals_in_batches(
     if batch_size is None:
         batch_size = max(ceil(listed.count() / DEFAULT_BATCHES), 1)
     batched = in_batches(listed, "list_position", batch_size)
-    run = _start_or_resume_reload(
-        spark, output_dir, load_id(spark, data_dir, "symbols", "stock_pages")
-    )
+    load = load_id(spark, data_dir, "symbols", "stock_pages", arguments=(selectors,))
+    run = _start_or_resume_reload(spark, output_dir, load)
     # The pages are read once and stored by batch, so that each batch reads only its own.
     work = Table(spark, f"{output_dir}/reload_batches", partition_by=["batch_no"]).append(
-        pages.loadable_pages(batched, _pages(spark, data_dir), *PAGE_PARTS), run.run_id
+        pages.loadable_pages(batched, _pages(spark, data_dir, selectors), *PAGE_PARTS), run.run_id
     )
     tables = {section: open_table(spark, output_dir, section.table) for section in SECTIONS}
 

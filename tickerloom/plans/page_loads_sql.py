@@ -50,7 +50,7 @@ FROM (SELECT *, {_first_table("chartTable")} AS ownership,
             FROM stock_pages))
 """
 
-_PAGES = f"""
+PAGES = f"""
 SELECT p.*, CASE WHEN coalesce(html, '') = '' THEN 'no_html'
                  WHEN title IS NULL THEN 'no_title'
                  WHEN title = 'Stock Share Price - Example Markets' THEN 'placeholder'
@@ -72,20 +72,26 @@ QUALIFY list_position = min(list_position) OVER (PARTITION BY symbol)
 """
 
 FIRST_TITLED_PAGES = f"""
-FROM ({_PAGES}) WHERE title IS NOT NULL QUALIFY seq = min(seq) OVER (PARTITION BY lookup_key)
+FROM ({PAGES}) WHERE title IS NOT NULL QUALIFY seq = min(seq) OVER (PARTITION BY lookup_key)
 """
 
-_RESOLVED = f"""
-WITH answers AS MATERIALIZED ({FIRST_TITLED_PAGES})
-SELECT symbol, CASE WHEN page.seq = own.seq THEN 'symbol' WHEN page.seq <> own.seq THEN 'code' END
-                   AS found_by,
-       page.seq AS page_seq, if(page.seq IS NULL, 'no_page', coalesce(page.problem, 'complete'))
-                   AS outcome,
-       page.*
-FROM ({LISTED}) LEFT JOIN answers own ON own.lookup_key = symbol
-LEFT JOIN (FROM answers WHERE problem IS DISTINCT FROM 'placeholder') page
-    ON page.lookup_key = if(own.problem = 'placeholder', security_code, symbol)
-"""
+
+def resolved_by(answers: str) -> str:
+    """Each listed symbol with its page, given a query with one page per key."""
+    return f"""
+    WITH answers AS MATERIALIZED ({answers})
+    SELECT symbol,
+           CASE WHEN page.seq = own.seq THEN 'symbol' WHEN page.seq <> own.seq THEN 'code' END
+               AS found_by,
+           page.seq AS page_seq,
+           if(page.seq IS NULL, 'no_page', coalesce(page.problem, 'complete')) AS outcome, page.*
+    FROM ({LISTED}) LEFT JOIN answers own ON own.lookup_key = symbol
+    LEFT JOIN (FROM answers WHERE problem IS DISTINCT FROM 'placeholder') page
+        ON page.lookup_key = if(own.problem = 'placeholder', security_code, symbol)
+    """
+
+
+_RESOLVED = resolved_by(FIRST_TITLED_PAGES)
 
 
 def _metric(label: str, name: str) -> str:
@@ -100,7 +106,8 @@ def _metric(label: str, name: str) -> str:
     return f"{value} AS {name}"
 
 
-def _earnings_of(chosen: str) -> str:
+def earnings_of(chosen: str) -> str:
+    """The earnings rows of a query with one page per symbol."""
     return f"""
     SELECT symbol AS stock_name, cells[1] AS quarter_label, cells[2] AS eps,
            cells[3] AS eps_pct_chg, cells[4] AS sales_in_cr, cells[5] AS sales_pct_chg
@@ -110,7 +117,8 @@ def _earnings_of(chosen: str) -> str:
     """
 
 
-def _ownership_of(chosen: str) -> str:
+def ownership_of(chosen: str) -> str:
+    """The ownership rows of a query with one page per symbol."""
     return owners_of(f"""
     SELECT symbol AS stock_name, ownership_headers[column_no] AS quarter_label,
            cells[1] AS owner_name, cells[column_no] AS percentage, row_no * 1000 + column_no AS seq
@@ -121,7 +129,7 @@ def _ownership_of(chosen: str) -> str:
     """)
 
 
-def _count_in(rows: str, stock: str) -> str:
+def count_in(rows: str, stock: str) -> str:
     """How many of a query's rows belong to the stock in the named column."""
     return f"(SELECT count(*) FROM ({rows}) counted WHERE counted.stock_name = {stock})"
 
@@ -129,7 +137,7 @@ def _count_in(rows: str, stock: str) -> str:
 PAGE_ERRORS = f"""
 SELECT seq, lookup_key, problem, len(labels)::INT AS n_labels, len(label_values)::INT AS n_values,
        bool_or(problem IS NULL) OVER (PARTITION BY lookup_key ORDER BY seq DESC) AS recovered
-FROM ({_PAGES}) QUALIFY problem IS NOT NULL
+FROM ({PAGES}) QUALIFY problem IS NOT NULL
 """
 
 SUMMARY_PAIRS = f"""
@@ -150,15 +158,15 @@ SELECT symbol AS stock_name, {", ".join(_metric(*pair) for pair in SUMMARY_LABEL
 FROM ({_RESOLVED}) WHERE outcome NOT IN ('no_page', 'bad_summary')
 """
 
-INGEST_EARNINGS = _earnings_of(f"FROM ({_RESOLVED}) WHERE outcome = 'complete'")
+INGEST_EARNINGS = earnings_of(f"FROM ({_RESOLVED}) WHERE outcome = 'complete'")
 
-INGEST_OWNERSHIP = _ownership_of(f"FROM ({_RESOLVED}) WHERE outcome IN ('complete', 'no_earnings')")
+INGEST_OWNERSHIP = ownership_of(f"FROM ({_RESOLVED}) WHERE outcome IN ('complete', 'no_earnings')")
 
 INGEST_FUNDAMENTALS = f"""
 SELECT symbol, found_by, page_seq, outcome,
-       {_count_in(INGEST_SUMMARY, "r.symbol")} AS summary_rows,
-       {_count_in(INGEST_OWNERSHIP, "r.symbol")} AS ownership_rows,
-       {_count_in(INGEST_EARNINGS, "r.symbol")} AS earnings_rows
+       {count_in(INGEST_SUMMARY, "r.symbol")} AS summary_rows,
+       {count_in(INGEST_OWNERSHIP, "r.symbol")} AS ownership_rows,
+       {count_in(INGEST_EARNINGS, "r.symbol")} AS earnings_rows
 FROM ({_RESOLVED}) r
 """
 
@@ -169,7 +177,7 @@ WITH loadable AS MATERIALIZED (
     QUALIFY seq = min(seq) OVER (PARTITION BY lookup_key)
 )
 SELECT symbol, seq AS page_seq, (seq IS NOT NULL)::BIGINT AS summary_rows,
-       {_count_in(_earnings_of("FROM loadable"), "l.symbol")} AS earnings_rows,
-       {_count_in(_ownership_of("FROM loadable"), "l.symbol")} AS ownership_rows
+       {count_in(earnings_of("FROM loadable"), "l.symbol")} AS earnings_rows,
+       {count_in(ownership_of("FROM loadable"), "l.symbol")} AS ownership_rows
 FROM ({LISTED}) l LEFT JOIN loadable USING (symbol)
 """
