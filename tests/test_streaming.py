@@ -1,6 +1,6 @@
 """Streams give the batch result whatever the batches, their order, and the stops in between."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 from functools import partial
 from pathlib import Path
 
@@ -8,10 +8,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.compare import assert_same, rows_of, run_sql
-from tests.odd_market import FETCHED_AT, response, write_tables
+from tests.odd_market import FETCHED_AT, day, page, price_url, response, write_tables
 from tickerloom.operators.fundamentals import EARNINGS, OWNERSHIP, SUMMARY
 from tickerloom.plans import page_loads_sql, price_loads_sql, streams, streams_sql
 from tickerloom.sources.inputs import read_input
+from tickerloom.sources.table import KeyedTable
+from tickerloom.streaming.backfill import Pace
 from tickerloom.streaming.downloads import FetchHealth, RetrySessions
 from tickerloom.streaming.fundamentals import EarningsDedup, FundamentalsIngest, stream_dedup
 from tickerloom.streaming.prices import LiveBars, LiveQuotes, PriceIngest, WatchList
@@ -71,7 +73,7 @@ def test_disorder_and_replays_change_nothing(
     spark, odd_dir, output_dir, out_of_order, stream_class, table, sql
 ):
     stream = run_with_a_replay(partial(stream_class, spark, output_dir), out_of_order(table))
-    assert_same(stream.table.read().drop("last_days"), run_sql(odd_dir, sql))
+    assert_same(stream.table.read(), run_sql(odd_dir, sql))
 
 
 def test_replayed_downloads_are_loaded_and_quarantined_once(
@@ -112,6 +114,44 @@ def test_a_second_backfill_lands_only_new_rows_and_can_join_sessions(spark, tmp_
     assert sessions(0, 10, 5) == [(3,)]
 
 
+@pytest.mark.parametrize(
+    ("job", "n_rows"),
+    [
+        (streams.stream_ingest_prices, 10),
+        (streams.stream_ingest_fundamentals, 1),
+        (streams.stream_weekly_screen, 1),
+        (streams.stream_latest_quotes, 1),
+        (streams.stream_retry_sessions, 10),
+    ],
+)
+def test_no_batch_rereads_what_earlier_ones_stored(spark, tmp_path, monkeypatch, job, n_rows):
+    dates = [date(2024, month, 1) for month in range(1, 11)]
+    folder = write_tables(
+        tmp_path,
+        daily_prices=[day("A", when, 100 + when.month / 10) for when in dates],
+        price_responses=[
+            response("A.NS", f"{when},,,,1,,", fetched_at=FETCHED_AT + timedelta(when.month))
+            for when in dates
+        ],
+        url_registry=[{"stock_name": "A", "stock_url": price_url("A.NS")}],
+        stock_pages=[page("A")] * 10,
+        symbols=[{"symbol": "A"}],
+    )
+    latest, rows_read = KeyedTable._latest, []
+
+    def counted(*arguments):
+        rows_read.append(latest(*arguments).count())
+        return latest(*arguments)
+
+    monkeypatch.setattr(KeyedTable, "_latest", counted)
+    pace = Pace(deliveries=1, rows_per_file=1, files_per_batch=1, state_partitions=1)
+    assert job(spark, folder, folder, pace).count() == n_rows
+    (checkpoint,) = tmp_path.glob("*/_checkpoint")
+    assert (checkpoint / "commits/9").exists() and not (checkpoint / "state/0/1").exists()
+    final_reads = 3 if job is streams.stream_ingest_fundamentals else 1
+    assert not any(rows_read[:-final_reads])
+
+
 def test_files_of_an_unfinished_delivery_are_not_counted(spark, tmp_path, output_dir):
     rows = [response("A.NS")]
     leftover = Path(output_dir, "landing/price_responses/00000001-append-through_0")

@@ -11,9 +11,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.operators.fundamentals import EARNINGS, OWNERSHIP, SUMMARY, with_row_counts
+from tickerloom.operators.page_scan import Selectors
 from tickerloom.sources.inputs import read_input
 from tickerloom.sources.scratch import new_folder
-from tickerloom.streaming.backfill import backfill
+from tickerloom.streaming.backfill import Pace, backfill
 from tickerloom.streaming.downloads import FetchHealth, RetrySessions
 from tickerloom.streaming.fundamentals import EarningsDedup, FundamentalsIngest
 from tickerloom.streaming.prices import LiveBars, LiveQuotes, PriceIngest, WatchList
@@ -26,71 +27,78 @@ def _backfilled(
     output_dir: str | None,
     table: str,
     open_stream: Callable[[SparkSession, str], Stream],
+    pace: Pace,
 ) -> Stream:
     output_dir = output_dir or new_folder(spark, f"stream-{table}")
     stream = open_stream(spark, output_dir)
-    backfill(spark, data_dir, table, f"{output_dir}/landing/{table}", stream.start)
+    backfill(spark, data_dir, table, f"{output_dir}/landing/{table}", stream, pace)
     return stream
 
 
 def stream_ingest_prices(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Ingest price downloads as they land, saving after each batch."""
     ingest = partial(PriceIngest, registry=read_input(spark, data_dir, "url_registry"))
-    return _backfilled(spark, data_dir, output_dir, "price_responses", ingest).table.read()
+    return _backfilled(spark, data_dir, output_dir, "price_responses", ingest, pace).table.read()
 
 
 def stream_ingest_fundamentals(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    pace: Pace = Pace(),
+    selectors: Selectors = Selectors(),
 ) -> DataFrame:
     """Fill the three fundamentals tables from company pages as they land, and report per stock."""
-    ingest = partial(FundamentalsIngest, symbols=read_input(spark, data_dir, "symbols"))
-    tables = _backfilled(spark, data_dir, output_dir, "stock_pages", ingest).tables
+    symbols = read_input(spark, data_dir, "symbols")
+    ingest = partial(FundamentalsIngest, symbols=symbols, selectors=selectors)
+    tables = _backfilled(spark, data_dir, output_dir, "stock_pages", ingest, pace).tables
     stocks = tables[SUMMARY].read().select("stock_name", "page_seq", "master_score")
     details = {section: tables[section].read() for section in (EARNINGS, OWNERSHIP)}
     return with_row_counts(stocks, "stock_name", details)
 
 
 def stream_dedup_earnings(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Remove the rows that retries deliver again, while earnings stream in."""
-    dedup = _backfilled(spark, data_dir, output_dir, "quarterly_earnings", EarningsDedup)
+    dedup = _backfilled(spark, data_dir, output_dir, "quarterly_earnings", EarningsDedup, pace)
     return dedup.table.read()
 
 
 def stream_weekly_bars(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep weekly bars current while daily prices, late days and corrections stream in."""
-    return _backfilled(spark, data_dir, output_dir, "daily_prices", LiveBars).table.read()
+    return _backfilled(spark, data_dir, output_dir, "daily_prices", LiveBars, pace).table.read()
 
 
 def stream_weekly_screen(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep a watch list of the stocks whose latest weekly bar passes the weekly screen."""
-    return _backfilled(spark, data_dir, output_dir, "daily_prices", WatchList).table.read()
+    return _backfilled(spark, data_dir, output_dir, "daily_prices", WatchList, pace).table.read()
 
 
 def stream_latest_quotes(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep each stock's latest close and daily change current."""
-    quotes = _backfilled(spark, data_dir, output_dir, "daily_prices", LiveQuotes).table
-    return quotes.read().drop("last_days")
+    return _backfilled(spark, data_dir, output_dir, "daily_prices", LiveQuotes, pace).table.read()
 
 
 def stream_fetch_health(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Watch a running download for throttling and failures in ten-minute windows."""
-    return _backfilled(spark, data_dir, output_dir, "price_responses", FetchHealth).table.read()
+    stream = _backfilled(spark, data_dir, output_dir, "price_responses", FetchHealth, pace)
+    return stream.table.read()
 
 
 def stream_retry_sessions(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Group download attempts into bursts per URL, to see how retries go."""
-    return _backfilled(spark, data_dir, output_dir, "price_responses", RetrySessions).table.read()
+    stream = _backfilled(spark, data_dir, output_dir, "price_responses", RetrySessions, pace)
+    return stream.table.read()

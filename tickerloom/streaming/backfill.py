@@ -1,28 +1,35 @@
 """Feeding a stored table through a stream, to build its state from history."""
 
-from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from tickerloom.sources.inputs import read_input
+from tickerloom.sources.inputs import ARRIVED_THROUGH, not_yet_loaded, read_input
 from tickerloom.sources.table import Table
-from tickerloom.streaming.runner import read_landing
-
-DELIVERIES = 3
+from tickerloom.streaming.runner import Stream, read_landing
 
 # A range of arrivals is written by few tasks. Small row groups let many tasks read it.
 _SMALL_ROW_GROUPS = {"parquet.block.size": str(8 * 2**20)}
 
 
+@dataclass(frozen=True)
+class Pace:
+    """How a table is fed to a stream. Rows per file and files per batch bound a batch."""
+
+    deliveries: int = 3
+    rows_per_file: int = 1_000_000
+    files_per_batch: int = 256
+    state_partitions: int | None = None
+
+
 def backfill(
     spark: SparkSession,
     data_dir: str,
     table: str,
     landing_path: str,
-    start: Callable[[DataFrame], StreamingQuery],
-    deliveries: int = DELIVERIES,
+    stream: Stream,
+    pace: Pace = Pace(),
 ) -> None:
     """Land a whole input table in order of arrival, in several deliveries.
 
@@ -32,23 +39,23 @@ def backfill(
     """
     rows = read_input(spark, data_dir, table)
     arrival = rows[0]
-    landing = Table(spark, landing_path, rows.schema, options=_SMALL_ROW_GROUPS)
+    options = {**_SMALL_ROW_GROUPS, "maxRecordsPerFile": str(pace.rows_per_file)}
+    landing = Table(spark, landing_path, rows.schema, options=options)
     landing.folder.create()
 
     def catch_up() -> None:
-        stream = read_landing(spark, landing_path, table)
+        landed = read_landing(spark, landing_path, table, pace.files_per_batch)
         for name in landing.unfinished():
-            stream = stream.where(~F.col("_metadata.file_path").contains(f"/{name}/"))
-        start(stream).awaitTermination()
+            landed = landed.where(~F.col("_metadata.file_path").contains(f"/{name}/"))
+        stream.start(landed, state_partitions=pace.state_partitions).awaitTermination()
 
-    if labels := landing.labels():
-        rows = rows.where(arrival > int(labels[-1].removeprefix("through_")))
+    rows = not_yet_loaded(rows, landing)
     first, last = rows.agg(F.min(arrival), F.max(arrival)).first()
     if first is None:
         catch_up()
         return
-    step = (last - first) // deliveries + 1
+    step = (last - first) // pace.deliveries + 1
     for low in range(first, last + 1, step):
         high = min(low + step - 1, last)
-        landing.append(rows.where(arrival.between(low, high)), f"through_{high}")
+        landing.append(rows.where(arrival.between(low, high)), f"{ARRIVED_THROUGH}{high}")
         catch_up()

@@ -1,12 +1,16 @@
 """Watching a running download: failures per time window, and bursts of retries per URL."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from functools import partial
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from tickerloom.schemas import INSTANT, LONG, TEXT, schema
 from tickerloom.sources.table import KeyedTable
 from tickerloom.streaming.runner import Stream
+from tickerloom.streaming.state import reduce_by_key
 
 # The statuses that get a count of their own.
 COUNTED_STATUSES = {"n_ok": 200, "n_not_found": 404, "n_throttled": 429}
@@ -53,51 +57,23 @@ class FetchHealth(Stream):
         return fetch_health(rows)
 
 
-def attempt_spans(responses: DataFrame) -> DataFrame:
-    """Each response as a session of its own."""
-    succeeded = F.col("http_status").eqNullSafe(200)
-    return responses.select(
-        "url",
-        F.col("fetched_at").alias("first_at"),
-        F.col("fetched_at").alias("last_at"),
-        F.lit(1).cast("bigint").alias("n_attempts"),
-        (~succeeded).cast("bigint").alias("n_failed"),
-        succeeded.alias("succeeded"),
-    )
-
-
-def merge_sessions(spans: DataFrame, gap_seconds: int) -> DataFrame:
-    """Join each URL's sessions that overlap or lie at most ``gap_seconds`` apart.
-
-    Sessions that start in the same gap-long slot of the clock always join. Adding those up first
-    leaves the window one row per slot, however often a URL was requested.
-    """
-
-    def added_up(rows: DataFrame, by: Column) -> DataFrame:
-        totals = rows.groupBy("url", by.alias("part")).agg(
-            F.min("first_at").alias("first_at"),
-            F.max("last_at").alias("last_at"),
-            F.sum("n_attempts").alias("n_attempts"),
-            F.sum("n_failed").alias("n_failed"),
-            F.bool_or("succeeded").alias("succeeded"),
-        )
-        return totals.drop("part")
-
-    slots = added_up(spans, F.floor(F.unix_seconds("first_at") / gap_seconds))
-    in_time = Window.partitionBy("url").orderBy("first_at")
-    reach = F.max("last_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
-    pause = F.unix_micros("first_at") - F.unix_micros(reach)
-    numbered = slots.withColumn("opens", pause > gap_seconds * 1_000_000).withColumn(
-        "session_no", F.count_if("opens").over(in_time)
-    )
-    return added_up(numbered, F.col("session_no"))
+def _merge_sessions(gap_micros: int, spans: pd.DataFrame) -> pd.DataFrame:
+    """Join each URL's sessions that overlap or lie at most the gap apart."""
+    sessions = []
+    for url, first, last, n_attempts, n_failed in sorted(spans.to_numpy().tolist()):
+        if sessions and sessions[-1][0] == url and first - sessions[-1][2] <= gap_micros:
+            _, first, reach, attempts_before, failed_before = sessions.pop()
+            last = max(last, reach)
+            n_attempts, n_failed = n_attempts + attempts_before, n_failed + failed_before
+        sessions.append((url, first, last, n_attempts, n_failed))
+    return pd.DataFrame(sessions, columns=spans.columns)
 
 
 class RetrySessions(Stream):
     """Keeps the bursts of attempts per URL, open ones included.
 
     Spark's session windows emit a session only once a watermark has closed it, and drop later rows.
-    Here the table is the state instead, so a late response can still join two sessions into one.
+    Here a URL's sessions stay in its state, so a late response can still join two into one.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str, gap_seconds: int = 300):
@@ -105,9 +81,18 @@ class RetrySessions(Stream):
         super().__init__(KeyedTable(spark, f"{output_dir}/retry_sessions", _SESSIONS, ["url"]))
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        return attempt_spans(rows)
-
-    def save(self, batch: DataFrame, label: str) -> None:
-        """Merge a batch into its URLs' sessions. The label keeps a replay from counting twice."""
-        stored = self.table.read().join(batch.select("url").distinct(), "url", "left_semi")
-        self.table.append(merge_sessions(stored.unionByName(batch), self._gap_seconds), label)
+        spans = rows.select(
+            "url",
+            F.unix_micros("fetched_at").alias("first_at"),
+            F.unix_micros("fetched_at").alias("last_at"),
+            F.lit(1).cast(LONG).alias("n_attempts"),
+            (~F.col("http_status").eqNullSafe(200)).cast(LONG).alias("n_failed"),
+        )
+        sessions = reduce_by_key(spans, partial(_merge_sessions, self._gap_seconds * 1_000_000))
+        return sessions.withColumns(
+            {
+                "first_at": F.timestamp_micros("first_at"),
+                "last_at": F.timestamp_micros("last_at"),
+                "succeeded": F.col("n_failed") < F.col("n_attempts"),
+            }
+        )

@@ -3,34 +3,40 @@
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom import schemas
-from tickerloom.operators import fundamentals
+from tickerloom.operators import fundamentals, pages
 from tickerloom.operators.dedup import first_per_key
-from tickerloom.operators.pages import extract_pages, failing_pages, resolve_pages, with_lookup_keys
-from tickerloom.operators.skew import salted_join
+from tickerloom.operators.page_scan import Selectors
 from tickerloom.operators.universe import listed_symbols
 from tickerloom.schemas import QUARTER_KEY, STOCK_KEY
 from tickerloom.session import in_parallel
-from tickerloom.sources.scratch import materialize
 from tickerloom.sources.table import KeyedTable, Table
 from tickerloom.streaming.runner import Stream
 
+# Streams are not replanned for skew, so the pages of a key are always spread over so many tasks.
+_SALTS = 16
+
 
 class FundamentalsIngest(Stream):
     """Fills the summary, ownership and earnings tables from a stream of company pages.
 
-    Extracted pages are kept, because a symbol's own page and that of its security code can arrive
-    in different batches. A batch resolves the symbols it touches again, and replaces all their
-    rows.
+    A symbol's own page and that of its security code can arrive in different batches, so the
+    earliest of each is the symbol's state. A batch chooses again for the symbols that it touches,
+    and replaces all their rows.
     """
 
-    def __init__(self, spark: SparkSession, output_dir: str, symbols: DataFrame):
+    def __init__(
+        self,
+        spark: SparkSession,
+        output_dir: str,
+        symbols: DataFrame,
+        selectors: Selectors = Selectors(),
+    ):
         self._listed = listed_symbols(symbols)
-        self._pages = Table(spark, f"{output_dir}/live_pages")
-        self._choices = Table(spark, f"{output_dir}/live_page_choices")
+        self._selectors = selectors
         self.errors = Table(spark, f"{output_dir}/live_page_errors")
         self.tables = {
             section: KeyedTable(spark, f"{output_dir}/live_{section.table}", schema, STOCK_KEY)
@@ -42,32 +48,46 @@ class FundamentalsIngest(Stream):
         }
         super().__init__(self.tables[fundamentals.SUMMARY])
 
+    def transform(self, rows: DataFrame) -> DataFrame:
+        """A row per touched symbol, and one per failing page so that no page is parsed twice."""
+        salts = F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1)))
+        keys = pages.with_lookup_keys(self._listed).withColumn("salt", salts)
+        symbol = F.when(F.isnotnull("title"), F.col("symbol"))
+        error = F.when(F.isnotnull("problem"), F.struct(*pages.verdict_columns()))
+        subjects = F.array(
+            F.struct(symbol.alias("of_symbol"), F.lit(None).alias("error")),
+            F.struct(F.lit(None).alias("of_symbol"), error.alias("error")),
+        )
+
+        def earliest(key: str) -> Column:
+            answers = F.isnotnull("of_symbol") & (F.col("lookup_key") == F.col(key))
+            page = pages.as_answer(*fundamentals.PAGE_PARTS)
+            return F.min_by(F.when(answers, page), F.when(answers, F.col("seq")))
+
+        return (
+            pages.extract_pages(rows, self._selectors)
+            .withColumn("salt", F.pmod(F.hash("seq"), F.lit(_SALTS)))
+            .join(keys, ["lookup_key", "salt"], "left")
+            .select("*", F.inline(subjects))
+            .where(F.isnotnull("of_symbol") | F.isnotnull("error"))
+            .groupBy("of_symbol", "error")
+            .agg(earliest("symbol").alias("own"), earliest("security_code").alias("coded"))
+            .withColumnRenamed("of_symbol", "symbol")
+        )
+
     def save(self, batch: DataFrame, label: str) -> None:
         """Store one batch. After a stop, only the writes that did not finish are made."""
-        pages = self._pages.append(extract_pages(batch), label)
-        chosen = self._choices.append(self._choose(pages), label)
+        chosen = pages.choose_pages(batch.where(F.isnotnull("symbol")))
         in_parallel(
             self.spark,
-            lambda: self.errors.append(failing_pages(pages), label),
+            lambda: self.errors.append(batch.where(F.isnull("symbol")).select("error.*"), label),
             *[partial(self._store, section, chosen, label) for section in self.tables],
         )
 
-    def _choose(self, new_pages: DataFrame) -> DataFrame:
-        def having_keys(rows: DataFrame, row_id: str, others: DataFrame) -> DataFrame:
-            keys = others.select("lookup_key").distinct()
-            return salted_join(rows, keys, ["lookup_key"], [row_id], "left_semi")
-
-        matches = having_keys(with_lookup_keys(self._listed), "symbol", new_pages)
-        touched = materialize(matches.drop("lookup_key").distinct(), "touched-symbols")
-        relevant = having_keys(self._pages.read(), "seq", with_lookup_keys(touched))
-        return resolve_pages(touched, relevant, *fundamentals.PAGE_PARTS)
-
     def _store(self, section: fundamentals.Section, chosen: DataFrame, label: str) -> None:
-        table = self.tables[section]
-        if not table.has(label):
-            stocks = chosen.select(F.col("symbol").alias("stock_name"))
-            table.upsert(section.rows_of(chosen), removed=stocks, label=label)
-            table.compact_if_due()
+        table, stocks = self.tables[section], chosen.select(F.col("symbol").alias("stock_name"))
+        table.append(section.rows_of(chosen), label, removed=stocks)
+        table.compact()
 
 
 class EarningsDedup(Stream):

@@ -4,23 +4,29 @@ Rows may come in any order and any batches. There are no watermarks, because cor
 days arrive months late and must still count.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from functools import partial
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from tickerloom import schemas
-from tickerloom.functions.calendar import calendar_parts
+from tickerloom.functions.calendar import calendar_parts, week_of_year
 from tickerloom.functions.numbers import gain_pct
 from tickerloom.operators import price_csv
-from tickerloom.operators.dedup import last_per_key
-from tickerloom.operators.prices import dated
+from tickerloom.operators.frames import conform_columns
+from tickerloom.operators.indicators import RECENT_WEEKS, SMA_WEEKS
+from tickerloom.operators.prices import dated, day_order
 from tickerloom.operators.screens import watch_list
 from tickerloom.schemas import BAR_KEY, DATE, DAY_KEY, DOUBLE, INT, LONG, OHLC, TEXT, schema
 from tickerloom.session import in_parallel
+from tickerloom.sources.scratch import materialize
 from tickerloom.sources.table import KeyedTable, Table
 from tickerloom.streaming.runner import Stream
+from tickerloom.streaming.state import reduce_by_key
 
-_QUOTED_DAY = schema(trade_date=DATE, close_price=DOUBLE, volume=LONG, seq=LONG)
+_QUOTE = schema(close_price=DOUBLE, volume=LONG)
 _QUOTES = schema(
     stock=TEXT,
     trade_date=DATE,
@@ -28,7 +34,6 @@ _QUOTES = schema(
     volume=LONG,
     previous_close=DOUBLE,
     change_pct=DOUBLE,
-    last_days=ArrayType(_QUOTED_DAY),
 )
 _WATCH_LIST = schema(
     stock=TEXT,
@@ -44,24 +49,32 @@ _WATCH_LIST = schema(
 class PriceIngest(Stream):
     """Turns a stream of download responses into a price table and a quarantine.
 
-    It keeps no state: each batch is appended, and the table lets the highest ``response_id`` win.
+    A batch is compared with the stored months that it touches; the highest ``response_id`` wins.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str, registry: DataFrame):
         path = f"{output_dir}/live_prices"
-        super().__init__(KeyedTable(spark, path, schemas.SOURCED_PRICES, DAY_KEY, "response_id"))
+        super().__init__(KeyedTable(spark, path, schemas.SOURCED_PRICES, DAY_KEY, "trade_date"))
         self._registry = registry
         self.rejects = Table(spark, f"{output_dir}/live_price_rejects")
 
+    def transform(self, rows: DataFrame) -> DataFrame:
+        return price_csv.price_lines(rows)
+
     def save(self, batch: DataFrame, label: str) -> None:
-        """Store one batch. A batch that was stored before changes nothing."""
-        lines = price_csv.price_lines(batch)
+        """Store one batch of lines. A batch that was stored before changes nothing."""
         in_parallel(
             self.spark,
-            lambda: self.table.append(price_csv.registered_prices(lines, self._registry), label),
-            lambda: self.rejects.append(price_csv.rejects(lines, self._registry), label),
+            lambda: self.table.append(self._newer_than_stored(batch), label),
+            lambda: self.rejects.append(price_csv.rejects(batch, self._registry), label),
         )
 
+    def _newer_than_stored(self, lines: DataFrame) -> DataFrame:
+        prices = materialize(price_csv.registered_prices(lines, self._registry), "load")
+        stored = self.table.read_matching(prices).select(*DAY_KEY, "response_id")
+        compared = prices.join(stored.toDF(*DAY_KEY, "stored_id"), DAY_KEY, "left")
+        return compared.where(F.isnull("stored_id") | (F.col("response_id") > F.col("stored_id")))
+
 
 def running_weekly_bars(prices: DataFrame) -> DataFrame:
     """Weekly bars straight from appended price rows, as a single streaming aggregate.
@@ -95,59 +108,71 @@ class LiveBars(Stream):
         return running_weekly_bars(rows)
 
 
+def _last_of_periods(n_periods: int, days: pd.DataFrame) -> pd.DataFrame:
+    stock, period = pd.factorize(days["stock"])[0], days["period"].to_numpy()
+    order = np.lexsort((days["seq"], days["day"], period, stock))
+    ends = order[np.append((np.diff(stock[order]) != 0) | (np.diff(period[order]) != 0), True)]
+    later_periods = np.searchsorted(stock[ends], stock[ends], "right") - np.arange(len(ends)) - 1
+    return days.take(ends[later_periods < n_periods])
+
+
+def _last_days(prices: DataFrame, period: Column, n_periods: int) -> DataFrame:
+    """For each stock that a batch touches, the last day of each of its latest periods.
+
+    Rows are never taken back, so an older period can never count again and needs no state.
+    """
+    # As JSON, a quote passes through pandas with its nulls and large whole numbers intact.
+    days = dated(prices).select(
+        "stock",
+        period.alias("period"),
+        F.unix_date("trade_date").alias("day"),
+        "seq",
+        F.to_json(F.struct(*_QUOTE.names)).alias("quote"),
+    )
+    kept = reduce_by_key(days, partial(_last_of_periods, n_periods))
+    return kept.withColumn("quote", F.from_json("quote", _QUOTE)).select(
+        "stock", F.date_from_unix_date("day").alias("trade_date"), "quote.*"
+    )
+
+
 class WatchList(Stream):
-    """Keeps the list of stocks whose latest weekly bar passes the weekly screen."""
+    """Keeps the list of stocks whose latest weekly bar passes the weekly screen.
+
+    A stock's state is the 42 weekly closes that the screen depends on.
+    """
 
     def __init__(self, spark: SparkSession, output_dir: str):
-        self._bars = KeyedTable(spark, f"{output_dir}/watch_list_bars", schemas.BARS, BAR_KEY)
         super().__init__(KeyedTable(spark, f"{output_dir}/watch_list", _WATCH_LIST, ["stock"]))
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        return running_weekly_bars(rows)
+        day = F.col("trade_date")
+        week = F.year(day) * 100 + week_of_year(day)
+        closes = _last_days(rows, week, SMA_WEEKS + RECENT_WEEKS - 1)
+        bars = closes.select("stock", *calendar_parts(day), closes.close_price.alias("week_close"))
+        return conform_columns(bars, schemas.BARS)
 
     def save(self, batch: DataFrame, label: str) -> None:
-        """Store the bars that a batch changed, and screen their stocks again."""
-        touched = self._bars.upsert(batch, label=label).select("stock").distinct()
-        passing = watch_list(self._bars.read().join(touched, "stock", "left_semi"))
-        self.table.upsert(passing, removed=touched, label=label)
-        self._bars.compact_if_due()
-
-
-def latest_quotes(prices: DataFrame) -> DataFrame:
-    """Each stock's latest close and change, with the two ``last_days`` that they come from."""
-
-    def day(age: int, column: str) -> Column:
-        return F.get("last_days", age)[column]
-
-    newest_first = Window.partitionBy("stock").orderBy(F.desc("trade_date"))
-    days = F.sort_array(F.collect_list(F.struct(*_QUOTED_DAY.names)), asc=False)
-    return (
-        last_per_key(dated(prices).select("stock", *_QUOTED_DAY.names), DAY_KEY, "seq")
-        .withColumn("age", F.row_number().over(newest_first))
-        .where(F.col("age") <= 2)
-        .groupBy("stock")
-        .agg(days.alias("last_days"))
-        .select(
-            "stock",
-            *[day(0, column).alias(column) for column in ("trade_date", "close_price", "volume")],
-            day(1, "close_price").alias("previous_close"),
-            gain_pct(day(0, "close_price"), day(1, "close_price")).alias("change_pct"),
-            "last_days",
-        )
-    )
+        """Screen the stocks that a batch touched again."""
+        self.table.append(watch_list(batch), label, removed=batch.select("stock").distinct())
 
 
 class LiveQuotes(Stream):
-    """Keeps each stock's latest quote. Its last two days, in the table, are all the state."""
+    """Keeps each stock's latest close and change. A stock's state is its last two days."""
 
     def __init__(self, spark: SparkSession, output_dir: str):
         super().__init__(KeyedTable(spark, f"{output_dir}/live_quotes", _QUOTES, ["stock"]))
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        return rows.select("stock", *_QUOTED_DAY.names)
+        return _last_days(rows, F.unix_date("trade_date"), 2)
 
     def save(self, batch: DataFrame, label: str) -> None:
-        """Quote the batch's stocks again, from their new rows and their stored last days."""
-        touched = self.table.read().join(batch.select("stock").distinct(), "stock", "left_semi")
-        stored_days = touched.select("stock", F.inline("last_days"))
-        self.table.append(latest_quotes(stored_days.unionByName(batch)), label)
+        """Quote the stocks that a batch touched again."""
+        previous = F.lag("close_price").over(day_order())
+        quotes = batch.withColumns(
+            {
+                "previous_close": previous,
+                "change_pct": gain_pct(F.col("close_price"), previous),
+                "is_latest": F.lead("trade_date").over(day_order()).isNull(),
+            }
+        )
+        self.table.append(quotes.where("is_latest"), label)

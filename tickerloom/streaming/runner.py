@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tickerloom.schemas import INPUTS
+from tickerloom.sources.scratch import materialize
 from tickerloom.sources.table import KeyedTable
 
 # State without a watermark grows with the market, so it belongs on disk and not in the heap.
@@ -17,6 +18,7 @@ DISK_STATE = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _lending = Lock()
 
 
@@ -31,17 +33,20 @@ def read_landing(
 
 
 @contextmanager
-def _unless_set(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
-    """Lend the session those settings that it has no value of its own for."""
+def _lent(spark: SparkSession, defaults: dict[str, str], chosen: dict[str, str]) -> Iterator[None]:
+    """Lend the session the chosen settings, and the defaults that it has no value for."""
     with _lending:
-        lent = [key for key in defaults if spark.conf.get(key, None) is None]
-        for key in lent:
-            spark.conf.set(key, defaults[key])
+        own = {key: spark.conf.get(key, None) for key in defaults}
+        for key, default in defaults.items():
+            spark.conf.set(key, chosen.get(key) or own[key] or default)
         try:
             yield
         finally:
-            for key in lent:
-                spark.conf.unset(key)
+            for key, value in own.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)
 
 
 class Stream:
@@ -60,14 +65,21 @@ class Stream:
 
     def save(self, batch: DataFrame, label: str) -> None:
         """Store one batch. After a stop, the last batch may come again under the same label."""
-        self.table.upsert(batch, label=label)
+        self.table.append(batch, label)
 
-    def start(self, rows: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start or resume. Poll ``every`` interval, such as "1 minute", or end when caught up."""
+    def start(
+        self, rows: DataFrame, every: str | None = None, state_partitions: int | None = None
+    ) -> StreamingQuery:
+        """Start or resume. Poll ``every`` interval, such as "1 minute", or end when caught up.
+
+        The state keeps the ``state_partitions`` of its first start for good, so size them for the
+        market to come. The default is the session's shuffle partitions if set, else its cores.
+        """
 
         def on_batch(batch: DataFrame, batch_id: int) -> None:
-            self.save(batch, f"batch-{batch_id}")
-            self.table.compact_if_due()
+            # Computing the batch exactly once also commits its state when it was already saved.
+            self.save(materialize(batch, "batch"), f"batch-{batch_id}")
+            self.table.compact()
 
         writer = (
             self.transform(rows)
@@ -76,8 +88,8 @@ class Stream:
             .option("checkpointLocation", f"{self.table.folder.path}/_checkpoint")
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         )
-        # A query copies the session's settings as it starts, and its state keeps that many
-        # partitions for good, so the cluster's size is a better default than Spark's fixed one.
+        # A query copies the session's settings as it starts.
         cores = str(self.spark.sparkContext.defaultParallelism)
-        with _unless_set(self.spark, {**DISK_STATE, "spark.sql.shuffle.partitions": cores}):
+        chosen = {_PARTITIONS: str(state_partitions)} if state_partitions else {}
+        with _lent(self.spark, {**DISK_STATE, _PARTITIONS: cores}, chosen):
             return writer.start()
