@@ -11,7 +11,7 @@ from tests.odd_market import day, write_tables
 from tickerloom.operators import correlation
 from tickerloom.operators.prices import daily_returns, without_benchmark
 from tickerloom.operators.similarity import similar_pairs
-from tickerloom.plans import daily, daily_sql, peers_sql
+from tickerloom.plans import daily, daily_sql, peers, peers_sql
 from tickerloom.sources.warehouse import read_current, read_days
 
 
@@ -47,6 +47,26 @@ def test_a_group_cut_into_many_tiles_gives_exact_results(spark, crowded_dir, sea
     )
 
 
+@pytest.mark.parametrize("n_wild_days", [2, 400])
+def test_wild_ticks_outside_the_common_dates_change_no_pair(spark, tmp_path, n_wild_days):
+    moves = np.random.default_rng(5).normal(0, 0.0001, (2, 150))
+    closes = (50_000 * np.exp(np.cumsum([moves[0], moves[0] + moves[1] / 2], axis=1))).round(2)
+    # Where most days are wild, not even the median lies among the common returns.
+    wild = ([0.01, 20, 50_000] * n_wild_days)[:n_wild_days]
+    series = {"A": [*wild, *closes[0]], "B": closes[1], "FLAT": [*wild, *[7] * 150]}
+    prices = [
+        day(stock, date(2024, 1, 1) - timedelta(age), close)
+        for stock, history in series.items()
+        for age, close in enumerate(history[::-1])
+    ]
+    summary = [{"stock_name": stock, "group_rank_out_of_197": 1} for stock in series]
+    folder = write_tables(tmp_path, daily_prices=prices, stock_summary=summary)
+    expected = pytest.approx(np.corrcoef(closes[:, 1:] / closes[:, :-1] - 1)[0, 1], abs=1e-12)
+    found = rows_of(peers.correlated_peers(spark, folder))
+    assert found == [("A", "B", 1, 149, expected), ("B", "A", 1, 149, expected)]
+    assert rows_of(peers.comovement_groups(spark, folder)) == [("A", "A", 2, 1), ("B", "A", 2, 1)]
+
+
 @pytest.mark.parametrize("tables", ["data_dir", "odd_dir", "crowded_dir"])
 @pytest.mark.parametrize(
     "sizes", [{}, {"bucket_size": 2, "block_size": 5}], ids=["default", "split"]

@@ -8,13 +8,13 @@ name, takes part in that.
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerloom.market import BENCHMARK
 from tickerloom.operators import tiles
 from tickerloom.operators.components import least_connected, with_component
-from tickerloom.operators.financials import GROUP_RANK
+from tickerloom.operators.financials import GROUP_RANK, group_members
 from tickerloom.operators.prices import daily_returns, day_order, without_benchmark
 from tickerloom.operators.skew import salted_join, with_group_totals
 from tickerloom.sources.scratch import materialize
@@ -23,6 +23,8 @@ MIN_COMMON_DATES = 120
 
 # Correlations that agree to this many places are equal but for the order of addition.
 _TIE_PLACES = 12
+# A pair whose spread is a smaller share of its squares has lost digits, and is computed again.
+_SAFE_SPREAD = 0.01
 
 
 def alpha_beta(days: DataFrame, benchmark: str = BENCHMARK, min_returns: int = 60) -> DataFrame:
@@ -56,17 +58,14 @@ def alpha_beta(days: DataFrame, benchmark: str = BENCHMARK, min_returns: int = 6
     )
 
 
-def _group_tiles(
+def _group_blocks(
     days: DataFrame, summary: DataFrame, min_common: int, block_size: int
-) -> tuple[DataFrame, GroupedData]:
-    """Each grouped stock with its ``leader``, and the leaders' returns grouped into tiles."""
-    groups = summary.where(F.col(GROUP_RANK) != 0).select(
-        F.col("stock_name").alias("stock"), GROUP_RANK
-    )
+) -> tuple[DataFrame, DataFrame]:
+    """Each grouped stock with its ``leader``, and the leaders' returns dealt into blocks."""
     digests = [F.xxhash64(F.lit(seed), "dates", "returns") for seed in (1, 2)]
     series = materialize(
         tiles.return_series(daily_returns(days), min_common)
-        .join(groups, "stock")
+        .join(group_members(summary), "stock")
         .withColumn("twin_key", F.concat_ws(":", GROUP_RANK, *digests)),
         "return-series",
     )
@@ -80,8 +79,22 @@ def _group_tiles(
     members = materialize(twins.drop("twin_key"), "twins")
     leaders = members.where(F.col("stock") == F.col("leader")).drop("leader")
     blocked = tiles.with_blocks(leaders, [GROUP_RANK], block_size)
-    tiled = tiles.into_tiles(series.select("stock", "dates", "returns").join(blocked, "stock"))
-    return members.select("stock", "leader"), tiled.groupBy(GROUP_RANK, *tiles.TILE)
+    returns = series.select("stock", "dates", "returns")
+    return members.select("stock", "leader"), returns.join(blocked, "stock")
+
+
+def _careful_correlations(own: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """One series against several, each pair centred on its common dates; NaN if one is constant."""
+    common = ~np.isnan(own) & ~np.isnan(others)
+    sides = []
+    for returns in (own, others):
+        values = np.where(common, returns, np.nan)
+        # Taking away a value of its own leaves exact zeros just where a series is constant.
+        values -= np.nanmin(values, axis=1, keepdims=True)
+        sides.append(np.nan_to_num(values - np.nanmean(values, axis=1, keepdims=True)))
+    x, y = sides
+    scale = np.sqrt((x**2).sum(axis=1) * (y**2).sum(axis=1))
+    return (x * y).sum(axis=1) / np.where(scale > 0, scale, np.nan)
 
 
 def _tile_correlations(tile: pa.Table, min_common: int) -> tuple[np.ndarray, ...]:
@@ -89,18 +102,22 @@ def _tile_correlations(tile: pa.Table, min_common: int) -> tuple[np.ndarray, ...
     rows, columns, compared = tiles.sides(tile)
     returns, _ = tiles.return_matrix(tile, np.nan)
     present = (~np.isnan(returns)).astype(float)
-    centred = np.nan_to_num(returns - np.nanmean(returns, axis=1, keepdims=True))
+    centred = np.nan_to_num(returns - np.nanmedian(returns, axis=1, keepdims=True))
     x, y, has_x, has_y = centred[rows], centred[columns].T, present[rows], present[columns].T
     n, sum_x, sum_y = has_x @ has_y, x @ has_y, has_x @ y
     squares_x, squares_y = n * (x**2 @ has_y), n * (has_x @ y**2)
     spread_x, spread_y = squares_x - sum_x**2, squares_y - sum_y**2
-    noise = 10.0**-_TIE_PLACES
-    varies = (spread_x > noise * squares_x) & (spread_y > noise * squares_y)
     # A leader's correlation with itself stands for that among its twins.
     two_stocks = (rows[:, None] != columns) | (tile["n_twins"].to_numpy()[columns] > 1)
-    peers = compared & two_stocks & varies & (n >= min_common)
-    scale = np.sqrt(np.where(peers, spread_x * spread_y, np.nan))
-    return rows, columns, n, np.clip((n * (x @ y) - sum_x * sum_y) / scale, -1, 1)
+    wanted = compared & two_stocks & (n >= min_common) & (squares_x > 0) & (squares_y > 0)
+    safe = (spread_x > _SAFE_SPREAD * squares_x) & (spread_y > _SAFE_SPREAD * squares_y)
+    scale = np.sqrt(np.where(wanted & safe, spread_x * spread_y, np.nan))
+    correlation = (n * (x @ y) - sum_x * sum_y) / scale
+    doubtful = wanted & ~safe
+    for row in np.flatnonzero(doubtful.any(axis=1)):
+        again = doubtful[row]
+        correlation[row, again] = _careful_correlations(returns[rows[row]], returns[columns[again]])
+    return rows, columns, n, np.clip(correlation, -1, 1)
 
 
 def _best_in_rows(correlation: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
@@ -161,10 +178,12 @@ def correlated_peers(
     block_size: int = tiles.BLOCK_SIZE,
 ) -> DataFrame:
     """Each stock's most correlated peers; ties go to the first by name."""
-    members, tiled = _group_tiles(days, summary, min_common, block_size)
+    members, blocked = _group_blocks(days, summary, min_common, block_size)
     # One more than wanted is kept throughout, since a stock turns up among its own twins.
     kept = n_peers + 1
-    candidates = tiled.applyInArrow(
+    candidates = tiles.map_stored_tiles(
+        blocked,
+        GROUP_RANK,
         lambda tile: _best_of_tile(tile, min_common, kept),
         "leader string, peer_leader string, n_common int, correlation double",
     )
@@ -192,8 +211,10 @@ def comovement_groups(
     A tile reports one row per linked stock and not one per link, so a tightly knit cluster costs no
     more than a loose one.
     """
-    members, tiled = _group_tiles(days, summary, min_common, block_size)
-    found = tiled.applyInArrow(
+    members, blocked = _group_blocks(days, summary, min_common, block_size)
+    found = tiles.map_stored_tiles(
+        blocked,
+        GROUP_RANK,
         lambda tile: _links_of_tile(tile, min_common, min_correlation),
         "leader string, root string, n_links bigint",
     )

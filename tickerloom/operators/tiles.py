@@ -5,14 +5,17 @@ products and returns only what it was looking for, so pairs never exist as rows
 shared among many tasks.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.operators.skew import with_group_totals
+from tickerloom.sources.folder import Folder, open_in_task
+from tickerloom.sources.scratch import new_folder
 
 TILE = ["first_block", "second_block"]
 
@@ -34,6 +37,44 @@ def into_tiles(blocked: DataFrame) -> DataFrame:
     return blocked.withColumn("other", others).withColumns(tile).drop("other", "n_blocks")
 
 
+def map_stored_tiles(
+    blocked: DataFrame, group: str, compare: Callable[[pa.Table], pa.Table], schema: str
+) -> DataFrame:
+    """Apply ``compare`` to every tile of the groups that a whole-number column names.
+
+    Each block is written once to the shared folder. Only block numbers are shuffled, and a task
+    reads the two blocks of its tile from there.
+    """
+    spark = blocked.sparkSession
+    path = new_folder(spark, "blocks")
+    blocked.repartition(group, "block").write.partitionBy(group, "block").parquet(path)
+    uri = Folder(spark, path).uri()
+
+    def read_block(group_no: int, block: int, tile: dict) -> pa.Table:
+        files, root = open_in_task(uri)
+        folder = f"{root}/{group}={group_no}/block={block}"
+        rows = pq.read_table(folder, filesystem=files, partitioning=None, use_threads=False)
+        for name, number in {"block": block, **tile}.items():
+            rows = rows.append_column(name, pa.repeat(number, len(rows)))
+        return rows
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for tile in batch.to_pylist():
+                group_no = tile.pop(group)
+                blocks = [read_block(group_no, block, tile) for block in set(tile.values())]
+                yield from compare(pa.concat_tables(blocks)).to_batches()
+
+    stored = spark.read.schema(blocked.schema).parquet(path)
+    numbers = stored.select(group, "block", "n_blocks").distinct()
+    # A block may have been dealt no stock. A tile needs each of its blocks to name it.
+    n_blocks_needed = 1 + (F.col("first_block") != F.col("second_block")).cast("int")
+    named = into_tiles(numbers).groupBy(group, *TILE).count()
+    n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tiles = named.where(F.col("count") == n_blocks_needed).select(group, *TILE)
+    return tiles.repartition(n_tasks, group, *TILE).mapInArrow(run, schema)
+
+
 def sides(tile: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The row numbers of a tile's two blocks, and which of their pairs the tile compares.
 
