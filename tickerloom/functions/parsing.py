@@ -12,8 +12,10 @@ from tickerloom.functions.numbers import round_price
 
 _UNSIGNED = r"[0-9]+(?:\.[0-9]+)?"
 
-# Leaves enough of Spark's 38 digits free for sums and percentages to stay exact.
+# Leaves enough of Spark's 38 digits free for sums and percentages to stay exact. A number that
+# does not fit is never rounded to it: it reads as null, and callers turn to its double instead.
 EXACT = "decimal(30, 12)"
+_TOO_FINE_FOR_EXACT = r"\.[0-9]{12}0*[1-9]"
 
 
 def _if_matches(text: Column, pattern: str) -> Column:
@@ -21,7 +23,8 @@ def _if_matches(text: Column, pattern: str) -> Column:
 
 
 def _captured(text: Column, pattern: str, kind: str, group: int = 1) -> Column:
-    return F.regexp_extract(text, rf"^{pattern}\z", group).try_cast(kind)
+    number = F.regexp_extract(text, rf"^{pattern}\z", group).try_cast(kind)
+    return F.when(~text.rlike(_TOO_FINE_FOR_EXACT), number) if kind == EXACT else number
 
 
 def strip_units(text: Column, token: str) -> Column:
@@ -67,9 +70,9 @@ def percentage(text: Column) -> Column:
     return display_number(F.regexp_replace(text, r"%\z", ""))
 
 
-def holding_pct(text: Column) -> Column:
-    """An owner's share as an exact decimal. Shares have neither signs nor commas."""
-    return _captured(text, f"({_UNSIGNED})%?", EXACT)
+def holding_pct(text: Column, kind: str = EXACT) -> Column:
+    """An owner's share, by default as an exact decimal. Shares have neither signs nor commas."""
+    return _captured(text, f"({_UNSIGNED})%?", kind)
 
 
 def range_ends(text: Column) -> tuple[Column, Column]:

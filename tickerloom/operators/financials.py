@@ -2,8 +2,12 @@
 
 The inputs have one row per stock, or per stock and quarter. There are only 400 well-formed quarter
 labels, which bounds every window here.
+
+Sums and differences are those of the decimals as written. Only where a figure has more than 18
+digits before its point or 12 after it are they taken in double precision instead.
 """
 
+from collections.abc import Callable
 from functools import reduce
 from operator import add
 
@@ -84,37 +88,56 @@ def earnings_series(earnings: DataFrame) -> DataFrame:
         parsed[exact] = parsing.display_number(F.col(figure), kind=parsing.EXACT)
         parsed[figure] = parsing.display_number(F.col(figure))
         earlier[before] = F.max(exact).over(_quarters_ago(4, 4))
-        growth[growth_name] = growth_pct(F.col(exact).cast("double"), F.col(before).cast("double"))
-    year = _quarters_ago(3, 0)
-    ttm_eps = F.when(F.count("exact_eps").over(year) == 4, F.sum("exact_eps").over(year))
+        growth[growth_name] = growth_pct(F.col(figure), F.max(figure).over(_quarters_ago(4, 4)))
+
+    def whole_year(figure: str) -> Column:
+        year = _quarters_ago(3, 0)
+        return F.when(F.count(figure).over(year) == 4, F.sum(figure).over(year)).cast("double")
+
     return (
         _numbered_quarters(earnings.select("stock_name", "quarter_label", *growth_names))
         .withColumns(parsed)
-        .withColumns({**earlier, "ttm_eps": ttm_eps.cast("double")})
-        .withColumns(growth)
+        .withColumns({**earlier, **growth})
+        .withColumn("ttm_eps", F.coalesce(whole_year("exact_eps"), whole_year("eps")))
     )
 
 
 def ownership_shifts(ownership: DataFrame, tolerance_pct: float = 0.5) -> DataFrame:
     """The institutions' and promoters' shares, their change on the quarter, and a sum check."""
-    shares = {name: parsing.holding_pct(F.col(name)) for name in OWNER_COLUMNS}
-    total = reduce(add, [F.coalesce(name, F.lit(0)) for name in OWNER_COLUMNS]).cast("double")
+    forms = {"exact": parsing.EXACT, "rough": "double"}
+    shares = {
+        f"{form}_{name}": parsing.holding_pct(F.col(name), kind)
+        for form, kind in forms.items()
+        for name in OWNER_COLUMNS
+    }
+
+    def institutions(form: str) -> Column:
+        return reduce(add, [F.col(f"{form}_{name}") for name in INSTITUTIONS])
 
-    def change(share: str) -> Column:
-        return (F.col(share) - F.max(share).over(_quarters_ago(1, 1))).cast("double")
+    def promoters(form: str) -> Column:
+        return F.col(f"{form}_promoters")
+
+    def total(form: str) -> Column:
+        known = [F.nvl2(f"rough_{name}", f"{form}_{name}", F.lit(0)) for name in OWNER_COLUMNS]
+        return reduce(add, known)
+
+    def best(figure: Callable[[str], Column]) -> Column:
+        return F.coalesce(*[figure(form).cast("double") for form in forms])
+
+    def change(share: Callable[[str], Column]) -> Column:
+        return best(lambda form: share(form) - F.max(share(form)).over(_quarters_ago(1, 1)))
 
     return (
         _numbered_quarters(ownership)
         .withColumns(shares)
-        .withColumn("institutions", reduce(add, map(F.col, INSTITUTIONS)))
         .select(
             "stock_name",
             "quarter_end",
-            F.col("institutions").cast("double").alias("institutional_pct"),
-            F.col("promoters").cast("double").alias("promoter_pct"),
-            change("institutions").alias("institutional_change"),
-            change("promoters").alias("promoter_change"),
-            total.between(100 - tolerance_pct, 100 + tolerance_pct).alias("adds_up"),
+            best(institutions).alias("institutional_pct"),
+            best(promoters).alias("promoter_pct"),
+            change(institutions).alias("institutional_change"),
+            change(promoters).alias("promoter_change"),
+            best(total).between(100 - tolerance_pct, 100 + tolerance_pct).alias("adds_up"),
         )
     )
 
@@ -132,6 +155,12 @@ def trailing_pe(days: DataFrame, earnings: DataFrame, publication_days: int = 45
     return known.withColumn("trailing_pe", F.when((close > 0) & (eps > 0), close / eps))
 
 
+def group_members(summary: DataFrame) -> DataFrame:
+    """Each ``stock`` that has an industry group, with the rank that its members share."""
+    grouped = summary.where(F.col(GROUP_RANK) != 0)
+    return grouped.select(F.col("stock_name").alias("stock"), GROUP_RANK)
+
+
 def group_leaders(summary: DataFrame, leaders: int = 3) -> DataFrame:
     """The best-rated stocks of each industry group, with the group's size and mean score.
 

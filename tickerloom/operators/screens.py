@@ -149,13 +149,14 @@ def growth_screen(
     Growth and buying are those of each stock's latest quarter. Thresholds apply to exact decimals.
     """
 
-    def grew(figure: str) -> Column:
+    def grew(figure: str, growth: str) -> Column:
         value, earlier = F.col(f"exact_{figure}"), F.col(f"earlier_{figure}")
-        return (earlier != 0) & ((value - earlier) * 100 >= F.abs(earlier) * min_growth_pct)
+        exactly = (earlier != 0) & ((value - earlier) * 100 >= F.abs(earlier) * min_growth_pct)
+        return F.coalesce(exactly, F.col(growth) >= min_growth_pct)
 
     growing = (
         last_per_key(financials.earnings_series(earnings), STOCK_KEY, "quarter_no")
-        .where(grew("eps") & grew("sales_in_cr"))
+        .where(grew("eps", "eps_growth_pct") & grew("sales_in_cr", "sales_growth_pct"))
         .select("stock_name", "eps_growth_pct", "sales_growth_pct")
     )
     bought = (
