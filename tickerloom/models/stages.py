@@ -2,7 +2,8 @@
 
 A bar is placed by its long trend, the slope of the 30-week average, and by its short trend, the
 last month's closes against the last quarter's. k-means finds four regimes in that plane, and each
-is named after the corner it lies nearest to.
+is named after the corner it lies nearest to. A bar without both trends, such as one of a stock's
+first four, takes no part in that. It has ``has_trend`` false and the cycle's first stage.
 """
 
 from itertools import permutations
@@ -13,6 +14,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickerloom.functions.numbers import log_ratio
 from tickerloom.models.trend import scaled_gap, with_usual_move
 from tickerloom.operators.bars import bar_order
 from tickerloom.schemas import BAR_KEY
@@ -21,6 +23,7 @@ FEATURES = ["long_trend", "short_trend"]
 
 # The direction of the long and of the short trend in each stage, in the order of the cycle.
 STAGES = {"basing": (-1, 1), "advancing": (1, 1), "topping": (1, -1), "declining": (-1, -1)}
+DEFAULT_STAGE = "basing"
 
 
 def stage_features(indicators: DataFrame) -> DataFrame:
@@ -31,6 +34,8 @@ def stage_features(indicators: DataFrame) -> DataFrame:
         return F.avg("week_close").over(bar_order().rowsBetween(1 - bars, 0))
 
     earlier = F.first(average, ignorenulls=True).over(bar_order().rowsBetween(-8, 0))
+    older_closes = F.count("week_close").over(bar_order().rowsBetween(-12, -4))
+    slopes = log_ratio(average, F.col("earlier")) + log_ratio(F.col("month"), F.col("quarter"))
     return (
         with_usual_move(indicators)
         .withColumns({"earlier": earlier, "month": mean_close(4), "quarter": mean_close(13)})
@@ -40,6 +45,7 @@ def stage_features(indicators: DataFrame) -> DataFrame:
             "sma_30",
             scaled_gap(average, F.col("earlier"), 2).alias("long_trend"),
             scaled_gap(F.col("month"), F.col("quarter"), 2).alias("short_trend"),
+            ((older_closes > 0) & slopes.isNotNull()).alias("has_trend"),
         )
     )
 
@@ -54,12 +60,14 @@ def name_regimes(centres: list[np.ndarray]) -> tuple[str, ...]:
 
 
 def with_stage(features: DataFrame, seed: int = 7) -> DataFrame:
-    """Learn the regimes from all bars and label each bar. ``features`` is read several times."""
-    if features.isEmpty():
-        return features.withColumn("stage", F.lit(None).cast("string"))
+    """Learn the regimes from the bars with trends, and label all. ``features`` is read often."""
     points = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(features)
-    model = KMeans(k=len(STAGES), seed=seed, maxIter=40, tol=5e-3).fit(points)
-    stage = F.get(F.lit(list(name_regimes(model.clusterCenters()))), "prediction")
+    known = points.where("has_trend")
+    if known.isEmpty():
+        return features.withColumn("stage", F.lit(DEFAULT_STAGE))
+    model = KMeans(k=len(STAGES), seed=seed, maxIter=40, tol=5e-3).fit(known)
+    regime = F.get(F.lit(list(name_regimes(model.clusterCenters()))), "prediction")
+    stage = F.when(F.col("has_trend"), regime).otherwise(DEFAULT_STAGE)
     return model.transform(points).select(*features.columns, stage.alias("stage"))
 
 
@@ -68,6 +76,7 @@ def stage_profiles(staged: DataFrame) -> DataFrame:
     stays = (F.lead("stage").over(bar_order()) == F.col("stage")).cast("int")
     return (
         staged.withColumn("stays", stays)
+        .where("has_trend")
         .groupBy("stage")
         .agg(
             F.count("*").alias("n_bars"),
