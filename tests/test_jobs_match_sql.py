@@ -8,9 +8,10 @@ import pytest
 
 from tests.compare import assert_same, run_sql
 from tickerloom.cli import JOBS
-from tickerloom.plans import outside
+from tickerloom.plans import collection, outside
 
-OFFLINE_JOBS = [name for name, job in JOBS.items() if job.__module__ != outside.__name__]
+NEED_A_PROVIDER = (outside.__name__, collection.__name__)
+OFFLINE_JOBS = [name for name, job in JOBS.items() if job.__module__ not in NEED_A_PROVIDER]
 
 
 def sql_of(name: str) -> str | None:

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import rows_of
-from tickerloom.operators import numbering
+from tickerloom.operators import components, numbering
 from tickerloom.operators.components import with_component
 from tickerloom.operators.dedup import (
     DuplicateKeyError,
@@ -52,6 +52,12 @@ def test_tied_values_share_their_rank(spark, values):
     assert rows_of(ranked, "id", "rank", "size") == expected
 
 
+def test_running_totals_include_ties_and_cross_ranges(spark):
+    rows = spark.range(5000).select(F.floor(F.col("id") / 2).alias("step"), F.lit(3).alias("n"))
+    totals = numbering.with_running_total(rows, "step", "n", "total")
+    assert rows_of(totals, "total") == [(6 * (at // 2 + 1),) for at in range(5000)]
+
+
 def test_medians_are_exact(spark, values):
     rows = spark.createDataFrame([*values, (604, 3, None)], "id int, grp int, value double")
     assert rows_of(numbering.exact_median(rows, ["grp"], "value", "id", "median")) == [
@@ -95,7 +101,9 @@ def test_batches_stack_by_column_name(spark):
     assert stacked == [("a", "1", None), ("a", "1", None), ("b", None, "")]
 
 
-def test_components_of_a_long_chain_a_star_and_single_nodes(spark):
+@pytest.mark.parametrize("edges_per_task", [0, 40, 1000])
+def test_components_of_a_long_chain_a_star_and_single_nodes(spark, monkeypatch, edges_per_task):
+    monkeypatch.setattr(components, "EDGES_PER_TASK", edges_per_task)
     chance = random.Random(2)
     names = [f"n{at}" for at in chance.sample(range(500), 500)]
     chain, star, singles = names[:300], names[300:490], names[490:]

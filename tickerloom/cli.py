@@ -7,7 +7,7 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime, timezone
 from typing import get_args
 
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 
 from tickerloom.operators.page_scan import Selectors
 from tickerloom.plans import (
+    collection,
     daily,
     financials,
     learning,
@@ -33,9 +34,11 @@ from tickerloom.plans import (
 from tickerloom.session import build_session
 from tickerloom.sources.database import Database
 from tickerloom.sources.fetch import FetchPolicy
+from tickerloom.streaming.backfill import Pace
 
 _MODULES = (
     outside,
+    collection,
     universe,
     price_loads,
     page_loads,
@@ -51,7 +54,9 @@ _MODULES = (
     streams,
 )
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
+Jobs = Mapping[str, Callable[..., DataFrame]]
+
+JOBS: Jobs = {
     name: member
     for module in _MODULES
     for name, member in vars(module).items()
@@ -70,10 +75,13 @@ _FORMS = {
     str: ("TEXT", str),
     int: ("N", int),
     float: ("NUMBER", float),
+    bool: ("true|false", lambda text: bool(json.loads(text))),
+    dict: ("JSON", json.loads),
     date: ("YYYY-MM-DD", date.fromisoformat),
     datetime: ("ISO_TIME", _instant),
     Database: ("JSON_FILE", Database.from_file),
     FetchPolicy: ("JSON", lambda text: FetchPolicy(**json.loads(text))),
+    Pace: ("JSON", lambda text: Pace(**json.loads(text))),
     Selectors: ("JSON", lambda text: Selectors(**json.loads(text))),
 }
 
@@ -101,11 +109,11 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     )
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Jobs = JOBS) -> argparse.ArgumentParser:
     """One subcommand per job."""
-    parser = argparse.ArgumentParser(prog="tickerloom", description="Equity analytics on Spark.")
+    parser = argparse.ArgumentParser(prog="tickerloom", description="Run a job on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         text = inspect.getdoc(job).replace("``", "'")
         command = commands.add_parser(
             name,
@@ -120,10 +128,10 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Jobs = JOBS) -> None:
     """Run one job, and save its result or show its first rows."""
-    arguments = vars(build_parser().parse_args(argv))
-    job, save = JOBS[arguments.pop("job")], arguments.pop("save")
+    arguments = vars(build_parser(jobs).parse_args(argv))
+    job, save = jobs[arguments.pop("job")], arguments.pop("save")
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     result = job(build_session(), **arguments)

@@ -1,6 +1,6 @@
 """Facts about the market and its data providers. Jobs use them as default arguments."""
 
-from datetime import date
+from datetime import date, datetime, timezone
 
 # The benchmark index, as the symbol list, the download URLs and the price tables spell it.
 INDEX_SYMBOL = "^NSEI"
@@ -20,3 +20,6 @@ PLACEHOLDER_TITLE = "Stock Share Price - Example Markets"
 # The period that a full price download asks for.
 HISTORY_START = date(2022, 1, 1)
 HISTORY_END = date(2024, 6, 15)
+
+# Ratings that were fetched before this are due for a refresh.
+RATINGS_CUTOFF = datetime(2024, 3, 3, tzinfo=timezone.utc)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tickerloom.sources.scratch import checkpoint
 
 _TIES_PER_TASK = 100_000
+_STEPS_PER_TASK = 1_000
 
 
 def with_row_number(
@@ -78,6 +79,17 @@ def with_descending_rank(
     )
 
 
+def with_running_total(rows: DataFrame, step: str, value: str, name: str) -> DataFrame:
+    """Add the sum of a value over a row's step and all earlier ones. Steps are numbered densely."""
+    ranged = checkpoint(rows).withColumn("_range", F.floor(F.col(step) / _STEPS_PER_TASK))
+    before = F.sum("_sum").over(Window.orderBy("_range")) - F.col("_sum")
+    ranges = ranged.groupBy("_range").agg(F.sum(value).alias("_sum"))
+    within = F.sum(value).over(Window.partitionBy("_range").orderBy(step))
+    return ranged.join(ranges.select("_range", before.alias("_before")), "_range").select(
+        *rows.columns, (F.col("_before") + within).alias(name)
+    )
+
+
 def exact_median(
     rows: DataFrame, within: Sequence[str], value: str, spread_by: str, name: str, *also: Column
 ) -> DataFrame:

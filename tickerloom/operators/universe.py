@@ -1,7 +1,7 @@
 """The stock list: finding each symbol's download URL, planning requests, and tracking loads."""
 
 from collections.abc import Mapping
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,6 +22,18 @@ def listed_symbols(symbols: DataFrame) -> DataFrame:
     return first_per_key(symbols.select(ENTRY).dropna(subset="symbol"), ["symbol"], "list_position")
 
 
+def listed_companies(symbols: DataFrame) -> DataFrame:
+    """The listed symbols that have a company page, which the index has not."""
+    return listed_symbols(symbols).where(F.col("symbol") != INDEX_SYMBOL)
+
+
+def due_for_refresh(companies: DataFrame, summary: DataFrame, cutoff: datetime) -> DataFrame:
+    """The companies without a summary known to be fetched since the cutoff, and when it was."""
+    fetches = summary.select("stock_name", "fetched_at").toDF("symbol", "last_fetched_at")
+    is_fresh = (F.col("last_fetched_at") >= cutoff).eqNullSafe(True)
+    return companies.join(fetches, "symbol", "left").where(~is_fresh)
+
+
 def with_entry_problems(symbols: DataFrame) -> DataFrame:
     """Make empty text null, and flag entries that lack a symbol, repeat one or lack a code."""
     symbols = symbols.replace("", None)
@@ -104,8 +116,9 @@ def registry_entries(listings: DataFrame, registry: DataFrame) -> DataFrame:
     """The valid listings as registry rows, numbered in list order after the existing entries."""
     last_entry = registry.agg(F.coalesce(F.max("entry_no"), F.lit(-1))).scalar()
     valid = listings.where(F.col("outcome") == "valid")
-    return with_row_number(valid, ["list_position"], "number").select(
-        (F.col("number") + last_entry).alias("entry_no"),
+    first_position = valid.agg(F.min("list_position")).scalar()
+    return valid.select(
+        (F.col("list_position") - first_position + last_entry + 1).alias("entry_no"),
         F.col("symbol").alias("stock_name"),
         "stock_url",
     )

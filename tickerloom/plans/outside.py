@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from tickerloom.market import EXCHANGES, HISTORY_END, HISTORY_START, PAGE_URL, PRICE_URL, TIME_ZONE
 from tickerloom.operators import universe
+from tickerloom.operators.page_scan import Selectors
 from tickerloom.operators.pages import extract_pages, page_requests
 from tickerloom.sources.csv_files import read_symbols
 from tickerloom.sources.database import INSERT_BATCH_SIZE, Database
-from tickerloom.sources.fetch import FetchPolicy, Transport, fetch_payloads, http_transport
+from tickerloom.sources.fetch import FetchPolicy, Transport, fetch_payloads
 from tickerloom.sources.inputs import open_collected, read_input
 from tickerloom.sources.scratch import materialize
 from tickerloom.sources.table import Table
@@ -28,15 +29,14 @@ def _fetch_into(
     requests = materialize(requests.distinct(), "requests")
     # Until the append succeeds, a restart arrives at the same landing table.
     landing_path = f"{table.folder.path}_landing/{len(table.paths()) + 1}"
-    landed = fetch_payloads(requests, transport or http_transport(), landing_path, policy)
+    landed = fetch_payloads(requests, transport, landing_path, policy)
     arrival = table.schema.names[0]
     next_arrival = table.read().agg(F.coalesce(F.max(arrival) + 1, F.lit(0))).scalar()
     recorded = {
         arrival: next_arrival + F.monotonically_increasing_id(),
         "html": F.when(F.col("http_status") == 200, F.col("body")),
-        "fetched_at": F.current_timestamp(),
     }
-    table.append(materialize(landed.join(requests, "url"), "payloads").withColumns(recorded))
+    table.append(materialize(landed, "payloads").withColumns(recorded))
 
 
 def import_symbols(spark: SparkSession, data_dir: str, symbols_csv: str) -> DataFrame:
@@ -91,12 +91,13 @@ def crawl_pages(
     url_template: str = PAGE_URL,
     transport: Transport | None = None,
     policy: FetchPolicy = FetchPolicy(),
+    selectors: Selectors = Selectors(),
 ) -> DataFrame:
     """Fetch the missing company pages by symbol and then by code, and add to ``stock_pages``."""
     listed = universe.listed_symbols(read_input(spark, data_dir, "symbols"))
     pages = open_collected(spark, data_dir, data_dir, "stock_pages")
     for _ in ("by symbol", "by security code"):
-        due = page_requests(listed, extract_pages(pages.read()), url_template)
+        due = page_requests(listed, extract_pages(pages.read(), selectors), url_template)
         _fetch_into(pages, due.drop("symbol"), transport, policy)
     return pages.read()
 

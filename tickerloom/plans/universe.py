@@ -1,19 +1,27 @@
 """Jobs on the stock list and the registry of download URLs."""
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerloom.market import HISTORY_END, HISTORY_START, PAGE_URL, PRICE_URL, TIME_ZONE
+from tickerloom.market import (
+    HISTORY_END,
+    HISTORY_START,
+    PAGE_URL,
+    PRICE_URL,
+    RATINGS_CUTOFF,
+    TIME_ZONE,
+)
 from tickerloom.operators import universe
 from tickerloom.operators.identity import company_groups
+from tickerloom.operators.page_scan import Selectors
 from tickerloom.operators.pages import extract_pages, page_requests
 from tickerloom.session import in_parallel
 from tickerloom.sources.inputs import load_id, open_collected, read_input, read_inputs
 from tickerloom.sources.scratch import new_folder
 from tickerloom.sources.table import Table
-from tickerloom.sources.warehouse import FUNDAMENTALS, read_stored
+from tickerloom.sources.warehouse import FUNDAMENTALS, read_current, read_stored
 
 
 def resolve_listings(
@@ -97,11 +105,24 @@ def plan_price_requests(
 
 
 def plan_page_requests(
-    spark: SparkSession, data_dir: str, url_template: str = PAGE_URL
+    spark: SparkSession,
+    data_dir: str,
+    url_template: str = PAGE_URL,
+    selectors: Selectors = Selectors(),
 ) -> DataFrame:
     """List the company pages that a crawl still has to fetch, by symbol or by security code."""
     symbols, pages = read_inputs(spark, data_dir, "symbols", "stock_pages")
-    return page_requests(universe.listed_symbols(symbols), extract_pages(pages), url_template)
+    listed = universe.listed_symbols(symbols)
+    return page_requests(listed, extract_pages(pages, selectors), url_template)
+
+
+def plan_page_refresh(
+    spark: SparkSession, data_dir: str, cutoff: datetime = RATINGS_CUTOFF
+) -> DataFrame:
+    """List the companies whose ratings are missing or older than ``cutoff``, without fetching."""
+    companies = universe.listed_companies(read_input(spark, data_dir, "symbols"))
+    summary = read_current(spark, data_dir, "stock_summary", timed=True)
+    return universe.due_for_refresh(companies, summary, cutoff)
 
 
 def symbol_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:

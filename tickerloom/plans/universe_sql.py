@@ -87,3 +87,11 @@ SELECT r.symbol, arg_min(other, list_position) AS company_symbol,
        count(DISTINCT other) AS n_symbols, count(DISTINCT nullif(security_code, '')) AS n_codes
 FROM reachable r JOIN symbols s ON s.symbol = other GROUP BY r.symbol
 """
+
+PLAN_PAGE_REFRESH = f"""
+SELECT symbol, list_position, security_code,
+       (SELECT arg_min(fetched_at, seq) FROM stock_summary WHERE stock_name = symbol)
+           AS last_fetched_at
+FROM ({LISTED}) WHERE symbol <> '^NSEI'
+  AND coalesce(last_fetched_at < TIMESTAMPTZ '2024-03-03 00:00:00+00', true)
+"""

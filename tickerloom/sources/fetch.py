@@ -1,25 +1,35 @@
-"""Downloading a table of URLs on the executors, through a transport that the caller supplies."""
+"""Downloading a table of URLs on the executors, through a transport that the caller supplies.
+
+Requests are made in batches. The task that downloads a batch saves it at once, as one file that
+appears whole or not at all. So one Spark job serves any number of batches, and neither a restart
+nor a retried task asks for a saved batch again.
+"""
 
 import time
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from itertools import count, islice
+from datetime import datetime, timezone
+from itertools import count, groupby, islice
 from typing import Any
 from urllib.error import HTTPError
 from urllib.request import Request, urlopen
+from uuid import uuid4
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from tickerloom.schemas import INT, TEXT, schema
-from tickerloom.sources.scratch import materialize
-from tickerloom.sources.table import Table
+from tickerloom.operators.universe import in_batches
+from tickerloom.schemas import INSTANT, INT, LONG, TEXT, schema
+from tickerloom.sources.folder import Folder, open_in_task
 
-PAYLOADS = schema(url=TEXT, attempts=INT, http_status=INT, body=TEXT, fetch_error=TEXT)
-_PAYLOADS_PER_BATCH = 256
+OUTCOME = schema(
+    attempts=INT, http_status=INT, body=TEXT, fetch_error=TEXT, reply_id=LONG, fetched_at=INSTANT
+)
 
 
 class GiveUp(Exception):
@@ -28,37 +38,58 @@ class GiveUp(Exception):
 
 @dataclass(frozen=True)
 class Reply:
-    """The outcome of one attempt: a status and a body, or an error if nothing came back."""
+    """The outcome of one attempt: a status and a body, or an error if nothing came back.
+
+    A recorded reply also has a number and a time. A live one is stamped as it arrives.
+    """
 
     http_status: int | None = None
     body: str | None = None
     fetch_error: str | None = None
+    reply_id: int | None = None
+    fetched_at: datetime | None = None
 
 
 # Takes a request row, which has at least "url", and the attempt's number from 1. Whatever it raises
 # counts as a failed attempt.
 Transport = Callable[[Mapping[str, Any], int], Reply]
+Call = tuple[dict, Transport]
 
 
 @dataclass(frozen=True)
 class FetchPolicy:
     """How hard to press the provider.
 
-    ``concurrency`` limits the requests in flight over the whole cluster. ``max_attempts`` counts
-    per URL; with ``None`` only a final status or ``GiveUp`` ends the retries. The work is landed
-    in ``saves`` equal parts, so that a stop loses at most one of them.
+    ``batches_at_once`` is the number of downloading tasks, and so of the batches that a stop can
+    lose. ``concurrency`` limits the requests in flight over all of them. ``max_attempts`` counts
+    per request; with ``None`` only a final status or ``GiveUp`` ends the retries.
     """
 
     max_attempts: int | None = 5
-    pause_seconds: float = 1.0
+    batch_size: int = 70
+    batches_at_once: int = 1
     concurrency: int = 70
-    saves: int = 2
+    batch_pause_seconds: float = 10.0
+    retry_pause_seconds: float = 30.0
     final_statuses: tuple[int, ...] = (200, 404)
 
     def __post_init__(self) -> None:
-        limits = (self.max_attempts, self.concurrency, self.saves)
+        limits = (self.max_attempts, self.batch_size, self.batches_at_once, self.concurrency)
         if any(limit is not None and limit < 1 for limit in limits):
-            raise ValueError("max_attempts, concurrency and saves must be positive")
+            raise ValueError("attempts, batch size, batches and concurrency must be positive")
+
+
+@dataclass(frozen=True)
+class Provider:
+    """Where replies come from.
+
+    ``attach`` may add rows and columns to a table of ``request`` structs. In the tasks, ``calls``
+    then turns those rows, in sorted order, into each request with its transport.
+    """
+
+    attach: Callable[[DataFrame, FetchPolicy], DataFrame]
+    calls: Callable[[Iterator[dict]], Iterator[Call]]
+    in_threads: bool = True
 
 
 def http_transport(headers: Mapping[str, str] | None = None, timeout: float = 40.0) -> Transport:
@@ -81,8 +112,8 @@ def http_transport(headers: Mapping[str, str] | None = None, timeout: float = 40
 def _download(request: Mapping[str, Any], transport: Transport, policy: FetchPolicy) -> dict:
     attempts, reply = 0, Reply(fetch_error="not requested")
     for attempt in islice(count(1), policy.max_attempts):
-        if attempt > 1 and policy.pause_seconds:
-            time.sleep(policy.pause_seconds)
+        if attempt > 1 and policy.retry_pause_seconds:
+            time.sleep(policy.retry_pause_seconds)
         try:
             reply = transport(request, attempt)
         except GiveUp:
@@ -92,40 +123,87 @@ def _download(request: Mapping[str, Any], transport: Transport, policy: FetchPol
         attempts = attempt
         if reply.http_status in policy.final_statuses:
             break
-    return {"url": request["url"], "attempts": attempts, **vars(reply)}
-
-
-def download(requests: DataFrame, transport: Transport, policy: FetchPolicy) -> DataFrame:
-    """One row per request with its last outcome. Failures are rows and never stop other URLs.
+    fetched_at = reply.fetched_at or datetime.now(timezone.utc)
+    return {**request, "attempts": attempts, **vars(reply), "fetched_at": fetched_at}
+
+
+def _provider_of(transport: Transport | Provider | None) -> Provider:
+    if isinstance(transport, Provider):
+        return transport
+    send = transport or http_transport()
+    return Provider(lambda rows, _: rows, lambda rows: ((row["request"], send) for row in rows))
+
+
+class _Landing:
+    """A folder of saved batches. Its rows are the columns of a request and those of ``OUTCOME``."""
+
+    def __init__(self, path: str, requests: DataFrame):
+        self._spark, self._keys = requests.sparkSession, requests.drop("batch_no").columns
+        self._schema = StructType([*requests.select(self._keys).schema, *OUTCOME]).toNullable()
+        self._folder = Folder(self._spark, path)
+        self._folder.create()
+
+    def _read(self) -> DataFrame:
+        return self._spark.read.schema(self._schema).parquet(self._folder.path)
+
+    def missing(self, requests: DataFrame) -> DataFrame:
+        return requests.join(self._read(), self._keys, "left_anti")
+
+    def outcomes(self, requests: DataFrame) -> DataFrame:
+        return self._read().join(requests, self._keys, "left_semi")
+
+    def download(self, batched: DataFrame, provider: Provider, policy: FetchPolicy) -> None:
+        n_tasks = min(policy.batches_at_once, policy.concurrency)
+        uri, run, layout = self._folder.uri(), uuid4().hex, to_arrow_schema(self._schema)
+        calls_of, in_threads = provider.calls, provider.in_threads
+
+        def save_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            files, root = open_in_task(uri)
+            calls = calls_of(row for batch in batches for row in batch.to_pylist())
+            with ThreadPoolExecutor(policy.concurrency // n_tasks) as pool:
+                each = pool.map if in_threads else map
+                for batch_no, batch in groupby(calls, lambda call: call[0]["batch_no"]):
+                    target = f"{root}/batch-{batch_no:09d}-{run}.parquet"
+                    if files.get_file_info(target).is_file:
+                        continue
+                    time.sleep(policy.batch_pause_seconds)
+                    rows = list(each(lambda call: _download(*call, policy), batch))
+                    draft = f"{root}/_draft-{uuid4().hex}"
+                    pq.write_table(pa.Table.from_pylist(rows, layout), draft, filesystem=files)
+                    files.move(draft, target)
+            yield from ()
+
+        requests = batched.select(F.struct("batch_no", *self._keys).alias("request"))
+        rows = provider.attach(requests, policy)
+        task = F.pmod(F.col("request.batch_no"), F.lit(n_tasks)).cast("int")
+        dealt = rows.repartitionById(n_tasks, task).sortWithinPartitions(rows.columns)
+        dealt.mapInArrow(save_batches, "done int").write.format("noop").mode("append").save()
+
+
+def fetch_batches(
+    requests: DataFrame,
+    transport: Transport | Provider | None,
+    landing_path: str,
+    policy: FetchPolicy = FetchPolicy(),
+) -> DataFrame:
+    """Download the requests that the landing folder lacks, and return all with their outcomes.
 
-    Every action on the result downloads again; ``fetch_payloads`` stores it instead.
+    ``requests`` has url, batch_no and any other non-null columns, and no repeats. Failures are rows
+    and never stop other requests.
     """
-    tasks = min(policy.concurrency, requests.sparkSession.sparkContext.defaultParallelism)
-    arrow_schema = to_arrow_schema(PAYLOADS)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        with ThreadPoolExecutor(policy.concurrency // tasks) as pool:
-            for batch in batches:
-                for start in range(0, len(batch), _PAYLOADS_PER_BATCH):
-                    rows = batch.slice(start, _PAYLOADS_PER_BATCH).to_pylist()
-                    payloads = pool.map(lambda row: _download(row, transport, policy), rows)
-                    yield pa.RecordBatch.from_pylist(list(payloads), arrow_schema)
-
-    return requests.repartition(tasks, "url").mapInArrow(run, PAYLOADS)
+    landing = _Landing(landing_path, requests)
+    landing.download(landing.missing(requests), _provider_of(transport), policy)
+    return landing.outcomes(requests)
 
 
 def fetch_payloads(
     requests: DataFrame,
-    transport: Transport,
+    transport: Transport | Provider | None,
     landing_path: str,
     policy: FetchPolicy = FetchPolicy(),
 ) -> DataFrame:
-    """Download the distinct URLs that the landing table lacks, and return that table."""
-    landing = Table(requests.sparkSession, landing_path, PAYLOADS)
-    pending = requests.dropDuplicates(["url"]).join(landing.read(), "url", "left_anti")
-    if policy.saves > 1:
-        pending = materialize(pending, "pending-requests")
-    for save in range(policy.saves):
-        part = pending.where(F.pmod(F.xxhash64("url"), F.lit(policy.saves)) == save)
-        landing.append(download(part, transport, policy))
-    return landing.read()
+    """Like ``fetch_batches``, for requests that may repeat and are not yet in batches."""
+    landing, requests = _Landing(landing_path, requests), requests.distinct()
+    pending = in_batches(landing.missing(requests), "url", policy.batch_size)
+    landing.download(pending, _provider_of(transport), policy)
+    return landing.outcomes(requests)
