@@ -1,6 +1,6 @@
 """Bars and screens on cases small enough to work out by hand."""
 
-from datetime import date, timedelta
+from datetime import date
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same, rows_of
-from tests.odd_market import day, write_tables
+from tests.odd_market import day, fridays, write_tables
 from tickerloom.functions.calendar import in_week_of
 from tickerloom.operators import momentum
 from tickerloom.operators.momentum_statement import prepare_momentum_screen
@@ -19,10 +19,6 @@ from tickerloom.sources.warehouse import read_days
 CALL = "EXECUTE IMMEDIATE momentum_screen USING {} AS screen_date, {} AS range_weeks"
 
 
-def fridays(stock: str, closes: list[float], first: date = date(2024, 1, 5)) -> list[dict]:
-    return [day(stock, first + timedelta(weeks=at), close) for at, close in enumerate(closes)]
-
-
 def test_the_screen_counts_weeks_above_and_needs_no_streak(spark, tmp_path):
     prices = [
         *fridays("ZIGZAG", [102 - at % 2 * 2 for at in range(40)]),
@@ -80,9 +76,10 @@ def test_the_exponential_average_is_exact_over_centuries(spark, tmp_path):
     assert [row[-1] for row in rows_of(weekly.weekly_ema(spark, folder))] == expected
 
 
-def test_momentum_needs_a_tight_base_a_crossing_and_rising_strength(spark, tmp_path):
+@pytest.mark.parametrize("index", ["NIFTY_50", "AN INDEX' --"])
+def test_momentum_needs_a_tight_base_a_crossing_and_rising_strength(spark, tmp_path, index):
     prices = [
-        *fridays("NIFTY_50", [100, 100, 102]),
+        *fridays(index, [100, 100, 102]),
         *fridays("PASSES", [100, 100, 100, 105]),
         *fridays("LOOSE", [100, 120, 100, 110]),
         *fridays("ABOVE", [100, 100, 101, 105]),
@@ -90,7 +87,7 @@ def test_momentum_needs_a_tight_base_a_crossing_and_rising_strength(spark, tmp_p
         *fridays("YOUNG", [100, 100, 105], date(2024, 1, 12)),
     ]
     hits = weekly.momentum_screen(
-        spark, write_tables(tmp_path, daily_prices=prices), "26/01/2024", 3
+        spark, write_tables(tmp_path, daily_prices=prices), "26/01/2024", 3, index
     )
     assert rows_of(hits) == [("PASSES", 2024, 4, 105.0, 101.25, 2 / 99 * 100, 105 / 102, 1.0)]
 
@@ -101,7 +98,8 @@ def test_statement_operator_and_sweep_agree_on_momentum(spark, data_dir, saturda
     prepare_momentum_screen(days)
     called = spark.sql(CALL.format(f"'{saturday:%d/%m/%Y}'", weeks)).toArrow()
     assert len(called) > 0
-    assert_same(momentum.momentum_screen(days, saturday, weeks), called)
+    hits = momentum.momentum_hits(weekly.weekly_bars(spark, data_dir), range(weeks, weeks + 1))
+    assert_same(hits.where(in_week_of(saturday)).drop("range_weeks"), called)
     swept = weekly.momentum_range_sweep(spark, data_dir)
     looked_up = swept.where(in_week_of(saturday) & (F.col("range_weeks") == weeks))
     assert_same(looked_up.drop("range_weeks"), called.drop_columns("sma_30"))

@@ -1,6 +1,6 @@
 """Rolling days up to weekly, monthly, quarterly and yearly bars."""
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickerloom.functions.calendar import calendar_parts, periods_of, week_code
@@ -13,10 +13,11 @@ def bar_order() -> WindowSpec:
     return Window.partitionBy("stock").orderBy(*WEEK)
 
 
-def weekly_bars(days: DataFrame) -> DataFrame:
+def weekly_bars(days: DataFrame, *also: Column) -> DataFrame:
     """One open, high, low and close per stock and week. The first open and last close may be null.
 
     The days are shuffled by stock alone, so that windows over the bars need no further shuffle.
+    ``also`` adds other aggregates of the week's days.
     """
     return (
         days.repartition("stock")
@@ -26,6 +27,7 @@ def weekly_bars(days: DataFrame) -> DataFrame:
             F.max("high_price").alias("week_high"),
             F.min("low_price").alias("week_low"),
             F.max_by("close_price", "trade_date").alias("week_close"),
+            *also,
         )
     )
 

@@ -9,6 +9,7 @@ they also reach the scan as filters.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tickerloom.functions.calendar import parse_screen_date
 from tickerloom.market import BENCHMARK
@@ -36,62 +37,62 @@ def _sma(age: int) -> str:
 
 
 # Only one week is screened, so bars are numbered backwards from it and aggregated. The benchmark's
-# side of the joins has at most a hundred rows a year.
+# side of the join has at most a hundred rows a year.
 _STATEMENT = f"""
 WITH days AS (
     SELECT /*+ REPARTITION(stock) */ *, {_week("trade_date")} AS week
     FROM {{prices}} WHERE trade_date <= {_AS_OF}
 ), bars AS (
-    SELECT stock, week, max(high_price) AS week_high, min(low_price) AS week_low,
+    SELECT stock, is_benchmark, week, max(high_price) AS week_high, min(low_price) AS week_low,
            max_by(close_price, trade_date) AS week_close
-    FROM days GROUP BY stock, week
+    FROM days GROUP BY stock, is_benchmark, week
 ), benchmark_spans AS (
     SELECT week, week_close,
            coalesce(lead(week) OVER (PARTITION BY stock ORDER BY week) - 1, {_week(_AS_OF)})
                AS until
-    FROM bars WHERE stock = '{BENCHMARK}' AND week_close IS NOT NULL
+    FROM bars WHERE is_benchmark AND week_close IS NOT NULL
 ), benchmark AS (
-    SELECT explode(sequence(week, until)) AS week, week_close FROM benchmark_spans
+    SELECT explode(sequence(week, until)) AS week, week_close AS index_close FROM benchmark_spans
 ), aged AS (
-    SELECT *, row_number() OVER (PARTITION BY stock ORDER BY week DESC) - 1 AS age
-    FROM bars WHERE stock <> '{BENCHMARK}'
+    SELECT /*+ BROADCAST(benchmark) */ *, try_divide(week_close, index_close) AS strength,
+           row_number() OVER (PARTITION BY stock ORDER BY week DESC) - 1 AS age
+    FROM bars LEFT JOIN benchmark USING (week) WHERE NOT is_benchmark
 ), stocks AS (
     SELECT stock, max(week) AS week,
            max(week_close) FILTER (WHERE age = 0) AS week_close, {_sma(0)} AS sma_30,
            max(week_close) FILTER (WHERE age = 1) <= {_sma(1)} AS was_below,
            max(week_high) FILTER (WHERE age BETWEEN 1 AND {_RANGE}) AS base_high,
            min(week_low) FILTER (WHERE age BETWEEN 1 AND {_RANGE}) AS base_low,
-           max(week) FILTER (WHERE age = {_RANGE}) AS base_week,
-           max(week_close) FILTER (WHERE age = {_RANGE}) AS base_close
+           max(strength) FILTER (WHERE age = 0) AS rs_now,
+           max(strength) FILTER (WHERE age = {_RANGE}) AS rs_before
     FROM aged GROUP BY stock
 ), crossings AS (
-    SELECT /*+ BROADCAST(latest, earlier) */
-           stock, int(stocks.week div 100) AS bar_year, stocks.week % 100 AS bar_week,
-           stocks.week_close, sma_30,
-           try_divide(base_high - base_low, base_low) * 100 AS base_range_pct,
-           try_divide(stocks.week_close, latest.week_close) AS rs_now,
-           try_divide(base_close, earlier.week_close) AS rs_before
-    FROM stocks
-    JOIN benchmark latest ON latest.week = stocks.week
-    JOIN benchmark earlier ON earlier.week = base_week
-    WHERE stocks.week = {_week(_AS_OF)} AND was_below AND stocks.week_close > sma_30
+    SELECT stock, int(week div 100) AS bar_year, week % 100 AS bar_week, week_close, sma_30,
+           try_divide(base_high - base_low, base_low) * 100 AS base_range_pct, rs_now, rs_before
+    FROM stocks WHERE week = {_week(_AS_OF)} AND was_below AND week_close > sma_30
 )
 SELECT * FROM crossings WHERE base_range_pct <= {MAX_RANGE_PCT} AND rs_now > rs_before
 """
 
 
-def prepare_momentum_screen(days: DataFrame) -> None:
+def _marked(days: DataFrame, benchmark: str) -> DataFrame:
+    return days.withColumn("is_benchmark", F.col("stock") == benchmark)
+
+
+def prepare_momentum_screen(days: DataFrame, benchmark: str = BENCHMARK) -> None:
     """Declare the statement ``momentum_screen`` over these prices in their session."""
-    days.createOrReplaceTempView(_DAYS_VIEW)
+    _marked(days, benchmark).createOrReplaceTempView(_DAYS_VIEW)
     days.sparkSession.sql(
         "DECLARE OR REPLACE VARIABLE momentum_screen STRING DEFAULT :text",
         {"text": _STATEMENT.format(prices=_DAYS_VIEW)},
     )
 
 
-def sql_screen(days: DataFrame, screen_date: str, range_weeks: int) -> DataFrame:
+def sql_screen(
+    days: DataFrame, screen_date: str, range_weeks: int, benchmark: str = BENCHMARK
+) -> DataFrame:
     """Run the same statement over these prices, for a date written day first."""
     parse_screen_date(screen_date)
     check_range(range_weeks)
     arguments = {"screen_date": screen_date, "range_weeks": range_weeks}
-    return days.sparkSession.sql(_STATEMENT, arguments, prices=days)
+    return days.sparkSession.sql(_STATEMENT, arguments, prices=_marked(days, benchmark))

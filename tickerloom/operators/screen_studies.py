@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tickerloom.functions.numbers import gain_pct, pct_diff
 from tickerloom.market import BENCHMARK
 from tickerloom.operators.bars import bar_order, with_benchmark_close
+from tickerloom.operators.financials import group_members
 from tickerloom.operators.indicators import closes_above, weekly_sma, weeks_above_sma
 from tickerloom.operators.numbering import exact_median, with_descending_rank
 from tickerloom.operators.prices import without_benchmark
@@ -126,26 +127,39 @@ def market_breadth(indicators: DataFrame) -> DataFrame:
     return weeks.withColumn("advance_decline_line", line)
 
 
+def _with_growth(bars: DataFrame, weeks: int) -> DataFrame:
+    """The bars whose close is positive, as it was so many bars before, with the ratio of both."""
+    close, earlier = F.col("week_close"), F.col("earlier")
+    paired = bars.withColumn("earlier", F.lag(close, weeks).over(bar_order()))
+    growth = F.try_divide(close, earlier)
+    return paired.where((close > 0) & (earlier > 0)).withColumn("growth", growth)
+
+
 def relative_strength(bars: DataFrame, weeks: int = 26, benchmark: str = BENCHMARK) -> DataFrame:
     """Rank and rate (1 to 99) all stocks each week by their growth over the last bars."""
     close, index = F.col("week_close"), F.col("benchmark_close")
     index_bars = bars.where((F.col("stock") == benchmark) & (close > 0))
-    growth = close / F.col("earlier")
     grown = (
         with_benchmark_close(without_benchmark(bars, benchmark), index_bars)
-        .withColumns(
-            {
-                "earlier": F.lag(close, weeks).over(bar_order()),
-                "index_growth": index / F.lag(index, weeks).over(bar_order()),
-            }
-        )
-        .where((close > 0) & (F.col("earlier") > 0))
-        .select(
-            *BAR_KEY,
-            growth.alias("growth"),
-            (growth / F.col("index_growth")).alias("growth_vs_index"),
-        )
+        .withColumn("index_growth", index / F.lag(index, weeks).over(bar_order()))
+        .transform(_with_growth, weeks)
+        .withColumn("growth_vs_index", F.col("growth") / F.col("index_growth"))
+        .select(*BAR_KEY, "growth", "growth_vs_index")
     )
     ranked = with_descending_rank(grown, "growth", "stock", "strength_rank", WEEK, "n_ranked")
     rating = F.expr("cast(99 - 99 * (strength_rank - 1) div n_ranked AS int)")
     return ranked.withColumn("strength_rating", rating).drop("n_ranked")
+
+
+def group_rotation(
+    bars: DataFrame, summary: DataFrame, weeks: int = 26, gain_weeks: int = 4
+) -> DataFrame:
+    """Rank industry groups each week by their members' median growth, with the places gained."""
+    members = group_members(summary).toDF("stock", "group_no")
+    grown = _with_growth(bars, weeks).select(*BAR_KEY, "growth").join(members, "stock")
+    size = F.count("*").alias("n_stocks")
+    medians = exact_median(grown, ["group_no", *WEEK], "growth", "stock", "median_growth", size)
+    rank = F.rank().over(Window.partitionBy(*WEEK).orderBy(F.desc("median_growth")))
+    earlier = F.lag("week_rank", gain_weeks).over(Window.partitionBy("group_no").orderBy(*WEEK))
+    ranked = medians.withColumn("week_rank", rank)
+    return ranked.withColumn("rank_gain", earlier - F.col("week_rank"))

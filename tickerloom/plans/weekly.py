@@ -4,11 +4,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerloom.operators import bars, indicators, momentum, screen_studies, screens
+from tickerloom.market import BENCHMARK
+from tickerloom.operators import backtest, bars, indicators, momentum, screen_studies, screens
 from tickerloom.operators.momentum_statement import prepare_momentum_screen, sql_screen
 from tickerloom.operators.prices import without_benchmark
 from tickerloom.schemas import BAR_KEY, WEEK
-from tickerloom.sources.scratch import new_folder
+from tickerloom.sources.scratch import materialize, new_folder
 from tickerloom.sources.table import Table
 from tickerloom.sources.warehouse import FUNDAMENTALS, read_current, read_days
 
@@ -73,15 +74,19 @@ def screen_with_fundamentals(
 
 
 def momentum_screen(
-    spark: SparkSession, data_dir: str, screen_date: str = "31/05/2024", range_weeks: int = 10
+    spark: SparkSession,
+    data_dir: str,
+    screen_date: str = "31/05/2024",
+    range_weeks: int = 10,
+    benchmark: str = BENCHMARK,
 ) -> DataFrame:
     """Find strong stocks that leave a consolidation by crossing their 30-week average.
 
     The date is written day first. Afterwards the screen can also be called from the session's SQL.
     """
     days = read_days(spark, data_dir)
-    prepare_momentum_screen(days)
-    return sql_screen(days, screen_date, range_weeks)
+    prepare_momentum_screen(days, benchmark)
+    return sql_screen(days, screen_date, range_weeks, benchmark)
 
 
 def momentum_range_sweep(
@@ -115,6 +120,26 @@ def screen_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return screen_studies.threshold_sweep(weekly_bars(spark, data_dir))
 
 
+def screen_backtest(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    band_pct: float = screens.BAND_PCT,
+    min_weeks: int = screens.MIN_WEEKS,
+    exit_pct: float = -screens.BAND_PCT,
+) -> DataFrame:
+    """Trade the weekly screen over all history, and follow the portfolio's value and drawdown.
+
+    A hit is bought, and sold once it closes more than ``-exit_pct`` per cent below its average.
+    Every trade, open ones included, is written to ``screen_trades``.
+    """
+    output_dir = output_dir or new_folder(spark, "screen_backtest")
+    days = without_benchmark(read_days(spark, data_dir))
+    held = materialize(backtest.positions(days, band_pct, min_weeks, exit_pct), "positions")
+    Table(spark, f"{output_dir}/screen_trades").replace(backtest.trades(held))
+    return backtest.equity_curve(held)
+
+
 def market_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure each week how much of the market is in an uptrend."""
     return screen_studies.market_breadth(without_benchmark(_indicators(spark, data_dir)))
@@ -123,3 +148,10 @@ def market_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
 def relative_strength_ranks(spark: SparkSession, data_dir: str, weeks: int = 26) -> DataFrame:
     """Rank all stocks each week by their half-year growth, and compare it with the index's."""
     return screen_studies.relative_strength(weekly_bars(spark, data_dir), weeks)
+
+
+def industry_group_rotation(spark: SparkSession, data_dir: str, weeks: int = 26) -> DataFrame:
+    """Rank the industry groups each week by their median half-year growth, and show which rise."""
+    summary = read_current(spark, data_dir, "stock_summary")
+    stocks = without_benchmark(weekly_bars(spark, data_dir))
+    return screen_studies.group_rotation(stocks, summary, weeks)

@@ -230,3 +230,40 @@ SELECT *, rank() OVER (PARTITION BY bar_year, bar_week ORDER BY growth DESC) AS
            AS strength_rating
 FROM grown
 """
+
+SCREEN_BACKTEST = f"""
+WITH RECURSIVE priced AS MATERIALIZED (
+    SELECT *, row_number() OVER ({BAR_ORDER}) AS bar_no, {PASSES} AS passes,
+           price / lag(price) OVER ({BAR_ORDER}) - 1 AS gain
+    FROM ({INDICATORS}) JOIN (
+        SELECT stock, year(trade_date) AS bar_year, {week_of("trade_date")} AS bar_week,
+               last(adj_close ORDER BY trade_date) AS price
+        FROM ({DAYS}) GROUP BY ALL) USING (stock, bar_year, bar_week)
+    WHERE stock <> 'NIFTY_50' AND price > 0
+), walk(stock, bar_no, was_held, held) AS (
+    SELECT stock, bar_no, false, passes FROM priced WHERE bar_no = 1
+    UNION ALL
+    SELECT p.stock, p.bar_no, held, if(held, coalesce(pct_diff >= -3.5, true), passes)
+    FROM walk w JOIN priced p ON p.stock = w.stock AND p.bar_no = w.bar_no + 1
+), weeks AS (
+    SELECT bar_year::INT AS bar_year, bar_week, count(*) FILTER (held AND NOT was_held) AS n_bought,
+           count(*) FILTER (was_held AND NOT held) AS n_sold,
+           count(*) FILTER (was_held) AS n_returns,
+           coalesce(avg(gain) FILTER (was_held), 0) AS week_return
+    FROM priced JOIN walk USING (stock, bar_no) GROUP BY ALL
+)
+SELECT *, 1 - equity / max(equity) OVER (ORDER BY bar_year, bar_week) AS drawdown
+FROM (SELECT *, product(1 + week_return) OVER (ORDER BY bar_year, bar_week) AS equity FROM weeks)
+"""
+
+INDUSTRY_GROUP_ROTATION = f"""
+SELECT *, lag(week_rank, 4) OVER (PARTITION BY group_no ORDER BY bar_year, bar_week) - week_rank
+              AS rank_gain
+FROM (SELECT *, (rank() OVER (PARTITION BY bar_year, bar_week ORDER BY median_growth DESC))::INT
+                    AS week_rank
+      FROM (SELECT group_rank_out_of_197 AS group_no, bar_year, bar_week, count(*) AS n_stocks,
+                   (quantile_disc(growth, 0.5) - quantile_disc(-growth, 0.5)) / 2 AS median_growth
+            FROM ({RELATIVE_STRENGTH_RANKS})
+            JOIN ({first_rows("stock_summary", "stock_name")}) ON stock_name = stock
+            WHERE group_no <> 0 GROUP BY ALL))
+"""
