@@ -2,6 +2,7 @@
 
 import io
 import json
+from datetime import date
 from pathlib import Path
 from urllib.error import HTTPError
 
@@ -9,15 +10,18 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from tests.compare import assert_same, rows_of
-from tests.odd_market import response, write_tables
+from tests.odd_market import day, response, write_tables
 from tickerloom.operators.universe import with_entry_problems
 from tickerloom.plans.price_loads import ingest_traded_prices
+from tickerloom.plans.reports import database_dashboard
 from tickerloom.sources import fetch
 from tickerloom.sources.csv_files import SYMBOL_HEADERS, export_csv, read_symbols
 from tickerloom.sources.database import Database
 from tickerloom.sources.fetch import FetchPolicy, GiveUp, Reply
+from tickerloom.sources.folder import arrow_uri
 from tickerloom.sources.inputs import SchemaError, load_id, read_input
 from tickerloom.sources.payload_files import land_payloads, read_price_payloads
+from tickerloom.sources.replay import recorded
 
 # Deliberately awkward text, made up for the tests.
 AWKWARD = [" a ", "NA", "null", '"', '""', 'a","b']
@@ -91,11 +95,11 @@ def test_downloads_are_retried_and_failures_become_rows(spark, output_dir):
         return Reply({"flaky": 200, "gone": 404}.get(url, 503), f"{url} {attempt}")
 
     urls = [(url,) for url in ("flaky", "flaky", "gone", "busy", "down", "quota")]
-    policy = FetchPolicy(max_attempts=3, pause_seconds=0.01, concurrency=3)
+    policy = FetchPolicy(3, concurrency=3, batch_pause_seconds=0, retry_pause_seconds=0.01)
     landed = fetch.fetch_payloads(
         spark.createDataFrame(urls, ["url"]), transport, output_dir, policy
     )
-    assert rows_of(landed) == [
+    assert rows_of(landed.drop("reply_id", "fetched_at")) == [
         ("busy", 3, 503, "busy 3", None),
         ("down", 3, None, None, "timed out"),
         ("flaky", 2, 200, "flaky 2", None),
@@ -104,17 +108,51 @@ def test_downloads_are_retried_and_failures_become_rows(spark, output_dir):
     ]
 
 
-def test_after_a_stop_only_missing_urls_are_requested(spark, tmp_path, stopped_while_writing):
-    def once_only(request, attempt):
-        (tmp_path / request["url"]).touch(exist_ok=False)
+def test_a_stop_loses_only_the_batch_under_way(spark, tmp_path):
+    def transport(request, attempt):
+        with open(tmp_path / "asked", "a") as log:
+            print(request["url"], file=log)
+        if request["url"] == "10" and not (tmp_path / "stopped").exists():
+            (tmp_path / "stopped").touch()
+            raise KeyboardInterrupt("stopped by the test")
         return Reply(200)
 
-    requests = spark.createDataFrame([(f"url{at}",) for at in range(20)], ["url"])
-    arguments = (requests, once_only, f"{tmp_path}/landing", FetchPolicy(1, concurrency=2, saves=2))
-    with stopped_while_writing("landing", after=1):
+    urls = [f"{at:02d}" for at in range(20)]
+    policy = FetchPolicy(batch_size=4, concurrency=1, batch_pause_seconds=0)
+    arguments = (spark.createDataFrame(zip(urls), ["url"]), transport, f"{tmp_path}/saved", policy)
+    with pytest.raises(Exception, match="stopped by the test"):
         fetch.fetch_payloads(*arguments)
-    assert 0 < len(list(tmp_path.glob("url*"))) < 20
+    assert rows_of(spark.read.parquet(f"{tmp_path}/saved"), "url") == list(zip(urls[:8]))
+    (tmp_path / "asked").write_text("")
     assert rows_of(fetch.fetch_payloads(*arguments), "http_status") == [(200,)] * 20
+    assert (tmp_path / "asked").read_text().split() == urls[8:]
+
+
+def test_every_batch_and_every_retry_waits(spark, output_dir):
+    def busy_at_first(request, attempt):
+        return Reply(200 if attempt > 1 else 503)
+
+    policy = FetchPolicy(batch_size=1, batch_pause_seconds=0.2, retry_pause_seconds=0.3)
+    requests = spark.createDataFrame(zip("ab"), ["url"])
+    landed = fetch.fetch_payloads(requests, busy_at_first, output_dir, policy)
+    (first,), (second,) = rows_of(landed, "fetched_at")
+    assert (second - first).total_seconds() >= 0.5
+
+
+@pytest.mark.parametrize(("limit", "last"), [(5, (5, 503, "4")), (None, (301, 200, "300"))])
+def test_a_recording_is_replayed_in_order_however_long(spark, tmp_path, output_dir, limit, last):
+    rows = [response("A", body=str(at), http_status=503 if at < 300 else 200) for at in range(303)]
+    responses = read_input(spark, write_tables(tmp_path, price_responses=rows), "price_responses")
+    network = recorded(responses.withColumnRenamed("response_id", "reply_id"))
+    requests = spark.createDataFrame([(rows[0]["url"],), ("unrecorded",)], ["url"])
+    policy = FetchPolicy(limit, batch_pause_seconds=0, retry_pause_seconds=0)
+    landed = fetch.fetch_payloads(requests, network, output_dir, policy)
+    assert rows_of(landed, "attempts", "http_status", "body") == [(0, None, None), last]
+
+
+def test_hadoop_schemes_are_spelled_for_arrow():
+    assert arrow_uri("s3a://example/landing") == "s3://example/landing"
+    assert arrow_uri("hdfs://example:8020/landing") == "hdfs://example:8020/landing"
 
 
 def test_an_http_error_status_is_a_reply(monkeypatch):
@@ -155,6 +193,27 @@ def test_a_database_load_starts_over_if_rows_arrive_twice(spark, output_dir, mon
     assert rows_of(database.read_table(spark, "numbers")) == [(0,), (1,), (2,)]
 
 
+def test_the_dashboard_runs_on_a_filled_database_and_fails_on_a_missing_table(
+    spark, tmp_path, output_dir
+):
+    prices = [day("A", date(2024, 6, 3), 1), day("A", date(2024, 6, 3), 2), day("A ", None, 3)]
+    folder = write_tables(
+        tmp_path,
+        daily_prices=prices,
+        stock_summary=[{"stock_name": "A ", "master_score": 7}],
+        quarterly_earnings=[],
+        quarterly_ownership=[],
+    )
+    given = {"database": Database.embedded(spark, output_dir), "tables": {"daily_prices": "quotes"}}
+    database_dashboard(spark, folder, **given)
+    assert rows_of(database_dashboard(spark, "unread", copy_first=False, **given)) == [
+        ("A", 1, date(2024, 6, 3), 2, False, None, None, 0, 0),
+        ("A ", 0, None, None, False, None, 7, 0, 0),
+    ]
+    with pytest.raises(Exception, match="DAILY_PRICES|daily_prices"):
+        database_dashboard(spark, "unread", database=given["database"], copy_first=False)
+
+
 def test_credentials_come_from_a_file_and_are_not_printed(tmp_path: Path):
     # This password is made up for the test.
     settings = {"url": "jdbc:example:market", "options": {"password": "made-up"}}

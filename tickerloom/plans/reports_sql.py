@@ -1,7 +1,7 @@
 """What the jobs in ``reports`` return, in DuckDB SQL."""
 
 from tickerloom.plans.financials_sql import EARNINGS, OWNERSHIP, SUMMARY
-from tickerloom.plans.weekly_sql import DAYS, QUARTER_END, VALID_QUARTER
+from tickerloom.plans.weekly_sql import DAYS, QUARTER_END, VALID_QUARTER, WEEKLY_SCREEN
 from tickerloom.schemas import EARNINGS_VALUES, OWNER_COLUMNS
 
 _CHART = "trade_date, open_price, high_price, low_price, close_price, volume"
@@ -41,8 +41,9 @@ SELECT stock, {_CHART} FROM ({DAYS}) WHERE stock = 'NIFTY_50' ORDER BY trade_dat
 def _quarters(rows: str, values: list[str]) -> str:
     return f"""
     SELECT stock_name AS stock,
-           list(struct_pack(quarter_label, {", ".join(values)}) ORDER BY {QUARTER_END}) AS quarters
-    FROM ({rows}) WHERE COLUMNS(*) IS NOT NULL AND {VALID_QUARTER} GROUP BY stock_name
+           list(struct_pack(quarter_label, {", ".join(values)})
+                ORDER BY if({VALID_QUARTER}, {QUARTER_END}, NULL), quarter_label) AS quarters
+    FROM ({rows}) WHERE COLUMNS(*) IS NOT NULL GROUP BY stock_name
     """
 
 
@@ -60,3 +61,13 @@ PUBLISH_PRICE_HISTORY = f"""
 SELECT row_number() OVER (ORDER BY stock, trade_date NULLS FIRST, seq) AS row_no, stock, {_CHART}
 FROM daily_prices
 """
+
+DATABASE_DASHBOARD = f"""
+SELECT p.*, stockname IS NOT NULL AS on_screen, week_30_sma, master_score,
+       (SELECT count(*) FROM ({EARNINGS_REPORT}) e WHERE e.stock = p.stock) AS earnings_rows,
+       (SELECT count(*) FROM ({OWNERSHIP_REPORT}) o WHERE o.stock = p.stock) AS ownership_rows
+FROM (SELECT stock, count(trade_date) AS n_days, max(trade_date) AS last_trade_date,
+             last(close_price ORDER BY trade_date) AS last_close
+      FROM ({STOCK_NAMES}) LEFT JOIN ({DAYS}) USING (stock) GROUP BY stock) p
+LEFT JOIN ({WEEKLY_SCREEN}) ON stockname = p.stock LEFT JOIN ({SUMMARY_REPORT}) USING (stock)
+"""
