@@ -57,7 +57,8 @@ def test_odd_texts_get_a_language_or_und(table):
     model = language_id.train_language_model(table(english + others * 2, LABELLED), max_rows=8)
     rows = [(1, None), (2, ""), (3, "12 \u0301 !"), *[(4, "the RIVER")] * 2, (None, "ночь")]
     rows.append((5, "the river " * 2_000 + "всю ночь " * 200_000))
-    result = language_id.identify_languages(table(rows).withColumn("lang_pred", F.lit(1)), model)
+    docs = table(rows).withColumn("lang_pred", F.lit(1))
+    result = language_id.identify_languages(docs, model)
     assert model.languages == ("en", "ru")
     assert rows_of(result, "doc_id", "lang_pred", F.col("lang_score") > 0.5, "score") == [
         (None, "ru", True, "extra"),

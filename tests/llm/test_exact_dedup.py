@@ -25,7 +25,8 @@ def test_golomb_codes_come_close_to_the_entropy():
 def test_odd_rows_have_defined_groups(table):
     long = "x" * 3_000_000
     rows = [(1, "Abc"), (2, "aBC"), (None, "abc"), (3, "É"), (4, "é"), (5, None), (6, "")]
-    rows += [(7, "twice"), (7, "twice"), (8, long), (9, long.upper()), (10, f"{long} "), (None, "?")]
+    rows += [(7, "twice"), (7, "twice"), (None, "?")]
+    rows += [(8, long), (9, long.upper()), (10, f"{long} ")]
     assert rows_of(exact_duplicates(table(rows)).drop("sha256")) == [
         (None, None, 1, True),
         (None, 2, 3, False),

@@ -4,7 +4,9 @@ import pytest
 import corpus_pipeline
 from tests.compare import rows_of
 from tests.llm import brute_force
+from tickerloom.cli import main
 from tickerloom.llm import jobs
+from tickerloom.llm.__main__ import JOBS
 from tickerloom.sources.scratch import materialize
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -47,3 +49,9 @@ def test_odd_and_empty_corpora_run_through(spark, table, tmp_path, is_empty):
     table([(0, 1)], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
     packed = rows_of(corpus_pipeline.run(spark, str(tmp_path)).where("start = 0"), "doc_id")
     assert packed == ([] if is_empty else [(None,), (0,), (5,), (5,)])
+
+
+def test_a_job_runs_from_the_command_line(spark, tiny_dir, output_dir):
+    main(["pack_documents", tiny_dir, "--with-ids", "true", "--save", output_dir], JOBS)
+    pieces = pd.read_parquet(output_dir)
+    assert pieces.doc_id.nunique() == 200 and (pieces.token_ids.map(len) == 4 * pieces.length).all()

@@ -82,18 +82,18 @@ def find_near_duplicates(
     return near_dedup.near_duplicates(docs, shingle_size, similarity_pct)
 
 
-def packing_plan(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
-    """Where each piece of each document goes. A checksum stands in for the piece's ids."""
+def packed_pieces(docs: DataFrame, with_ids: bool, tokenizer_file: str | None = None) -> DataFrame:
+    """Each piece of each document with its place and a checksum of its ids, or with the ids too."""
     pieces = packing.cut_into_pieces(docs, load_tokenizer(tokenizer_file), END_OF_DOCUMENT)
-    checksum = F.crc32("token_ids").alias("ids_crc32")
-    return packing.pack_pieces(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
+    columns = ["doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens"]
+    return packing.pack_pieces(pieces.select(*columns, *(["token_ids"] if with_ids else [])))
 
 
 def pack_documents(
-    spark: SparkSession, data_dir: str, tokenizer_file: str | None = None
+    spark: SparkSession, data_dir: str, with_ids: bool = False, tokenizer_file: str | None = None
 ) -> DataFrame:
     """Pack all documents into sequences of 2,048 tokens; one row per piece."""
-    return packing_plan(read_table(spark, data_dir, "documents"), tokenizer_file)
+    return packed_pieces(read_table(spark, data_dir, "documents"), with_ids, tokenizer_file)
 
 
 def find_exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
