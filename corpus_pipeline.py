@@ -58,8 +58,11 @@ def dedup_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every token in a sequence of 2,048; one row per piece of a document."""
-    return jobs.packing_plan(docs)
+    """Place every token in a sequence of 2,048; one row per piece of a document, with its ids.
+
+    ``packing.assemble_sequences`` turns these into padded sequences.
+    """
+    return jobs.packed_pieces(docs, with_ids=True)
 
 
 STAGES = [
