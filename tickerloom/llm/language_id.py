@@ -98,7 +98,8 @@ class LanguageModel:
 
 def _balanced_draw(labelled: DataFrame, max_rows: int) -> DataFrame:
     """Give rows a priority under which languages take turns, and drop those far from the front."""
-    sizes = dict(labelled.groupBy("label").count().take(MAX_LANGUAGES + 1))
+    distinct_texts = labelled.groupBy("label").agg(F.approx_count_distinct("text"))
+    sizes = dict(distinct_texts.take(MAX_LANGUAGES + 1))
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"the labels name more than {MAX_LANGUAGES} languages")
     quota, left = 0.0, max_rows
