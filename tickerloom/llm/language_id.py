@@ -7,6 +7,7 @@ Letters are lower-cased, and everything but letters and their marks counts as a
 import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -113,6 +114,23 @@ def _balanced_draw(labelled: DataFrame, max_rows: int) -> DataFrame:
     return labelled.withColumn("priority", priority).where(F.col("priority") <= quota)
 
 
+def _fit(idf: np.ndarray, trainer: Ftrl, counts: TermCounts, names: np.ndarray) -> dict:
+    languages, labels = np.unique(names, return_inverse=True)
+    features = _tf_idf(counts, idf)
+
+    held_back = np.zeros(len(labels), bool)
+    for label in range(len(languages)):
+        held_back[np.flatnonzero(labels == label)[_CALIBRATE_EVERY - 1 :: _CALIBRATE_EVERY]] = True
+    weights = trainer.fit(features, labels, np.flatnonzero(~held_back), (_N_TERMS, len(languages)))
+    used = weights.any(axis=1)
+    stored = np.asfortranarray(np.vstack([np.zeros_like(weights[:1]), weights[used]]))
+    model = LanguageModel(tuple(languages), idf, np.cumsum(used, dtype=np.int32) * used, stored)
+    if not held_back.any():
+        return vars(model)
+    temperature = fit_temperature(model.logits(features)[held_back], labels[held_back])
+    return vars(replace(model, temperature=temperature))
+
+
 def train_language_model(
     docs: DataFrame,
     text: str = "text",
@@ -129,21 +147,8 @@ def train_language_model(
     labelled = docs.select(text_of(text).alias("text"), F.col(lang).alias("label")).dropna()
     idf = term_counts.inverse_document_frequencies(labelled, count_ngrams, _N_TERMS)
     drawn = _balanced_draw(labelled, max_rows).distinct()
-    counts, names = term_counts.collect_sample(drawn, count_ngrams, max_rows)
-    languages, labels = np.unique(names, return_inverse=True)
-    features = _tf_idf(counts, idf)
-
-    held_back = np.zeros(len(labels), bool)
-    for label in range(len(languages)):
-        held_back[np.flatnonzero(labels == label)[_CALIBRATE_EVERY - 1 :: _CALIBRATE_EVERY]] = True
-    weights = trainer.fit(features, labels, np.flatnonzero(~held_back), (_N_TERMS, len(languages)))
-    used = weights.any(axis=1)
-    stored = np.asfortranarray(np.vstack([np.zeros_like(weights[:1]), weights[used]]))
-    model = LanguageModel(tuple(languages), idf, np.cumsum(used, dtype=np.int32) * used, stored)
-    if not held_back.any():
-        return model
-    temperature = fit_temperature(model.logits(features)[held_back], labels[held_back])
-    return replace(model, temperature=temperature)
+    fit = partial(_fit, idf, trainer)
+    return LanguageModel(**term_counts.fit_on_sample(drawn, count_ngrams, max_rows, fit))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:

@@ -8,6 +8,7 @@ broadcast, and every document is compared with all of them by matrix products, w
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 from string import ascii_lowercase, ascii_uppercase, digits
 
@@ -109,6 +110,13 @@ class QualityModel:
         return scores * (counts.lengths > 0)
 
 
+def _fit(idf: np.ndarray, dimensions: int, counts: TermCounts, labels: np.ndarray) -> dict:
+    matrix = _tf_idf(counts, idf)
+    variances, directions = np.linalg.eigh(matrix.T @ matrix)
+    axes = directions[:, np.flatnonzero(variances > _TIE)[-dimensions:]]
+    return vars(QualityModel(idf, axes, _to_unit_length(matrix @ axes), labels))
+
+
 def train_quality_model(
     docs: DataFrame,
     labels: DataFrame,
@@ -136,12 +144,8 @@ def train_quality_model(
     )
     idf = term_counts.inverse_document_frequencies(texts, count_terms, _N_TERMS)
     labelled = texts.join(F.broadcast(drawn), "doc_id")
-    counts, marks = term_counts.collect_sample(labelled, count_terms, max_examples)
-
-    matrix = _tf_idf(counts, idf)
-    variances, directions = np.linalg.eigh(matrix.T @ matrix)
-    axes = directions[:, np.flatnonzero(variances > _TIE)[-dimensions:]]
-    return QualityModel(idf, axes, _to_unit_length(matrix @ axes), marks)
+    fit = partial(_fit, idf, dimensions)
+    return QualityModel(**term_counts.fit_on_sample(labelled, count_terms, max_examples, fit))
 
 
 def score_quality(

@@ -1,5 +1,6 @@
 """Sparse counts of hashed terms, and what the two classifiers gather of them from a corpus."""
 
+import pickle
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -29,6 +30,8 @@ class TermCounts(NamedTuple):
 
 
 Counter = Callable[[pa.Array], TermCounts]
+# Takes the term counts and the labels of a sample, and returns the fields of a model.
+Fit = Callable[[TermCounts, np.ndarray], dict]
 
 
 def count_in_slices(texts: pa.Array, counter: Counter) -> Iterator[TermCounts]:
@@ -57,12 +60,11 @@ def inverse_document_frequencies(texts: DataFrame, counter: Counter, n_terms: in
     return (1 + np.log((1 + n_texts[-1]) / (1 + n_texts[:-1]))).astype(np.float32)
 
 
-def collect_sample(
-    rows: DataFrame, counter: Counter, max_rows: int
-) -> tuple[TermCounts, np.ndarray]:
-    """The term counts and labels of the ``max_rows`` rows of least ``priority``, in that order.
+def fit_on_sample(rows: DataFrame, counter: Counter, max_rows: int, fit: Fit) -> dict:
+    """Apply ``fit`` to the ``max_rows`` rows of text and label that have the least ``priority``.
 
-    Whole texts are counted where they lie. Only the counts travel, and hashing bounds those.
+    Whole texts are counted where they lie. Only the counts, which hashing bounds, travel to the one
+    task that fits, and only the model's fields come back.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -74,9 +76,17 @@ def collect_sample(
                 labelled = batch[part].drop_columns("text")
                 yield labelled.append_column("entries", packed.cast(pa.binary()))
 
+    def fit_gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if gathered := list(batches):
+            sample = pa.Table.from_batches(gathered)
+            data, offsets = arrays.flat_bytes(sample["entries"].combine_chunks())
+            counts = TermCounts(np.diff(offsets) // 8, *data.view(np.int32).reshape(-1, 2).T)
+            fields = fit(counts, sample["label"].to_numpy())
+            yield pa.record_batch({"fields": [pickle.dumps(fields)]})
+
     rows = rows.select("priority", "label", "text")
     counted = rows.mapInArrow(count, rows.drop("text").schema.add("entries", "binary"))
-    sample = counted.orderBy("priority", "label", "entries").limit(max_rows).toArrow()
-    data, offsets = arrays.flat_bytes(sample["entries"].combine_chunks())
-    terms, values = data.view(np.int32).reshape(-1, 2).T
-    return TermCounts(np.diff(offsets) // 8, terms, values), sample["label"].to_numpy()
+    drawn = counted.orderBy("priority", "label", "entries").limit(max_rows).coalesce(1)
+    if fitted := drawn.mapInArrow(fit_gathered, "fields binary").collect():
+        return pickle.loads(fitted[0].fields)
+    return fit(TermCounts(*np.empty((3, 0), np.int32)), np.empty(0))
