@@ -53,7 +53,7 @@ def test_wild_ticks_outside_the_common_dates_change_no_pair(spark, tmp_path, n_w
     closes = (50_000 * np.exp(np.cumsum([moves[0], moves[0] + moves[1] / 2], axis=1))).round(2)
     # Where most days are wild, not even the median lies among the common returns.
     wild = ([0.01, 20, 50_000] * n_wild_days)[:n_wild_days]
-    series = {"A": [*wild, *closes[0]], "B": closes[1], "FLAT": [*wild, *[7] * 150]}
+    series = {"A": [*wild, *closes[0]], "B": closes[1], "FLAT": wild * 6 + [7] * 550}
     prices = [
         day(stock, date(2024, 1, 1) - timedelta(age), close)
         for stock, history in series.items()
