@@ -120,6 +120,8 @@ def test_a_second_night_costs_one_line_and_equals_a_rebuild(spark, tmp_path, out
     rebuilt = weekly.weekly_indicators(spark, output_dir)
     stored = open_table(spark, output_dir, "weekly_indicators").read()
     assert_same(stored.select(rebuilt.columns), rebuilt)
+    with pytest.raises(ValueError, match="price_responses is numbered below 4"):
+        night(date(2024, 2, 11), price_responses=[response("A.NS", "2024-02-09,,,,17,,")])
 
 
 def test_a_stopped_ratings_merge_is_completed(spark, tmp_path, output_dir, stopped_while_writing):

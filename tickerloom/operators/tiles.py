@@ -9,12 +9,11 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.operators.skew import with_group_totals
-from tickerloom.sources.folder import Folder, open_in_task
+from tickerloom.sources.folder import Folder, read_in_task
 from tickerloom.sources.scratch import new_folder
 
 TILE = ["first_block", "second_block"]
@@ -51,9 +50,7 @@ def map_stored_tiles(
     uri = Folder(spark, path).uri()
 
     def read_block(group_no: int, block: int, tile: dict) -> pa.Table:
-        files, root = open_in_task(uri)
-        folder = f"{root}/{group}={group_no}/block={block}"
-        rows = pq.read_table(folder, filesystem=files, partitioning=None, use_threads=False)
+        rows = read_in_task(uri, f"{group}={group_no}/block={block}")
         for name, number in {"block": block, **tile}.items():
             rows = rows.append_column(name, pa.repeat(number, len(rows)))
         return rows

@@ -154,7 +154,7 @@ def refresh_weekly_bars(
 
     The table is first built from the rows fetched before ``first_build_before``. After that only
     new and changed bars are written. ``weekly_bars_last_load`` records how far the table has got.
-    If the prices were replaced since then, the table starts over.
+    If the prices were replaced since then, all bars are compared, and those without days removed.
     """
     output_dir = output_dir or new_folder(spark, "refresh_weekly_bars")
     table = open_table(spark, output_dir, "weekly_bars")

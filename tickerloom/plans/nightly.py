@@ -133,8 +133,12 @@ class NightlyRun:
         return up_to(prices, self._as_of)
 
     def _new_arrivals(self, name: str, loaded: Table) -> tuple[DataFrame, str | None]:
-        rows = not_yet_loaded(read_input(self._spark, self._data_dir, name), loaded)
-        return rows, arrival_label(rows)
+        delivered = read_input(self._spark, self._data_dir, name)
+        rows = not_yet_loaded(delivered, loaded)
+        label = arrival_label(rows)
+        if label is None and arrival_label(delivered) not in (None, *loaded.labels()):
+            raise ValueError(f"{name} is numbered below {last_arrival(loaded)}, which is loaded")
+        return rows, label
 
 
 def nightly_refresh(
@@ -147,7 +151,8 @@ def nightly_refresh(
     """Merge the night's downloads and pages, update the weekly bars and publish the screen.
 
     Only the responses and pages that arrived since the last load are read, so their arrival numbers
-    must keep rising from night to night. They are matched to the registry and list of that night.
+    must keep rising from night to night. They are matched to the registry and list of that night,
+    and a night's page replaces the ratings of an earlier night's.
 
     Nothing is written unless all inputs have their declared columns. Every stage leaves a record in
     ``runs``, and a restart with the same inputs and date skips the stages that succeeded. The

@@ -2,6 +2,8 @@
 
 from uuid import uuid4
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
@@ -21,6 +23,13 @@ def open_in_task(uri: str) -> tuple[FileSystem, str]:
     return files, path.rstrip("/")
 
 
+def read_in_task(uri: str, subfolder: str) -> pa.Table:
+    """The rows of a Parquet folder of bounded size below ``Folder.uri()``, read by a task."""
+    files, root = open_in_task(uri)
+    path = f"{root}/{subfolder}"
+    return pq.read_table(path, filesystem=files, partitioning=None, use_threads=False)
+
+
 class Folder:
     """A folder on any file system that the session's Hadoop configuration can reach."""
 
