@@ -20,7 +20,6 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-import pyarrow.parquet as pq
 import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -28,7 +27,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.llm import arrays, golomb
 from tickerloom.operators.skew import with_group_totals
-from tickerloom.sources.folder import Folder, open_in_task
+from tickerloom.sources.folder import Folder, read_in_task
 from tickerloom.sources.scratch import materialize, new_folder
 
 _BATCHES_PER_ROUND = 50
@@ -78,10 +77,8 @@ class _Exchange:
         return messages.select(["sender", "round", "owner"]).append_column("bitmap", bitmaps)
 
     def _own_mail(self, box: str) -> list[dict]:
-        files, folder = open_in_task(self.folder_uri)
-        path = f"{folder}/{box}/sender={TaskContext.get().partitionId()}"
         try:
-            mail = pq.read_table(path, filesystem=files, partitioning=None, use_threads=False)
+            mail = read_in_task(self.folder_uri, f"{box}/sender={TaskContext.get().partitionId()}")
         except FileNotFoundError:
             return []
         return mail.sort_by([("round", "ascending"), ("owner", "ascending")]).to_pylist()

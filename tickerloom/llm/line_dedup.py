@@ -24,7 +24,7 @@ _LAST_ID = (1 << 63) - 1
 def _sequence_of(doc_id: str, text: str) -> list[Column]:
     """A document's key. The hash tells apart the different texts of a null or repeated id."""
     doc = F.coalesce(F.col(doc_id).cast("long"), F.lit(_LAST_ID))
-    return [doc, F.hash(F.col(text))]
+    return [doc, F.xxhash64(F.col(text))]
 
 
 def _repeated_lines(docs: DataFrame, doc_id: str, text: str, long_line_chars: int) -> DataFrame:
