@@ -109,6 +109,10 @@ def publish_to_database(
     table: str = "daily_prices",
     batch_size: int = INSERT_BATCH_SIZE,
 ) -> DataFrame:
-    """Replace a database table by the current prices, or by one of the fundamentals tables."""
-    database.load_table([read_current(spark, data_dir, table)], table, batch_size)
-    return database.read_table(spark, table)
+    """Replace a database table by the current prices, or by one of the fundamentals tables.
+
+    The rows get a ``seq``, by which this job and ``database_dashboard`` read them in parallel.
+    """
+    rows = read_current(spark, data_dir, table).withColumn("seq", F.monotonically_increasing_id())
+    database.load_table([materialize(rows, table)], table, batch_size)
+    return database.read_table(spark, table, split_by="seq")
