@@ -35,6 +35,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
+        self._jvm = spark._jvm
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -57,7 +58,11 @@ class Folder:
         """The sorted names directly inside; none if the folder does not exist."""
         if not self.has(""):
             return []
-        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._at("")))
+        # As one string, the listing crosses from the JVM in one call and not in two per entry.
+        entries = self._fs.listStatus(self._at(""))
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listing = getattr(self._jvm, "org.apache.commons.lang3.StringUtils").joinWith("\0", paths)
+        return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
 
     def write_text(self, name: str, text: str) -> None:
         """Create a small file that appears whole or not at all."""
