@@ -7,7 +7,7 @@ import pytest
 from tests.compare import assert_same, rows_of, run_sql
 from tests.llm import brute_force
 from tickerloom.llm import jobs, jobs_sql
-from tickerloom.llm.vector_search import TreeSearch, build_index, nearest_neighbours
+from tickerloom.llm.vector_search import TreeSearch, VectorIndex, build_index, nearest_neighbours
 
 VECTORS = "vec_id long, embedding array<double>"
 
@@ -19,20 +19,22 @@ def scattered() -> list[tuple]:
     return list(enumerate((chance.normal(size=(6_000, 4)) * chance.random((6_000, 1))).tolist()))
 
 
-def test_factor_one_is_exact_across_shards_blocks_and_a_hot_vector(table, scattered):
+def test_factor_one_is_exact_across_shards_blocks_and_a_hot_vector(table, scattered, output_dir):
     rows = [(at, [1.5, 1.5, 0.1, 0.1] if at % 3 == 0 else vector) for at, vector in scattered]
     vectors = table(rows, VECTORS)
-    index = build_index(vectors, shard_size=1_500)
-    found = nearest_neighbours(index, vectors.where("vec_id % 100 = 0"), 5, 1.0, block_size=25)
+    build_index(vectors, output_dir, shard_size=1_500)
+    index = VectorIndex.open(vectors.sparkSession, output_dir)
+    queries = vectors.where("vec_id % 100 = 0")
+    found = nearest_neighbours(index, queries, 5, 1.0, block_size=25, shards_per_task=3)
     assert rows_of(found) == brute_force.nearest(rows, list(range(0, 6_000, 100)), 5)
-    assert max(row["count"] for row in index.groupBy("shard").count().collect()) < 1_700
+    assert max(len(index.tree(shard, 4)) for shard in range(4)) < 1_700
 
 
 def test_a_larger_factor_prunes_more(table, scattered):
-    tree = build_index(table(scattered, VECTORS)).toArrow()
-    searches = [TreeSearch(tree, tree.slice(0, 300), 5, factor) for factor in (1, 2, 8)]
+    tree = build_index(table(scattered, VECTORS)).tree(0, 4)
+    searches = [TreeSearch(tree.slice(0, 300), 5, factor) for factor in (1, 2, 8)]
     for search in searches:
-        search.run()
+        search.search(tree)
     exact, relaxed, hasty = (search.compared / (300 * 6_000) for search in searches)
     assert hasty < relaxed < exact < 0.9
 

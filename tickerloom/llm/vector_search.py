@@ -5,18 +5,20 @@ its sphere by one more coordinate. There, the nearest to a query's direction has
 product, and the triangle inequality can rule out subtrees.
 
 A tree is only an order of rows: the first of a range is its vantage point, the nearer half of the
-others follows, then the farther half. So an index is a plain table that can be stored and reused.
+others follows, then the farther half. So an index is a plain table with a folder per shard.
 """
 
 import math
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickerloom.llm import arrays
-from tickerloom.sources.scratch import materialize
+from tickerloom.sources.folder import Folder, read_in_task
+from tickerloom.sources.scratch import new_folder
 
 _LEAF_SIZE = 128
 _NO_ID = np.iinfo(np.int64).max
@@ -71,28 +73,31 @@ def _build_tree(rows: pa.Table) -> pa.Table:
 
 
 class TreeSearch:
-    """Takes a block of queries through one tree together, keeping each one's k best."""
+    """Takes a block of queries through one tree after another, keeping each one's k best."""
 
-    def __init__(self, tree: pa.Table, queries: pa.Table, k: int, factor: float):
-        tree = tree.sort_by("slot")
+    def __init__(self, queries: pa.Table, k: int, factor: float):
         self.k, self.factor = k, factor
-        self.ids, self.radius = tree["vec_id"].to_numpy(), tree["radius"].to_numpy()
-        self.vectors = _matrix(tree)
-        points, scale = _on_sphere(self.vectors)
-        self.points = points[:, :-1]
         self.query_ids, self.queries = queries["vec_id"].to_numpy(), _matrix(queries)
-        norms = _norms(self.queries)
-        self.directions, self.score_per_cosine = self.queries / norms[:, None], norms * scale
-        self.best_scores = np.full((len(norms), k), -np.inf)
-        self.best_ids = np.full((len(norms), k), _NO_ID)
-        self.home_leaf = np.empty(len(norms), np.int64)
+        self.norms = _norms(self.queries)
+        self.directions = self.queries / self.norms[:, None]
+        self.best_scores = np.full((len(self.norms), k), -np.inf)
+        self.best_ids = np.full((len(self.norms), k), _NO_ID)
+        self.home_leaf = np.empty(len(self.norms), np.int64)
         self.compared = 0
 
-    def run(self) -> pa.Table:
+    def search(self, tree: pa.Table) -> None:
         """Search each query's own leaf for a first bound, then all that the bound leaves open."""
+        tree = tree.sort_by("slot")
+        self.ids, self.radius = tree["vec_id"].to_numpy(), tree["radius"].to_numpy()
+        self.vectors = _matrix(tree)
+        points, scale = _on_sphere(self.vectors)
+        self.points, self.score_per_cosine = points[:, :-1], self.norms * scale
         everyone = np.arange(len(self.queries))
         self._go_home(0, len(self.ids), everyone)
         self._visit(0, len(self.ids), everyone)
+
+    def found(self) -> pa.Table:
+        """The best so far: query_id, vec_id and score."""
         query, place = np.nonzero(self.best_scores > -np.inf)
         return pa.table(
             {
@@ -168,29 +173,59 @@ def _dealt(n_groups: int) -> Column:
     return F.pmod(F.xxhash64("vec_id", "vector"), F.lit(n_groups)).cast("int")
 
 
+@dataclass(frozen=True)
+class VectorIndex:
+    """A stored index: where it lies, and how many shards it has."""
+
+    uri: str
+    n_shards: int
+
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "VectorIndex":
+        """The index that ``build_index`` wrote to a path."""
+        folder = Folder(spark, path)
+        shards = [int(name.removeprefix("shard=")) for name in folder.names() if "shard=" in name]
+        return cls(folder.uri(), max(shards, default=0) + 1)
+
+    def tree(self, shard: int, dimensions: int) -> pa.Table | None:
+        """Read a shard's tree over the vectors of one length, if it has any."""
+        try:
+            return read_in_task(self.uri, f"shard={shard}/dimensions={dimensions}")
+        except FileNotFoundError:
+            return None
+
+
 def build_index(
-    vectors: DataFrame, vec_id: str = "vec_id", vector: str = "embedding", shard_size: int = 16_384
-) -> DataFrame:
+    vectors: DataFrame,
+    path: str | None = None,
+    vec_id: str = "vec_id",
+    vector: str = "embedding",
+    shard_size: int = 16_384,
+) -> VectorIndex:
     """Index all vectors, in shards of about ``shard_size`` dealt by a hash that includes the id.
 
-    Rows take no part if their id is null, or their vector is null, empty, zero, or has a null or
-    non-finite component. Repeated rows are indexed each time. Other columns are ignored.
+    The index is written to a new ``path``, by default in the shared folder. Rows take no part if
+    their id is null, or their vector is null, empty, zero, or has a null or non-finite component.
+    Repeated rows are indexed each time. Other columns are ignored.
     """
+    path = path or new_folder(vectors.sparkSession, "vector-index")
     rows = _usable(vectors, vec_id, vector)
     sharded = rows.withColumn("shard", _dealt(max(1, math.ceil(vectors.count() / shard_size))))
     tree = sharded.withColumns({"slot": F.lit(0).cast("long"), "radius": F.lit(0.0)}).schema
-    trees = sharded.groupBy("dimensions", "shard").applyInArrow(_build_tree, tree.toNullable())
-    return materialize(trees, "vector-index")
+    trees = sharded.groupBy("shard", "dimensions").applyInArrow(_build_tree, tree.toNullable())
+    trees.write.partitionBy("shard", "dimensions").parquet(path)
+    return VectorIndex.open(vectors.sparkSession, path)
 
 
 def nearest_neighbours(
-    index: DataFrame,
+    index: VectorIndex,
     queries: DataFrame,
     k: int,
     factor: float = 2.0,
     vec_id: str = "vec_id",
     vector: str = "embedding",
-    block_size: int = 8_192,
+    block_size: int = 2_048,
+    shards_per_task: int = 256,
 ) -> DataFrame:
     """Each query's k largest inner products found: query_id, rank from 1, vec_id and score.
 
@@ -198,31 +233,34 @@ def nearest_neighbours(
     k-th best so far. With a factor of 1 the search is exact; larger ones trade recall for time.
     Scores are always exact, and ties go to the smaller vec_id.
 
-    Every block of about ``block_size`` queries meets every shard, so neither side is broadcast or
-    held whole. A query finds neither its own id nor vectors of another length. Queries are left
-    out by the rules of ``build_index``; repeated ones count once, and different vectors under one
-    id share one list.
+    A task takes a block of about ``block_size`` queries through ``shards_per_task`` trees, which it
+    reads one at a time. So the index is neither shuffled nor broadcast, and what one tree yields
+    tightens the bound in the next.
+
+    A query finds neither its own id nor vectors of another length. Queries are left out by the
+    rules of ``build_index``; repeated ones count once, and the vectors of one id share a list.
     """
     if factor < 1 or k < 1:
         raise ValueError("factor and k must be at least 1")
     asking = _usable(queries, vec_id, vector).distinct()
     n_blocks = max(1, math.ceil(queries.count() / block_size))
-    n_shards = (index.agg(F.max("shard")).first()[0] or 0) + 1
-
-    def each(count: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
-
-    def search(tree: pa.Table, block: pa.Table) -> pa.Table:
-        if tree.num_rows and block.num_rows:
-            return TreeSearch(tree, block, k, factor).run()
-        no_ids = np.empty(0, np.int64)
-        return pa.table({"query_id": no_ids, "vec_id": no_ids, "score": np.empty(0)})
-
-    meeting = ("dimensions", "shard", "block")
-    trees = index.withColumn("block", each(n_blocks)).groupBy(*meeting)
-    blocks = asking.withColumn("block", _dealt(n_blocks)).withColumn("shard", each(n_shards))
-    found = trees.cogroup(blocks.groupBy(*meeting)).applyInArrow(
-        search, "query_id long, vec_id long, score double"
+    n_tasks = n_blocks * math.ceil(index.n_shards / shards_per_task)
+    tasks = F.sequence(_dealt(n_blocks), F.lit(n_tasks - 1), F.lit(n_blocks))
+
+    def search(block: pa.Table) -> pa.Table:
+        task, dimensions = (block[name][0].as_py() for name in ("task", "dimensions"))
+        searcher, first = TreeSearch(block, k, factor), task // n_blocks * shards_per_task
+        for shard in range(first, min(first + shards_per_task, index.n_shards)):
+            if tree := index.tree(shard, dimensions):
+                searcher.search(tree)
+        return searcher.found()
+
+    # Blocks are small but laborious, so each gets a task of its own and none are coalesced.
+    found = (
+        asking.withColumn("task", F.explode(tasks))
+        .repartitionById(n_tasks, "task")
+        .groupBy("task", "dimensions")
+        .applyInArrow(search, "query_id long, vec_id long, score double")
     )
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
