@@ -39,6 +39,15 @@ def test_a_larger_factor_prunes_more(table, scattered):
     assert hasty < relaxed < exact < 0.9
 
 
+def test_one_very_long_vector_does_not_spoil_recall(table):
+    vectors = np.random.default_rng(3).normal(size=(3_000, 32))
+    vectors[1] *= 1_000
+    rows = list(enumerate(vectors.tolist()))
+    found = nearest_neighbours(build_index(table(rows, VECTORS)), table(rows[::100], VECTORS), 10)
+    exact = {(row[0], row[2]) for row in brute_force.nearest(rows, list(range(0, 3_000, 100)), 10)}
+    assert len(exact.intersection(rows_of(found, "query_id", "vec_id"))) >= 0.95 * len(exact)
+
+
 def test_unusable_vectors_take_no_part(table):
     rows = [(1, [1.0, 0.0]), (2, [2.0, 1.0]), (3, [2.0, -9.0]), *[(4, [-1.0, 0.0])] * 2]
     rows += [(None, [9.0, 9.0]), (5, None), (6, []), (7, [0.0, -0.0]), (8, [9.0, None])]

@@ -131,8 +131,9 @@ class TreeSearch:
         self._compare(start, start + 1, asking)
         beyond, middle = self._beyond_radius(start, asking), _middle(start, stop)
         for first, last, least_distance in ((start + 1, middle, beyond), (middle, stop, -beyond)):
-            reach = _distance(self._kth_cosine(asking)) / self.factor + _DISTANCE_SLACK
-            self._visit(first, last, asking[least_distance <= reach])
+            reach = _distance(self._kth_cosine(asking))
+            reach -= (1 - 1 / self.factor) * np.minimum(reach, self.radius[start])
+            self._visit(first, last, asking[least_distance <= reach + _DISTANCE_SLACK])
 
     def _compare(self, start: int, stop: int, asking: np.ndarray) -> None:
         """Sift rows by one matrix product, then score those that may be among the best exactly."""
@@ -230,7 +231,9 @@ def nearest_neighbours(
     """Each query's k largest inner products found: query_id, rank from 1, vec_id and score.
 
     A subtree is skipped if even ``factor`` times its least possible distance exceeds that of the
-    k-th best so far. With a factor of 1 the search is exact; larger ones trade recall for time.
+    k-th best so far. Where the node's radius is smaller than that distance, the bound gives up only
+    the same share of the radius, so short vectors next to a very long one are still told apart.
+    With a factor of 1 the search is exact; larger ones trade recall for time.
     Scores are always exact, and ties go to the smaller vec_id.
 
     A task takes a block of about ``block_size`` queries through ``shards_per_task`` trees, which it
