@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.llm import arrays, golomb
-from tickerloom.operators.skew import with_group_totals
+from tickerloom.operators.skew import salted_join
 from tickerloom.sources.folder import Folder, read_in_task
 from tickerloom.sources.scratch import materialize, new_folder
 
@@ -147,13 +147,12 @@ def exact_duplicates(
     """
     texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     marked = mark_suspects(texts, fold_case, clash_rate, fingerprints_per_owner)
-    verified = with_group_totals(
-        marked.where("suspect"),
-        ["sha256", "text"],
-        ["doc_id"],
-        keep_id=F.max("doc_id"),
-        group_size=F.count("*"),
+    suspects = marked.where("suspect")
+    # Texts move once, to be grouped by their bytes. Rows then find their group by its digest.
+    groups = suspects.groupBy("sha256", "text").agg(
+        F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")
     )
+    verified = salted_join(suspects, groups.drop("text"), ["sha256"], ["doc_id"])
     alone = {"keep_id": F.col("doc_id"), "group_size": F.lit(1)}
     kept = F.col("doc_id").eqNullSafe(F.col("keep_id"))
     return verified.unionByName(marked.where(~F.col("suspect")).withColumns(alone)).select(
