@@ -75,14 +75,15 @@ def test_groups_far_larger_than_a_block_lose_no_link_without_broadcasts(table, m
     assert 10 < len(expected) < 100 and rows_of(kept, "doc_id", "dropped_id") == expected
 
 
-def test_a_mass_of_linked_members_is_compared_in_one_pass_of_small_blocks(spark):
-    def all_linked(block: pa.Table) -> np.ndarray:
-        assert block.num_rows < 200
-        return np.ones((block.num_rows,) * 2, bool)
+@pytest.mark.parametrize("are_linked", [True, False])
+def test_a_huge_group_is_compared_in_small_blocks_and_yields_few_rows(spark, are_linked):
+    def all_or_none(block: pa.Table) -> np.ndarray:
+        assert block.num_rows < (150 if are_linked else 300)
+        return np.full((block.num_rows,) * 2, are_linked)
 
-    nodes = spark.range(6_000).toDF("node")
+    nodes = spark.range(4_000).toDF("node")
     members = nodes.withColumns({"group": F.lit(0).cast("long"), "weight": F.lit(0.01)})
-    assert 6_000 <= links_within_groups(members, nodes, all_linked).count() < 6_200
+    assert 4_000 <= links_within_groups(members, nodes, all_or_none).count() < 4_150
 
 
 def test_the_job_matches_brute_force(spark, data_dir, texts):

@@ -4,7 +4,8 @@ Members are compared in blocks of bounded size, and a block reports only one lin
 group too large for a block is cut into several, with a few pivots copied into each. All members
 that their block connects to the most popular pivot, the core, are thereby connected to each other.
 Only the rest must still meet every other block. So a mass of near copies costs one pass, and yet no
-link is lost.
+link is lost. For those meetings each block is stored once and tasks read what they need, so that
+neither the shuffle nor the output grows faster than the group.
 """
 
 from collections.abc import Callable, Iterator
@@ -18,22 +19,24 @@ from pyspark.sql import functions as F
 from tickerloom.llm.columns import broadcast_if_few
 from tickerloom.operators.components import least_connected
 from tickerloom.operators.skew import with_group_totals
-from tickerloom.sources.scratch import materialize
+from tickerloom.sources.folder import Folder, read_in_task
+from tickerloom.sources.scratch import materialize, new_folder
 
 # Takes the payloads of a block, and says in a square matrix which are linked.
 Matcher = Callable[[pa.Table], np.ndarray]
 
 _PIVOTS = range(3)
-_TILE = ("group", "block", "other_block")
+_MEETINGS_AT_ONCE = 32
+_BLOCK = ("group", "block")
 _COMPARED = "group long, node long, weight double, was_cut boolean, root long, reached int"
 
 
-def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, list[int]]]:
-    """Regroup sorted batches so that no tile is torn: rows, and the offsets of their tiles."""
+def _whole_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, list[int]]]:
+    """Regroup sorted batches so that no block is torn: rows, and the offsets of their blocks."""
     held = None
     for batch in batches:
         rows = pa.Table.from_batches([*(held.to_batches() if held else []), batch])
-        keys = np.stack([rows[name].to_numpy() for name in _TILE])
+        keys = np.stack([rows[name].to_numpy() for name in _BLOCK])
         starts = [0, *(np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1).tolist()]
         held = rows.slice(starts[-1])
         if starts[-1]:
@@ -42,29 +45,32 @@ def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table,
         yield held, [0, held.num_rows]
 
 
+def _spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal out small but laborious work. A stated number of partitions is not coalesced."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
+def _roots(block: pa.Table, matcher: Matcher) -> np.ndarray:
+    return least_connected(block.num_rows, *np.nonzero(matcher(block)))
+
+
 def _compare(placed: DataFrame, payloads: DataFrame, matcher: Matcher) -> DataFrame:
-    """Give each placed member the root of its component in the tile, and the pivots in that."""
+    """Give each placed member the root of its component in the block, and the pivots in that."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, offsets in _whole_tiles(batches):
+        for rows, offsets in _whole_blocks(batches):
             roots = np.arange(rows.num_rows)
             for start, stop in pairwise(offsets):
-                links = np.nonzero(matcher(rows.slice(start, stop - start)))
-                roots[start:stop] = start + least_connected(stop - start, *links)
+                roots[start:stop] = start + _roots(rows.slice(start, stop - start), matcher)
             reached = np.zeros(rows.num_rows, np.int32)
             np.bitwise_or.at(reached, roots, rows["pivot_bits"].to_numpy())
             members = rows.select(["group", "node", "weight", "was_cut"])
             members = members.append_column("root", rows["node"].take(roots))
             yield from members.append_column("reached", [reached[roots]]).to_batches()
 
-    # A stated number of partitions keeps these small but laborious ones from being coalesced.
-    n_tasks = int(placed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tiles = (
-        payloads.join(broadcast_if_few(materialize(placed, "tiles")), "node")
-        .repartition(n_tasks, *_TILE)
-        .sortWithinPartitions(*_TILE, "node")
-    )
-    return materialize(tiles.mapInArrow(compare, _COMPARED), "links")
+    loaded = payloads.join(broadcast_if_few(materialize(placed, "blocks")), "node")
+    blocks = _spread(loaded, *_BLOCK).sortWithinPartitions(*_BLOCK, "node")
+    return materialize(blocks.mapInArrow(compare, _COMPARED), "links")
 
 
 def _some_block(n_blocks: Column) -> Column:
@@ -84,13 +90,15 @@ def _in_blocks(members: DataFrame) -> DataFrame:
         (n_blocks > 1).alias("was_cut"),
         bits.alias("pivot_bits"),
         F.explode(blocks.otherwise(F.array(_some_block(n_blocks)))).alias("block"),
-    ).withColumn("other_block", F.col("block"))
+    )
 
 
-def _rest_against_all(compared: DataFrame) -> DataFrame:
-    """Tiles of two blocks, of which at least one lies outside the core."""
+def _rest_before_core(compared: DataFrame) -> DataFrame:
+    """Deal groups anew: the rest into the first ``n_rest`` blocks, the core under one root."""
     members = compared.groupBy("group", "node").agg(
-        F.max("weight").alias("weight"), F.bit_or("reached").alias("reached")
+        F.max("weight").alias("weight"),
+        F.bit_or("reached").alias("reached"),
+        F.min("root").alias("root"),
     )
 
     def reaches(pivot: Column) -> Column:
@@ -104,27 +112,52 @@ def _rest_against_all(compared: DataFrame) -> DataFrame:
             blocks_for(~reaches(pivot)).alias("n_rest"),
             blocks_for(reaches(pivot)).alias("n_core"),
             pivot.alias("pivot"),
+            F.min(F.when(reaches(pivot), F.col("node"))).alias("core"),
         )
         for pivot in map(F.lit, _PIVOTS)
     ]
     n_rest, n_core, pivot = (F.col("split")[name] for name in ("n_rest", "n_core", "pivot"))
-    own = F.when(reaches(pivot), n_rest + _some_block(n_core)).otherwise(_some_block(n_rest))
-    n_met = F.when(reaches(pivot), n_rest).otherwise(n_rest + n_core)
+    block = F.when(reaches(pivot), n_rest + _some_block(n_core)).otherwise(_some_block(n_rest))
+    root = F.when(reaches(pivot), F.col("split.core")).otherwise(F.col("root"))
     return (
         with_group_totals(members, ["group"], ["node"], split=F.least(*splits))
         .where(n_rest > 0)
-        .select("*", own.alias("own"), F.explode(F.sequence(F.lit(0), n_met - 1)).alias("met"))
-        .where(F.col("own") != F.col("met"))
-        .select(
-            "group",
-            "node",
-            "weight",
-            F.lit(True).alias("was_cut"),
-            F.lit(0).alias("pivot_bits"),
-            F.least("own", "met").alias("block"),
-            F.greatest("own", "met").alias("other_block"),
-        )
+        .select("group", "node", root.alias("root"), block.alias("block"), "split.n_rest")
+    )
+
+
+def _meet_the_rest(placed: DataFrame, payloads: DataFrame, matcher: Matcher) -> DataFrame:
+    """Compare every block with the earlier blocks of the rest; return the roots that this joins."""
+    placed, path = materialize(placed, "blocks"), new_folder(placed.sparkSession, "stored-blocks")
+    loaded = payloads.join(broadcast_if_few(placed), "node").drop("n_rest")
+    loaded.repartition(*_BLOCK).write.partitionBy(*_BLOCK).parquet(path)
+    uri = Folder(placed.sparkSession, path).uri()
+
+    def meetings(group: int, block: int, first: int, stop: int) -> Iterator[np.ndarray]:
+        own = read_in_task(uri, f"group={group}/block={block}")
+        for other in range(first, min(first + _MEETINGS_AT_ONCE, stop)):
+            try:
+                both = pa.concat_tables([own, read_in_task(uri, f"group={group}/block={other}")])
+            except FileNotFoundError:
+                continue  # No member was dealt to that block.
+            known = both["root"].to_numpy()
+            edges = np.stack([known, known[_roots(both, matcher)]])
+            yield edges[:, edges[0] != edges[1]]
+
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for work in batch.to_pylist():
+                if found := list(meetings(**work)):
+                    yield pa.record_batch([*np.unique(np.hstack(found), axis=1)], ["node", "root"])
+
+    firsts = F.sequence(F.lit(0), F.col("stop") - 1, F.lit(_MEETINGS_AT_ONCE))
+    work = (
+        placed.select(*_BLOCK, F.least("block", "n_rest").alias("stop"))
+        .where(F.col("stop") > 0)
+        .distinct()
+        .withColumn("first", F.explode(firsts))
     )
+    return _spread(work, *_BLOCK, "first").mapInArrow(meet, "node long, root long")
 
 
 def links_within_groups(members: DataFrame, payloads: DataFrame, matcher: Matcher) -> DataFrame:
@@ -135,6 +168,8 @@ def links_within_groups(members: DataFrame, payloads: DataFrame, matcher: Matche
     """
     compared = _compare(_in_blocks(members), payloads, matcher)
     of_large_groups = compared.where("was_cut")
-    if not of_large_groups.isEmpty():
-        compared = compared.union(_compare(_rest_against_all(of_large_groups), payloads, matcher))
-    return compared.select("node", "root")
+    edges = compared.select("node", "root")
+    if of_large_groups.isEmpty():
+        return edges
+    further = _meet_the_rest(_rest_before_core(of_large_groups), payloads, matcher)
+    return edges.union(materialize(further, "links"))

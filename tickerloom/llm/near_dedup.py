@@ -4,7 +4,7 @@
 2. Sketches that agree in a band of registers share a bucket.
 3. Inside the buckets, the collision-corrected Jaccard estimate ties sketches that may be similar
    enough into neighbourhoods.
-4. Only the texts in a neighbourhood are shuffled, and there the exact similarity decides.
+4. The texts of the neighbourhoods are fetched once, and their exact similarity decides.
 
 Steps 3 and 4 go through ``links_within_groups``, so no bucket is capped and no pairs are listed.
 """
@@ -147,13 +147,15 @@ def near_duplicates(
     )
 
     share = F.least(F.col("n_shingles") / _SHINGLES_PER_BLOCK, F.lit(1))
-    neighbourhoods = distinct.join(broadcast_if_few(_components(likely)), "node").select(
+    candidates = broadcast_if_few(_components(likely))
+    their_texts = materialize(texts.join(candidates, "node", "left_semi"), "candidate-texts")
+    neighbourhoods = distinct.join(candidates, "node").select(
         F.col("component").alias("group"),
         "node",
         F.greatest(share, F.lit(1 / block_size)).alias("weight"),
     )
     confirmed = links_within_groups(
-        neighbourhoods, texts, partial(_exact_links, similarity_pct, shingle_size)
+        neighbourhoods, their_texts, partial(_exact_links, similarity_pct, shingle_size)
     )
 
     components = _components(confirmed.union(copies.select("node", "root")))
