@@ -142,7 +142,8 @@ def pack_pieces(
 
     packed = StructType(list(pieces.schema)).add("sequence_id", "long").add("offset", "long")
     return (
-        pieces.withColumn(shard, F.pmod(F.xxhash64("doc_id", "start", "length"), F.lit(n_shards)))
+        pieces.withColumn(shard, F.pmod(F.hash("doc_id", "start", "length"), F.lit(n_shards)))
+        .repartitionById(n_shards, shard)
         .groupBy(shard)
         .applyInArrow(pack, packed)
     )
