@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.llm import arrays, columns, hyperminhash
-from tickerloom.llm.columns import broadcast_if_few, text_of, unused_name
+from tickerloom.llm.columns import broadcast_if_few, in_small_batches, text_of, unused_name
 from tickerloom.llm.group_links import links_within_groups
 from tickerloom.llm.hyperminhash import N_BUCKETS, REGISTER
 from tickerloom.operators.components import component_roots
@@ -49,7 +49,7 @@ def _sketches(texts: DataFrame, shingle_size: int) -> DataFrame:
                 )
 
     schema = "node long, n_shingles long, digest binary, registers binary"
-    return materialize(texts.mapInArrow(sketch, schema), "sketches")
+    return materialize(in_small_batches(texts).mapInArrow(sketch, schema), "sketches")
 
 
 def _registers(packed: pa.Array) -> np.ndarray:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickerloom.llm import arrays
-from tickerloom.llm.columns import text_of, unused_name
+from tickerloom.llm.columns import in_small_batches, text_of, unused_name
 from tickerloom.llm.tokenizer import ID_TYPE, TEXT_BYTES_AT_ONCE, Tokenizer
 from tickerloom.sources.scratch import materialize
 
@@ -113,7 +113,7 @@ def cut_into_pieces(
                 yield pieces_of(batch[part])
 
     texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), text_of(text).alias("text"))
-    return texts.mapInArrow(
+    return in_small_batches(texts).mapInArrow(
         cut, "doc_id long, start long, length long, doc_tokens long, token_ids binary"
     )
 

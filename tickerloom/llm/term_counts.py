@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.llm import arrays
+from tickerloom.llm.columns import in_small_batches
 
 TEXT_BYTES_AT_ONCE, TEXTS_AT_ONCE = 1 << 19, 512
 
@@ -53,8 +54,8 @@ def inverse_document_frequencies(texts: DataFrame, counter: Counter, n_terms: in
         seen = np.flatnonzero(n_texts)
         yield pa.record_batch({"term": seen, "n_texts": n_texts[seen]})
 
-    partial_counts = texts.select("text").mapInArrow(count, "term long, n_texts long")
-    totals = partial_counts.groupBy("term").agg(F.sum("n_texts").alias("n_texts")).toArrow()
+    per_task = in_small_batches(texts).select("text").mapInArrow(count, "term long, n_texts long")
+    totals = per_task.groupBy("term").agg(F.sum("n_texts").alias("n_texts")).toArrow()
     n_texts = np.zeros(n_terms + 1)
     n_texts[totals["term"].to_numpy()] = totals["n_texts"].to_numpy()
     return (1 + np.log((1 + n_texts[-1]) / (1 + n_texts[:-1]))).astype(np.float32)

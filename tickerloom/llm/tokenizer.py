@@ -20,7 +20,7 @@ from tickerloom.llm.bpe_merges import Merges
 
 ID_TYPE = np.dtype("<u4")
 DEFAULT_FILE = "word_bpe_49k.json"
-TEXT_BYTES_AT_ONCE = 4 << 20
+TEXT_BYTES_AT_ONCE = 6 << 20
 
 # Vocabulary files write these bytes as themselves, and the others as the characters from 256 on.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
