@@ -94,6 +94,10 @@ class _Outline(HTMLParser):
             while self._all_open and self._all_open[-1].start >= start:
                 self._open_by_name[self._all_open.pop().name].pop().end = len(self.pieces)
 
+    def updatepos(self, start: int, end: int) -> int:
+        """Do not count lines and columns, which nothing here asks for."""
+        return end
+
     def parse_comment(self, at: int, report: bool = True) -> int:
         """End comments where browsers do, which older versions of the parser do not."""
         comment = _COMMENT.match(self.rawdata, at)

@@ -39,14 +39,14 @@ MERGED = ("daily_prices", "stock_summary")
 def _add_to(quarantine: Table, rejects: DataFrame, load: str) -> DataFrame:
     """Append a night's rejects. A first night has read all arrivals, and replaces the table."""
     write = quarantine.replace if last_arrival(quarantine) is None else quarantine.append
-    return write(rejects, load)
+    return write(not_yet_loaded(rejects, quarantine), load)
 
 
 class NightlyRun:
     """The stages of one night's run. Each can be repeated safely, and returns its row counts.
 
-    Writes are labelled with the last arrival that they reflect, and the next night goes on from
-    there. A merge stage writes its quarantine last, so that is where it looks.
+    Writes are labelled with the last arrival that they reflect, and each table goes on from its
+    own. So one that a stop left behind catches up, and the others repeat nothing.
     """
 
     def __init__(
@@ -65,25 +65,27 @@ class NightlyRun:
     def merge_prices(self) -> dict[str, int]:
         """Merge the new downloads into ``daily_prices``, and quarantine the bad ones."""
         quarantine, table = self._table("price_rejects"), self._seeded("daily_prices")
-        responses, load = self._new_arrivals("price_responses", quarantine)
+        responses, load = self._new_arrivals("price_responses", table, quarantine)
         if load is None:
             return {"merged_rows": 0, "rejects": 0}
         registry = read_input(self._spark, self._data_dir, "url_registry")
         lines = materialize(price_csv.price_lines(responses), "price-lines")
-        merged = Merge(table, load).apply(price_csv.registered_prices(lines, registry))
+        prices = price_csv.registered_prices(not_yet_loaded(lines, table), registry)
+        merged = Merge(table, load).apply(prices)
         rejects = _add_to(quarantine, price_csv.rejects(lines, registry), load)
         return {"merged_rows": merged.count(), "rejects": rejects.count()}
 
     def merge_summary(self) -> dict[str, int]:
         """Merge the new pages into ``stock_summary``, and quarantine the bad ones."""
         quarantine, table = self._table("page_errors"), self._seeded("stock_summary")
-        raw_pages, load = self._new_arrivals("stock_pages", quarantine)
+        raw_pages, load = self._new_arrivals("stock_pages", table, quarantine)
         if load is None:
             return {"merged_rows": 0, "rejects": 0}
         listed = listed_symbols(read_input(self._spark, self._data_dir, "symbols"))
-        pages = answers = materialize(extract_pages(raw_pages, self._selectors), "pages")
+        pages = materialize(extract_pages(raw_pages, self._selectors), "pages")
+        answers = not_yet_loaded(pages, table)
         if quarantine.exists():
-            answers = with_earlier_placeholders(pages, quarantine.read())
+            answers = with_earlier_placeholders(answers, quarantine.read())
         merged = Merge(table, load).apply(fundamentals.SUMMARY.crawl(listed, answers))
         rejects = _add_to(quarantine, failing_pages(pages), load)
         return {"merged_rows": merged.count(), "rejects": rejects.count()}
@@ -132,12 +134,14 @@ class NightlyRun:
         prices = read_stored(self._spark, self._output_dir, "daily_prices", months)
         return up_to(prices, self._as_of)
 
-    def _new_arrivals(self, name: str, loaded: Table) -> tuple[DataFrame, str | None]:
+    def _new_arrivals(self, name: str, *targets: Table) -> tuple[DataFrame, str | None]:
+        """The input rows that any of the tables lacks, and the label for loading them."""
         delivered = read_input(self._spark, self._data_dir, name)
-        rows = not_yet_loaded(delivered, loaded)
+        rows = not_yet_loaded(delivered, *targets)
         label = arrival_label(rows)
-        if label is None and arrival_label(delivered) not in (None, *loaded.labels()):
-            raise ValueError(f"{name} is numbered below {last_arrival(loaded)}, which is loaded")
+        if label is None and (last := delivered.agg(F.max(delivered[0])).first()[0]) is not None:
+            if last < (seen := min(map(last_arrival, targets))):
+                raise ValueError(f"{name} is numbered below {seen}, which is already loaded")
         return rows, label
 
 

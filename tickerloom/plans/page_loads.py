@@ -108,22 +108,26 @@ def ingest_fundamentals(
     """
     output_dir = output_dir or new_folder(spark, "ingest_fundamentals")
     raw_pages = read_input(spark, data_dir, "stock_pages")
+    # The label tells the nightly run how far the pages are loaded.
     extracted, label = in_parallel(
         spark,
         lambda: materialize(pages.extract_pages(raw_pages, selectors), "pages"),
         lambda: arrival_label(raw_pages),
     )
     resolved = pages.resolve_pages(_listed(spark, data_dir), extracted, *PAGE_PARTS)
-    chosen = materialize(resolved, "chosen-pages")
+    errors = Table(spark, f"{output_dir}/page_errors")
+    chosen, _ = in_parallel(
+        spark,
+        lambda: materialize(resolved, "chosen-pages"),
+        lambda: errors.replace(pages.failing_pages(extracted), label),
+    )
 
     def load(section: Section) -> DataFrame:
         snapshot = Table(spark, f"{output_dir}/snapshots/{section.table}")
         rows = snapshot.replace(section.rows_of(chosen))
-        return open_table(spark, output_dir, section.table).replace(rows)
+        return open_table(spark, output_dir, section.table).replace(rows, label)
 
     stored = in_parallel(spark, *[partial(load, section) for section in SECTIONS])
-    # The label tells the nightly run how far the pages are loaded, so it is written last.
-    Table(spark, f"{output_dir}/page_errors").replace(pages.failing_pages(extracted), label)
     outcomes = chosen.select("symbol", "found_by", "page_seq", "outcome")
     return with_row_counts(outcomes, "symbol", dict(zip(SECTIONS, stored)))
 

@@ -7,7 +7,7 @@ from tickerloom.market import PRICE_URL
 from tickerloom.operators import price_csv
 from tickerloom.session import in_parallel
 from tickerloom.sources.csv_files import read_symbols
-from tickerloom.sources.inputs import arrival_label, read_input
+from tickerloom.sources.inputs import arrival_label, read_input, read_inputs
 from tickerloom.sources.run_log import RunLog
 from tickerloom.sources.scratch import materialize, new_folder
 from tickerloom.sources.table import Table
@@ -37,21 +37,24 @@ def ingest_prices(spark: SparkSession, data_dir: str, output_dir: str | None = N
     to ``price_rejects``. The counts of URLs, rows and rejects are logged and kept as a run record.
     """
     output_dir = output_dir or new_folder(spark, "ingest_prices")
-    registry = read_input(spark, data_dir, "url_registry")
+    registry, responses = read_inputs(spark, data_dir, "url_registry", "price_responses")
     snapshot = Table(spark, f"{output_dir}/raw_price_lines")
     quarantine = Table(spark, f"{output_dir}/price_rejects")
     table = open_table(spark, output_dir, "daily_prices")
 
     def load() -> dict[str, int]:
-        lines = snapshot.replace(_lines(spark, data_dir))
-        n_urls, n_rows, label = in_parallel(
+        # The label tells the nightly run how far the responses are loaded.
+        lines, label = in_parallel(
             spark,
-            lambda: lines.where(F.col("line_no") <= 1).select("url").distinct().count(),
-            lambda: table.replace(price_csv.registered_prices(lines, registry)).count(),
-            lambda: arrival_label(lines),
+            lambda: snapshot.replace(price_csv.price_lines(responses)),
+            lambda: arrival_label(responses),
+        )
+        n_urls, n_rows, n_rejects = in_parallel(
+            spark,
+            lambda: responses.select("url").distinct().count(),
+            lambda: table.replace(price_csv.registered_prices(lines, registry), label).count(),
+            lambda: quarantine.replace(price_csv.rejects(lines, registry), label).count(),
         )
-        # The label tells the nightly run how far the responses are loaded, so it is written last.
-        n_rejects = quarantine.replace(price_csv.rejects(lines, registry), label).count()
         return {"urls": n_urls, "loaded_rows": n_rows, "rejects": n_rejects}
 
     RunLog(spark, output_dir).stage("ingest_prices", load)

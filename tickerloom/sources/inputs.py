@@ -99,7 +99,7 @@ def last_arrival(loaded: Table) -> int | None:
     return int(labels[-1].removeprefix(ARRIVED_THROUGH)) if labels else None
 
 
-def not_yet_loaded(rows: DataFrame, loaded: Table) -> DataFrame:
-    """The input rows that arrived after those. The filter reaches the scan."""
-    seen = last_arrival(loaded)
-    return rows if seen is None else rows.where(rows[0] > seen)
+def not_yet_loaded(rows: DataFrame, *tables: Table) -> DataFrame:
+    """The input rows that some of the tables do not reflect yet. The filter reaches the scan."""
+    seen = [last_arrival(table) for table in tables]
+    return rows if None in seen else rows.where(rows[0] > min(seen))

@@ -88,7 +88,7 @@ class Table:
         write = self._labelled(label)
         if write is None:
             raise LookupError(f"{self.folder.path} has no write labelled {label}")
-        return self._scan([write], self.schema).select(self.schema.names if self.schema else "*")
+        return self._rows_of(write, self.schema)
 
     def replace(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
@@ -154,7 +154,10 @@ class Table:
         writer = rows.write.format(self._format).options(**self._options)
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.save(self._path_of(write), partitionBy=self._partition_by or None)
-        return self._scan([write], rows.schema)
+        return self._rows_of(write, rows.schema)
+
+    def _rows_of(self, write: _Write, schema: StructType | None) -> DataFrame:
+        return self._scan([write], schema)
 
     def _scan(self, writes: Sequence[_Write], schema: StructType | None) -> DataFrame:
         if not writes and schema is None:
@@ -197,8 +200,8 @@ class KeyedTable(Table):
 
         The keys in ``removed`` lose their stored rows even if ``rows`` has none for them.
         """
-        if label and (done := self._labelled(label)):
-            return self._standing(self._changes([done]))
+        if label and self.has(label):
+            return self.read_write(label)
         changes = self._conform(rows)
         if removed is not None:
             markers = removed.select(*self.keys, F.lit(True).alias("_removed"))
@@ -238,11 +241,13 @@ class KeyedTable(Table):
             self._write(self.read_numbered(), "compact", None)
 
     def _write(self, rows: DataFrame, mode: str, label: str | None) -> DataFrame:
-        write = self._next(mode, label)
         if self._dated_by:
             rows = rows.withColumn("month", month_code(F.col(self._dated_by)))
             rows = rows.hint("rebalance", "month")
-        super()._write(rows.sortWithinPartitions(*self._partition_by, *self.keys), mode, label)
+        in_order = rows.sortWithinPartitions(*self._partition_by, *self.keys)
+        return super()._write(in_order, mode, label)
+
+    def _rows_of(self, write: _Write, schema: StructType | None) -> DataFrame:
         return self._standing(self._changes([write]))
 
     def _changes(self, writes: Sequence[_Write], months: Sequence[int] | None = None) -> DataFrame:
