@@ -18,7 +18,7 @@ from tickerloom.sources import fetch
 from tickerloom.sources.csv_files import SYMBOL_HEADERS, export_csv, read_symbols
 from tickerloom.sources.database import Database
 from tickerloom.sources.fetch import FetchPolicy, GiveUp, Reply
-from tickerloom.sources.folder import arrow_uri
+from tickerloom.sources.folder import Folder, arrow_uri, read_in_task
 from tickerloom.sources.inputs import SchemaError, load_id, read_input
 from tickerloom.sources.payload_files import land_payloads, read_price_payloads
 from tickerloom.sources.replay import recorded
@@ -155,6 +155,16 @@ def test_hadoop_schemes_are_spelled_for_arrow():
     assert arrow_uri("hdfs://example:8020/landing") == "hdfs://example:8020/landing"
 
 
+def test_a_missing_partition_is_empty_but_a_missing_folder_is_an_error(spark, tmp_path):
+    path = str(tmp_path / "shared blocks")
+    spark.sql("SELECT 7 AS value, 1 AS block").write.partitionBy("block").parquet(path)
+    uri = Folder(spark, path).uri()
+    assert read_in_task(uri, "block=1").to_pylist() == [{"value": 7}]
+    assert read_in_task(uri, "block=2") is None
+    with pytest.raises(FileNotFoundError):
+        read_in_task(f"{uri}-elsewhere", "block=1")
+
+
 def test_an_http_error_status_is_a_reply(monkeypatch):
     def throttle(request, timeout):
         raise HTTPError(

@@ -4,7 +4,7 @@ from uuid import uuid4
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSystem, FileType
 from pyspark.sql import SparkSession
 
 # Hadoop's names for the stores that Arrow knows under another.
@@ -23,10 +23,16 @@ def open_in_task(uri: str) -> tuple[FileSystem, str]:
     return files, path.rstrip("/")
 
 
-def read_in_task(uri: str, subfolder: str) -> pa.Table:
-    """The rows of a Parquet folder of bounded size below ``Folder.uri()``, read by a task."""
+def read_in_task(uri: str, partition: str) -> pa.Table | None:
+    """Read in a task one small partition of the Parquet folder at ``Folder.uri()``, if it has it.
+
+    A task that cannot see the folder at all raises, and does not take it for empty.
+    """
     files, root = open_in_task(uri)
-    path = f"{root}/{subfolder}"
+    path = f"{root}/{partition}"
+    folder, wanted = files.get_file_info([root, path])
+    if folder.type == FileType.Directory and wanted.type == FileType.NotFound:
+        return None
     return pq.read_table(path, filesystem=files, partitioning=None, use_threads=False)
 
 
