@@ -15,6 +15,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import batched
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -77,11 +78,8 @@ class _Exchange:
         return messages.select(["sender", "round", "owner"]).append_column("bitmap", bitmaps)
 
     def _own_mail(self, box: str) -> list[dict]:
-        try:
-            mail = read_in_task(self.folder_uri, f"{box}/sender={TaskContext.get().partitionId()}")
-        except FileNotFoundError:
-            return []
-        return mail.sort_by([("round", "ascending"), ("owner", "ascending")]).to_pylist()
+        mail = read_in_task(self.folder_uri, f"{box}/sender={TaskContext.get().partitionId()}")
+        return sorted(mail.to_pylist() if mail else [], key=itemgetter("round", "owner"))
 
     def _cleared(self) -> pd.Index:
         """The fingerprints that this partition sent and that occur once in the whole table."""

@@ -136,13 +136,11 @@ def _meet_the_rest(placed: DataFrame, payloads: DataFrame, matcher: Matcher) ->
     def meetings(group: int, block: int, first: int, stop: int) -> Iterator[np.ndarray]:
         own = read_in_task(uri, f"group={group}/block={block}")
         for other in range(first, min(first + _MEETINGS_AT_ONCE, stop)):
-            try:
-                both = pa.concat_tables([own, read_in_task(uri, f"group={group}/block={other}")])
-            except FileNotFoundError:
-                continue  # No member was dealt to that block.
-            known = both["root"].to_numpy()
-            edges = np.stack([known, known[_roots(both, matcher)]])
-            yield edges[:, edges[0] != edges[1]]
+            if met := read_in_task(uri, f"group={group}/block={other}"):
+                both = pa.concat_tables([own, met])
+                known = both["root"].to_numpy()
+                edges = np.stack([known, known[_roots(both, matcher)]])
+                yield edges[:, edges[0] != edges[1]]
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
