@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from tests.compare import rows_of
 from tests.llm import brute_force
 from tickerloom.llm import columns, hyperminhash, jobs
-from tickerloom.llm.group_links import links_within_groups
+from tickerloom.llm.group_links import links_within_groups, with_payloads
 from tickerloom.llm.near_dedup import drop_near_duplicates, near_duplicates
+from tickerloom.sources.scratch import materialize
 
 
 def words(first: int, stop: int) -> str:
@@ -57,6 +58,20 @@ def test_odd_rows_and_the_exact_threshold(table):
     ]
 
 
+def test_a_repeated_row_stays_once(table):
+    rows = [(1, words(0, 20))] * 3 + [(2, words(0, 21))] * 2 + [(3, "a b"), (3, "c d")]
+    rows += [(4, None), (4, None), (None, "e f"), (None, "e f"), (5, "g h")]
+    kept = drop_near_duplicates(table(rows, "id long, body string"), doc_id="id", text="body")
+    assert rows_of(kept, "id", "body") == [
+        *[(None, "e f")] * 2,
+        (1, words(0, 20)),
+        (3, "a b"),
+        (3, "c d"),
+        (4, None),
+        (5, "g h"),
+    ]
+
+
 def test_an_empty_table_has_no_groups(table):
     assert rows_of(near_duplicates(table([]))) == []
 
@@ -86,6 +101,15 @@ def test_a_huge_group_is_compared_in_small_blocks_and_yields_few_rows(spark, are
     assert 4_000 <= links_within_groups(members, nodes, all_or_none).count() < 4_150
 
 
+def test_no_task_makes_all_copies_of_a_pivot(spark, many_partitions):
+    zero = F.lit(0).cast("long")
+    places = spark.range(4_000).toDF("block").withColumns({"group": zero, "node": zero})
+    placed = materialize(places.withColumn("pivot_bits", F.lit(1)), "blocks")
+    loaded = with_payloads(placed, spark.range(9).toDF("node").withColumn("text", F.lit("a b")))
+    per_task = [n for (n,) in rows_of(loaded.groupBy(F.spark_partition_id()).count(), "count")]
+    assert sum(per_task) == 4_000 and max(per_task) < 1_000
+
+
 def test_the_job_matches_brute_force(spark, data_dir, texts):
     expected = brute_force.near_duplicates(texts, 2)
     assert rows_of(jobs.find_near_duplicates(spark, data_dir)) == expected

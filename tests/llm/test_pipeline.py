@@ -48,7 +48,7 @@ def test_odd_and_empty_corpora_run_through(spark, table, tmp_path, is_empty):
     docs.withColumn("quality_score", docs.lang).write.parquet(f"{tmp_path}/documents.parquet")
     table([(0, 1)], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
     packed = rows_of(corpus_pipeline.run(spark, str(tmp_path)).where("start = 0"), "doc_id")
-    assert packed == ([] if is_empty else [(None,), (0,), (5,), (5,)])
+    assert packed == ([] if is_empty else [(None,), (0,), (5,)])
 
 
 def test_a_job_runs_from_the_command_line(spark, tiny_dir, output_dir):

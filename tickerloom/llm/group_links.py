@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.llm.columns import broadcast_if_few
 from tickerloom.operators.components import least_connected
-from tickerloom.operators.skew import with_group_totals
+from tickerloom.operators.skew import salted_join, with_group_totals
 from tickerloom.sources.folder import Folder, read_in_task
 from tickerloom.sources.scratch import materialize, new_folder
 
@@ -54,6 +54,21 @@ def _roots(block: pa.Table, matcher: Matcher) -> np.ndarray:
     return least_connected(block.num_rows, *np.nonzero(matcher(block)))
 
 
+def with_payloads(placed: DataFrame, payloads: DataFrame) -> DataFrame:
+    """Join stored places (group, block, node and pivot_bits) to their nodes' payloads.
+
+    A pivot has a place in every block of its group, so its copies are made under a salt.
+    """
+    is_copy = (F.col("pivot_bits") > 0) & (F.col("block") > 0)
+    loaded = payloads.join(broadcast_if_few(placed.where(~is_copy)), "node")
+    pivots = placed.where(is_copy & (F.col("block") == 1)).select("node")
+    if not (n_pivots := pivots.count()):
+        return loaded
+    of_pivots = payloads.join(broadcast_if_few(pivots, n_pivots), "node", "left_semi")
+    copies = placed.where(is_copy).hint("merge")
+    return loaded.unionByName(salted_join(copies, of_pivots, ["node"], _BLOCK))
+
+
 def _compare(placed: DataFrame, payloads: DataFrame, matcher: Matcher) -> DataFrame:
     """Give each placed member the root of its component in the block, and the pivots in that."""
 
@@ -68,7 +83,7 @@ def _compare(placed: DataFrame, payloads: DataFrame, matcher: Matcher) -> DataFr
             members = members.append_column("root", rows["node"].take(roots))
             yield from members.append_column("reached", [reached[roots]]).to_batches()
 
-    loaded = payloads.join(broadcast_if_few(materialize(placed, "blocks")), "node")
+    loaded = with_payloads(materialize(placed, "blocks"), payloads)
     blocks = _spread(loaded, *_BLOCK).sortWithinPartitions(*_BLOCK, "node")
     return materialize(blocks.mapInArrow(compare, _COMPARED), "links")
 

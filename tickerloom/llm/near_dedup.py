@@ -176,9 +176,25 @@ def _components(edges: DataFrame) -> DataFrame:
     return materialize(labelled.select("node", "component"), "components")
 
 
-def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", **settings) -> DataFrame:
-    """Keep, with all its columns, the document with the least id of each group."""
+def drop_near_duplicates(
+    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", **settings
+) -> DataFrame:
+    """Keep, with all its columns, the document with the least id of each group.
+
+    Of rows equal in id and text, any one stays. Rows with a null id all stay.
+    """
     name = unused_name(docs, "dropped_id")
-    groups = near_duplicates(docs, doc_id=doc_id, **settings)
-    dropped = materialize(groups.where(~F.col("kept")).select("doc_id").toDF(name), "dropped")
-    return docs.join(broadcast_if_few(dropped), F.col(doc_id) == F.col(name), "left_anti")
+    listed = materialize(
+        near_duplicates(docs, doc_id=doc_id, text=text, **settings)
+        .where(F.isnotnull("doc_id"))
+        .groupBy(F.col("doc_id").alias(name), "kept")
+        .count()
+        .where(~F.col("kept") | (F.col("count") > 1)),
+        "dropped",
+    )
+    is_listed, repeated = F.col(doc_id) == F.col(name), listed.where("kept").select(name)
+    single = docs.join(broadcast_if_few(listed.select(name)), is_listed, "left_anti")
+    if repeated.isEmpty():
+        return single
+    repeats = docs.join(broadcast_if_few(repeated), is_listed, "left_semi")
+    return single.union(repeats.dropDuplicates([doc_id, text]))
