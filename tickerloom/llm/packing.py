@@ -10,6 +10,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -134,8 +135,10 @@ def pack_pieces(
     longest_first = [("length", "descending"), ("doc_id", "ascending"), ("start", "ascending")]
 
     def pack(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by(longest_first)
-        sequences, offsets = best_fit(rows["length"].to_pylist(), window)
+        # The rows stay where they are, since sorting them would copy all their token ids.
+        order = pc.sort_indices(rows, longest_first).to_numpy()
+        sequences, offsets = np.empty((2, rows.num_rows), np.int64)
+        sequences[order], offsets[order] = best_fit(rows["length"].take(order).to_pylist(), window)
         sequence_ids = sequences * n_shards + rows[shard][0].as_py()
         rows = rows.drop_columns(shard).append_column("sequence_id", [sequence_ids])
         return rows.append_column("offset", [offsets])
