@@ -69,3 +69,10 @@ def test_the_job_has_high_recall_and_is_exact_at_factor_one(spark, data_dir):
     assert_same(jobs.search_embeddings(spark, data_dir, factor=1.0), exact)
     found = pairs(jobs.search_embeddings(spark, data_dir).toArrow())
     assert len(found & pairs(exact)) >= 0.95 * len(exact)
+
+
+def test_copies_of_the_query_itself_do_not_crowd_out_its_neighbours(table):
+    rows = [(0, [5.0, 0.0])] * 10 + [(at, [1 / at, 1.0]) for at in range(1, 9)]
+    vectors = table(rows, VECTORS)
+    found = nearest_neighbours(build_index(vectors), vectors.where("vec_id = 0"), 2)
+    assert rows_of(found) == [(0, 1, 1, 5.0), (0, 2, 2, 2.5)]

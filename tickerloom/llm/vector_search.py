@@ -21,6 +21,7 @@ from tickerloom.sources.folder import Folder, read_in_task
 from tickerloom.sources.scratch import new_folder
 
 _LEAF_SIZE = 128
+_WAITING_PER_QUERY = 4
 _NO_ID = np.iinfo(np.int64).max
 # Room for rounding, so that a candidate which ties with the k-th best is never ruled out.
 _DISTANCE_SLACK, _COSINE_SLACK = 1e-6, 1e-12
@@ -73,7 +74,11 @@ def _build_tree(rows: pa.Table) -> pa.Table:
 
 
 class TreeSearch:
-    """Takes a block of queries through one tree after another, keeping each one's k best."""
+    """Takes a block of queries through one tree after another, keeping each one's k best.
+
+    Candidates wait until there are a few per query, and are then scored and ranked together. The
+    bounds are a little loose in the meantime, which never loses a neighbour.
+    """
 
     def __init__(self, queries: pa.Table, k: int, factor: float):
         self.k, self.factor = k, factor
@@ -83,6 +88,7 @@ class TreeSearch:
         self.best_scores = np.full((len(self.norms), k), -np.inf)
         self.best_ids = np.full((len(self.norms), k), _NO_ID)
         self.home_leaf = np.empty(len(self.norms), np.int64)
+        self.waiting, self.n_waiting = [], 0
         self.compared = 0
 
     def search(self, tree: pa.Table) -> None:
@@ -94,7 +100,9 @@ class TreeSearch:
         self.points, self.score_per_cosine = points[:, :-1], self.norms * scale
         everyone = np.arange(len(self.queries))
         self._go_home(0, len(self.ids), everyone)
+        self._score_waiting()
         self._visit(0, len(self.ids), everyone)
+        self._score_waiting()
 
     def found(self) -> pa.Table:
         """The best so far: query_id, vec_id and score."""
@@ -136,22 +144,35 @@ class TreeSearch:
             self._visit(first, last, asking[least_distance <= reach + _DISTANCE_SLACK])
 
     def _compare(self, start: int, stop: int, asking: np.ndarray) -> None:
-        """Sift rows by one matrix product, then score those that may be among the best exactly."""
+        """Sift rows by one matrix product, and set aside those that may be among the best."""
         cosines = self.directions[asking] @ self.points[start:stop].T
         self.compared += cosines.size
-        cosines[self.query_ids[asking, None] == self.ids[start:stop]] = -np.inf
         needed = self._kth_cosine(asking)
         if stop - start > self.k and len(unbounded := np.flatnonzero(needed == -np.inf)):
-            needed[unbounded] = np.partition(cosines[unbounded], -self.k)[:, -self.k]
-        row, column = np.nonzero(cosines > needed[:, None] - _COSINE_SLACK)
-        if not len(row):
+            is_own = self.query_ids[asking[unbounded], None] == self.ids[start:stop]
+            of_others = np.where(is_own, -np.inf, cosines[unbounded])
+            needed[unbounded] = np.partition(of_others, -self.k)[:, -self.k]
+        passed = np.flatnonzero(cosines > needed[:, None] - _COSINE_SLACK)
+        row, column = np.divmod(passed, stop - start)
+        self.waiting.append(np.stack([asking[row], start + column]))
+        self.n_waiting += len(passed)
+        if self.n_waiting >= _WAITING_PER_QUERY * len(self.queries):
+            self._score_waiting()
+
+    def _score_waiting(self) -> None:
+        """Score the waiting candidates exactly, and rank those that beat their query's k-th."""
+        if not self.waiting:
             return
-        query, slot = asking[row], start + column
+        query, slot = np.hstack(self.waiting)
+        self.waiting, self.n_waiting = [], 0
         # Adding up in the order of the components gives equal vectors exactly equal scores.
-        scores = np.zeros(len(query))
+        ids, scores = self.ids[slot], np.zeros(len(query))
         for query_values, values in zip(self.queries.T, self.vectors.T):
             scores += query_values[query] * values[slot]
-        self._keep_best(query, self.ids[slot], scores)
+        kth_id, kth_score = self.best_ids[query, -1], self.best_scores[query, -1]
+        better = (scores > kth_score) | (scores == kth_score) & (ids < kth_id)
+        better &= ids != self.query_ids[query]
+        self._keep_best(query[better], ids[better], scores[better])
 
     def _keep_best(self, query: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
         changed, n_new = np.unique(query, return_counts=True)
