@@ -74,3 +74,19 @@ def test_the_job_places_every_id_once(spark, data_dir, texts, library_tokenizer)
     lengths = plan.groupby("sequence_id").length
     assert (lengths.cumsum() - plan.length == plan.offset).all()
     assert lengths.sum().max() == 2048 and lengths.sum().mean() > 0.99 * 2048
+
+
+def test_windows_stay_open_from_batch_to_batch_and_other_columns_travel_along(spark, table):
+    lengths = [7] * 9 + [5] * 4 + [3] * 9
+    rows = [(at, 0, length) for at, length in enumerate(lengths)]
+    pieces = table(rows[::-1], "doc_id long, start long, length long")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 4)
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", 512)
+    try:
+        packed = packing.pack_pieces(pieces, window=10).toPandas().sort_values("doc_id")
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+        spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    assert list(packed.columns) == [*pieces.columns, "sequence_id", "offset"]
+    assert packed.groupby("sequence_id").length.sum().tolist() == [10] * 11
+    assert packed.offset.tolist() == [0] * 9 + [0, 5, 0, 5] + [7] * 9

@@ -10,13 +10,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickerloom.llm import arrays
-from tickerloom.llm.columns import in_small_batches, text_of, unused_name
+from tickerloom.llm.columns import in_small_batches, text_of
 from tickerloom.llm.tokenizer import ID_TYPE, TEXT_BYTES_AT_ONCE, Tokenizer
 from tickerloom.sources.scratch import materialize
 
@@ -30,12 +29,14 @@ class OpenWindows:
     """
 
     def __init__(self, window: int):
+        self.n_opened = 0
         self._leaves = 1 << window.bit_length()
         self._greatest = [0] * (2 * self._leaves)
         self._with_room = defaultdict(list)
 
     def add(self, sequence: int, room: int) -> None:
         """Offer a window for later pieces."""
+        self.n_opened = max(self.n_opened, sequence + 1)
         if room:
             self._with_room[room].append(sequence)
             self._refresh(room)
@@ -60,15 +61,19 @@ class OpenWindows:
             node //= 2
 
 
-def best_fit(lengths: list[int], window: int) -> tuple[np.ndarray, np.ndarray]:
-    """Put each length, in the order given, into the tightest window: their numbers and offsets."""
-    windows, opened = OpenWindows(window), 0
+def best_fit(
+    lengths: list[int], window: int, windows: OpenWindows | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """Put each length, in the order given, into the tightest window: their numbers and offsets.
+
+    Pass the same ``windows`` to go on where an earlier call stopped.
+    """
+    windows = windows or OpenWindows(window)
     sequences, offsets = np.empty((2, len(lengths)), np.int64)
     for piece, length in enumerate(lengths):
         if not length or not 0 < length <= window:
             raise ValueError(f"a piece must have 1 to {window} tokens, not {length}")
-        sequence, room = windows.take_tightest(length) or (opened, window)
-        opened = max(opened, sequence + 1)
+        sequence, room = windows.take_tightest(length) or (windows.n_opened, window)
         sequences[piece], offsets[piece] = sequence, window - room
         windows.add(sequence, room - length)
     return sequences, offsets
@@ -128,27 +133,31 @@ def pack_pieces(
     whatever the corpus or its longest document, and every shard sees the same mix of lengths. Each
     is packed longest piece first, ties by doc_id (nulls last) and start. Sequence ids may have
     gaps, and do not depend on how the input is partitioned. Other columns travel with their piece.
+
+    Spark sorts each shard, and can spill it. Python sees a small batch at a time, and keeps only
+    the room that is left in each window.
     """
     pieces = materialize(pieces.drop("sequence_id", "offset"), "pieces")
     n_shards = max(1, math.ceil(pieces.count() / pieces_per_shard))
-    shard = unused_name(pieces, "shard")
-    longest_first = [("length", "descending"), ("doc_id", "ascending"), ("start", "ascending")]
-
-    def pack(rows: pa.Table) -> pa.Table:
-        # The rows stay where they are, since sorting them would copy all their token ids.
-        order = pc.sort_indices(rows, longest_first).to_numpy()
-        sequences, offsets = np.empty((2, rows.num_rows), np.int64)
-        sequences[order], offsets[order] = best_fit(rows["length"].take(order).to_pylist(), window)
-        sequence_ids = sequences * n_shards + rows[shard][0].as_py()
-        rows = rows.drop_columns(shard).append_column("sequence_id", [sequence_ids])
-        return rows.append_column("offset", [offsets])
-
-    packed = StructType(list(pieces.schema)).add("sequence_id", "long").add("offset", "long")
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        windows = OpenWindows(window)
+        for batch in batches:
+            piece = batch["piece"]
+            sequences, offsets = best_fit(piece.field("length").to_pylist(), window, windows)
+            sequence_ids = sequences * n_shards + batch["shard"].to_numpy()
+            yield pa.record_batch({"piece": piece, "sequence_id": sequence_ids, "offset": offsets})
+
+    shard = F.pmod(F.hash("doc_id", "start", "length"), F.lit(n_shards))
+    longest_first = [F.desc("piece.length"), F.asc_nulls_last("piece.doc_id"), F.asc("piece.start")]
+    packed = StructType().add("piece", pieces.schema).add("sequence_id", "long")
     return (
-        pieces.withColumn(shard, F.pmod(F.hash("doc_id", "start", "length"), F.lit(n_shards)))
-        .repartitionById(n_shards, shard)
-        .groupBy(shard)
-        .applyInArrow(pack, packed)
+        in_small_batches(pieces)
+        .select(F.struct("*").alias("piece"), shard.alias("shard"))
+        .repartitionById(n_shards, "shard")
+        .sortWithinPartitions(longest_first)
+        .mapInArrow(pack, packed.add("offset", "long"))
+        .select("piece.*", "sequence_id", "offset")
     )
 
 
