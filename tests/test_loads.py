@@ -109,6 +109,13 @@ def test_a_reload_drops_old_rows_and_resumes(
     ]
 
 
+def test_a_reload_with_an_impossible_batch_size_drops_nothing(spark, odd_dir, output_dir):
+    n_rows = page_loads.ingest_earnings(spark, odd_dir, output_dir).count()
+    with pytest.raises(ValueError, match="batch_size"):
+        page_loads.reload_fundamentals_in_batches(spark, odd_dir, output_dir, batch_size=0)
+    assert open_table(spark, output_dir, "quarterly_earnings").read().count() == n_rows > 0
+
+
 def test_a_stopped_price_merge_is_completed(
     spark, odd_dir, output_dir, stored, stopped_while_writing
 ):

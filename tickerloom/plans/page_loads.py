@@ -1,7 +1,6 @@
 """Jobs that turn company pages into the summary, earnings and ownership tables."""
 
 from functools import partial
-from math import ceil
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +17,7 @@ from tickerloom.sources.scratch import materialize, new_folder
 from tickerloom.sources.table import Table
 from tickerloom.sources.warehouse import FUNDAMENTALS, open_table, reset_tables
 
-DEFAULT_BATCHES = 3
+SYMBOLS_PER_BATCH = 5_000
 
 
 def _listed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,20 +150,18 @@ def reload_fundamentals_in_batches(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    batch_size: int | None = None,
+    batch_size: int = SYMBOLS_PER_BATCH,
     selectors: Selectors = Selectors(),
 ) -> DataFrame:
     """Empty the three fundamentals tables and fill them again, a batch of symbols at a time.
 
     Unlike ``ingest_fundamentals`` this takes each symbol's earliest page that has all three parts,
-    and never tries security codes. After a stop it goes on with the unfinished batches. Without a
-    ``batch_size`` the list is cut in three, so that the number of Spark jobs does not grow with it.
+    and never tries security codes. After a stop it goes on with the unfinished batches, so at
+    most ``batch_size`` symbols are loaded twice. Each batch costs a few Spark jobs: raise the size
+    for a list of millions.
     """
     output_dir = output_dir or new_folder(spark, "reload_fundamentals")
-    listed = _listed(spark, data_dir)
-    if batch_size is None:
-        batch_size = max(ceil(listed.count() / DEFAULT_BATCHES), 1)
-    batched = in_batches(listed, "list_position", batch_size)
+    batched = in_batches(_listed(spark, data_dir), "list_position", batch_size)
     load = load_id(spark, data_dir, "symbols", "stock_pages", arguments=(selectors,))
     run = _start_or_resume_reload(spark, output_dir, load)
     # The pages are read once and stored by batch, so that each batch reads only its own.
