@@ -177,3 +177,14 @@ def test_repeats_within_the_watermark_are_dropped(spark, odd_dir, output_dir, ou
     writer.start(f"{output_dir}/rows", checkpointLocation=f"{output_dir}/state").awaitTermination()
     expected = read_input(spark, odd_dir, "quarterly_earnings").select(keys).distinct()
     assert_same(spark.read.parquet(f"{output_dir}/rows").select(keys), expected)
+
+
+def test_the_page_stream_does_not_broadcast_the_stock_list(
+    spark, odd_dir, output_dir, out_of_order, capsys
+):
+    ingest = FundamentalsIngest(spark, output_dir, read_input(spark, odd_dir, "symbols"))
+    query = ingest.start(out_of_order("stock_pages"))
+    query.awaitTermination()
+    query.explain()
+    plan = capsys.readouterr().out
+    assert "Join" in plan and "Broadcast" not in plan

@@ -265,8 +265,10 @@ class KeyedTable(Table):
         if len(writes) > 2:
             rank = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("_write_no")))
             changes = changes.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
-        same_key = [base[key].eqNullSafe(changes[key]) for key in self.keys]
-        return base.join(changes, same_key, "left_anti").unionByName(changes)
+        # A key may have many rows, and a broadcast would gather them all.
+        taken = changes.select(self.keys).distinct()
+        same_key = [base[key].eqNullSafe(taken[key]) for key in self.keys]
+        return base.join(taken, same_key, "left_anti").unionByName(changes)
 
     def _standing(self, rows: DataFrame, *also: str) -> DataFrame:
         return rows.where(F.col("_removed").isNull()).select(*self.schema.names, *also)

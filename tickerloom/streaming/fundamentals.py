@@ -51,7 +51,8 @@ class FundamentalsIngest(Stream):
     def transform(self, rows: DataFrame) -> DataFrame:
         """A row per touched symbol, and one per failing page so that no page is parsed twice."""
         salts = F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1)))
-        keys = pages.with_lookup_keys(self._listed).withColumn("salt", salts)
+        # Spark sizes these copies by the list's files alone, and would gather them to broadcast.
+        keys = pages.with_lookup_keys(self._listed).withColumn("salt", salts).hint("merge")
         symbol = F.when(F.isnotnull("title"), F.col("symbol"))
         error = F.when(F.isnotnull("problem"), F.struct(*pages.verdict_columns()))
         subjects = F.array(
