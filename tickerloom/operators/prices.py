@@ -10,6 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tickerloom.functions.calendar import month_code
 from tickerloom.market import BENCHMARK
 from tickerloom.operators.dedup import last_per_key
 from tickerloom.schemas import DAY_KEY, DAY_VALUES, OHLC
@@ -35,10 +36,20 @@ def without_benchmark(rows: DataFrame, benchmark: str = BENCHMARK) -> DataFrame:
     return rows.where(F.col("stock") != benchmark)
 
 
-def current_prices(prices: DataFrame) -> DataFrame:
-    """Keep the row loaded last for each stock and date."""
+def current_prices(prices: DataFrame, n_ranges: int | None = None) -> DataFrame:
+    """Keep the row loaded last for each stock and date.
+
+    By default a task first reduces all the rows that it reads. Given ``n_ranges``, the rows are
+    dealt into so many ranges of month, stock and date instead. A task then holds only one range,
+    and its result is fit for monthly folders without a further shuffle.
+    """
     rows = dated(prices).select("seq", *DAY_KEY, *DAY_VALUES)
-    return last_per_key(rows, DAY_KEY, "seq").drop("seq")
+    keys = DAY_KEY
+    if n_ranges:
+        keys = ["month", *DAY_KEY]
+        rows = rows.withColumn("month", month_code(F.col("trade_date")))
+        rows = rows.repartitionByRange(n_ranges, *keys)
+    return last_per_key(rows, keys, "seq").drop("seq", "month")
 
 
 def price_versions(prices: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Session settings, and running independent Spark actions side by side."""
 
+import math
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -32,6 +33,11 @@ def build_session(
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def task_count(spark: SparkSession, n_rows: int, rows_per_task: int) -> int:
+    """Enough tasks to use every core, and to give each at most so many rows on average."""
+    return max(spark.sparkContext.defaultParallelism, math.ceil(n_rows / rows_per_task))
+
+
 def in_parallel(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent actions at once, so that one's last tasks do not leave the cluster idle.
 

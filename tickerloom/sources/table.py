@@ -23,6 +23,7 @@ from pyspark.sql.types import BooleanType, StructField, StructType
 
 from tickerloom.functions.calendar import month_code
 from tickerloom.operators.frames import conform_columns
+from tickerloom.operators.sieve import sieve
 from tickerloom.schemas import INT, LONG
 from tickerloom.sources.folder import Folder
 
@@ -193,6 +194,12 @@ class KeyedTable(Table):
         schema = StructType([*self.schema, *fields])
         return KeyedTable(self.spark, self.folder.path, schema, self.keys, self._dated_by)
 
+    def replace(
+        self, rows: DataFrame, label: str | None = None, by_month: bool = False
+    ) -> DataFrame:
+        """Make ``rows`` the whole table. Rows already partitioned ``by_month`` are not shuffled."""
+        return self._write(self._conform(rows), "replace", label, by_month)
+
     def append(
         self, rows: DataFrame, label: str | None = None, removed: DataFrame | None = None
     ) -> DataFrame:
@@ -224,8 +231,26 @@ class KeyedTable(Table):
         if self._dated_by:
             months = rows.agg(F.collect_set(month_code(F.col(self._dated_by)))).first()[0]
         stored = self._standing(self._latest(self._current(), months))
+        if self._dated_by:
+            stored, rows = self._sieve(stored, rows)[0], rows.hint("merge")
         return stored.join(rows, self.keys, "left_semi")
 
+    def without_keys(
+        self, rows: DataFrame, others: DataFrame, nulls_match: bool = False
+    ) -> DataFrame:
+        """The rows whose key is not among those of ``others``.
+
+        Of dated rows, little more than the months that ``others`` has for a key are shuffled.
+        """
+        taken = others.select([F.col(key).alias(f"_other_{key}") for key in self.keys])
+        pairs = [(F.col(key), F.col(f"_other_{key}")) for key in self.keys]
+        same_key = [own.eqNullSafe(other) if nulls_match else own == other for own, other in pairs]
+        if not self._dated_by:
+            # A key may have many rows, and a broadcast would gather them all.
+            return rows.join(taken.distinct(), same_key, "left_anti")
+        near, apart = self._sieve(rows, others)
+        return apart.unionByName(near.join(taken.hint("merge"), same_key, "left_anti"))
+
     def write_range(self) -> tuple[int, int]:
         """The numbers of the first and the last load that make up the table."""
         loads = self._loads()
@@ -240,10 +265,16 @@ class KeyedTable(Table):
         if len(self._current()) >= min_writes:
             self._write(self.read_numbered(), "compact", None)
 
-    def _write(self, rows: DataFrame, mode: str, label: str | None) -> DataFrame:
+    def _sieve(self, rows: DataFrame, others: DataFrame) -> tuple[DataFrame, DataFrame]:
+        undated = [key for key in self.keys if key != self._dated_by]
+        return sieve(rows, others, [*undated, month_code(F.col(self._dated_by))])
+
+    def _write(
+        self, rows: DataFrame, mode: str, label: str | None, by_month: bool = False
+    ) -> DataFrame:
         if self._dated_by:
             rows = rows.withColumn("month", month_code(F.col(self._dated_by)))
-            rows = rows.hint("rebalance", "month")
+            rows = rows if by_month else rows.hint("rebalance", "month")
         in_order = rows.sortWithinPartitions(*self._partition_by, *self.keys)
         return super()._write(in_order, mode, label)
 
@@ -265,10 +296,7 @@ class KeyedTable(Table):
         if len(writes) > 2:
             rank = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("_write_no")))
             changes = changes.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
-        # A key may have many rows, and a broadcast would gather them all.
-        taken = changes.select(self.keys).distinct()
-        same_key = [base[key].eqNullSafe(taken[key]) for key in self.keys]
-        return base.join(taken, same_key, "left_anti").unionByName(changes)
+        return self.without_keys(base, changes, nulls_match=True).unionByName(changes)
 
     def _standing(self, rows: DataFrame, *also: str) -> DataFrame:
         return rows.where(F.col("_removed").isNull()).select(*self.schema.names, *also)

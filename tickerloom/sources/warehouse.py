@@ -13,6 +13,7 @@ from tickerloom import schemas
 from tickerloom.functions.calendar import month_code, month_start
 from tickerloom.operators.dedup import first_per_key
 from tickerloom.operators.prices import current_prices
+from tickerloom.session import task_count
 from tickerloom.sources.inputs import read_input
 from tickerloom.sources.table import KeyedTable
 
@@ -33,6 +34,9 @@ ORIGIN = schemas.schema(taken_from=schemas.TEXT, n_sources=schemas.INT)
 # A maintained row arrived with its write, and so after every row of an appended input.
 _AFTER_INPUTS = 1 << 62
 
+# So many price rows are reduced and sorted in a few hundred MB.
+ROWS_PER_RANGE = 500_000
+
 
 def key_of(name: str) -> list[str]:
     """The key columns of a maintained table."""
@@ -91,8 +95,14 @@ def read_current(spark: SparkSession, data_dir: str, name: str, timed: bool = Fa
     return rows if timed else rows.drop("fetched_at")
 
 
-def read_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current prices, one row per stock and day."""
+def read_days(spark: SparkSession, data_dir: str, in_ranges: bool = False) -> DataFrame:
+    """The current prices, one row per stock and day.
+
+    With ``in_ranges``, appended rows are counted at once and reduced in ranges of a fixed size.
+    """
+    if in_ranges and not _maintained(spark, data_dir, "daily_prices"):
+        prices = read_input(spark, data_dir, "daily_prices")
+        return current_prices(prices, task_count(spark, prices.count(), ROWS_PER_RANGE))
     return read_current(spark, data_dir, "daily_prices")
 
 
@@ -122,9 +132,14 @@ def open_seeded(
     """A maintained table to merge into. The first time, it is filled from the stored rows."""
     table = open_table(spark, output_dir, name)
     if not table.exists():
-        rows = read_current(spark, data_dir, name, timed=True)
+        by_month = name == "daily_prices" and not _maintained(spark, data_dir, name)
+        if by_month:
+            rows = read_days(spark, data_dir, in_ranges=True)
+        else:
+            rows = read_current(spark, data_dir, name, timed=True)
         seeded = table.with_fields(*FETCH_TIME) if name in FUNDAMENTALS else table
-        seeded.replace(rows if keep_null_keys else rows.dropna(subset=table.keys))
+        kept = rows if keep_null_keys else rows.dropna(subset=table.keys)
+        seeded.replace(kept, by_month=by_month)
     tidy(table)
     return table
 
