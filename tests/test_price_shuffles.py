@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from tests.compare import assert_same, rows_of
 from tests.odd_market import fridays, write_tables
+from tickerloom.operators.merge import Merge
 from tickerloom.operators.sieve import WORDS, sieve
 from tickerloom.sources import warehouse
 from tickerloom.sources.table import Table
@@ -93,3 +94,14 @@ def test_the_sieve_loses_no_row_and_no_match(spark, n_words):
     near, apart = map(rows_of, sieve(rows, others, ["id"], n_words))
     assert sorted(near + apart) == rows_of(rows)
     assert set(rows_of(others)) <= set(near) and len(apart) > 100
+
+
+def test_a_merge_accounts_for_untouched_months_unshuffled(
+    spark, history_dir, output_dir, rows_shuffled
+):
+    table = open_seeded(spark, history_dir, output_dir, "daily_prices")
+    merge = Merge(table, "load")
+    merge.apply(table.read().where("trade_date = '2024-01-12'"))
+    actions = merge.account().groupBy("merge_action").count()
+    assert rows_of(actions) == [("kept", N_ROWS - N_STOCKS), ("unchanged", N_STOCKS)]
+    assert rows_shuffled(merge.account()) < N_ROWS / 10

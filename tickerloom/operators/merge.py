@@ -44,8 +44,7 @@ class Merge:
         """Let the source's rows replace the stored ones whole, and return them as compared."""
         if self._audited.has(self._load_id):
             return self._audited.read_write(self._load_id)
-        # Once stored, the load has a known size. If its keys are few enough Spark broadcasts them,
-        # and its months are only scanned; otherwise both joins share one shuffle of them.
+        # The load is read several times: for its months, for its keys and for its values.
         source = materialize(source.select(self._table.schema.names), "load")
         return self.record(compare(self._table.read_matching(source), source, self._table.keys))
 
@@ -59,6 +58,6 @@ class Merge:
         It comes from the load's own write and those before it, so nothing later can change it.
         """
         merged = self._audited.read_write(self._load_id)
-        others = self._table.read(before=self._load_id).join(merged, self._table.keys, "left_anti")
+        others = self._table.without_keys(self._table.read(before=self._load_id), merged)
         unmoved = {"merge_action": F.lit(untouched), "old": F.struct(*self._values)}
         return others.withColumns(unmoved).unionByName(merged)
