@@ -1,6 +1,7 @@
 """Tiled and approximate searches and sketches against brute force."""
 
 import math
+import re
 from datetime import date, timedelta
 
 import numpy as np
@@ -8,7 +9,7 @@ import pytest
 
 from tests.compare import assert_same, rows_of, run_sql
 from tests.odd_market import day, write_tables
-from tickerloom.operators import correlation
+from tickerloom.operators import correlation, tiles
 from tickerloom.operators.prices import daily_returns, without_benchmark
 from tickerloom.operators.similarity import similar_pairs
 from tickerloom.plans import daily, daily_sql, peers, peers_sql
@@ -126,3 +127,22 @@ def test_a_later_load_extends_the_stored_sketches(spark, tmp_path, output_dir):
             ("month", date(2024, 2, 1), 1, 1),
             ("year", date(2024, 1, 1), 3, 2),
         ]
+
+
+def test_stocks_are_dealt_into_blocks_without_being_shuffled(spark, capsys):
+    stocks = spark.range(30).selectExpr("string(id) AS stock", "nullif(least(id, 5), 0) AS bucket")
+    blocked = tiles.with_blocks(stocks, ["bucket"], block_size=10)
+    blocked.explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
+    sizes = rows_of(blocked.groupBy("bucket", "n_blocks").count())
+    assert sizes == [(1, 1, 1), (2, 1, 1), (3, 1, 1), (4, 1, 1), (5, 3, 25)]
+
+
+def test_more_signatures_are_compared_in_more_tasks(spark, crowded_dir, monkeypatch, capsys):
+    usual = peers.approx_similar_stocks(spark, crowded_dir)
+    monkeypatch.setattr("tickerloom.operators.similarity.SIGNATURES_PER_TASK", 2)
+    spread = peers.approx_similar_stocks(spark, crowded_dir)
+    spread.explain()
+    (n_tasks,) = re.findall(r"(\d+)\), REPARTITION_BY_NUM", capsys.readouterr().out)
+    assert int(n_tasks) >= 100
+    assert_same(spread, usual)

@@ -17,10 +17,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.operators import tiles
+from tickerloom.session import task_count
 from tickerloom.sources.scratch import materialize
 
 SIGNATURE_BITS = 1024
 
+# A task sorts the signatures of its buckets, at about 250 bytes each.
+SIGNATURES_PER_TASK = 400_000
+
 
 @dataclass(frozen=True)
 class _Bands:
@@ -78,7 +82,9 @@ def similar_pairs(
         raise ValueError("min_similarity and recall must lie strictly between 0 and 1")
     moves = (F.array_max("returns") != 0) | (F.array_min("returns") != 0)
     series = materialize(tiles.return_series(returns, min_returns).where(moves), "return-series")
-    bands = _Bands.plan(series.count(), min_similarity, recall, bucket_size, seed)
+    n_stocks = series.count()
+    bands = _Bands.plan(n_stocks, min_similarity, recall, bucket_size, seed)
+    n_tasks = task_count(returns.sparkSession, n_stocks * len(bands.bits), SIGNATURES_PER_TASK)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -122,7 +128,8 @@ def similar_pairs(
     tiled = tiles.into_tiles(tiles.with_blocks(bucketed, ["band", "bucket"], block_size))
     tile_key = ["band", "bucket", *tiles.TILE]
     return (
-        tiled.groupBy(*tile_key)
+        tiled.repartition(n_tasks, *tile_key)
+        .groupBy(*tile_key)
         .applyInArrow(with_likely_partner, tiled.schema.toNullable())
         .join(series, "stock")
         .groupBy(*tile_key)

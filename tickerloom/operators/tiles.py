@@ -12,9 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.operators.skew import with_group_totals
 from tickerloom.sources.folder import Folder, read_in_task
-from tickerloom.sources.scratch import new_folder
+from tickerloom.sources.scratch import materialize, new_folder
 
 TILE = ["first_block", "second_block"]
 
@@ -23,9 +22,15 @@ BLOCK_SIZE = 1500
 
 
 def with_blocks(stocks: DataFrame, group: Sequence[str], block_size: int) -> DataFrame:
-    """Deal each group's stocks into ``n_blocks`` of about that size, adding their ``block``."""
-    n_blocks = F.ceil(F.count("*") / block_size)
-    sized = with_group_totals(stocks, group, ["stock"], n_blocks=n_blocks)
+    """Deal each group's stocks into ``n_blocks`` of about that size, adding their ``block``.
+
+    Stocks without a group are left out. Only the groups of several blocks are looked up. Once
+    stored they have a known size, so while they are few no stock is shuffled for this.
+    """
+    grouped = stocks.dropna(subset=list(group))
+    counts = grouped.groupBy(*group).agg(F.ceil(F.count("*") / block_size).alias("n_blocks"))
+    large = materialize(counts.where(F.col("n_blocks") > 1), "large-groups")
+    sized = grouped.join(large, list(group), "left").fillna(1, "n_blocks")
     return sized.withColumn("block", F.pmod(F.xxhash64("stock"), F.col("n_blocks")))
 
 

@@ -26,5 +26,5 @@ def approx_similar_stocks(
     spark: SparkSession, data_dir: str, min_similarity: float = 0.8
 ) -> DataFrame:
     """Search the whole market for pairs of stocks with nearly the same daily moves."""
-    returns = daily_returns(without_benchmark(read_days(spark, data_dir)))
+    returns = daily_returns(without_benchmark(read_days(spark, data_dir, in_ranges=True)))
     return similar_pairs(returns, min_similarity)
