@@ -1,8 +1,9 @@
 """Small general operations on DataFrames."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -13,6 +14,16 @@ def union_batches(batches: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), batches)
 
 
+def in_slices(batches: Iterable[pa.RecordBatch], n_rows: int = 128) -> Iterator[pa.RecordBatch]:
+    """All rows of a task's batches in order, a few at a time and without copying them.
+
+    A batch of long texts takes many times its size once its rows are Python objects.
+    """
+    for batch in batches:
+        for start in range(0, len(batch), n_rows):
+            yield batch.slice(start, n_rows)
+
+
 def conform_columns(rows: DataFrame, schema: StructType) -> DataFrame:
     """Select a schema's columns by name. Stray ones are left out and missing ones are null."""
     present = rows.columns

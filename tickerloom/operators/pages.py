@@ -14,6 +14,7 @@ from pyspark.sql.types import ArrayType, BooleanType
 from tickerloom.functions.urls import request_url
 from tickerloom.market import INDEX_SYMBOL
 from tickerloom.operators.dedup import first_per_key
+from tickerloom.operators.frames import in_slices
 from tickerloom.operators.page_scan import Selectors, scan_page
 from tickerloom.operators.skew import salted_join, with_group_totals
 from tickerloom.schemas import LONG, TEXT, schema
@@ -42,7 +43,7 @@ def extract_pages(raw_pages: DataFrame, selectors: Selectors = Selectors()) -> D
     arrow_schema = to_arrow_schema(EXTRACTED)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             pages = [
                 {**row, "has_html": bool(row["html"]), **scan_page(row["html"], selectors)}
                 for row in batch.to_pylist()
