@@ -11,6 +11,7 @@ from tickerloom.cli import JOBS
 
 PAGE_JOBS = [
     "ingest_earnings",
+    "upsert_ownership",
 ]
 
 
