@@ -12,6 +12,7 @@ from tickerloom.cli import JOBS
 PAGE_JOBS = [
     "ingest_earnings",
     "upsert_ownership",
+    "summary_label_drift",
 ]
 
 
