@@ -13,6 +13,7 @@ PAGE_JOBS = [
     "ingest_earnings",
     "upsert_ownership",
     "summary_label_drift",
+    "upsert_summary",
 ]
 
 
