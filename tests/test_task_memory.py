@@ -14,6 +14,7 @@ PAGE_JOBS = [
     "upsert_ownership",
     "summary_label_drift",
     "upsert_summary",
+    "ingest_ownership",
 ]
 
 
