@@ -15,6 +15,7 @@ PAGE_JOBS = [
     "summary_label_drift",
     "upsert_summary",
     "ingest_ownership",
+    "extract_pages",
 ]
 
 
