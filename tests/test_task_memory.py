@@ -8,6 +8,8 @@ import pytest
 
 from tests.odd_market import page
 from tickerloom.cli import JOBS
+from tickerloom.sources.fetch import FetchPolicy, fetch_payloads
+from tickerloom.sources.replay import recorded
 
 PAGE_JOBS = [
     "ingest_earnings",
@@ -55,3 +57,21 @@ def test_all_pages_are_parsed_a_few_at_a_time(spark, odd_dir, task_of, name):
     titles = pa.Table.from_batches(scan(iter([batch])))["title"].to_pylist()
     assert titles == [str(at) for at in range(1201)]
     assert peak_bytes(scan, batch) < 1.5 * peak_bytes(scan, batch[:300])
+
+
+def test_all_replies_are_saved_a_few_at_a_time(spark, tmp_path, task_of):
+    fields = "reply_id long, http_status int, body string, fetch_error string, fetched_at timestamp"
+    site = recorded(spark.createDataFrame([], f"url string, {fields}"))
+    requests, policy = spark.sql("SELECT 'a' AS url"), FetchPolicy(batch_pause_seconds=0)
+    reply = {"http_status": 200, "body": "x" * 8000}
+
+    def peak_for(n_replies: int) -> int:
+        landing = str(tmp_path / str(n_replies))
+        save = task_of(fetch_payloads, requests, site, landing, policy)
+        asked = [{"batch_no": at // 70, "url": str(at)} for at in range(n_replies)]
+        batch = pa.RecordBatch.from_pylist([{"request": one, "reply": reply} for one in asked])
+        peak = peak_bytes(save, batch)
+        assert spark.read.parquet(landing).count() == n_replies
+        return peak
+
+    assert 1.5 * peak_for(500) > peak_for(2001)

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tickerloom.operators.frames import in_slices
 from tickerloom.operators.universe import in_batches
 from tickerloom.schemas import INSTANT, INT, LONG, TEXT, schema
 from tickerloom.sources.folder import Folder, open_in_task
@@ -159,7 +160,7 @@ class _Landing:
 
         def save_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             files, root = open_in_task(uri)
-            calls = calls_of(row for batch in batches for row in batch.to_pylist())
+            calls = calls_of(row for batch in in_slices(batches) for row in batch.to_pylist())
             with ThreadPoolExecutor(policy.concurrency // n_tasks) as pool:
                 each = pool.map if in_threads else map
                 for batch_no, batch in groupby(calls, lambda call: call[0]["batch_no"]):
