@@ -1,7 +1,9 @@
 import os
 from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager, contextmanager
+from unittest.mock import Mock
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import SparkSession
 
@@ -75,3 +77,36 @@ def stopped_while_writing() -> Callable[..., AbstractContextManager]:
                 yield
 
     return stop
+
+
+@pytest.fixture
+def first_python_step(spark) -> Callable[..., tuple[int, int, bool]]:
+    """Stop a job at its first Python step, in a session with Spark's own batch sizes.
+
+    Gives the step's rows, the bytes of its largest batch, and whether it hands back freed memory.
+    """
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.record_batch({"n_rows": [len(batch)], "n_bytes": [batch.nbytes]})
+
+    def probe(job: Callable, *arguments: object) -> tuple[int, int, bool]:
+        spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+        spark.conf.unset("spark.sql.parquet.columnarReaderBatchSize")
+        steps, pool = [], Mock()
+
+        def intercept(rows, task, schema):
+            steps.append((rows, task))
+            raise OSError("stopped by the test")
+
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(type(spark.range(0)), "mapInArrow", intercept)
+            with pytest.raises(OSError, match="stopped by the test"):
+                job(*arguments)
+            rows, task = steps[0]
+            patch.setattr(pa, "default_memory_pool", lambda: pool)
+            list(task(iter([])))
+        n_rows, n_bytes = zip(*rows.mapInArrow(sizes, "n_rows long, n_bytes long").collect())
+        return sum(n_rows), max(n_bytes), pool.release_unused.called
+
+    return probe

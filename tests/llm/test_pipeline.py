@@ -51,6 +51,18 @@ def test_odd_and_empty_corpora_run_through(spark, table, tmp_path, is_empty):
     assert packed == ([] if is_empty else [(None,), (0,), (5,)])
 
 
+@pytest.mark.parametrize("name", ["quality_classifier", "language_id", "near_dedup", "packing"])
+def test_a_stage_takes_small_batches_and_hands_back_memory(
+    spark, table, tmp_path, first_python_step, name
+):
+    # These texts are made up for the test.
+    docs = spark.sql("SELECT id doc_id, repeat('word ', 2000) text, 'en' lang FROM range(600)")
+    table([(0, 1)], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    stage = dict(corpus_pipeline.STAGES)[name]
+    n_rows, batch_bytes, releases = first_python_step(stage, spark, docs.coalesce(1), str(tmp_path))
+    assert n_rows == 600 and batch_bytes < 1_100_000 and releases
+
+
 def test_a_job_runs_from_the_command_line(spark, tiny_dir, output_dir):
     main(["pack_documents", tiny_dir, "--with-ids", "true", "--save", output_dir], JOBS)
     pieces = pd.read_parquet(output_dir)

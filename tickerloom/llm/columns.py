@@ -7,9 +7,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_ROWS = 500_000
+from tickerloom.operators.task_memory import in_small_batches, releasing_memory
 
-_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+BROADCAST_ROWS = 500_000
 
 ArrowFunction = Callable[[Iterator[pa.Array]], Iterator[pa.Array]]
 
@@ -37,16 +37,6 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
-def in_small_batches(texts: DataFrame) -> DataFrame:
-    """Have the session send Python 4 MB at a time from now on, unless it names a size itself.
-
-    A batch exists several times over, outside the heap and in the worker. No result depends on it.
-    """
-    if texts.sparkSession.conf.get(_BATCH_BYTES, None) is None:
-        texts.sparkSession.conf.set(_BATCH_BYTES, "4m")
-    return texts
-
-
 def with_computed(
     rows: DataFrame, source: Column, compute: ArrowFunction, fields: str
 ) -> DataFrame:
@@ -56,7 +46,7 @@ def with_computed(
     """
     name = unused_name(rows, "computed")
     # The mark keeps the optimizer from copying the costly call into a later filter.
-    function = F.arrow_udf(compute, f"struct<{fields}>").asNondeterministic()
+    function = F.arrow_udf(releasing_memory(compute), f"struct<{fields}>").asNondeterministic()
     computed = in_small_batches(rows).withColumn(name, function(source))
     added = {field: F.col(name)[field] for field in computed.schema[name].dataType.names}
     return computed.withColumns(added).drop(name)

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tickerloom.llm.columns import broadcast_if_few
 from tickerloom.operators.components import least_connected
 from tickerloom.operators.skew import salted_join, with_group_totals
+from tickerloom.operators.task_memory import releasing_memory
 from tickerloom.sources.folder import Folder, read_in_task
 from tickerloom.sources.scratch import materialize, new_folder
 
@@ -72,6 +73,7 @@ def with_payloads(placed: DataFrame, payloads: DataFrame) -> DataFrame:
 def _compare(placed: DataFrame, payloads: DataFrame, matcher: Matcher) -> DataFrame:
     """Give each placed member the root of its component in the block, and the pivots in that."""
 
+    @releasing_memory
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, offsets in _whole_blocks(batches):
             roots = np.arange(rows.num_rows)
@@ -157,6 +159,7 @@ def _meet_the_rest(placed: DataFrame, payloads: DataFrame, matcher: Matcher) ->
                 edges = np.stack([known, known[_roots(both, matcher)]])
                 yield edges[:, edges[0] != edges[1]]
 
+    @releasing_memory
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for work in batch.to_pylist():

@@ -19,11 +19,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.llm import arrays, columns, hyperminhash
-from tickerloom.llm.columns import broadcast_if_few, in_small_batches, text_of, unused_name
+from tickerloom.llm.columns import broadcast_if_few, text_of, unused_name
 from tickerloom.llm.group_links import links_within_groups
 from tickerloom.llm.hyperminhash import N_BUCKETS, REGISTER
 from tickerloom.operators.components import component_roots
 from tickerloom.operators.skew import salted_join, with_group_totals
+from tickerloom.operators.task_memory import in_small_batches, releasing_memory
 from tickerloom.sources.scratch import materialize
 
 _TEXT_BYTES_AT_ONCE, _TEXTS_AT_ONCE = 1 << 20, 2_000
@@ -32,6 +33,7 @@ _SHINGLES_PER_PRODUCT = 4_096
 
 
 def _sketches(texts: DataFrame, shingle_size: int) -> DataFrame:
+    @releasing_memory
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in arrays.slices(batch["text"], _TEXT_BYTES_AT_ONCE, _TEXTS_AT_ONCE):
@@ -59,6 +61,7 @@ def _registers(packed: pa.Array) -> np.ndarray:
 def _bucket_members(sketches: DataFrame, band_size: int) -> DataFrame:
     """The group and node of every member of a shared bucket."""
 
+    @releasing_memory
     def bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in arrays.slices(batch["registers"], _TEXT_BYTES_AT_ONCE):

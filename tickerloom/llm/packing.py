@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickerloom.llm import arrays
-from tickerloom.llm.columns import in_small_batches, text_of
+from tickerloom.llm.columns import text_of
 from tickerloom.llm.tokenizer import ID_TYPE, TEXT_BYTES_AT_ONCE, Tokenizer
+from tickerloom.operators.task_memory import in_small_batches, releasing_memory
 from tickerloom.sources.scratch import materialize
 
 WINDOW = 2048
@@ -113,6 +114,7 @@ def cut_into_pieces(
             }
         )
 
+    @releasing_memory
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in arrays.slices(batch["text"], TEXT_BYTES_AT_ONCE):
@@ -140,6 +142,7 @@ def pack_pieces(
     pieces = materialize(pieces.drop("sequence_id", "offset"), "pieces")
     n_shards = max(1, math.ceil(pieces.count() / pieces_per_shard))
 
+    @releasing_memory
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         windows = OpenWindows(window)
         for batch in batches:

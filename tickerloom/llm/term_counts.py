@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.llm import arrays
-from tickerloom.llm.columns import in_small_batches
+from tickerloom.operators.task_memory import in_small_batches, releasing_memory
 
 TEXT_BYTES_AT_ONCE, TEXTS_AT_ONCE = 1 << 19, 512
 
@@ -44,6 +44,7 @@ def count_in_slices(texts: pa.Array, counter: Counter) -> Iterator[TermCounts]:
 def inverse_document_frequencies(texts: DataFrame, counter: Counter, n_terms: int) -> np.ndarray:
     """The smoothed weight of each term over all rows of ``text``. A task sends one row per term."""
 
+    @releasing_memory
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # The extra term at the end is in every text, and so counts them.
         n_texts = np.zeros(n_terms + 1, np.int64)
@@ -68,6 +69,7 @@ def fit_on_sample(rows: DataFrame, counter: Counter, max_rows: int, fit: Fit) ->
     task that fits, and only the model's fields come back.
     """
 
+    @releasing_memory
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in arrays.slices(batch["text"], TEXT_BYTES_AT_ONCE, TEXTS_AT_ONCE):
@@ -77,6 +79,7 @@ def fit_on_sample(rows: DataFrame, counter: Counter, max_rows: int, fit: Fit) ->
                 labelled = batch[part].drop_columns("text")
                 yield labelled.append_column("entries", packed.cast(pa.binary()))
 
+    @releasing_memory
     def fit_gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if gathered := list(batches):
             sample = pa.Table.from_batches(gathered)
