@@ -6,7 +6,7 @@ from collections.abc import Callable
 import pyarrow as pa
 import pytest
 
-from tests.odd_market import page
+from tests.odd_market import odd_market, page, write_tables
 from tickerloom.cli import JOBS
 from tickerloom.sources.fetch import FetchPolicy, fetch_payloads
 from tickerloom.sources.replay import recorded
@@ -59,6 +59,23 @@ def test_all_pages_are_parsed_a_few_at_a_time(spark, odd_dir, task_of, name):
     assert peak_bytes(scan, batch) < 1.5 * peak_bytes(scan, batch[:300])
 
 
+@pytest.fixture(scope="module")
+def long_pages_dir(tmp_path_factory) -> str:
+    pages = [page("A", f"{at} {'long ' * 2000}") for at in range(600)]
+    return write_tables(tmp_path_factory.mktemp("long"), **odd_market() | {"stock_pages": pages})
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "upsert_ownership",
+    ],
+)
+def test_pages_reach_python_in_small_batches(spark, long_pages_dir, first_python_step, name):
+    n_rows, batch_bytes, releases = first_python_step(JOBS[name], spark, long_pages_dir)
+    assert n_rows == 600 and batch_bytes < 1_100_000 and releases
+
+
 def test_all_replies_are_saved_a_few_at_a_time(spark, tmp_path, task_of):
     fields = "reply_id long, http_status int, body string, fetch_error string, fetched_at timestamp"
     site = recorded(spark.createDataFrame([], f"url string, {fields}"))

@@ -17,6 +17,7 @@ from tickerloom.operators.dedup import first_per_key
 from tickerloom.operators.frames import in_slices
 from tickerloom.operators.page_scan import Selectors, scan_page
 from tickerloom.operators.skew import salted_join, with_group_totals
+from tickerloom.operators.task_memory import in_small_batches, releasing_memory
 from tickerloom.schemas import LONG, TEXT, schema
 
 # A session setting for pages that are stored in too few row groups to keep the cluster busy. If it
@@ -42,6 +43,7 @@ def extract_pages(raw_pages: DataFrame, selectors: Selectors = Selectors()) -> D
     """One row per page with its title, summary and tables, and its ``problem`` if it has one."""
     arrow_schema = to_arrow_schema(EXTRACTED)
 
+    @releasing_memory
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches):
             pages = [
@@ -50,7 +52,7 @@ def extract_pages(raw_pages: DataFrame, selectors: Selectors = Selectors()) -> D
             ]
             yield pa.RecordBatch.from_pylist(pages, arrow_schema)
 
-    unparsed = raw_pages.select("seq", "lookup_key", "html")
+    unparsed = in_small_batches(raw_pages).select("seq", "lookup_key", "html")
     if n_tasks := raw_pages.sparkSession.conf.get(PARSE_TASKS, None):
         unparsed = unparsed.repartition(int(n_tasks), "seq")
     pages = unparsed.mapInArrow(scan, EXTRACTED)
