@@ -71,6 +71,7 @@ def long_pages_dir(tmp_path_factory) -> str:
         "upsert_ownership",
         "summary_label_drift",
         "upsert_summary",
+        "ingest_ownership",
     ],
 )
 def test_pages_reach_python_in_small_batches(spark, long_pages_dir, first_python_step, name):
