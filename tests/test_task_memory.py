@@ -72,6 +72,7 @@ def long_pages_dir(tmp_path_factory) -> str:
         "summary_label_drift",
         "upsert_summary",
         "ingest_ownership",
+        "extract_pages",
     ],
 )
 def test_pages_reach_python_in_small_batches(spark, long_pages_dir, first_python_step, name):
