@@ -7,6 +7,7 @@ Other modules call that result ``days``.
 
 from datetime import date
 
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -14,6 +15,10 @@ from tickerloom.functions.calendar import month_code
 from tickerloom.market import BENCHMARK
 from tickerloom.operators.dedup import last_per_key
 from tickerloom.schemas import DAY_KEY, DAY_VALUES, OHLC
+from tickerloom.session import task_count
+
+# A month's stocks are counted in so many slices, so the calendar bounds the number of counts.
+SLICES = 128
 
 
 def day_order() -> WindowSpec:
@@ -36,20 +41,40 @@ def without_benchmark(rows: DataFrame, benchmark: str = BENCHMARK) -> DataFrame:
     return rows.where(F.col("stock") != benchmark)
 
 
-def current_prices(prices: DataFrame, n_ranges: int | None = None) -> DataFrame:
+def current_prices(prices: DataFrame, rows_per_range: int | None = None) -> DataFrame:
     """Keep the row loaded last for each stock and date.
 
-    By default a task first reduces all the rows that it reads. Given ``n_ranges``, the rows are
-    dealt into so many ranges of month, stock and date instead. A task then holds only one range,
+    By default a task first reduces all the rows that it reads. Given ``rows_per_range``, the rows
+    are dealt month by month into ranges of that size instead. A task then holds only one range,
     and its result is fit for monthly folders without a further shuffle.
     """
     rows = dated(prices).select("seq", *DAY_KEY, *DAY_VALUES)
     keys = DAY_KEY
-    if n_ranges:
-        keys = ["month", *DAY_KEY]
-        rows = rows.withColumn("month", month_code(F.col("trade_date")))
-        rows = rows.repartitionByRange(n_ranges, *keys)
-    return last_per_key(rows, keys, "seq").drop("seq", "month")
+    if rows_per_range:
+        keys = ["range_no", *DAY_KEY]
+        rows = _in_ranges(rows, rows_per_range)
+    return last_per_key(rows, keys, "seq").drop("seq", "range_no")
+
+
+def _in_ranges(rows: DataFrame, rows_per_range: int) -> DataFrame:
+    """Partition dated rows by a ``range_no`` that rises with the month and never splits a key.
+
+    One count of the key columns gives both the number of ranges and their bounds, where
+    ``repartitionByRange`` needs a count and then reads all columns for a sample. A slice that spans
+    several ranges, as that of a much repeated stock does, is spread over them day by day.
+    """
+    spark, month = rows.sparkSession, month_code(F.col("trade_date")).cast("long")
+    sliced = rows.withColumn("slice_no", month * SLICES + F.pmod(F.hash("stock"), F.lit(SLICES)))
+    sizes = sliced.groupBy("slice_no").count().toArrow().sort_by("slice_no")
+    slices = spark.createDataFrame(sizes.append_column("end", pc.cumulative_sum(sizes["count"])))
+    n_rows = pc.sum(sizes["count"], min_count=0).as_py()
+    n_ranges = task_count(spark, n_rows, rows_per_range)
+    place = F.col("end") - F.col("count") + F.pmod(F.xxhash64(*DAY_KEY), F.col("count"))
+    return (
+        sliced.join(F.broadcast(slices), "slice_no", "left")
+        .select(*rows.columns, (place * n_ranges / max(n_rows, 1)).cast("int").alias("range_no"))
+        .repartitionById(n_ranges, "range_no")
+    )
 
 
 def price_versions(prices: DataFrame) -> DataFrame:

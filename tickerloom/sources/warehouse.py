@@ -13,7 +13,6 @@ from tickerloom import schemas
 from tickerloom.functions.calendar import month_code, month_start
 from tickerloom.operators.dedup import first_per_key
 from tickerloom.operators.prices import current_prices
-from tickerloom.session import task_count
 from tickerloom.sources.inputs import read_input
 from tickerloom.sources.table import KeyedTable
 
@@ -102,7 +101,7 @@ def read_days(spark: SparkSession, data_dir: str, in_ranges: bool = False) -> Da
     """
     if in_ranges and not _maintained(spark, data_dir, "daily_prices"):
         prices = read_input(spark, data_dir, "daily_prices")
-        return current_prices(prices, task_count(spark, prices.count(), ROWS_PER_RANGE))
+        return current_prices(prices, ROWS_PER_RANGE)
     return read_current(spark, data_dir, "daily_prices")
 
 
