@@ -1,15 +1,20 @@
 """How often the price loads read their rows. All prices here are made up for the tests."""
 
 from collections.abc import Callable
-from datetime import date
+from datetime import date, timedelta
 from uuid import uuid4
 
 import pytest
 
 from tests.compare import assert_same, rows_of
-from tests.odd_market import day, fridays, write_tables
+from tests.odd_market import day, fridays, price_url, response, write_tables
+from tickerloom.operators.merge import Merge
+from tickerloom.operators.page_scan import Selectors
 from tickerloom.operators.prices import current_prices
+from tickerloom.plans.nightly import NightlyRun, nightly_refresh
 from tickerloom.sources.inputs import read_input
+from tickerloom.sources.run_log import read_runs
+from tickerloom.sources.table import Table
 from tickerloom.sources.warehouse import open_seeded
 
 N_STOCKS, N_WEEKS = 10, 200
@@ -67,3 +72,60 @@ def test_a_much_repeated_stock_is_spread_over_the_ranges(spark, tmp_path):
     days = current_prices(read_input(spark, folder, "daily_prices"), rows_per_range=100)
     tasks = days.selectExpr("stock", "spark_partition_id() AS task").where("stock = 'INDEX'")
     assert max(rows_of(tasks.groupBy("task").count(), "count")) <= (5,)
+
+
+def test_a_merge_reads_its_staged_load_twice(spark, history_dir, output_dir, rows_read):
+    table = open_seeded(spark, history_dir, output_dir, "daily_prices")
+    source, staged, stored = N_ROWS, 2 * N_ROWS, N_ROWS
+    assert rows_read(lambda: Merge(table, "load").apply(table.read())) == source + staged + stored
+
+
+def test_a_night_does_not_read_back_what_it_wrote(spark, tmp_path, output_dir, rows_read):
+    lines = [f"{FRIDAY - timedelta(at)},,,,1,," for at in range(N_ROWS)]
+    folder = write_tables(
+        tmp_path,
+        daily_prices=[day("A", FRIDAY, 2)],
+        url_registry=[{"stock_name": "A", "stock_url": price_url("A.NS")}],
+        price_responses=[response("A.NS", *lines, "cut off"), response("STRAY.NS", lines[0])],
+        symbols=[],
+        stock_pages=[],
+    )
+    night, counts = NightlyRun(spark, folder, output_dir, FRIDAY, Selectors()), {}
+    # Two passes over the lines and two over the load.
+    assert rows_read(lambda: counts.update(night.merge_prices())) < 5 * N_ROWS
+    assert counts == {"merged_rows": N_ROWS, "rejects": 2}
+
+
+def test_a_resumed_night_records_the_rows_of_its_writes(
+    spark, odd_dir, output_dir, stopped_while_writing
+):
+    def written(name: str) -> int:
+        return spark.read.parquet(Table(spark, f"{output_dir}/{name}").paths()[-1]).count()
+
+    with stopped_while_writing("price_rejects"):
+        nightly_refresh(spark, odd_dir, output_dir)
+    nightly_refresh(spark, odd_dir, output_dir)
+    records = read_runs(spark, output_dir).where("status = 'succeeded'").collect()
+    assert {record.stage: record.counts for record in records} == {
+        "merge_prices": dict(merged_rows=written("daily_prices"), rejects=written("price_rejects")),
+        "merge_summary": dict(merged_rows=written("stock_summary"), rejects=written("page_errors")),
+        "build_bars": dict(bars=written("weekly_indicators")),
+        "publish_screen": dict(hits=written("weekly_screen")),
+    }
+
+
+def test_a_night_with_nothing_to_write_records_zeros(spark, tmp_path, output_dir):
+    folder = write_tables(
+        tmp_path,
+        daily_prices=[day(None, FRIDAY, 1), day("A", None, 1)],
+        url_registry=[{"stock_name": "A", "stock_url": price_url("A.NS")}] * 2,
+        price_responses=[response("A.NS")] * 2,
+        symbols=[],
+        stock_pages=[{"lookup_key": "A", "html": None}],
+        stock_summary=[],
+    )
+    for as_of in FRIDAY, FRIDAY + timedelta(7):
+        assert nightly_refresh(spark, folder, output_dir, as_of).count() == 0
+    counts = read_runs(spark, output_dir).selectExpr("stage", "explode(counts)")
+    assert counts.count() == 12
+    assert rows_of(counts.where("value != 0")) == [("merge_summary", "rejects", 1)]

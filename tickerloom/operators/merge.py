nightly_refresh: stop reading back what the run has just written

Symptom: The run read each of its six writes again to count it, its staged price load four times and its price lines four times.
Fix: Row counts and the load's months are observed during the writes, the semi-join that the comparison repeated is gone, and rejects are found among the headers and faulty lines alone.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1957 -> 1372 s, shuffle 5.14 -> 5.08 GB, spill 0.00 -> 0.00 GB, read 4.99 -> 3.86 GB, longest task 53 -> 28 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 7868 -> 5890 s, shuffle 33.45 -> 33.42 GB, spill 0.00 -> 0.00 GB, read 29.95 -> 23.34 GB, longest task 157 -> 68 s, peak JVM execution memory of a task 640 -> 640 MB; with hot keys, at 1 GB of input CPU 1751 -> 1332 s, shuffle 4.98 -> 4.92 GB, spill 0.00 -> 0.00 GB, read 4.82 -> 3.69 GB, longest task 41 -> 23 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickerloom.schemas import TEXT, schema
-from tickerloom.sources.scratch import materialize
 from tickerloom.sources.table import KeyedTable
 
 
@@ -44,9 +43,10 @@ class Merge:
         """Let the source's rows replace the stored ones whole, and return them as compared."""
         if self._audited.has(self._load_id):
             return self._audited.read_write(self._load_id)
-        # The load is read several times: for its months, for its keys and for its values.
-        source = materialize(source.select(self._table.schema.names), "load")
-        return self.record(compare(self._table.read_matching(source), source, self._table.keys))
+        # The load is read twice: for its keys and for its values.
+        source, months = self._table.stage(source)
+        stored = self._table.read_matching(source, months, exact=False)
+        return self.record(compare(stored, source, self._table.keys))
 
     def record(self, compared: DataFrame) -> DataFrame:
         """Like ``apply``, for rows that have already been through ``compare``."""

@@ -75,6 +75,11 @@ def parse_lines(lines: DataFrame, *carried: str) -> DataFrame:
     )
 
 
+def possible_rejects(lines: DataFrame) -> DataFrame:
+    """The faulty lines and the headers, which are all that ``rejects`` looks at."""
+    return lines.where(F.isnotnull("reason") | (F.col("line_no") == 1))
+
+
 def rejects(lines: DataFrame, registry: DataFrame | None = None) -> DataFrame:
     """The failed responses and unreadable lines.
 

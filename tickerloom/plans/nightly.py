@@ -1,9 +1,10 @@
 """The nightly run: from new downloads and pages to updated tables and the week's screen."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.functions.calendar import in_week_of, month_of
@@ -35,11 +36,31 @@ from tickerloom.sources.warehouse import open_seeded, open_table, prices_since,
 
 MERGED = ("daily_prices", "stock_summary")
 
+_Write = Callable[[DataFrame], DataFrame]
 
-def _add_to(quarantine: Table, rejects: DataFrame, load: str) -> DataFrame:
+
+def _written(rows: DataFrame, write: _Write) -> int:
+    """Write rows and count them on the way, so that they need not be read back."""
+    seen = Observation()
+    write(rows.observe(seen, F.count("*").alias("n_rows")))
+    return seen.get["n_rows"]
+
+
+def _written_once(rows: DataFrame, write: _Write, table: Table, label: str) -> int:
+    """Like ``_written``, for a write that is skipped if the table already has its label."""
+    return write(rows).count() if table.has(label) else _written(rows, write)
+
+
+def _merge_into(table: KeyedTable, rows: DataFrame, load: str) -> int:
+    """Merge a night's rows, and count them."""
+    return _written_once(rows, Merge(table, load).apply, table, load)
+
+
+def _add_to(quarantine: Table, rejects: DataFrame, load: str) -> int:
     """Append a night's rejects. A first night has read all arrivals, and replaces the table."""
     write = quarantine.replace if last_arrival(quarantine) is None else quarantine.append
-    return write(not_yet_loaded(rejects, quarantine), load)
+    new = not_yet_loaded(rejects, quarantine)
+    return _written_once(new, partial(write, label=load), quarantine, load)
 
 
 class NightlyRun:
@@ -71,9 +92,11 @@ class NightlyRun:
         registry = read_input(self._spark, self._data_dir, "url_registry")
         lines = materialize(price_csv.price_lines(responses), "price-lines")
         prices = price_csv.registered_prices(not_yet_loaded(lines, table), registry)
-        merged = Merge(table, load).apply(prices)
-        rejects = _add_to(quarantine, price_csv.rejects(lines, registry), load)
-        return {"merged_rows": merged.count(), "rejects": rejects.count()}
+        n_merged = _merge_into(table, prices, load)
+        # Finding the rejects takes three passes, and none of them needs the readable prices.
+        doubtful = materialize(price_csv.possible_rejects(lines), "possible-rejects")
+        n_rejects = _add_to(quarantine, price_csv.rejects(doubtful, registry), load)
+        return {"merged_rows": n_merged, "rejects": n_rejects}
 
     def merge_summary(self) -> dict[str, int]:
         """Merge the new pages into ``stock_summary``, and quarantine the bad ones."""
@@ -86,9 +109,9 @@ class NightlyRun:
         answers = not_yet_loaded(pages, table)
         if quarantine.exists():
             answers = with_earlier_placeholders(answers, quarantine.read())
-        merged = Merge(table, load).apply(fundamentals.SUMMARY.crawl(listed, answers))
-        rejects = _add_to(quarantine, failing_pages(pages), load)
-        return {"merged_rows": merged.count(), "rejects": rejects.count()}
+        n_merged = _merge_into(table, fundamentals.SUMMARY.crawl(listed, answers), load)
+        n_rejects = _add_to(quarantine, failing_pages(pages), load)
+        return {"merged_rows": n_merged, "rejects": n_rejects}
 
     def build_bars(self) -> dict[str, int]:
         """Write the bars that changed to ``weekly_indicators``.
@@ -103,7 +126,7 @@ class NightlyRun:
         label = f"{self._as_of}-{ARRIVED_THROUGH}{last_seq}"
         if arrived is None or self._as_of < built_for:
             bars = with_indicators(weekly_bars(self._prices()))
-            return {"bars": self._bars.replace(bars, label).count()}
+            return {"bars": _written(bars, partial(self._bars.replace, label=label))}
 
         months_since = range(month_of(built_for), month_of(self._as_of) + 1)
         come_due = self._prices(months_since).where(F.col("trade_date") > built_for)
@@ -112,7 +135,8 @@ class NightlyRun:
         tidy(self._bars)
         their_prices = self._prices(bar_refresh.months_of(touched))
         changed = bar_refresh.changed_bars(self._bars.read(), their_prices, touched)
-        return {"bars": self._bars.append(changed, label).count()}
+        append = partial(self._bars.append, label=label)
+        return {"bars": _written_once(changed, append, self._bars, label)}
 
     def publish_screen(self) -> dict[str, int]:
         """Replace ``weekly_screen`` by the week's hits with their ratings."""
@@ -122,7 +146,7 @@ class NightlyRun:
             F.col("stock_name").alias("stock"), "master_score", "eps_rating", "price_strength"
         )
         rated = hits.select(HIT_COLUMNS).join(ratings, "stock", "left")
-        return {"hits": self.screen.replace(rated, self.run_id).count()}
+        return {"hits": _written(rated, partial(self.screen.replace, label=self.run_id))}
 
     def _table(self, name: str) -> Table:
         return Table(self._spark, f"{self._output_dir}/{name}")

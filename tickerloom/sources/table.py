@@ -17,7 +17,7 @@ from collections.abc import Mapping, Sequence
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
@@ -26,6 +26,7 @@ from tickerloom.operators.frames import conform_columns
 from tickerloom.operators.sieve import sieve
 from tickerloom.schemas import INT, LONG
 from tickerloom.sources.folder import Folder
+from tickerloom.sources.scratch import materialize
 
 _WRITE_NAME = re.compile(r"(\d{8})-(replace|append|compact)(?:-([\w.-]+))?")
 _CHANGE_FIELDS = [StructField("_write_no", LONG), StructField("_removed", BooleanType())]
@@ -225,15 +226,28 @@ class KeyedTable(Table):
         rows = self._latest(self._current(), months).fillna(self.write_range()[0], "_write_no")
         return self._standing(rows, "_write_no")
 
-    def read_matching(self, rows: DataFrame) -> DataFrame:
-        """The current rows with the keys of these stored rows. Only their months are read."""
-        months = None
-        if self._dated_by:
-            months = rows.agg(F.collect_set(month_code(F.col(self._dated_by)))).first()[0]
-        stored = self._standing(self._latest(self._current(), months))
-        if self._dated_by:
-            stored, rows = self._sieve(stored, rows)[0], rows.hint("merge")
-        return stored.join(rows, self.keys, "left_semi")
+    def stage(self, rows: DataFrame) -> tuple[DataFrame, list[int] | None]:
+        """Compute a load once for several reads. If it is dated, note its months on the way."""
+        rows, seen = rows.select(self.schema.names), Observation()
+        if not self._dated_by:
+            return materialize(rows, "load"), None
+        staged = materialize(rows.observe(seen, self._month_set().alias("months")), "load")
+        return staged, seen.get["months"]
+
+    def read_matching(
+        self, rows: DataFrame, months: Sequence[int] | None = None, exact: bool = True
+    ) -> DataFrame:
+        """The current rows with the keys of these stored rows. Only their months are read.
+
+        The ``months`` are looked up unless they are given. Without ``exact``, some rows of other
+        keys may come too, which saves a shuffle for a caller that joins by key anyway.
+        """
+        if not self._dated_by:
+            return self.read().join(rows, self.keys, "left_semi")
+        if months is None:
+            months = rows.agg(self._month_set()).first()[0]
+        near = self._sieve(self._standing(self._latest(self._current(), months)), rows)[0]
+        return near.join(rows.hint("merge"), self.keys, "left_semi") if exact else near
 
     def without_keys(
         self, rows: DataFrame, others: DataFrame, nulls_match: bool = False
@@ -265,6 +279,9 @@ class KeyedTable(Table):
         if len(self._current()) >= min_writes:
             self._write(self.read_numbered(), "compact", None)
 
+    def _month_set(self) -> Column:
+        return F.collect_set(month_code(F.col(self._dated_by)))
+
     def _sieve(self, rows: DataFrame, others: DataFrame) -> tuple[DataFrame, DataFrame]:
         undated = [key for key in self.keys if key != self._dated_by]
         return sieve(rows, others, [*undated, month_code(F.col(self._dated_by))])
