@@ -5,17 +5,20 @@ from datetime import date, timedelta
 from uuid import uuid4
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same, rows_of
 from tests.odd_market import day, fridays, price_url, response, write_tables
 from tickerloom.operators.merge import Merge
 from tickerloom.operators.page_scan import Selectors
 from tickerloom.operators.prices import current_prices
+from tickerloom.operators.sieve import sieve
+from tickerloom.plans.merges import upsert_prices
 from tickerloom.plans.nightly import NightlyRun, nightly_refresh
 from tickerloom.sources.inputs import read_input
 from tickerloom.sources.run_log import read_runs
 from tickerloom.sources.table import Table
-from tickerloom.sources.warehouse import open_seeded
+from tickerloom.sources.warehouse import open_seeded, open_table
 
 N_STOCKS, N_WEEKS = 10, 200
 N_ROWS = N_STOCKS * N_WEEKS
@@ -129,3 +132,35 @@ def test_a_night_with_nothing_to_write_records_zeros(spark, tmp_path, output_dir
     counts = read_runs(spark, output_dir).selectExpr("stage", "explode(counts)")
     assert counts.count() == 12
     assert rows_of(counts.where("value != 0")) == [("merge_summary", "rejects", 1)]
+
+
+def test_an_upsert_reads_untouched_months_once(spark, history_dir, tmp_path, output_dir, rows_read):
+    open_seeded(spark, history_dir, output_dir, "daily_prices")
+    folder = write_tables(
+        tmp_path,
+        url_registry=[{"stock_name": "S0", "stock_url": price_url("S0.NS")}],
+        price_responses=[response("S0.NS", f"{FRIDAY},,,,1,,")],
+    )
+    assert rows_read(lambda: upsert_prices(spark, folder, output_dir).collect()) < 1.1 * N_ROWS
+
+
+@pytest.mark.parametrize("n_loaded", [0, 4])
+def test_an_account_keeps_false_hits_null_keys_and_repeats(
+    spark, output_dir, monkeypatch, n_loaded
+):
+    def full_sieve(rows, others, by, **options):
+        return sieve(rows, others, [F.hash(*by) % 1], **options)
+
+    monkeypatch.setattr("tickerloom.sources.table.sieve", full_sieve)
+    keys = [(stock, when) for when in (None, FRIDAY, date(2020, 1, 3)) for stock in (None, "A")]
+    table = open_table(spark, output_dir, "daily_prices")
+
+    def prices(some_keys: list[tuple], volume: int):
+        rows = [(*key, *[None] * 5, volume) for key in some_keys]
+        return spark.createDataFrame(rows, table.schema)
+
+    table.replace(prices(keys + [("", FRIDAY)] * 2, 1))
+    merge = Merge(table, "load")
+    merge.apply(prices(keys[:n_loaded], 2), for_account=True)
+    assert merge.account().where("merge_action != 'inserted'").count() == 8
+    assert_same(merge.account().drop("old"), Merge(table, "load").account().drop("old"))

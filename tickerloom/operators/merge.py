upsert_prices: reuse the stored rows that the merge has already found

Symptom: The stored price table was scanned three times, twice to find the same rows near the load's days.
Evidence: the profiler on 0.10 GB, before this and the previous commit, gave 32,185,742 rows read, 19 exchanges, 381 MB shuffled and 592 CPU seconds a GB. Two stages each read 5,201,509 rows to keep the same 483,435.
Fix: The merge keeps those rows in the scratch folder and its account reads them from there. A rerun that skips the merge finds them in the table as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 998 -> 1002 s, shuffle 3.69 -> 3.64 GB, spill 0.00 -> 0.00 GB, read 4.80 -> 3.23 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 4252 -> 3811 s, shuffle 24.31 -> 24.25 GB, spill 0.00 -> 0.00 GB, read 28.50 -> 19.43 GB, longest task 20 -> 17 s, peak JVM execution memory of a task 640 -> 640 MB; with hot keys, at 1 GB of input CPU 920 -> 935 s, shuffle 3.69 -> 3.64 GB, spill 0.00 -> 0.00 GB, read 4.55 -> 3.05 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickerloom.schemas import TEXT, schema
-from tickerloom.sources.table import KeyedTable
+from tickerloom.sources.scratch import materialize
+from tickerloom.sources.table import KeyedTable, NearRows
 
 
 def compare(target: DataFrame, source: DataFrame, keys: list[str]) -> DataFrame:
@@ -38,14 +39,22 @@ class Merge:
         self._values = old.names
         self._load_id = load_id
         self._audited = table.with_fields(*schema(merge_action=TEXT, old=old))
+        self._found: NearRows | None = None
 
-    def apply(self, source: DataFrame) -> DataFrame:
-        """Let the source's rows replace the stored ones whole, and return them as compared."""
+    def apply(self, source: DataFrame, for_account: bool = False) -> DataFrame:
+        """Let the source's rows replace the stored ones whole, and return them as compared.
+
+        ``for_account`` keeps the stored rows that the load was compared with, which saves
+        ``account`` a scan of a dated table.
+        """
         if self._audited.has(self._load_id):
             return self._audited.read_write(self._load_id)
         # The load is read twice: for its keys and for its values.
         source, months = self._table.stage(source)
         stored = self._table.read_matching(source, months, exact=False)
+        if for_account:
+            stored = materialize(stored, "near-rows")
+            self._found = NearRows(stored, months)
         return self.record(compare(stored, source, self._table.keys))
 
     def record(self, compared: DataFrame) -> DataFrame:
@@ -58,6 +67,7 @@ class Merge:
         It comes from the load's own write and those before it, so nothing later can change it.
         """
         merged = self._audited.read_write(self._load_id)
-        others = self._table.without_keys(self._table.read(before=self._load_id), merged)
+        before = self._table.read(before=self._load_id)
+        others = self._table.without_keys(before, merged, found=self._found)
         unmoved = {"merge_action": F.lit(untouched), "old": F.struct(*self._values)}
         return others.withColumns(unmoved).unionByName(merged)

@@ -9,13 +9,18 @@ WORDS = 2**19
 
 
 def sieve(
-    rows: DataFrame, others: DataFrame, by: Sequence[Column | str], n_words: int = WORDS
+    rows: DataFrame,
+    others: DataFrame,
+    by: Sequence[Column | str],
+    n_words: int = WORDS,
+    among: Column | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Split rows into those that may agree with one of ``others`` on ``by``, and those that cannot.
 
     Null agrees with null, and both sides must have the same types. ``others`` is summed up in a
     Bloom filter of at most ``n_words`` longs, and only that is broadcast. A crowded filter puts
-    more rows into the first part, but never a matching one into the second.
+    more rows into the first part, but never a matching one into the second. If all matching rows
+    are known to meet a condition, ``among`` keeps the rest out of the first part.
     """
     digest = F.xxhash64(*by)
     word = F.pmod(F.shiftright("_digest", 18), F.lit(n_words))
@@ -29,6 +34,8 @@ def sieve(
         F.broadcast(words), word == F.col("_word"), "left"
     )
     may_match = F.col("_bits").bitwiseAND(mask).eqNullSafe(mask)
+    if among is not None:
+        may_match &= among.eqNullSafe(True)
     return (
         probed.where(may_match).select(rows.columns),
         probed.where(~may_match).select(rows.columns),

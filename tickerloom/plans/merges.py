@@ -68,7 +68,8 @@ def upsert_prices(spark: SparkSession, data_dir: str, output_dir: str | None = N
     registry, responses = read_inputs(spark, data_dir, *DOWNLOADS)
     load = load_id(spark, data_dir, *DOWNLOADS)
     merge = Merge(open_seeded(spark, data_dir, output_dir, "daily_prices"), load)
-    merged = merge.apply(price_csv.registered_prices(price_csv.price_lines(responses), registry))
+    prices = price_csv.registered_prices(price_csv.price_lines(responses), registry)
+    merged = merge.apply(prices, for_account=True)
     revised = merged.where(F.col("merge_action") == "updated").drop("merge_action")
     Table(spark, f"{output_dir}/price_revisions").append(revised, load)
     return merge.account().withColumn("old_close", F.col("old.close_price")).drop("old")

@@ -39,6 +39,17 @@ class _Write(NamedTuple):
     label: str | None
 
 
+class NearRows(NamedTuple):
+    """What an inexact ``read_matching`` found for a load, and the months in which it looked."""
+
+    rows: DataFrame
+    months: Sequence[int] | None
+
+
+def _is_read(month: Column, months: Sequence[int]) -> Column:
+    return month.isin(*months) | month.isNull()
+
+
 class Table:
     """A folder of Parquet (or other) files that is replaced or appended to atomically.
 
@@ -250,11 +261,16 @@ class KeyedTable(Table):
         return near.join(rows.hint("merge"), self.keys, "left_semi") if exact else near
 
     def without_keys(
-        self, rows: DataFrame, others: DataFrame, nulls_match: bool = False
+        self,
+        rows: DataFrame,
+        others: DataFrame,
+        nulls_match: bool = False,
+        found: NearRows | None = None,
     ) -> DataFrame:
         """The rows whose key is not among those of ``others``.
 
         Of dated rows, little more than the months that ``others`` has for a key are shuffled.
+        If those were already ``found`` in the same rows for the same keys, a scan is saved.
         """
         taken = others.select([F.col(key).alias(f"_other_{key}") for key in self.keys])
         pairs = [(F.col(key), F.col(f"_other_{key}")) for key in self.keys]
@@ -262,7 +278,11 @@ class KeyedTable(Table):
         if not self._dated_by:
             # A key may have many rows, and a broadcast would gather them all.
             return rows.join(taken.distinct(), same_key, "left_anti")
-        near, apart = self._sieve(rows, others)
+        if found is None:
+            near, apart = self._sieve(rows, others)
+        else:
+            # In other months the sieve's false hits were not found, so they must stay apart.
+            near, apart = found.rows, self._sieve(rows, others, found.months)[1]
         return apart.unionByName(near.join(taken.hint("merge"), same_key, "left_anti"))
 
     def write_range(self) -> tuple[int, int]:
@@ -282,9 +302,13 @@ class KeyedTable(Table):
     def _month_set(self) -> Column:
         return F.collect_set(month_code(F.col(self._dated_by)))
 
-    def _sieve(self, rows: DataFrame, others: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def _sieve(
+        self, rows: DataFrame, others: DataFrame, months: Sequence[int] | None = None
+    ) -> tuple[DataFrame, DataFrame]:
         undated = [key for key in self.keys if key != self._dated_by]
-        return sieve(rows, others, [*undated, month_code(F.col(self._dated_by))])
+        month = month_code(F.col(self._dated_by))
+        among = None if months is None else _is_read(month, months)
+        return sieve(rows, others, [*undated, month], among=among)
 
     def _write(
         self, rows: DataFrame, mode: str, label: str | None, by_month: bool = False
@@ -303,7 +327,7 @@ class KeyedTable(Table):
         rows = self._scan(writes, StructType([*self.schema, *_CHANGE_FIELDS, *folders]))
         if months is None:
             return rows
-        return rows.where(F.col("month").isin(*months) | F.col("month").isNull())
+        return rows.where(_is_read(F.col("month"), months))
 
     def _latest(self, writes: Sequence[_Write], months: Sequence[int] | None = None) -> DataFrame:
         base = self._changes(writes[:1], months)
