@@ -2,13 +2,14 @@
 
 import time
 from html.parser import HTMLParser
+from unittest.mock import patch
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.odd_market import write_tables
-from tickerloom.operators.page_scan import Selectors, scan_page
+from tickerloom.operators.page_scan import Selectors, _Outline, scan_page
 from tickerloom.plans.page_loads import extract_pages
 
 
@@ -100,6 +101,32 @@ def test_no_text_makes_the_scan_fail(html):
     assert scan(html).keys() == scan(None).keys()
 
 
+PLAIN = [
+    *['<table id="chartTable">', "<table></table>", "</table>", "<tr></tr>", "</tr>", "</td>"],
+    *["<td>1</td>", "<td></td>", "<th>", "<th>Mar-24</th>", "<b>x</b>", "<title>", "</title>"],
+    *['<div class="value" class="details">', '<div id="a>b" class="details">', '<div class="">'],
+    *['<div class="val&#117;e">', '<div class="value"/>', "<script>", "</script>", '<a b="'],
+]
+
+
+@given(st.none() | st.lists(ANYTHING | st.sampled_from(PLAIN), max_size=40).map("".join))
+@settings(max_examples=600, deadline=None, database=None)
+def test_reading_plain_markup_at_once_changes_no_page(html):
+    with patch.object(_Outline, "parse_starttag", HTMLParser.parse_starttag):
+        expected = scan(html)
+    assert scan(html) == expected
+
+
+def test_only_irregular_tags_are_taken_apart_step_by_step():
+    rows = '<tr><td class="name">Promoters</td><td>51%</td></tr>' * 50
+    parse = HTMLParser.parse_starttag
+    with patch.object(HTMLParser, "parse_starttag", autospec=True, side_effect=parse) as stepwise:
+        page = scan(f'<table id="chartTable"><tr><TH>Owner</TH></tr>{rows}</table>')
+    assert page["ownership_headers"] == ["Owner"]
+    assert page["ownership_cells"] == [["Promoters", "51%"]] * 50
+    assert stepwise.call_count == 1
+
+
 def test_an_absurd_character_number_does_not_stop_the_scan():
     assert scan(f"<title>a&#{'9' * 5000};b</title>")["title"] == "a�b"
 

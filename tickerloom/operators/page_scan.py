ingest_ownership: read plain HTML tags in one step

Symptom: The load took 3,620 CPU seconds a GB, four fifths of them in Python.
Evidence: the profiler on 26,947 pages gave 2,942 Python, 637 JVM and 30 GC seconds a GB. A profile put most of the Python time in html.parser, which runs several matches and calls for every tag.
Fix: Tags and text that need no decoding or repair take one match each, and an element that holds only text is taken whole. All other markup still goes through html.parser. Every job that reads pages shares this code.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 623 -> 378 s, shuffle 0.27 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 43 -> 19 s, peak JVM execution memory of a task 118 -> 118 MB; at 6 GB of input CPU 2938 -> 1799 s, shuffle 1.61 -> 1.61 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.66 GB, longest task 151 -> 76 s, peak JVM execution memory of a task 512 -> 512 MB; with hot keys, at 1 GB of input CPU 637 -> 520 s, shuffle 0.27 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 44 -> 26 s, peak JVM execution memory of a task 118 -> 118 MB.

@@ -19,6 +19,21 @@ _CLASS_TOKEN = re.compile(r"\S+", re.ASCII)
 # Character numbers far beyond Unicode, which the parser may refuse to convert.
 _ABSURD_CHARACTER = re.compile(r"&#[0-9]{100,};?")
 
+# Markup that needs no decoding and no repair: text, then an end tag or a start tag. If the element
+# holds only text, it is taken whole. Those whose content may be raw text are left to the parser.
+_PLAIN_MARKUP = re.compile(
+    r"""
+    (?P<text> [^<&]*+ )
+    (?: </ (?P<ended> [a-z][a-z0-9]*+ ) >
+      | < (?! script | style | title | textarea | xmp | iframe | no | plaintext )
+        (?P<started> [a-z][a-z0-9]*+ ) (?P<attributes> (?: [ ][a-z-]++="[^"<&]*+" )*+ ) >
+        (?: (?P<content> [^<&]*+ ) </ (?P=started) > )?
+    )
+    """,
+    re.VERBOSE,
+)
+_PLAIN_ATTRIBUTE = re.compile(r' ([a-z-]+)="([^"]*)"')
+
 _TRACKED = ("title", "div", "table", "tr", "th", "td")
 
 # HTML lets the next cell or row stand in for the end tag of the one before.
@@ -51,7 +66,8 @@ class _Element:
         return others[first : bisect_left(others, self.end, first, key=key)]
 
     def has_class(self, token: str) -> bool:
-        return token in _CLASS_TOKEN.findall(self.attributes.get("class") or "")
+        classes = self.attributes.get("class") or ""
+        return token in classes and token in _CLASS_TOKEN.findall(classes)
 
 
 class _Outline(HTMLParser):
@@ -74,18 +90,23 @@ class _Outline(HTMLParser):
             self.pieces.append(data)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag not in self.found:
-            return
-        for name in _ENDED_BY_START_OF.get(tag, ()):
-            self.handle_endtag(name)
-        # Of a repeated attribute the first counts. The empty piece keeps all starts distinct.
-        element = _Element(tag, dict(reversed(attrs)), len(self.pieces))
-        self.pieces.append("")
-        for elements in (self.found[tag], self._open_by_name[tag], self._all_open):
-            elements.append(element)
+        if tag in self.found:
+            element = self._add_element(tag, attrs, "")
+            self._open_by_name[tag].append(element)
+            self._all_open.append(element)
 
     handle_startendtag = handle_starttag
 
+    def _add_element(self, tag: str, attrs: list[tuple[str, str | None]], text: str) -> _Element:
+        for name in _ENDED_BY_START_OF.get(tag, ()):
+            if self._open_by_name[name]:
+                self.handle_endtag(name)
+        # Of a repeated attribute the first counts. A piece each keeps all starts distinct.
+        element = _Element(tag, dict(reversed(attrs)) if attrs else {}, len(self.pieces))
+        self.pieces.append(text)
+        self.found[tag].append(element)
+        return element
+
     def handle_endtag(self, tag: str) -> None:
         same, tables = self._open_by_name.get(tag), self._open_by_name["table"]
         # A tag inside a table cannot end an element outside it.
@@ -94,6 +115,27 @@ class _Outline(HTMLParser):
             while self._all_open and self._all_open[-1].start >= start:
                 self._open_by_name[self._all_open.pop().name].pop().end = len(self.pieces)
 
+    def parse_starttag(self, start: int) -> int:
+        """Read on while the markup is plain, for which the parser takes several steps per tag."""
+        at = start
+        while plain := _PLAIN_MARKUP.match(self.rawdata, at):
+            at = plain.end()
+            text, ended, started, attributes, content = plain.groups()
+            if text:
+                self.pieces.append(text)
+            if ended:
+                self.handle_endtag(ended)
+            elif started in self.found:
+                attrs = _PLAIN_ATTRIBUTE.findall(attributes) if attributes else []
+                if content is None:
+                    self.handle_starttag(started, attrs)
+                else:
+                    whole = self._add_element(started, attrs, content)
+                    whole.end = len(self.pieces)
+            elif content:
+                self.pieces.append(content)
+        return at if at > start else super().parse_starttag(start)
+
     def updatepos(self, start: int, end: int) -> int:
         """Do not count lines and columns, which nothing here asks for."""
         return end
